@@ -13,15 +13,15 @@ from pyspark.sql import types as T
 from farehouse.functions.arithmetic import MEASURE, floor_div
 from farehouse.functions.clock import from_epoch_micros
 
-# Groups: digits before the point, digits after it, exponent.
-NUMERAL = r"\A[+-]?([0-9]+)(?:\.([0-9]+))?(?:[eE]([+-]?[0-9]+))?\z"
-TIME = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}[ T]([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9](\.[0-9]{1,6})?\z"
-PLAIN_INTEGER = r"\A[+-]?[0-9]+\z"
-MISSING_MEASURES = ("", "NaN")
+# Delivered text may have spaces around it. The groups of a numeral are all of it, its digits before the point, its
+# digits after the point, and its exponent.
+_NUMERAL = r"\A *([+-]?([0-9]+)(?:\.([0-9]+))?(?:[eE]([+-]?[0-9]+))?) *\z"
+_NO_MEASURE = r"\A *(?:NaN *)?\z"
+_TIME = r"\A *(?!0000)\d{4}-\d\d-\d\d[ T](?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d(?:\.\d{1,6})? *\z"
 
 
 class Coerced(NamedTuple):
-    """A converted value, and the condition under which it is fatal: None if its type rules that out."""
+    """A converted value, and when it is fatal and must not be used; None if the delivered type rules that out."""
 
     value: Column
     fatal: Column | None = None
@@ -30,7 +30,7 @@ class Coerced(NamedTuple):
 def coerce_id(raw: Column, source: T.DataType) -> Coerced:
     """A 64-bit id. Whole numbers in any notation ('1.0', '001', '1e2') are read; junk becomes null."""
     if isinstance(source, T.StringType):
-        return _id_from_text(F.trim(raw))
+        return Coerced(_numeral_as(raw, "decimal(20,0)").try_cast("bigint"), _has_fraction(raw))
     if isinstance(source, T.FractionalType):
         whole = raw.try_cast("bigint")
         return Coerced(F.when(whole == raw, whole), whole != raw)
@@ -40,8 +40,7 @@ def coerce_id(raw: Column, source: T.DataType) -> Coerced:
 def coerce_time(raw: Column, source: T.DataType) -> Coerced:
     """A zone-less timestamp. Instants are read in UTC, and numbers as nanoseconds since 1970."""
     if isinstance(source, T.StringType):
-        text = F.trim(raw)
-        return Coerced(F.when(text.rlike(TIME), text.try_cast("timestamp_ntz")))
+        return Coerced(F.when(raw.rlike(_TIME), raw.try_cast("timestamp_ntz")))
     if isinstance(source, T.TimestampType):
         return Coerced(from_epoch_micros(F.unix_micros(raw)))
     if isinstance(source, T.NumericType):
@@ -52,7 +51,9 @@ def coerce_time(raw: Column, source: T.DataType) -> Coerced:
 def coerce_measure(raw: Column, source: T.DataType) -> Coerced:
     """An exact decimal, rounded half-up to four places. NaN, infinite and too large values become null."""
     if isinstance(source, T.StringType):
-        return _measure_from_text(F.trim(raw))
+        return Coerced(_numeral_as(raw, MEASURE), ~raw.rlike(f"{_NUMERAL}|{_NO_MEASURE}"))
+    if isinstance(source, T.DoubleType):
+        return Coerced(_measure_from_double(raw))
     return Coerced(raw.try_cast(MEASURE))
 
 
@@ -60,33 +61,29 @@ def coerce_text(raw: Column, source: T.DataType) -> Coerced:
     return Coerced(raw if isinstance(source, T.StringType) else raw.cast("string"))
 
 
-def _id_from_text(text: Column) -> Coerced:
-    plain = text.rlike(PLAIN_INTEGER)
-    numeral = text.rlike(NUMERAL)
-    fractional = _has_fraction(text)
-    value = F.when(plain, text.try_cast("bigint")).when(
-        numeral & ~fractional, _numeral_as(text, "decimal(20,0)").try_cast("bigint")
-    )
-    return Coerced(value, ~plain & numeral & fractional)
+def _measure_from_double(raw: Column) -> Column:
+    """The same as casting, in less than half the time.
+
+    Spark casts a double to a decimal by printing and parsing it. An interval holds six decimals as an integer and
+    is cast by integer arithmetic, so every double that six decimals state exactly takes that way.
+    """
+    has_six_decimals = (F.abs(raw) < 1e9) & (F.rint(raw * 1e6) / 1e6 == raw)
+    return F.when(has_six_decimals, (F.expr("INTERVAL 1 SECOND") * raw).cast(MEASURE)).otherwise(raw.try_cast(MEASURE))
 
 
-def _measure_from_text(text: Column) -> Coerced:
-    numeral = text.rlike(NUMERAL)
-    return Coerced(F.when(numeral, _numeral_as(text, MEASURE)), ~numeral & ~text.isin(*MISSING_MEASURES))
+def _numeral_as(text: Column, decimal_type: str) -> Column:
+    """A numeral's exact value; null for other text. Rescaling '1e-999999999' would never end, so it is spared that."""
+    vanishes = F.abs(text.try_cast("double")) < 1e-30
+    return F.when(text.rlike(_NUMERAL), F.when(vanishes, "0").otherwise(text)).try_cast(decimal_type)
 
 
-def _has_fraction(numeral: Column) -> Column:
-    """Whether a non-zero digit stands right of the point once the exponent has moved it.
+def _has_fraction(text: Column) -> Column:
+    """Whether the text is a numeral with a non-zero digit right of the point, once the exponent has moved it.
 
     This is decided on the text, since a numeral may have more digits than any numeric type.
     """
-    before, after, exponent = (F.regexp_extract(numeral, NUMERAL, group) for group in (1, 2, 3))
+    before, after, exponent = (F.regexp_extract(text, _NUMERAL, group) for group in (2, 3, 4))
     last_non_zero = F.length(F.rtrim(F.concat(before, after), F.lit("0")))
-    point = F.length(before) + F.when(exponent == "", 0.0).otherwise(exponent.try_cast("double"))
-    return last_non_zero > F.greatest(point, F.lit(0))
-
-
-def _numeral_as(numeral: Column, decimal_type: str) -> Column:
-    """Cast a numeral exactly. Vanishing ones are settled first: rescaling '1e-999999999' would never end."""
-    size = F.abs(numeral.try_cast("double"))
-    return F.when(size < 1e-30, F.lit(0).cast(decimal_type)).when(size < 1e30, numeral.try_cast(decimal_type))
+    point = F.length(before) + F.zeroifnull(exponent.try_cast("double"))
+    could_have = text.rlike(r"\.0*[1-9]|[eE]")
+    return could_have & (last_non_zero > F.greatest(point, F.lit(0)))

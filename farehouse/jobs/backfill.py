@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from farehouse.functions.arithmetic import exact_sum
 from farehouse.functions.clock import now
+from farehouse.jobs.staging import unless_fatal
 from farehouse.jobs.star import POSITION, append_fact, extend_dimensions, stored_report
 from farehouse.operators.constraints import enforce_constraints
 from farehouse.operators.frames import distinct_values
@@ -45,7 +46,7 @@ def backfill_months(store: Store, archive_path: str, zone_path: str, months: Seq
     """
     load_time = now()
     zones = read_zone_lookup(store.spark, zone_path)
-    delivered = stage_trips(read_delivery(store.spark, archive_path), load_time, [load_month()])
+    delivered = stage_trips(unless_fatal(read_delivery(store.spark, archive_path)), load_time, [load_month()])
     if months is None:
         months = distinct_values(delivered, "load_month")
     months = [month.replace(day=1) for month in months]

@@ -75,7 +75,9 @@ def export_wide_trips(store: Store, star: Mapping[Table, DataFrame]) -> DataFram
 
 def store_daily_sketches(store: Store, sources: Mapping[str, DataFrame]) -> DataFrame:
     """Replace the daily sketches of each named source of trips. Returns those of all sources."""
-    fresh = [daily_fingerprint_sketches(trips).withColumn("source_table", F.lit(name)) for name, trips in sources.items()]
+    fresh = [
+        daily_fingerprint_sketches(trips).withColumn("source_table", F.lit(name)) for name, trips in sources.items()
+    ]
     others = store.read(DAILY_SKETCHES).where(~F.col("source_table").isin(list(sources)))
     return store.replace(DAILY_SKETCHES, union_all([others, *fresh]))
 

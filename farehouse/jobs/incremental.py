@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from farehouse.functions.arithmetic import MEASURE_SUM, all_present
 from farehouse.functions.clock import date_key, now
 from farehouse.functions.fingerprint import TRIP_IDENTITY, row_hash
+from farehouse.jobs.staging import unless_fatal
 from farehouse.jobs.star import append_fact, append_numbered, extend_dimensions, next_trip_id
 from farehouse.operators.frames import distinct_values, materialize
 from farehouse.operators.joins import Lookup
@@ -22,14 +23,11 @@ from farehouse.plans.fact import arranged, fact_trips
 from farehouse.plans.revenue import additions_by_load, restatement_log
 from farehouse.plans.rules import is_valid, valid_trips, with_fact_names
 from farehouse.plans.staging import conform_trips
-from farehouse.schema import DIM_LOCATION, FACT, RECEIPT_ORDER, STAGED_PICKUP
+from farehouse.schema import DIM_LOCATION, FACT, RECEIPT_ORDER, STAGED_PICKUP, TRIP_ORIGINS
 from farehouse.sources.store import Draft, Store, partition_of
 from farehouse.sources.tables import Table
 from farehouse.sources.trips import FILE_ROW, read_delivery
 
-# The feed record behind each fact row that came from one, and whether it was `inserted` or `updated` a trip.
-TRIP_ORIGINS = Table("dwh", "trip_origins", {"trip_id": "bigint", "record_id": "bigint", "change": "string"})
-
 _REPORT_FIGURES = {"trips_count": "bigint", "total_revenue": MEASURE_SUM, "avg_trip_amount": "double"}
 _ADDITIONS = {"load_date": "date", "report_date": "date", "added_trips": "bigint", "added_revenue": MEASURE_SUM}
 CURRENT_REPORT = Table("mart", "daily_report_current", {"report_date": "date", **_REPORT_FIGURES})
@@ -67,7 +65,7 @@ def merge_corrections(store: Store, records: DataFrame, zones: DataFrame, period
 
 def reload_days(store: Store, trip_path: str, zones: DataFrame, period: Period, days: Period) -> None:
     """Replace the fact's pickup dates in `days` with a delivery's valid trips, even where it has none."""
-    staged = conform_trips(read_delivery(store.spark, trip_path), [FILE_ROW])
+    staged = conform_trips(unless_fatal(read_delivery(store.spark, trip_path)), [FILE_ROW])
     staged = staged.where(days.contains(F.col(STAGED_PICKUP)))
     with store.publishing() as draft:
         extend_dimensions(draft, staged, zones, period)
@@ -75,12 +73,12 @@ def reload_days(store: Store, trip_path: str, zones: DataFrame, period: Period,
         append_fact(draft, valid_trips(staged, period), now(), FILE_ROW)
 
 
-def compact_fact(store: Store) -> list[str]:
-    """Rewrite the days that appends have spread over several folders, and return them. No row changes."""
+def compact_fact(store: Store) -> list[int]:
+    """Rewrite the days that appends have spread over several folders, and return their keys. No row changes."""
     with store.publishing() as draft:
         scattered = [day for day, folders in Counter(map(partition_of, draft.folders(FACT))).items() if folders > 1]
         draft.replace(FACT, arranged(draft.read(FACT, scattered)), scattered)
-    return sorted(scattered)
+    return sorted(map(int, scattered))
 
 
 def apply_zone_revisions(store: Store, revisions: DataFrame, before: date) -> DataFrame:

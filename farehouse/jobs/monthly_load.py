@@ -4,7 +4,7 @@ import logging
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from farehouse.jobs.staging import load_staging
+from farehouse.jobs.staging import DEFAULT_POLICY, StagingPolicy, load_staging
 from farehouse.jobs.star import load_warehouse, validate_warehouse
 from farehouse.period import Period
 from farehouse.schema import FACT
@@ -33,14 +33,12 @@ class LoadFailed(RuntimeError):
 
 @dataclass(frozen=True)
 class MonthlyLoad:
-    """One month's inputs. The last three fields are passed to `load_staging`."""
+    """One month's inputs."""
 
     trip_path: str
     zone_path: str
     period: Period
-    max_rows: int | None = None
-    check_flag: bool = False
-    quarantine: bool = False
+    policy: StagingPolicy = DEFAULT_POLICY
 
     def run(self, store: Store, resume: bool = False) -> list[TaskOutcome]:
         """Run the three tasks in order, and raise `LoadFailed` at the first that fails.
@@ -70,8 +68,7 @@ class MonthlyLoad:
         return list(outcomes.values())
 
     def _stage(self, store: Store) -> int:
-        options = {"max_rows": self.max_rows, "check_flag": self.check_flag, "quarantine": self.quarantine}
-        return load_staging(store, self.trip_path, **options).staged_rows
+        return load_staging(store, self.trip_path, self.policy).staged_rows
 
     def _build(self, store: Store) -> int:
         load_warehouse(store, self.zone_path, self.period)

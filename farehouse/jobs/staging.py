@@ -26,6 +26,22 @@ MIXED_STAGING = Table("staging", "stg_mixed_trips", {**TRIP_COLUMNS, "source_tab
 TRIAL_STAGING = Table("staging", "stg_trial_trips", {**RECEIPT_COLUMNS, "arrival_no": "bigint", **STAGING.columns})
 
 
+class StagingPolicy(NamedTuple):
+    """How a delivery is taken in.
+
+    A row is fatal if an id has a fraction or a measure is not a number and, with `check_flag`, if its flag is too
+    long. One fatal row refuses the whole delivery, unless `quarantine` sets such rows aside. `max_rows` makes a
+    trial load of the first rows in file order.
+    """
+
+    max_rows: int | None = None
+    check_flag: bool = False
+    quarantine: bool = False
+
+
+DEFAULT_POLICY = StagingPolicy()
+
+
 class StagingCounts(NamedTuple):
     raw_rows: int
     fatal_rows: int
@@ -41,36 +57,38 @@ class DeliveryRefused(ValueError):
         self.fatal_rows = fatal_rows
 
 
-def load_staging(
-    store: Store, path: str, *, max_rows: int | None = None, check_flag: bool = False, quarantine: bool = False
-) -> StagingCounts:
-    """Replace the staging table with the delivery at `path`. Rows that fail quality rules are staged too.
-
-    A row is fatal if an id has a fraction or a measure is not a number and, with `check_flag`, if its flag is too
-    long. One fatal row refuses the whole delivery, unless `quarantine` sets such rows aside. `max_rows` makes a
-    trial load of the first rows in file order.
-    """
+def load_staging(store: Store, path: str, policy: StagingPolicy = DEFAULT_POLICY) -> StagingCounts:
+    """Replace the staging table with the delivery at `path`. Rows that fail quality rules are staged too."""
     delivered = read_delivery(store.spark, path)
     raw_rows = delivered.count()
-    if max_rows is not None and raw_rows > max_rows:
-        delivered = head_rows(delivered, [FILE_PATH, FILE_ROW], F.col(FILE_PATH), max_rows, "_rank").drop("_rank")
+    if policy.max_rows is not None and raw_rows > policy.max_rows:
+        first_rows = head_rows(delivered, [FILE_PATH, FILE_ROW], F.col(FILE_PATH), policy.max_rows, "_rank")
+        delivered = first_rows.drop("_rank")
 
-    fatal = fatal_condition(delivered.schema, check_flag)
+    fatal = fatal_condition(delivered.schema, policy.check_flag)
     fatal_rows = 0
     with store.publishing() as draft:
         draft.clear(QUARANTINE)
-        if fatal is not None and quarantine:
+        if policy.quarantine and fatal is not None:
             fatal_rows = _set_aside(draft, delivered.where(fatal))
-            delivered = delivered.where(~fatal)
-        elif fatal is not None and (fatal_rows := delivered.where(fatal).count()):
-            raise DeliveryRefused(raw_rows, fatal_rows)
-        draft.replace(STAGING, stage_trips(delivered, now()))
+            accepted = delivered.where(~fatal)
+        else:
+            accepted = unless_fatal(delivered, policy.check_flag)
+        draft.replace(STAGING, stage_trips(accepted, now()))
 
     counts = StagingCounts(raw_rows, fatal_rows, draft.read(STAGING).count())
     log.info("Staged %s: %s", path, counts)
     return counts
 
 
+def unless_fatal(delivered: DataFrame, check_flag: bool = False) -> DataFrame:
+    """Return the delivery, or raise `DeliveryRefused`. One whose types leave nothing to go wrong is not scanned."""
+    fatal = fatal_condition(delivered.schema, check_flag)
+    if fatal is not None and (fatal_rows := delivered.where(fatal).count()):
+        raise DeliveryRefused(delivered.count(), fatal_rows)
+    return delivered
+
+
 def _set_aside(draft: Draft, rows: DataFrame) -> int:
     received = F.to_json(F.struct("*").dropFields(*ORIGIN), {"ignoreNullFields": "false"})
     draft.append(QUARANTINE, rows.select(FILE_NAME, FILE_ROW, received).toDF(*QUARANTINE.columns))
@@ -79,8 +97,10 @@ def _set_aside(draft: Draft, rows: DataFrame) -> int:
 
 def stage_mixed_layouts(store: Store, paths: Mapping[str, str]) -> DataFrame:
     """Replace one table with several named deliveries, each conformed by its own schema."""
-    read = store.spark.read.parquet
-    parts = (conform_trips(read(path), [F.lit(name).alias("source_table")]) for name, path in paths.items())
+    parts = (
+        conform_trips(unless_fatal(read_delivery(store.spark, path)), [F.lit(name).alias("source_table")])
+        for name, path in paths.items()
+    )
     return store.replace(MIXED_STAGING, union_all(parts))
 
 
@@ -92,7 +112,7 @@ def stage_first_records(store: Store, feed: DataFrame, max_rows: int | None) ->
 
 def load_staging_database(spark: SparkSession, path: str, database: Database, table: str = STAGING.name) -> None:
     """Replace the rows of a staging table in a relational database with the delivery at `path`."""
-    database.replace_rows(table, stage_trips(read_delivery(spark, path), now()))
+    database.replace_rows(table, stage_trips(unless_fatal(read_delivery(spark, path)), now()))
 
 
 def pickup_slices(period: Period, count: int) -> Sequence[str]:

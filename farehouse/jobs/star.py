@@ -15,9 +15,9 @@ from farehouse.plans.dimensions import all_dimensions
 from farehouse.plans.fact import fact_trips, with_date_keys
 from farehouse.plans.quality import quality_report
 from farehouse.plans.revenue import daily_report
-from farehouse.plans.rules import trip_rules, valid_trips, with_fact_names
+from farehouse.plans.rules import Rule, trip_rules, valid_trips, with_fact_names
 from farehouse.plans.validation import validation_checks, validation_metrics
-from farehouse.schema import AUDIT, DIM_DATE, DIMENSIONS, FACT, STAGING, STAR
+from farehouse.schema import AUDIT, DIM_DATE, DIMENSIONS, FACT, STAGING, STAR, TRIP_ORIGINS
 from farehouse.sources.store import Draft, Release, Store
 from farehouse.sources.tables import Table
 from farehouse.sources.zones import read_zone_lookup
@@ -32,26 +32,27 @@ class ValidationFailed(ValueError):
     """A published warehouse did not pass the gate."""
 
 
-def load_warehouse(store: Store, zone_path: str, period: Period) -> None:
+def load_warehouse(store: Store, zone_path: str, period: Period, extra_rules: Sequence[Rule] = ()) -> None:
     """Rebuild the audit table, the four dimensions and the fact from the stored staging table.
 
-    Failed quality rules are only reported. A broken constraint, like any other error, publishes nothing.
+    Failed quality rules do not stop the load, and `extra_rules` are audited without keeping any row out of the
+    fact. A broken constraint, like any other error, publishes nothing.
     """
     load_time = now()
     zones = read_zone_lookup(store.spark, zone_path)
     with store.publishing() as draft:
         staged = draft.read(STAGING, position=POSITION)
-        audit = quality_report(staged, trip_rules(period), load_time)
+        audit = quality_report(staged, [*trip_rules(period), *extra_rules], load_time)
         draft.replace_all({AUDIT: audit, **all_dimensions(staged, zones, period)})
         replace_fact(draft, valid_trips(staged, period), load_time, POSITION)
         enforce_constraints(draft.read_all([AUDIT, *STAR]))
-    log.info("Published the star schema as release %d of %s", draft.number, store.root)
+    log.info("Published the star schema in %s", store.root)
 
 
 def replace_fact(draft: Draft, trips: DataFrame, load_time: datetime, spread: str) -> None:
     """Make `trips` the whole fact, numbered from 1. Column `spread` tells copies of a trip apart."""
     draft.clear(FACT)
-    draft.notes[_LAST_TRIP_ID] = 0
+    restart_trip_ids(draft)
     append_fact(draft, trips, load_time, spread)
 
 
@@ -65,6 +66,12 @@ def next_trip_id(release: Release) -> int:
     return release.notes.get(_LAST_TRIP_ID, 0) + 1
 
 
+def restart_trip_ids(draft: Draft) -> None:
+    """Number the next trips from 1, and forget the origins of the trips that had those ids."""
+    draft.notes[_LAST_TRIP_ID] = 0
+    draft.clear(TRIP_ORIGINS)
+
+
 def append_numbered(draft: Draft, fact_rows: DataFrame) -> DataFrame:
     """Add fact rows that are numbered from `next_trip_id`, and return them read back."""
     written = draft.read_folders(FACT, draft.append(FACT, fact_rows))
@@ -88,7 +95,8 @@ def incoming_orphans(release: Release, staged: DataFrame) -> DataFrame:
 def refuse_orphans(orphans: DataFrame) -> None:
     """The verdict on `incoming_orphans`: raise `ConstraintViolation` if there is any."""
     if found := sorted(orphans.groupBy("foreign_key").agg(F.sum("orphan_rows")).collect()):
-        raise ConstraintViolation("Append refused: " + ", ".join(f"{rows} rows with unknown {key}" for key, rows in found))
+        reasons = ", ".join(f"{rows} rows with an unknown {key}" for key, rows in found)
+        raise ConstraintViolation(f"Append refused: {reasons}")
 
 
 def stored_report(release: Release) -> DataFrame:

@@ -1,11 +1,9 @@
 """The warehouse as SQL users see it: three layers in the catalog, kept in step with the store."""
 
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from farehouse.jobs.star import restart_trip_ids
 from farehouse.operators.frames import union_all
 from farehouse.plans.revenue import DAILY_REPORT_VIEW
 from farehouse.schema import AUDIT, DIM_DATE, FACT, STAGING, STAR
@@ -31,6 +29,7 @@ class Warehouse(Store):
         if not f"{prefix}dwh".isidentifier():
             raise ValueError(f"A layer prefix may hold only letters, digits and underscores, got {prefix!r}")
         self.prefix = prefix
+        self._exposed: dict[Table, list[str]] = {}
 
     @property
     def report_view(self) -> str:
@@ -39,32 +38,29 @@ class Warehouse(Store):
     def name_of(self, table: Table) -> str:
         return f"{self.prefix}{table.layer}.{table.name}"
 
-    def expose(self, tables: Sequence[Table] = CATALOG_TABLES) -> None:
+    def expose(self) -> None:
         """Create the layers if they are absent, and point the tables and the view at the current release."""
-        for layer in LAYERS:
-            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.prefix}{layer} LOCATION {sql_text(self.root / layer)}")
-        release = self.current()
-        for table in tables:
-            register_table(release, table, self.name_of(table))
-        report = DAILY_REPORT_VIEW.format(fact=self.name_of(FACT), dim_date=self.name_of(DIM_DATE))
-        self.spark.sql(f"CREATE OR REPLACE VIEW {self.report_view} AS {report}")
+        with self._publishing:
+            release = self.current()
+            first_time = not self._exposed
+            if first_time:
+                for layer in LAYERS:
+                    location = sql_text(self.root / layer)
+                    self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.prefix}{layer} LOCATION {location}")
+            for table in CATALOG_TABLES:
+                if self._exposed.get(table) != release.folders(table):
+                    register_table(release, table, self.name_of(table))
+                    self._exposed[table] = release.folders(table)
+            if first_time:
+                report = DAILY_REPORT_VIEW.format(fact=self.name_of(FACT), dim_date=self.name_of(DIM_DATE))
+                self.spark.sql(f"CREATE OR REPLACE VIEW {self.report_view} AS {report}")
 
     def recreate(self) -> None:
-        """Start over with seven empty tables and the view."""
-        with super().publishing() as draft:
-            draft.tables.clear()
-            draft.notes.clear()
-        self.expose()
-
-    @contextmanager
-    def publishing(self) -> Iterator[Draft]:
-        before = self.current()
-        with super().publishing() as draft:
-            yield draft
-        if not self.spark.catalog.tableExists(self.report_view):
-            self.expose()
-        elif changed := [table for table in CATALOG_TABLES if draft.folders(table) != before.folders(table)]:
-            self.expose(changed)
+        """Start over with seven empty tables and the view. Other tables of the store stay as they are."""
+        with self.publishing() as draft:
+            for table in CATALOG_TABLES:
+                draft.clear(table)
+            restart_trip_ids(draft)
 
     def relations(self) -> DataFrame:
         """What the catalog holds in the three layers, with each relation's column and row count."""
@@ -85,3 +81,7 @@ class Warehouse(Store):
             for relation in self.spark.catalog.listTables(self.prefix + layer)
             if not relation.isTemporary
         )
+
+    def _publish(self, draft: Draft) -> None:
+        super()._publish(draft)
+        self.expose()

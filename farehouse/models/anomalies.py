@@ -9,10 +9,11 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farehouse.functions.fingerprint import ROUTE
+from farehouse.functions.fingerprint import ROUTE, TRIP_IDENTITY
 from farehouse.operators.frames import fan_out, union_all
 from farehouse.operators.joins import Lookup
 from farehouse.operators.running import histogram_percentiles
+from farehouse.schema import fact_columns
 from farehouse.sources.tables import Table
 
 # A null `peer_group` holds a signal's norm over all trips.
@@ -22,6 +23,17 @@ TRIP_NORMS = Table(
     {"signal": "string", "peer_group": "bigint", "trips_count": "bigint", "median": "double", "spread": "double"},
 )
 
+ANOMALY_SCORES = Table(
+    "mart",
+    "trip_anomaly_scores",
+    {
+        **fact_columns(*TRIP_IDENTITY, "trip_distance", "trip_duration_minutes", "fare_amount", "total_amount"),
+        "anomaly_score": "double",
+        "reason": "string",
+        "is_anomaly": "boolean",
+    },
+)
+
 MIN_PEERS = 20
 ANOMALY_THRESHOLD = 5.0
 
@@ -84,6 +96,8 @@ def score_trips(trips: DataFrame, norms: DataFrame) -> DataFrame:
         deviation = F.zeroifnull((value - median) / spread).alias(name)
         scored = by_group.join(keyed, ["signal", "peer_group"]).select(*scored.columns, deviation)
 
-    score = F.greatest(*(F.abs(signal.name) for signal in signals))
-    reason = F.coalesce(*(F.when(F.abs(signal.name) == score, signal.name) for signal in signals))
-    return scored.withColumns({"anomaly_score": score, "reason": reason, "is_anomaly": score >= ANOMALY_THRESHOLD})
+    score = F.col("anomaly_score")
+    ways = (("high", score), ("low", -score))
+    reason = F.coalesce(*(F.when(F.col(s.name) == peak, f"{way}_{s.name}") for s in signals for way, peak in ways))
+    scored = scored.withColumn("anomaly_score", F.greatest(*(F.abs(signal.name) for signal in signals)))
+    return scored.withColumns({"reason": reason, "is_anomaly": score >= ANOMALY_THRESHOLD})

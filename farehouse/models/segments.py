@@ -9,9 +9,9 @@ from farehouse.operators.frames import collect_bounded, local_frame, materialize
 from farehouse.sources.tables import Table
 
 # A trip's point is the logarithm of one plus each of these.
-_AXES = {"log_distance": "trip_distance", "log_minutes": "trip_duration_minutes", "log_total": "total_amount"}
+AXES = {"log_distance": "trip_distance", "log_minutes": "trip_duration_minutes", "log_total": "total_amount"}
 
-SEGMENT_CENTRES = Table("mart", "segment_centres", {"segment": "int", **dict.fromkeys(_AXES, "double")})
+SEGMENT_CENTRES = Table("mart", "segment_centres", {"segment": "int", **dict.fromkeys(AXES, "double")})
 
 CELL_WIDTH = 0.1
 MAX_SEGMENTS = 100
@@ -23,7 +23,7 @@ Point = Sequence[float]
 
 def fit_segments(trips: DataFrame, count: int = 5) -> DataFrame:
     """The centres of up to `count` segments found by k-means, numbered by their trips' mean log distance."""
-    points = trips.select(*(F.log1p(source).alias(axis) for axis, source in _AXES.items()))
+    points = trips.select(*(F.log1p(source).alias(axis) for axis, source in AXES.items()))
     centres = _k_means(_cells(points, CELL_WIDTH), count)
     if len(centres) < count:
         # The trips crowd into fewer cells than segments, so each distinct point has to be its own cell.
@@ -41,14 +41,14 @@ def assign_segments(trips: DataFrame, centres: DataFrame) -> DataFrame:
     """Add each trip's `segment`, that of its nearest centre."""
     points = [row[1:] for row in sorted(collect_bounded(SEGMENT_CENTRES.project(centres), MAX_SEGMENTS))]
     segment = _nearest(points) + 1 if points else F.lit(None)
-    placed = trips.withColumns({axis: F.log1p(source) for axis, source in _AXES.items()})
+    placed = trips.withColumns({axis: F.log1p(source) for axis, source in AXES.items()})
     return placed.select(*trips.columns, segment.cast("int").alias("segment"))
 
 
 def _cells(points: DataFrame, width: float | None) -> DataFrame:
-    corner = (F.floor(F.col(axis) / width) if width else F.col(axis).alias(f"_{axis}") for axis in _AXES)
-    cells = points.groupBy(*corner).agg(F.count("*").alias("weight"), *(F.avg(axis).alias(axis) for axis in _AXES))
-    return materialize(cells.select("weight", *_AXES))
+    corner = (F.floor(F.col(axis) / width) if width else F.col(axis).alias(f"_{axis}") for axis in AXES)
+    cells = points.groupBy(*corner).agg(F.count("*").alias("weight"), *(F.avg(axis).alias(axis) for axis in AXES))
+    return materialize(cells.select("weight", *AXES))
 
 
 def _k_means(cells: DataFrame, count: int) -> list[Point]:
@@ -57,16 +57,16 @@ def _k_means(cells: DataFrame, count: int) -> list[Point]:
     MLlib's k-means picks its starting centres without regard to weights, and would spend them on stray cells.
     """
     weight = F.col("weight")
-    centres: list[Point] = [[0.0] * len(_AXES)]
+    centres: list[Point] = [[0.0] * len(AXES)]
     last_error = float("inf")
     for _ in range(MAX_STEPS + count):
         error = weight * F.array_min(_squared_distances(centres))
         clusters = (
             cells.groupBy(_nearest(centres).alias("place"))
             .agg(
-                F.array(*(F.sum(weight * F.col(axis)) / F.sum(weight) for axis in _AXES)).alias("mean"),
+                F.array(*(F.sum(weight * F.col(axis)) / F.sum(weight) for axis in AXES)).alias("mean"),
                 F.sum(error).alias("error"),
-                F.max_by(F.array(*_AXES), error).alias("worst_cell"),
+                F.max_by(F.array(*AXES), error).alias("worst_cell"),
                 F.count("*").alias("cells"),
             )
             .collect()
@@ -83,7 +83,7 @@ def _k_means(cells: DataFrame, count: int) -> list[Point]:
 
 
 def _squared_distances(centres: Sequence[Point]) -> Column:
-    sums = (" + ".join(f"pow({axis} - {value!r}D, 2)" for axis, value in zip(_AXES, centre)) for centre in centres)
+    sums = (" + ".join(f"pow({axis} - {value!r}D, 2)" for axis, value in zip(AXES, centre)) for centre in centres)
     return F.expr(f"array({', '.join(sums)})")
 
 

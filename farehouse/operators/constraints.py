@@ -66,14 +66,15 @@ def foreign_key_orphans(rows: DataFrame, targets: Mapping[str, DataFrame]) -> Da
     """Integer key values that their target lacks, with the number of rows holding each. Null keys pass.
 
     `targets` maps a column of `rows` to a one-column frame of the allowed values. One scan counts the values of
-    all the columns, so that only distinct values are joined.
+    all the columns, and the counts then meet the allowed values in a second, small aggregate.
     """
-    pairs = rows.select(fan_out({"foreign_key": name, "orphan_value": F.col(name).cast("bigint")} for name in targets))
-    used = pairs.dropna().groupBy("foreign_key", "orphan_value").agg(F.count("*").alias("orphan_rows"))
-    allowed = union_all(
-        values.toDF("orphan_value").withColumn("foreign_key", F.lit(name)) for name, values in targets.items()
-    )
-    return used.join(allowed, ["foreign_key", "orphan_value"], "left_anti")
+    pair = ["foreign_key", "orphan_value"]
+    keys = rows.select(*(F.col(name).cast("bigint") for name in targets))
+    used = keys.unpivot([], None, *pair).groupBy(*pair).count().where(F.col("orphan_value").isNotNull())
+    allowed = (target.select(F.lit(name), "*", F.lit(True)).toDF(*pair, "allowed") for name, target in targets.items())
+    values = union_all([used, *allowed]).groupBy(*pair)
+    verdicts = values.agg(F.sum("count").alias("orphan_rows"), F.count("allowed").alias("matches"))
+    return verdicts.where(F.col("matches") == 0).drop("matches")
 
 
 def key_targets(table: Table, contents: Mapping[Table, DataFrame]) -> dict[str, DataFrame]:

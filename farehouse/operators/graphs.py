@@ -3,13 +3,23 @@
 Each algorithm checkpoints its state as it goes, so a lost executor costs only the last few steps.
 """
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from farehouse.functions.arithmetic import floor_div, ratio
 from farehouse.operators.frames import distinct_keys, fan_out, local_frame, materialize, union_all
-from farehouse.operators.joins import Lookup, fits_broadcast
+from farehouse.operators.joins import Lookup
+
+STEPS_PER_CHECKPOINT = 4
+BLENDED_STRETCHES = 20
+PATHS_PER_TASK = 100_000
 
-STEPS_PER_CHECKPOINT = 8
+_HUB = "hub"
+
+# A path's length is cost * radix + hops, so that one integer orders paths by cost and then by hops.
+_HOP_RADIX = 2**20
 
 
 def nodes_of(edges: DataFrame) -> DataFrame:
@@ -17,37 +27,29 @@ def nodes_of(edges: DataFrame) -> DataFrame:
 
 
 def stationary_scores(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -> DataFrame:
-    """Weighted PageRank: each `node` with its `score`. Edges carry a positive `weight`.
+    """Weighted PageRank: each `node` with its `outflow` and `inflow` of edge `weight`, and its `score`.
 
     With probability `damping` a walker follows an edge in proportion to its weight. Otherwise, and always where
-    no edge starts, it jumps to any node. The walk is repeated until the scores move by less than `tolerance` in
-    all, which takes at most about log(tolerance) / log(damping) steps.
+    no edge starts, it jumps to any node. It walks until the scores move by less than `tolerance` in all.
     """
-    roles = fan_out([{"node": F.col("source"), "outflow": F.col("weight")}, {"node": F.col("target"), "outflow": 0}])
-    nodes = materialize(edges.select(roles).groupBy("node").agg(F.sum("outflow").alias("outflow")))
+    weight = F.col("weight")
+    ends = fan_out(
+        [
+            {"node": F.col("source"), "outflow": weight, "inflow": 0},
+            {"node": F.col("target"), "outflow": 0, "inflow": weight},
+        ]
+    )
+    flows = (F.sum(name).alias(name) for name in ("outflow", "inflow"))
+    nodes = materialize(edges.select(ends).groupBy("node").agg(*flows))
     node_count = nodes.count()
     if node_count == 0:
-        return nodes.select("node", F.lit(0.0).alias("score"))
+        return nodes.withColumn("score", F.lit(0.0))
 
     moves = materialize(_moves_through_hub(edges, nodes, node_count, damping))
-    scores = moves.where(F.col("source") == _HUB).select(F.col("target").alias("state"), F.col("chance").alias("score"))
-    small = fits_broadcast(scores)
-    while True:
-        walked = scores
-        for _ in range(STEPS_PER_CHECKPOINT):
-            flows = moves.join(F.broadcast(walked) if small else walked, F.col("source") == F.col("state"))
-            walked = flows.groupBy(F.col("target").alias("state")).agg(F.expr("sum(score * chance) AS score"))
-        walked = materialize(walked)
-        changes = walked.union(scores.select("state", -F.col("score"))).groupBy("state").sum("score")
-        scores = walked
-        if changes.agg(F.sum(F.abs("sum(score)"))).first()[0] < tolerance:
-            break
-    real = scores.where(F.col("state") != _HUB)
-    total = real.agg(F.sum("score")).scalar()
-    return real.select(F.col("state").cast("bigint").alias("node"), (F.col("score") / total).alias("score"))
-
-
-_HUB = "hub"
+    states = nodes.withColumn("state", F.col("node").cast("string"))
+    shares = _settle(moves, states.select("state", F.lit(1 / node_count).alias("share")), tolerance)
+    outside_hub = shares.where(F.col("state") != _HUB).agg(F.sum("share")).first()[0]
+    return states.join(shares, "state").select(*nodes.columns, (F.col("share") / outside_hub).alias("score"))
 
 
 def _moves_through_hub(edges: DataFrame, nodes: DataFrame, node_count: int, damping: float) -> DataFrame:
@@ -69,28 +71,66 @@ def _moves_through_hub(edges: DataFrame, nodes: DataFrame, node_count: int, damp
     return union_all([rides, nodes.select(fan_out([take_off, landing])), wait])
 
 
+def _settle(moves: DataFrame, shares: DataFrame, tolerance: float) -> DataFrame:
+    """Walk until each state's `share` stops changing.
+
+    A few nodes that mostly feed each other settle slowly. So each stretch of steps starts from the blend of the
+    last two results that leaves the least change (Anderson, 1965), which about halves the steps needed. Blending
+    stops after a while, as the plain walk is certain to settle.
+    """
+    share, change = F.col("share"), F.col("change")
+    progress = change - F.col("old_change")
+    before = shares.selectExpr("state", "double(NULL) AS old_share", "double(NULL) AS old_change")
+    for stretch in count():
+        walked = shares
+        for _ in range(STEPS_PER_CHECKPOINT):
+            arriving = moves.join(walked.hint("shuffle_hash"), F.col("source") == F.col("state"))
+            walked = arriving.groupBy(F.col("target").alias("state")).agg(F.expr("sum(share * chance) AS share"))
+        parts = [walked.withColumn("change", share), shares.select("state", (-share).alias("change")), before]
+        sums = (F.sum(name).alias(name) for name in ("share", "change", "old_share", "old_change"))
+        latest = materialize(union_all(parts).groupBy("state").agg(*sums))
+
+        moved, blend = latest.agg(F.sum(F.abs(change)), ratio(F.sum(change * progress), F.sum(progress**2))).first()
+        if moved < tolerance:
+            return latest.select("state", "share")
+        if blend is not None and stretch < BLENDED_STRETCHES:
+            shares = latest.select("state", (share + blend * (F.col("old_share") - share)).alias("share"))
+        else:
+            shares = latest.select("state", "share")
+        before = latest.select("state", share.alias("old_share"), change.alias("old_change"))
+
+
 def shortest_paths(edges: DataFrame) -> DataFrame:
     """The least `cost` between every two different connected nodes, and the fewest `hops` that achieve it.
 
     Edges carry a non-negative integer `cost`, and each pair has at most one. Every step extends by one edge only
-    the paths that the step before improved, so a cost is first found with its fewest hops.
+    the paths that the step before improved. While the edges fit a broadcast, a source's paths never leave its task.
     """
-    edges = materialize(edges.where(F.col("source") != F.col("target")).select("source", "target", "cost"))
-    onward = Lookup(edges)
-    best = improved = edges.withColumn("hops", F.lit(1))
+    legs = edges.where(F.col("source") != F.col("target"))
+    best = legs.select("source", "target", (F.col("cost") * _HOP_RADIX + 1).alias("length"))
+    standing_still = nodes_of(legs).select("node", "node", F.lit(0))
+    onward = Lookup(materialize(best.union(standing_still).toDF("via", "next", "step")))
+    hops_taken = F.col("length") % _HOP_RADIX
+
     hops = 1
-    while not improved.isEmpty():
-        hops += 1
-        ends = improved.select("source", F.col("target").alias("via"), "cost")
-        longer = onward.join(ends, ["via"], "inner", via="source", target="target", step="cost")
-        offers = longer.where(F.col("source") != F.col("target")).selectExpr("source", "target", "cost + step AS offer")
-        rivals = union_all([best, offers]).groupBy("source", "target")
-        rivals = rivals.agg(*(F.min(name).alias(name) for name in ("cost", "hops", "offer")))
-        least = F.least("cost", "offer")
-        fewest = F.when(F.col("cost") == least, F.col("hops")).otherwise(hops)
-        best = materialize(rivals.select("source", "target", least.alias("cost"), fewest.alias("hops")))
-        improved = best.where(F.col("hops") == hops)
-    return best
+    while not best.where(hops_taken == hops).isEmpty():
+        best = best.repartition(_task_count(best), "source")
+        for _ in range(STEPS_PER_CHECKPOINT):
+            extended = onward.join(best.withColumn("via", F.when(hops_taken == hops, F.col("target"))), ["via"])
+            best = (
+                extended.groupBy("source", F.coalesce("next", "target").alias("target"))
+                .agg(F.min(F.col("length") + F.zeroifnull("step")).alias("length"))
+                .where(F.col("source") != F.col("target"))
+            )
+            hops += 1
+        best = materialize(best)
+    cost = floor_div(F.col("length"), _HOP_RADIX)
+    return best.select("source", "target", cost.alias("cost"), hops_taken.cast("int").alias("hops"))
+
+
+def _task_count(rows: DataFrame) -> int:
+    """A fixed task count for rows that are about to multiply, which Spark would size by their present bytes."""
+    return max(rows.sparkSession.sparkContext.defaultParallelism, rows.count() // PATHS_PER_TASK)
 
 
 def successor_components(links: DataFrame) -> DataFrame:
@@ -101,7 +141,9 @@ def successor_components(links: DataFrame) -> DataFrame:
     node looks into its cycle, and the cycle's smallest node is the label.
     """
     reach = materialize(links.select("node", F.col("successor").alias("ahead"), F.col("node").alias("lowest")))
+    lookup = Lookup(reach)
     for _ in range(reach.count().bit_length()):
-        further = Lookup(reach).join(reach, ["ahead"], ahead="node", beyond="ahead", onward="lowest")
+        further = lookup.join(reach, ["ahead"], ahead="node", beyond="ahead", onward="lowest")
         reach = materialize(further.selectExpr("node", "beyond AS ahead", "least(lowest, onward) AS lowest"))
-    return Lookup(reach).join(reach, ["ahead"], ahead="node", component="lowest").select("node", "component")
+        lookup = Lookup(reach, same_size_as=lookup)
+    return lookup.join(reach, ["ahead"], ahead="node", component="lowest").select("node", "component")

@@ -30,9 +30,9 @@ class Lookup:
     do not move. Otherwise the join shuffles, and each hot key's rows are spread over up to `SALTS` tasks.
     """
 
-    def __init__(self, table: DataFrame):
+    def __init__(self, table: DataFrame, same_size_as: "Lookup | None" = None):
         self.table = table
-        self.small = fits_broadcast(table)
+        self.small = same_size_as.small if same_size_as else fits_broadcast(table)
 
     def join(self, rows: DataFrame, on: Sequence[str], how: str = "left", **renamed: str) -> DataFrame:
         """Join `rows` to the lookup. With `renamed`, only those lookup columns take part, as `new="old"`."""

@@ -9,7 +9,11 @@ from pyspark.sql import functions as F
 
 from farehouse.operators.frames import collect_bounded, local_frame, materialize
 
-SLICE_ROWS = 4_000_000
+# Slices aim to give each core a few, within the sizes that make a good Parquet file.
+SLICES_PER_CORE = 3
+MIN_SLICE_ROWS = 20_000
+MAX_SLICE_ROWS = 4_000_000
+
 MAX_GROUPS = 1_000_000
 
 
@@ -21,7 +25,7 @@ def serial_ids(
     spread: Sequence[str],
     order: Sequence[str | Column],
     first: int = 1,
-    slice_rows: int = SLICE_ROWS,
+    slice_rows: int | None = None,
 ) -> DataFrame:
     """Give N rows the ids `first` to `first + N - 1`, with one shuffle that also lays them out for writing.
 
@@ -33,6 +37,9 @@ def serial_ids(
     unique when tasks are retried or the input is split differently.
     """
     sizes = sorted(collect_bounded(rows.groupBy(group).count(), MAX_GROUPS))
+    if slice_rows is None:
+        wanted_slices = SLICES_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism
+        slice_rows = min(max(sum(size for _, size in sizes) // wanted_slices, MIN_SLICE_ROWS), MAX_SLICE_ROWS)
     offsets = accumulate((size for _, size in sizes), initial=first - 1)
     groups = local_frame(
         rows.sparkSession,

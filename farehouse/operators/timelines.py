@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from farehouse.functions.clock import MICROS_PER_SECOND, calendar_date, elapsed_micros, time_slot
 from farehouse.operators.running import running_total
 
-SLOT_SECONDS = 10
+SLOT_SECONDS = 60
 
 
 def spell_fragments(
@@ -48,12 +48,13 @@ def gaps(events: DataFrame, keys: Sequence[str], at: str) -> DataFrame:
     """Each pair of consecutive distinct times of a key, as `gap_start` and `gap_end`."""
     instants = events.select(*keys, at).distinct().withColumn("_slot", time_slot(at, SLOT_SECONDS))
     in_slot = Window.partitionBy(*keys, "_slot").orderBy(at)
-    within = instants.select(*keys, F.lag(at).over(in_slot).alias("gap_start"), F.col(at).alias("gap_end"))
+    linked = instants.withColumns({"_before": F.lag(at).over(in_slot), "_after": F.lead(at).over(in_slot)})
+    within = linked.select(*keys, "_before", at)
 
-    slots = instants.groupBy(*keys, "_slot").agg(F.min(at).alias("gap_end"), F.max(at).alias("_last"))
-    in_key = Window.partitionBy(*keys).orderBy("_slot")
-    between = slots.select(*keys, F.lag("_last").over(in_key).alias("gap_start"), "gap_end")
-    return within.unionByName(between).where(F.col("gap_start").isNotNull())
+    slot_ends = linked.where(F.col("_before").isNull() | F.col("_after").isNull())
+    in_key = Window.partitionBy(*keys).orderBy(at)
+    between = slot_ends.select(*keys, F.when(F.col("_before").isNull(), F.lag(at).over(in_key)), at)
+    return within.union(between).toDF(*keys, "gap_start", "gap_end").where(F.col("gap_start").isNotNull())
 
 
 def daily_peaks(spans: DataFrame, start: str, end: str) -> DataFrame:

@@ -6,15 +6,15 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from farehouse.functions.arithmetic import MEASURE_SUM, ratio
+from farehouse.functions.arithmetic import MEASURE_SUM, all_present, ratio, sum_or_zero
 from farehouse.functions.clock import elapsed_micros, elapsed_whole_seconds
 from farehouse.functions.fingerprint import ROUTE, TRIP_IDENTITY
-from farehouse.operators.frames import materialize
+from farehouse.operators.frames import fan_out, materialize
 from farehouse.operators.joins import lookup_join
 from farehouse.operators.numbering import top_per_group
 from farehouse.operators.running import exact_percentiles, histogram, histogram_percentiles, running_total
 from farehouse.operators.timelines import gaps
-from farehouse.schema import STAGED_DROPOFF, STAGED_PICKUP
+from farehouse.schema import STAGED_DROPOFF, STAGED_PICKUP, ZONE_TEXTS
 
 # The amounts that make up a trip's total.
 CHARGES = (
@@ -81,6 +81,32 @@ def monthly_amount_drift(staged: DataFrame, edges: Sequence[int] = DRIFT_BIN_EDG
     )
 
 
+def zone_lookup_gaps(trips: DataFrame, zones: DataFrame) -> DataFrame:
+    """The used locations that the lookup lacks, contradicts itself on or describes in part, with their traffic."""
+    ends = fan_out({"location_id": F.col(role), "is_pickup": role == "pickup_location_id"} for role in ROUTE)
+    traffic = (
+        trips.select("total_amount", ends)
+        .groupBy("location_id")
+        .agg(
+            F.count_if("is_pickup").alias("pickups"),
+            F.count_if(~F.col("is_pickup")).alias("dropoffs"),
+            sum_or_zero(F.when(F.col("is_pickup"), F.col("total_amount"))).alias("pickup_revenue"),
+        )
+    )
+    listed = (
+        zones.distinct()
+        .groupBy("location_id")
+        .agg(F.count("*").alias("descriptions"), F.bool_and(all_present(ZONE_TEXTS)).alias("complete"))
+    )
+    problem = (
+        F.when(F.col("descriptions").isNull(), "unlisted")
+        .when(F.col("descriptions") > 1, "conflicting")
+        .when(~F.col("complete"), "incomplete")
+    )
+    checked = traffic.join(listed, "location_id", "left")
+    return checked.select("location_id", problem.alias("problem"), "pickups", "dropoffs", "pickup_revenue").dropna()
+
+
 def feed_lateness(records: DataFrame) -> DataFrame:
     """Per vendor, how long after the dropoff its feed records are received."""
     delay = F.col("delay")
@@ -99,7 +125,8 @@ def feed_lateness(records: DataFrame) -> DataFrame:
 
 def vendor_reporting_gaps(trips: DataFrame, limit: int = 10) -> DataFrame:
     """Each vendor's longest pauses between two pickups. Ties go to the earlier one."""
-    silences = gaps(trips, ["vendor_id"], "pickup_datetime").withColumn("micros", elapsed_micros("gap_start", "gap_end"))
+    silences = gaps(trips, ["vendor_id"], "pickup_datetime")
+    silences = silences.withColumn("micros", elapsed_micros("gap_start", "gap_end"))
     longest = top_per_group(silences, ["vendor_id"], [F.desc("micros"), "gap_start"], limit, "gap_rank")
     seconds = (F.col("micros") * Decimal("0.000001")).cast("decimal(20,6)")
     return longest.select("vendor_id", "gap_rank", "gap_start", "gap_end", seconds.alias("gap_seconds"))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from farehouse.functions.arithmetic import MINUTES
 from farehouse.functions.fingerprint import ROUTE
-from farehouse.operators.frames import fan_out, materialize
+from farehouse.operators.frames import materialize
 from farehouse.operators.graphs import nodes_of, shortest_paths, stationary_scores, successor_components
 from farehouse.operators.joins import lookup_join
 from farehouse.plans.demand import route_duration_percentiles
@@ -20,16 +20,7 @@ def route_edges(trips: DataFrame) -> DataFrame:
 
 def zone_flow_rank(trips: DataFrame) -> DataFrame:
     """Each zone's departures, arrivals and long-run share of a cab that keeps following passengers."""
-    edges = route_edges(trips)
-    trips_on_edge, none = F.col("weight"), F.lit(0).cast("bigint")
-    ends = fan_out(
-        [
-            {"node": F.col("source"), "departures": trips_on_edge, "arrivals": none},
-            {"node": F.col("target"), "departures": none, "arrivals": trips_on_edge},
-        ]
-    )
-    traffic = edges.select(ends).groupBy("node").agg(*(F.sum(n).alias(n) for n in ("departures", "arrivals")))
-    return traffic.join(stationary_scores(edges), "node").withColumnRenamed("node", "location_id")
+    return stationary_scores(route_edges(trips)).toDF("location_id", "departures", "arrivals", "score")
 
 
 def zone_travel_times(trips: DataFrame, min_trips: int = 3) -> DataFrame:

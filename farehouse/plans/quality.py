@@ -71,7 +71,7 @@ def rule_overlap(staged: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """Rows and money per exact set of failed rules."""
     outcomes = staged.groupBy(*(rule.fails.alias(f"fails_{rule.name}") for rule in rules))
     sets = materialize(outcomes.agg(F.count("*").alias("row_count"), exact_sum("total_amount").alias("total_sum")))
-    names = failed_rule_names([rule._replace(fails=F.col(f"fails_{rule.name}")) for rule in rules])
+    names = failed_rule_names([rule._replace(passes=~F.col(f"fails_{rule.name}")) for rule in rules])
     return sets.select(
         F.when(names == "", "none").otherwise(names).alias("failed_rules"),
         "row_count",

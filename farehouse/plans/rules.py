@@ -6,7 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farehouse.functions.arithmetic import all_present, any_of
+from farehouse.functions.arithmetic import all_of, all_present
 from farehouse.functions.clock import duration_minutes
 from farehouse.period import Timeframe
 from farehouse.schema import STAGED_DROPOFF, STAGED_PICKUP
@@ -15,34 +15,42 @@ REQUIRED_IDS = ("vendor_id", "payment_type_id", "pickup_location_id", "dropoff_l
 
 
 class Rule(NamedTuple):
-    """A named check on staged rows. A row fails it where `fails` is true."""
+    """A named check on staged rows. A row fails it unless `passes` is true, so a missing value fails."""
 
     name: str
-    fails: Column
+    passes: Column
     comment: str
 
     @classmethod
-    def from_sql(cls, name: str, fails: str, comment: str = "") -> "Rule":
-        return cls(name, F.expr(fails).eqNullSafe(True), comment)
+    def failing_where(cls, name: str, condition: str, comment: str = "") -> "Rule":
+        """A rule from a SQL condition that is true for the rows that fail."""
+        return cls(name, ~F.expr(condition).eqNullSafe(True), comment)
+
+    @property
+    def fails(self) -> Column:
+        return ~self.passes.eqNullSafe(True)
 
 
 def trip_rules(period: Timeframe) -> list[Rule]:
-    """The standard rules. Their conditions are never null, so negating them splits the rows cleanly."""
     pickup, dropoff = F.col(STAGED_PICKUP), F.col(STAGED_DROPOFF)
-    distance, total, passengers = F.col("trip_distance"), F.col("total_amount"), F.col("passenger_count")
-    outside = any_of(moment.isNotNull() & ~period.contains(moment) for moment in (pickup, dropoff))
+    none_outside = all_of(moment.isNull() | period.contains(moment) for moment in (pickup, dropoff))
     return [
-        Rule("time_order", pickup.isNull() | dropoff.isNull() | (pickup >= dropoff), "Pickup comes before dropoff"),
-        Rule("period", outside, "Pickup and dropoff lie within the period being loaded"),
-        Rule("distance", distance.isNull() | (distance <= 0), "The distance is positive"),
-        Rule("total_amount", total.isNull() | (total < 0), "The total is present and not negative"),
-        Rule("passengers", passengers.isNull() | (passengers <= 0), "The passenger count is positive"),
-        Rule("required_ids", ~all_present(REQUIRED_IDS), "Vendor, payment type and both locations are present"),
+        Rule("time_order", pickup < dropoff, "Both times are present and the pickup comes first"),
+        Rule("period", none_outside, "Neither time lies outside the period being loaded"),
+        Rule("distance", F.col("trip_distance") > 0, "The distance is positive"),
+        Rule("total_amount", F.col("total_amount") >= 0, "The total is present and not negative"),
+        Rule("passengers", F.col("passenger_count") > 0, "The passenger count is positive"),
+        Rule("required_ids", all_present(REQUIRED_IDS), "Vendor, payment type and both locations are present"),
     ]
 
 
+def passes_all(rules: Sequence[Rule]) -> Column:
+    """True for a row that fails no rule; false or null for the others. As a filter it reaches the files."""
+    return all_of(rule.passes for rule in rules)
+
+
 def fails_any(rules: Sequence[Rule]) -> Column:
-    return any_of(rule.fails for rule in rules)
+    return ~passes_all(rules).eqNullSafe(True)
 
 
 def failed_rule_names(rules: Sequence[Rule]) -> Column:
@@ -51,6 +59,7 @@ def failed_rule_names(rules: Sequence[Rule]) -> Column:
 
 
 def is_valid(period: Timeframe) -> Column:
+    """True or false, never null."""
     return ~fails_any(trip_rules(period))
 
 
@@ -60,7 +69,7 @@ def with_fact_names(staged: DataFrame) -> DataFrame:
 
 def valid_trips(staged: DataFrame, period: Timeframe) -> DataFrame:
     """The staged rows that fail no rule, under the fact's names and with their duration. Repeats stay."""
-    trips = with_fact_names(staged.where(is_valid(period)))
+    trips = with_fact_names(staged.where(passes_all(trip_rules(period))))
     return trips.withColumn("trip_duration_minutes", duration_minutes("pickup_datetime", "dropoff_datetime"))
 
 

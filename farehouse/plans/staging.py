@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from datetime import datetime
+from itertools import starmap
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from pyspark.sql.types import StructField, StructType
 from farehouse.functions.arithmetic import MEASURE, any_of
 from farehouse.functions.clock import wall_clock
 from farehouse.functions.coercion import Coerced, coerce_id, coerce_measure, coerce_text, coerce_time
+from farehouse.operators.frames import fan_out
 from farehouse.schema import DELIVERED_NAMES, RECEIPT_COLUMNS, STAGING, TRIP_COLUMNS
 from farehouse.sources.trips import FILE_NAME
 
@@ -51,6 +53,28 @@ def load_month() -> Column:
     return F.trunc("file_month", "month").alias("load_month")
 
 
+def conversion_losses(delivered: DataFrame) -> DataFrame:
+    """Per staging column: the delivered column that feeds it, and how many values are absent, lost or fatal.
+
+    A lost value was delivered but is staged as null without any error, like a time of 'bad' or a fare of NaN.
+    """
+
+    def account(name: str, coerced: Coerced) -> dict:
+        field = _delivered_field(delivered.schema, name)
+        absent = F.col(field.name).isNull() if field else F.lit(True)
+        fatal = F.lit(False) if coerced.fatal is None else coerced.fatal.eqNullSafe(True)
+        return {
+            "column_name": name,
+            "delivered_as": F.lit(f"{field.name} {field.dataType.simpleString()}" if field else None).cast("string"),
+            "checked_rows": F.count("*"),
+            "absent_values": F.count_if(absent),
+            "lost_values": F.count_if(~absent & coerced.value.isNull() & ~fatal),
+            "fatal_values": F.count_if(fatal),
+        }
+
+    return delivered.agg(fan_out(starmap(account, _coerce_columns(delivered.schema).items())))
+
+
 def _coerce_columns(layout: StructType) -> dict[str, Coerced]:
     def coerce(name: str, sql_type: str) -> Coerced:
         if field := _delivered_field(layout, name):

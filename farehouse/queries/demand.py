@@ -85,7 +85,10 @@ changes(moment, step) AS (
     UNION ALL SELECT unnest(range(TIMESTAMP '2024-01-01', TIMESTAMP '2024-02-01', INTERVAL 1 DAY)), 0
 ),
 levels AS (SELECT moment, (sum(sum(step)) OVER (ORDER BY moment))::BIGINT AS under_way FROM changes GROUP BY moment)
-SELECT moment::DATE AS report_date, max(under_way) AS peak_trips, first(moment ORDER BY under_way DESC, moment) AS peak_at
+SELECT
+    moment::DATE AS report_date,
+    max(under_way) AS peak_trips,
+    first(moment ORDER BY under_way DESC, moment) AS peak_at
 FROM levels
 WHERE under_way > 0
 GROUP BY ALL

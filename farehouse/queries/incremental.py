@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from farehouse.functions.clock import date_key
 from farehouse.functions.fingerprint import TRIP_IDENTITY
 from farehouse.jobs import incremental, star
 from farehouse.operators.frames import union_all
@@ -12,8 +13,8 @@ from farehouse.period import Period
 from farehouse.plans.dimensions import MEMBER_ROLES, dimension_label, first_mentions
 from farehouse.queries import shared_sql as sql
 from farehouse.queries.inputs import MID_MONTH, PERIOD, Inputs, scratch_store
-from farehouse.schema import DIM_LOCATION, FACT, STAR
-from farehouse.sources.store import Release
+from farehouse.schema import DIM_LOCATION, FACT, STAR, TRIP_ORIGINS
+from farehouse.sources.store import Release, Store
 from farehouse.streaming.feed import split_by_receipt
 
 SECOND_WEEK = Period(date(2024, 1, 8), date(2024, 1, 15))
@@ -42,7 +43,11 @@ def extend_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 EXTENDED_MEMBERS_SQL = """
-SELECT dimension, member_id, bool_and(record_id IS NOT NULL) AS is_new, if(is_new, min(record_id), NULL) AS first_record_id
+SELECT
+    dimension,
+    member_id,
+    bool_and(record_id IS NOT NULL) AS is_new,
+    if(is_new, min(record_id), NULL) AS first_record_id
 FROM (
     SELECT
         unnest(['vendor', 'payment_type', 'location', 'location']) AS dimension,
@@ -55,12 +60,16 @@ GROUP BY dimension, member_id
 """
 
 
-def append_new_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Append the feed's trips whose fingerprint the month's fact lacks. The appended trips with their new ids."""
-    inputs = Inputs(spark, data_dir)
+def _fact_with_feed_appended(inputs: Inputs) -> Store:
     store = inputs.stored(*STAR)
     incremental.append_new_trips(store, inputs.feed_records(), inputs.zones(), PERIOD)
-    appended = store.read(FACT).join(store.read(incremental.TRIP_ORIGINS), "trip_id")
+    return store
+
+
+def append_new_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Append the feed's trips whose fingerprint the month's fact lacks. The appended trips with their new ids."""
+    store = _fact_with_feed_appended(Inputs(spark, data_dir))
+    appended = store.read(FACT).join(store.read(TRIP_ORIGINS), "trip_id")
     return appended.select("record_id", "trip_id", *_SHOWN)
 
 
@@ -72,12 +81,27 @@ QUALIFY record_id IS NOT NULL AND row_number() OVER (PARTITION BY {sql.FINGERPRI
 """
 
 
+def compact_fact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Append the feed to the month's fact and rewrite the days that this has scattered. Each day's totals then."""
+    store = _fact_with_feed_appended(Inputs(spark, data_dir))
+    compacted = date_key("report_date").isin(incremental.compact_fact(store)).alias("compacted")
+    return star.stored_report(store.current()).select("report_date", compacted, "trips_count", "total_revenue")
+
+
+COMPACTED_DAYS_SQL = f"""
+WITH {sql.FILE}
+SELECT pickup_datetime::DATE AS report_date, count(record_id) NOT IN (0, count(*)) AS compacted, {sql.TOTALS}
+FROM (FROM trips UNION ALL BY NAME FROM ({APPENDED_TRIPS_SQL}))
+GROUP BY ALL
+"""
+
+
 def upsert_trip_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the feed's latest records into the month's fact. The whole fact afterwards, and each row's `change`."""
     inputs = Inputs(spark, data_dir)
     store = inputs.stored(*STAR)
     incremental.merge_corrections(store, inputs.feed_records(), inputs.zones(), PERIOD)
-    merged = store.read(FACT).join(store.read(incremental.TRIP_ORIGINS), "trip_id", "left")
+    merged = store.read(FACT).join(store.read(TRIP_ORIGINS), "trip_id", "left")
     return merged.select(*_SHOWN, "record_id", "change").fillna({"change": "kept"})
 
 

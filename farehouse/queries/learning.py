@@ -50,14 +50,13 @@ def zone_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trip_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find and store five segments of similar distance, duration and price. Every valid trip with its segment."""
-    trips = Inputs(spark, data_dir).trips().select(*TRIP_IDENTITY, "trip_distance", "trip_duration_minutes", "total_amount")
+    trips = Inputs(spark, data_dir).trips().select(*TRIP_IDENTITY, *segments.AXES.values())
     centres = scratch_store(spark).replace(segments.SEGMENT_CENTRES, segments.fit_segments(trips))
     return segments.assign_segments(trips, centres)
 
 
 def trip_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn and store what normal trips look like. Every valid trip with its anomaly score and the reason for it."""
-    measures = ("ratecode_id", "trip_distance", "trip_duration_minutes", "fare_amount", "tip_amount", "tolls_amount")
-    trips = Inputs(spark, data_dir).trips().select(*TRIP_IDENTITY, *measures, "total_amount")
-    norms = scratch_store(spark).replace(anomalies.TRIP_NORMS, anomalies.learn_norms(trips))
-    return anomalies.score_trips(trips, norms)
+    trips, store = Inputs(spark, data_dir).trips(), scratch_store(spark)
+    norms = store.replace(anomalies.TRIP_NORMS, anomalies.learn_norms(trips))
+    return store.replace(anomalies.ANOMALY_SCORES, anomalies.score_trips(trips, norms))

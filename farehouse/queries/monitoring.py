@@ -80,6 +80,38 @@ SELECT load_month, row_count, previous_month, sum((p - q) * ln(p / q)) AS stabil
 """
 
 
+def zone_lookup_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which zones of the lookup to repair first: the unlisted, conflicting or incomplete ones, with their trips."""
+    inputs = Inputs(spark, data_dir)
+    return monitoring.zone_lookup_gaps(inputs.trips(), inputs.zones())
+
+
+LOOKUP_GAPS_SQL = f"""
+WITH {sql.FILE},
+listed AS (
+    SELECT
+        locationid AS location_id,
+        count(DISTINCT texts) AS descriptions,
+        bool_and(list_count(texts) = 3) AS complete
+    FROM (
+        SELECT locationid, [if(t IN {sql.MISSING_MARKERS}, NULL, t) FOR t IN [borough, zone, service_zone]] AS texts
+        FROM zone_lookup
+    )
+    GROUP BY ALL
+)
+SELECT
+    location_id,
+    CASE WHEN descriptions > 1 THEN 'conflicting' WHEN NOT complete THEN 'incomplete' ELSE 'unlisted' END AS problem,
+    count(revenue) AS pickups,
+    count(*) - count(revenue) AS dropoffs,
+    coalesce(sum(revenue), 0)::DECIMAL(28, 4) AS pickup_revenue
+FROM (SELECT unnest([{sql.ROUTE}]) AS location_id, unnest([total_amount, NULL]) AS revenue FROM trips)
+LEFT JOIN listed USING (location_id)
+WHERE (descriptions = 1 AND complete) IS NOT TRUE
+GROUP BY ALL
+"""
+
+
 def feed_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
     """How late each vendor's feed records arrive, which tells how long a day must stay open."""
     return monitoring.feed_lateness(Inputs(spark, data_dir).feed_records())

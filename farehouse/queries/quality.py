@@ -265,7 +265,9 @@ COLUMN_VIOLATIONS_SQL = " UNION ALL ".join(
             for column, limit in limits.items()
         ),
         *(
-            f"SELECT 'raw_trips', '{column}', 'not_null', NULL, count(*), count(*) - count({column}), NULL FROM raw_trips"
+            f"""
+            SELECT 'raw_trips', '{column}', 'not_null', NULL, count(*), count(*) - count({column}), NULL
+            FROM raw_trips"""
             for column in ("tpep_pickup_datetime", "tpep_dropoff_datetime")
         ),
     ]

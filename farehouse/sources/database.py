@@ -8,8 +8,10 @@ from py4j.java_gateway import JavaObject
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
+from farehouse.session import is_local
 from farehouse.sources.paths import unique_name
 
+SETTINGS = "spark.farehouse.jdbc."
 BATCH_ROWS = 10_000
 
 
@@ -25,6 +27,14 @@ class Database:
     max_connections: int = 8
     truncate: bool = True
 
+    @classmethod
+    def from_settings(cls, spark: SparkSession) -> "Database":
+        """The database at `spark.farehouse.jdbc.url`. Settings beside it, such as `user`, become properties."""
+        settings = {key.removeprefix(SETTINGS): value for key, value in spark.conf.getAll.items() if SETTINGS in key}
+        if "url" not in settings:
+            raise ValueError(f"Set {SETTINGS}url to a database that all executors can reach")
+        return cls(settings.pop("url"), settings)
+
     def replace_rows(self, table: str, rows: DataFrame) -> None:
         """Replace a table's rows and keep its definition; create it first if it is absent.
 
@@ -81,8 +91,11 @@ class Database:
 
 
 @contextmanager
-def embedded_database(spark: SparkSession) -> Iterator[Database]:
-    """A throwaway in-memory Derby database, which Spark bundles. Only a single-process session can reach it."""
+def configured_or_embedded(spark: SparkSession) -> Iterator[Database]:
+    """The database in the settings. A single-process session without one gets a throwaway in-memory Derby."""
+    if spark.conf.get(f"{SETTINGS}url", None) or not is_local(spark):
+        yield Database.from_settings(spark)
+        return
     url = f"jdbc:derby:memory:farehouse_{unique_name()}"
     try:
         yield Database(f"{url};create=true")

@@ -4,7 +4,8 @@ Every write goes to a new folder, `<layer>/<table>/write_id=<id>[/<partition>]`.
 numbered JSON file that lists each table's folders, and readers see the latest one. A job that fails before
 writing that file has therefore changed nothing, and a reader in mid-query never loses its files.
 
-A store takes one writer at a time. Published folders are never removed here; see `superseded_folders`.
+Jobs may run side by side as long as they change different tables. Published folders are never removed here; see
+`superseded_folders`.
 """
 
 from __future__ import annotations
@@ -13,12 +14,14 @@ import json
 from collections.abc import Collection, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from threading import Lock
 from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from farehouse.session import COMPILABLE_CODE, preferring
 from farehouse.sources.paths import OwnFolder, StoragePath
 from farehouse.sources.tables import Table
 
@@ -30,6 +33,10 @@ def partition_of(folder: str) -> str:
     return folder.rpartition("=")[2]
 
 
+class WriteConflict(RuntimeError):
+    """Another job published a change to the same table first. The job that gets this can simply run again."""
+
+
 class Release:
     """The tables of a store at one moment, with the notes that jobs keep beside them."""
 
@@ -72,6 +79,7 @@ class Draft(Release):
 
     def __init__(self, base: Release):
         super().__init__(base.store, base.number + 1, dict(base.tables), dict(base.notes))
+        self.base = base
         self._made: list[OwnFolder] = []
 
     def append(self, table: Table, rows: DataFrame) -> list[str]:
@@ -119,17 +127,20 @@ class Store:
         self.spark = spark
         self.root = StoragePath(spark, str(root))
         published = (name for name in (self.root / "releases").names() if name.endswith(".json"))
+        self._publishing = Lock()
         self._latest = max((int(name.removesuffix(".json")) for name in published), default=0)
 
     def home(self, table: Table) -> StoragePath:
         return self.root / f"{table.layer}/{table.name}"
 
     def current(self) -> Release:
-        while self._release_file(self._latest + 1).exists():
-            self._latest += 1
-        if self._latest == 0:
+        number = self._latest
+        while self._release_file(number + 1).exists():
+            number += 1
+        self._latest = number
+        if number == 0:
             return Release(self, 0, tables={}, notes={})
-        return Release(self, self._latest, **json.loads(self._release_file(self._latest).read_text()))
+        return Release(self, number, **json.loads(self._release_file(number).read_text()))
 
     def read(self, table: Table, partitions: Collection | None = None) -> DataFrame:
         return self.current().read(table, partitions)
@@ -145,12 +156,12 @@ class Store:
         """Yield a draft, and publish it unless the block raises."""
         draft = self._new_draft()
         try:
-            yield draft
+            with preferring(self.spark, COMPILABLE_CODE):
+                yield draft
         except BaseException:
             draft.discard()
             raise
-        listing = json.dumps({"tables": draft.tables, "notes": draft.notes}, indent=1)
-        self._release_file(draft.number).create_text(listing)
+        self._publish(draft)
 
     def superseded_folders(self, table: Table) -> list[str]:
         """Write folders that the current release does not use, for a retention policy to expire."""
@@ -161,5 +172,21 @@ class Store:
     def _new_draft(self) -> Draft:
         return Draft(self.current())
 
+    def _publish(self, draft: Draft) -> None:
+        with self._publishing:
+            latest = self.current()
+            tables = _merged(draft.base.tables, draft.tables, latest.tables)
+            notes = _merged(draft.base.notes, draft.notes, latest.notes)
+            self._release_file(latest.number + 1).create_text(json.dumps({"tables": tables, "notes": notes}, indent=1))
+
     def _release_file(self, number: int) -> StoragePath:
         return self.root / f"releases/{number:08}.json"
+
+
+def _merged(base: dict, mine: dict, latest: dict) -> dict:
+    """The latest entries with a draft's changes applied, provided that nobody else has changed the same ones."""
+    changed = {name for name in base.keys() | mine.keys() if mine.get(name) != base.get(name)}
+    if contested := sorted(name for name in changed if latest.get(name) != base.get(name)):
+        raise WriteConflict(f"Changed by another job in the meantime: {', '.join(contested)}")
+    merged = {**latest, **{name: mine.get(name) for name in changed}}
+    return {name: value for name, value in sorted(merged.items()) if value is not None}

@@ -10,7 +10,6 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farehouse.functions.coercion import PLAIN_INTEGER
 from farehouse.functions.labels import null_if_missing
 from farehouse.schema import DIM_LOCATION, ZONE_TEXTS
 
@@ -22,6 +21,7 @@ CSV_NAMES = {"location_id": "LocationID", "borough": "Borough", "zone": "Zone",
 # A field is quoted, with inner quotes doubled, or holds no quote at all.
 _FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
 _RECORD = rf"{_FIELD}(?:,{_FIELD})*+"
+_PLAIN_INTEGER = r"\A[+-]?[0-9]+\z"
 
 
 class ZoneCsv(NamedTuple):
@@ -71,7 +71,7 @@ def read_zone_csv(spark: SparkSession, path: str) -> ZoneCsv:
 
     fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"))
     cells = {column: _cell_text(F.get(fields, names.index(name))) for column, name in CSV_NAMES.items()}
-    location_id = F.when(cells["location_id"].rlike(PLAIN_INTEGER), cells["location_id"].try_cast("bigint"))
+    location_id = F.when(cells["location_id"].rlike(_PLAIN_INTEGER), cells["location_id"].try_cast("bigint"))
     well_formed = line.rlike(rf"\A{_RECORD}\z") & (F.size(fields) == len(names)) & location_id.isNotNull()
     zones = lines.where(well_formed).select(
         location_id.alias("location_id"), *(null_if_missing(cells[name]).alias(name) for name in ZONE_TEXTS)

@@ -1,6 +1,7 @@
 """The live feed as a stream of files, and replays of a stored feed."""
 
 from collections.abc import Callable, Sequence
+from contextlib import ExitStack
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +12,7 @@ from farehouse.functions.arithmetic import MEASURE
 from farehouse.functions.clock import wall_clock
 from farehouse.plans.staging import stage_feed
 from farehouse.schema import DELIVERED_NAMES, RECEIPT_COLUMNS, TRIP_COLUMNS
+from farehouse.session import COMPILABLE_CODE, STATE_ON_DISK, is_local, preferring
 from farehouse.sources.paths import scratch_folder
 from farehouse.sources.tables import Table
 
@@ -40,16 +42,25 @@ def read_feed(spark: SparkSession, landing: str, files_per_batch: int | None = N
     return stage_feed(reader.parquet(landing))
 
 
-def catch_up(sinks: Sequence[DataStreamWriter]) -> None:
-    """Process everything that has arrived, then stop. The next start goes on from there."""
-    running = []
-    try:
-        running.extend(sink.trigger(availableNow=True).start() for sink in sinks)
-        for query in running:
-            query.awaitTermination()
-    finally:
-        for query in running:
-            query.stop()
+def run_streams(spark: SparkSession, sinks: Sequence[DataStreamWriter], interval: str | None = None) -> None:
+    """Process everything that has arrived and stop or, given an `interval`, keep doing so until a stream fails.
+
+    Either way the next run goes on from where this one ended.
+    """
+    trigger = {"processingTime": interval} if interval else {"availableNow": True}
+    settings = {**COMPILABLE_CODE, **STATE_ON_DISK}
+    if is_local(spark):
+        # Spark never merges a stream's partitions, and each one keeps state files of its own.
+        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    with ExitStack() as cleanup:
+        running = []
+        with preferring(spark, settings):
+            for sink in sinks:
+                running.append(sink.trigger(**trigger).start())
+                cleanup.callback(running[-1].stop)
+        # Waiting in turns notices a failure of any stream.
+        while running:
+            running = [query for query in running if not query.awaitTermination(1)]
 
 
 def split_by_receipt(feed: DataFrame, cuts: Sequence[date]) -> list[DataFrame]:
@@ -65,4 +76,4 @@ def replay(deliveries: Sequence[DataFrame], job: StreamJob) -> None:
     sinks = job(read_feed(spark, landing))
     for delivery in deliveries:
         FEED.project(delivery).write.parquet(landing, mode="append")
-        catch_up(sinks)
+        run_streams(spark, sinks)

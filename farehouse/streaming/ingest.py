@@ -14,7 +14,7 @@ from farehouse.plans.rules import valid_trips, with_fact_names
 from farehouse.schema import RECEIPT_COLUMNS, RECEIPT_ORDER, TRIP_COLUMNS, fact_columns
 from farehouse.sources.store import Draft, Store
 from farehouse.sources.tables import Table
-from farehouse.streaming.sinks import append_to, computed_once, publish_batches, upsert_into
+from farehouse.streaming.sinks import append_to, publish_batches, upsert_into
 
 _CORRECTABLE = ("payment_type_id", "tip_amount", "total_amount")
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from farehouse.functions.arithmetic import MEASURE, all_present
+from farehouse.functions.arithmetic import MEASURE
 from farehouse.functions.clock import MICROS_PER_SECOND, elapsed_micros, elapsed_whole_seconds, time_slot
 from farehouse.functions.fingerprint import TRIP_IDENTITY
 from farehouse.operators.frames import union_all
@@ -29,14 +29,20 @@ REVERSALS = Table("dwh", "reversals", _ENTRY, partition_by="week")
 PAIRS = Table(
     "dwh",
     "reversal_pairs",
-    {"reversal_record_id": "bigint", "charge_record_id": "bigint", "reversed_amount": MEASURE, "wait_seconds": "bigint"},
+    {
+        "reversal_record_id": "bigint",
+        "charge_record_id": "bigint",
+        "reversed_amount": MEASURE,
+        "wait_seconds": "bigint",
+    },
 )
 
 
 def match_reversals(records: DataFrame, store: Store) -> list[DataStreamWriter]:
     """Store each pair of a reversal and a charge once both have arrived, whichever comes first."""
-    entries = with_fact_names(records).where(all_present(TRIP_IDENTITY))
-    entries = entries.withColumns({"amount": F.abs("total_amount"), "week": time_slot("received_at", WEEK_SECONDS)})
+    entries = with_fact_names(records).withColumns(
+        {"amount": F.abs("total_amount"), "week": time_slot("received_at", WEEK_SECONDS)}
+    )
     return [publish_batches(entries, store, PAIRS.name, _match_batch)]
 
 

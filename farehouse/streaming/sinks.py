@@ -34,19 +34,6 @@ def publish_batches(
     return stream.writeStream.outputMode(mode).option("checkpointLocation", checkpoint).foreachBatch(on_batch)
 
 
-def computed_once(apply: Callable[[Draft, DataFrame], object]) -> Callable[[Draft, DataFrame], None]:
-    """Cache the batch for an `apply` that reads it several times."""
-
-    def cached(draft: Draft, batch: DataFrame) -> None:
-        batch.persist()
-        try:
-            apply(draft, batch)
-        finally:
-            batch.unpersist()
-
-    return cached
-
-
 def append_to(stream: DataFrame, store: Store, table: Table) -> DataStreamWriter:
     return publish_batches(stream, store, table.name, lambda draft, batch: draft.append(table, batch))
 
@@ -59,10 +46,13 @@ def replace_in(aggregate: DataFrame, store: Store, table: Table) -> DataStreamWr
 def upsert_into(aggregate: DataFrame, store: Store, table: Table) -> DataStreamWriter:
     """Keep a partitioned table equal to a large streaming aggregate, rewriting only partitions that change."""
 
-    @computed_once
-    def apply(draft: Draft, changes: DataFrame) -> None:
-        touched = distinct_values(changes, table.partition_by)
-        merged = upsert(draft.read(table, touched), table.project(changes), table.key)
-        draft.replace(table, merged.hint("rebalance", table.partition_by), touched)
+    def apply(draft: Draft, batch: DataFrame) -> None:
+        changes = table.project(batch).persist()
+        try:
+            touched = distinct_values(changes, table.partition_by)
+            merged = upsert(draft.read(table, touched), changes, table.key)
+            draft.replace(table, merged.hint("rebalance", table.partition_by), touched)
+        finally:
+            changes.unpersist()
 
     return publish_batches(aggregate, store, table.name, apply, "update")
