@@ -13,13 +13,14 @@ from farehouse.jobs.monthly_load import LoadFailed, MonthlyLoad
 from farehouse.jobs.warehouse import Warehouse
 from farehouse.operators.constraints import ConstraintViolation
 from farehouse.period import Period
+from farehouse.plans import demand, monitoring, network, quality, reconciliation, revenue
 from farehouse.plans.rules import Rule
 from farehouse.plans.staging import stage_feed
 from farehouse.queries import named_queries
-from farehouse.schema import STAR
+from farehouse.schema import DIM_DATE, DIM_LOCATION, FACT, STAGING, STAR
 from farehouse.session import build_session
 from farehouse.sources.database import Database
-from farehouse.sources.store import WriteConflict
+from farehouse.sources.store import Release, WriteConflict
 from farehouse.sources.zones import conform_zones, read_zone_lookup
 from farehouse.streaming import ingest, live_reports, reversals
 from farehouse.streaming.feed import read_feed, run_streams
@@ -27,10 +28,17 @@ from farehouse.streaming.feed import read_feed, run_streams
 log = logging.getLogger("farehouse")
 
 # Failures whose message says all there is to say. They end the command with status 1 and no traceback.
-_VERDICTS = (LoadFailed, staging.DeliveryRefused, star.ValidationFailed, ConstraintViolation, WriteConflict)
+_VERDICTS = (
+    ConstraintViolation,
+    FileNotFoundError,
+    LoadFailed,
+    WriteConflict,
+    staging.DeliveryRefused,
+    star.ValidationFailed,
+)
 
 # Each stream, and what it needs besides the records and the store.
-_STREAMS = {
+STREAMS = {
     "staging": (ingest.stage_continuously, ()),
     "warehouse": (ingest.load_continuously, ("zones", "period")),
     "distinct-trips": (ingest.keep_distinct_trips, ("period",)),
@@ -42,6 +50,28 @@ _STREAMS = {
     "reversals": (reversals.match_reversals, ()),
 }
 
+# Each report on the stored warehouse, and what it is computed from.
+REPORTS = {
+    "amount-mismatches": (monitoring.amount_mismatches, (STAGING,)),
+    "borough-flows": (revenue.borough_flows, (FACT, DIM_LOCATION)),
+    "calendar-rollup": (revenue.calendar_rollup, (FACT,)),
+    "catchments": (network.zone_catchments, (FACT,)),
+    "daily": (revenue.daily_report, (FACT, DIM_DATE)),
+    "duplicates": (reconciliation.duplicate_trips, (FACT,)),
+    "duration-percentiles": (demand.route_duration_percentiles, (FACT,)),
+    "flow-rank": (network.zone_flow_rank, (FACT,)),
+    "hourly-balance": (demand.zone_hourly_balance, (FACT,)),
+    "near-duplicates": (reconciliation.near_duplicate_trips, (FACT,)),
+    "outliers": (monitoring.route_amount_outliers, (FACT,)),
+    "payment-mix": (revenue.payment_mix_by_day, (FACT,)),
+    "peaks": (demand.peak_trips_in_progress, (FACT,)),
+    "profile": (quality.measure_profile, (STAGING,)),
+    "reporting-gaps": (monitoring.vendor_reporting_gaps, (FACT,)),
+    "revenue-cube": (revenue.revenue_cube, (FACT, DIM_LOCATION)),
+    "top-routes": (revenue.top_routes_per_day, (FACT,)),
+    "travel-times": (network.zone_travel_times, (FACT,)),
+}
+
 
 def month(text: str) -> Period:
     first = datetime.strptime(text, "%Y-%m")
@@ -71,8 +101,9 @@ _ARGUMENTS = {
     "--every": {"metavar": "INTERVAL", "help": "keep running, with a batch every '5 minutes' or so"},
     "--files-per-batch": {"type": int, "metavar": "N", "help": "limit the size of a batch"},
     "--output": {"metavar": "FOLDER", "help": "write the result to this new Parquet folder instead of showing it"},
-    "streams": {"nargs": "+", "choices": list(_STREAMS)},
-    "statement": {"help": "Spark SQL over staging.*, dwh.* and mart.daily_report"},
+    "streams": {"nargs": "+", "choices": list(STREAMS)},
+    "report": {"choices": list(REPORTS), "metavar": "REPORT", "help": "one of: %(choices)s"},
+    "statement": {"help": "Spark SQL over the layers staging, dwh and mart"},
     "name": {"choices": sorted(named_queries()), "metavar": "NAME", "help": "one of: %(choices)s"},
     "data_dir": {"help": "a folder of delivered tables"},
 }
@@ -166,7 +197,7 @@ class Commands:
     @_command(*_WAREHOUSE)
     def export(self) -> None:
         """Replace the flat table of trips for analysts, and print its folder."""
-        extracts.export_wide_trips(self.warehouse, self.warehouse.current().read_all(STAR))
+        extracts.export_wide_trips(self.warehouse, self._loaded().read_all(STAR))
         (folder,) = self.warehouse.current().folders(extracts.WIDE_TRIPS)
         print(self.warehouse.home(extracts.WIDE_TRIPS) / folder)
 
@@ -176,21 +207,34 @@ class Commands:
         records = read_feed(self.spark, self.args.feed, self.args.files_per_batch)
         given = {"zones": self._zones(), "period": self.args.period}
         sinks = []
-        for job, needs in (_STREAMS[name] for name in self.args.streams):
+        for job, needs in (STREAMS[name] for name in self.args.streams):
             sinks += job(records, self.warehouse, **{need: given[need] for need in needs})
         run_streams(self.spark, sinks, self.args.every)
 
     @_command("statement", *_WAREHOUSE, "--output")
     def sql(self) -> None:
         """Query the warehouse."""
+        self._loaded()
         self.warehouse.expose()
         self._present(self.spark.sql(self.args.statement), self.args.output)
 
+    @_command("report", *_WAREHOUSE, "--output")
+    def report(self) -> None:
+        """Compute a report from the stored tables."""
+        plan, tables = REPORTS[self.args.report]
+        self._present(plan(*self._loaded().read_all(tables).values()), self.args.output)
+
     @_command("name", "data_dir", "--output")
     def query(self) -> None:
         """Run a ready-made query over a folder of delivered tables."""
         self._present(named_queries()[self.args.name](self.spark, self.args.data_dir), self.args.output)
 
+    def _loaded(self) -> Release:
+        release = self.warehouse.current()
+        if release.number == 0:
+            raise FileNotFoundError(f"Nothing has been loaded into {self.warehouse.root}")
+        return release
+
     def _staging_policy(self) -> staging.StagingPolicy:
         return staging.StagingPolicy(self.args.max_rows, self.args.check_flag, self.args.quarantine)
 

@@ -83,7 +83,7 @@ def _has_fraction(text: Column) -> Column:
     This is decided on the text, since a numeral may have more digits than any numeric type.
     """
     before, after, exponent = (F.regexp_extract(text, _NUMERAL, group) for group in (2, 3, 4))
-    last_non_zero = F.length(F.rtrim(F.concat(before, after), F.lit("0")))
+    last_non_zero = F.length(F.regexp_replace(F.concat(before, after), "0+$", ""))
     point = F.length(before) + F.zeroifnull(exponent.try_cast("double"))
     could_have = text.rlike(r"\.0*[1-9]|[eE]")
     return could_have & (last_non_zero > F.greatest(point, F.lit(0)))

@@ -26,7 +26,7 @@ _MEASURES = {"passenger_count", "trip_distance", "fare_amount", "total_amount"}
 
 def _measure_text(name: str) -> Column:
     """A decimal without trailing zeros but with at least one decimal: 1.0, 2.55."""
-    trimmed = F.rtrim(F.col(name).cast("string"), F.lit("0"))
+    trimmed = F.expr(f"trim(TRAILING '0' FROM string({name}))")
     return F.when(trimmed.endswith("."), F.concat(trimmed, F.lit("0"))).otherwise(trimmed)
 
 

@@ -2,12 +2,13 @@
 
 import logging
 from collections.abc import Mapping, Sequence
+from dataclasses import replace
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farehouse.functions.clock import hour_start, now, wall_clock
+from farehouse.functions.clock import now, time_slot, wall_clock
 from farehouse.operators.frames import union_all
 from farehouse.operators.numbering import head_rows
 from farehouse.period import Period
@@ -16,12 +17,12 @@ from farehouse.schema import RECEIPT_COLUMNS, RECEIPT_ORDER, STAGED_PICKUP, STAG
 from farehouse.sources.database import Database
 from farehouse.sources.store import Draft, Store
 from farehouse.sources.tables import Table
-from farehouse.sources.trips import FILE_NAME, FILE_PATH, FILE_ROW, ORIGIN, read_delivery
+from farehouse.sources.trips import FILE_PATH, FILE_ROW, ORIGIN, read_delivery
 
 log = logging.getLogger(__name__)
 
-# `received` is the whole row as JSON, so that one table holds rows of any layout.
-QUARANTINE = Table("staging", "quarantined_rows", {"source_file": "string", "file_row": "bigint", "received": "string"})
+# The fatal rows of the latest delivery. The table has that delivery's own columns, so repaired rows can be staged.
+QUARANTINE = Table("staging", "quarantined_rows", {})
 MIXED_STAGING = Table("staging", "stg_mixed_trips", {**TRIP_COLUMNS, "source_table": "string"})
 TRIAL_STAGING = Table("staging", "stg_trial_trips", {**RECEIPT_COLUMNS, "arrival_no": "bigint", **STAGING.columns})
 
@@ -90,9 +91,9 @@ def unless_fatal(delivered: DataFrame, check_flag: bool = False) -> DataFrame:
 
 
 def _set_aside(draft: Draft, rows: DataFrame) -> int:
-    received = F.to_json(F.struct("*").dropFields(*ORIGIN), {"ignoreNullFields": "false"})
-    draft.append(QUARANTINE, rows.select(FILE_NAME, FILE_ROW, received).toDF(*QUARANTINE.columns))
-    return draft.read(QUARANTINE).count()
+    quarantine = replace(QUARANTINE, columns=dict(rows.drop(*ORIGIN).dtypes))
+    draft.append(quarantine, rows)
+    return draft.read(quarantine).count()
 
 
 def stage_mixed_layouts(store: Store, paths: Mapping[str, str]) -> DataFrame:
@@ -106,7 +107,7 @@ def stage_mixed_layouts(store: Store, paths: Mapping[str, str]) -> DataFrame:
 
 def stage_first_records(store: Store, feed: DataFrame, max_rows: int | None) -> DataFrame:
     """A trial load of the feed's first `max_rows` records by receipt, valid or not; all of them for None."""
-    first = head_rows(stage_feed(feed), RECEIPT_ORDER, hour_start("received_at"), max_rows, "arrival_no")
+    first = head_rows(stage_feed(feed), RECEIPT_ORDER, time_slot("received_at", 3_600), max_rows, "arrival_no")
     return store.replace(TRIAL_STAGING, first.withColumn("load_datetime", wall_clock(now())))
 
 

@@ -14,12 +14,12 @@ from farehouse.sources.tables import Table
 
 LAYERS = ("staging", "dwh", "mart")
 
-# Dimensions come before the fact, so that SQL never sees a new trip before its members.
-CATALOG_TABLES = (STAGING, AUDIT, *STAR)
+# These exist from the start. Dimensions come before the fact, so SQL never sees a trip before its members.
+CORE_TABLES = (STAGING, AUDIT, *STAR)
 
 
 class Warehouse(Store):
-    """A store whose tables are also `staging.*` and `dwh.*` in the catalog, with the view `mart.daily_report`.
+    """A store whose tables are also `<layer>.<table>` in the catalog, beside the view `mart.daily_report`.
 
     `prefix` goes before the three layer names, so that several warehouses can share a catalog.
     """
@@ -29,7 +29,7 @@ class Warehouse(Store):
         if not f"{prefix}dwh".isidentifier():
             raise ValueError(f"A layer prefix may hold only letters, digits and underscores, got {prefix!r}")
         self.prefix = prefix
-        self._exposed: dict[Table, list[str]] = {}
+        self._exposed: dict[str, list[str]] = {}
 
     @property
     def report_view(self) -> str:
@@ -47,18 +47,19 @@ class Warehouse(Store):
                 for layer in LAYERS:
                     location = sql_text(self.root / layer)
                     self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.prefix}{layer} LOCATION {location}")
-            for table in CATALOG_TABLES:
-                if self._exposed.get(table) != release.folders(table):
+            for name, table in ({table.name: table for table in CORE_TABLES} | release.written_tables()).items():
+                if self._exposed.get(name) != release.folders(table):
                     register_table(release, table, self.name_of(table))
-                    self._exposed[table] = release.folders(table)
+                    self._exposed[name] = release.folders(table)
             if first_time:
                 report = DAILY_REPORT_VIEW.format(fact=self.name_of(FACT), dim_date=self.name_of(DIM_DATE))
                 self.spark.sql(f"CREATE OR REPLACE VIEW {self.report_view} AS {report}")
 
     def recreate(self) -> None:
         """Start over with seven empty tables and the view. Other tables of the store stay as they are."""
+        self._exposed.clear()
         with self.publishing() as draft:
-            for table in CATALOG_TABLES:
+            for table in CORE_TABLES:
                 draft.clear(table)
             restart_trip_ids(draft)
 

@@ -1,15 +1,20 @@
 """Forecast hourly pickups per zone."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from farehouse.functions.arithmetic import ratio
 from farehouse.functions.clock import at_hour, day_of_week, hour_start, is_weekend
-from farehouse.operators.frames import materialize, union_all
+from farehouse.operators.frames import materialize
 from farehouse.period import Period
 
 # A factor starts at 1 with the weight of this many trips, so that thin data barely moves it.
 PRIOR_TRIPS = 30.0
 
+# An hour above this multiple of the same hour on other days, plus this margin, is a one-off and not a pattern.
+BURST_MULTIPLE = 3
+BURST_MARGIN = 10
+
 _ZONE = "pickup_location_id"
 
 
@@ -19,32 +24,33 @@ def forecast_zone_demand(trips: DataFrame, history: Period, horizon: Period) ->
     The forecast starts as the zone's mean hourly pickups. It is then scaled by how far history exceeded the
     forecast so far: for the whole city by time of day, then by weekday, and last for the zone's own time of day.
     """
-    counts = materialize(trips.groupBy(_ZONE, hour_start("pickup_datetime").alias("hour_start")).count())
     known = history.contains(F.col("hour_start"))
-    every_hour = (
-        counts.where(known)
-        .groupBy(_ZONE)
-        .agg((F.sum("count") / (24 * len(history.days()))).alias("forecast_trips"))
-        .withColumn("day", F.explode(F.array_union(history.calendar(), horizon.calendar())))
-        .withColumn("hour", F.explode(F.sequence(F.lit(0), F.lit(23))))
-        .select(_ZONE, at_hour("day", "hour").alias("hour_start"), "forecast_trips")
-    )
-    hours = (
-        union_all([every_hour, counts])
-        .groupBy(_ZONE, "hour_start")
-        .agg(F.zeroifnull(F.max("count")).alias("actual_trips"), F.max("forecast_trips").alias("forecast_trips"))
-        .where(F.col("forecast_trips").isNotNull())
-    )
-
     time_of_day = [is_weekend("hour_start"), F.hour("hour_start")]
-    for alike in (time_of_day, [day_of_week("hour_start")], [F.col(_ZONE), *time_of_day]):
-        hours = hours.withColumn("forecast_trips", F.col("forecast_trips") * _factor(known, alike))
-    return hours.where(horizon.contains(F.col("hour_start")))
+    zone_time = Window.partitionBy(_ZONE, *time_of_day)
+
+    seen = F.when(known, F.col("actual_trips"))
+    on_other_days = ratio(F.sum(seen).over(zone_time) - seen, F.count(seen).over(zone_time) - 1)
+    usual = F.least(seen, BURST_MULTIPLE * on_other_days + BURST_MARGIN)
+    hours = _hourly_pickups(trips, history, horizon).withColumn("usual", usual)
 
+    forecast = F.col("forecast_trips")
+    hours = hours.withColumn("forecast_trips", F.avg("usual").over(Window.partitionBy(_ZONE)))
+    for alike in (Window.partitionBy(*time_of_day), Window.partitionBy(day_of_week("hour_start")), zone_time):
+        observed, expected = (F.zeroifnull(F.sum(value).over(alike)) for value in ("usual", F.when(known, forecast)))
+        hours = hours.withColumn("forecast_trips", forecast * (observed + PRIOR_TRIPS) / (expected + PRIOR_TRIPS))
+    return hours.where(horizon.contains(F.col("hour_start"))).drop("usual")
 
-def _factor(known: Column, alike: list[Column]) -> Column:
-    observed, expected = (
-        F.sum(F.when(known, F.col(name)).otherwise(0)).over(Window.partitionBy(*alike))
-        for name in ("actual_trips", "forecast_trips")
+
+def _hourly_pickups(trips: DataFrame, history: Period, horizon: Period) -> DataFrame:
+    """`actual_trips` in every hour of both periods, for the zones that have a history."""
+    counts = materialize(trips.groupBy(_ZONE, hour_start("pickup_datetime").alias("hour_start")).count())
+    every_hour = (
+        counts.where(history.contains(F.col("hour_start")))
+        .select(_ZONE)
+        .distinct()
+        .withColumn("day", F.explode(F.array_union(history.calendar(), horizon.calendar())))
+        .withColumn("hour", F.explode(F.sequence(F.lit(0), F.lit(23))))
+        .select(_ZONE, at_hour("day", "hour").alias("hour_start"))
     )
-    return (observed + PRIOR_TRIPS) / (expected + PRIOR_TRIPS)
+    hours = every_hour.join(counts, [_ZONE, "hour_start"], "left")
+    return hours.select(_ZONE, "hour_start", F.zeroifnull("count").alias("actual_trips"))

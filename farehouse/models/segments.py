@@ -1,8 +1,9 @@
 """Cluster trips by distance, duration and price."""
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from farehouse.operators.frames import collect_bounded, local_frame, materialize
@@ -52,36 +53,45 @@ def _cells(points: DataFrame, width: float | None) -> DataFrame:
 
 
 def _k_means(cells: DataFrame, count: int) -> list[Point]:
-    """Lloyd's algorithm, growing from one centre by adding the worst-served cell while centres are missing.
+    """Lloyd's algorithm, starting from one cluster and halving the most scattered one until there are enough.
 
     MLlib's k-means picks its starting centres without regard to weights, and would spend them on stray cells.
     """
-    weight = F.col("weight")
     centres: list[Point] = [[0.0] * len(AXES)]
-    last_error = float("inf")
-    for _ in range(MAX_STEPS + count):
-        error = weight * F.array_min(_squared_distances(centres))
-        clusters = (
-            cells.groupBy(_nearest(centres).alias("place"))
-            .agg(
-                F.array(*(F.sum(weight * F.col(axis)) / F.sum(weight) for axis in AXES)).alias("mean"),
-                F.sum(error).alias("error"),
-                F.max_by(F.array(*AXES), error).alias("worst_cell"),
-                F.count("*").alias("cells"),
-            )
-            .collect()
-        )
-        centres = [cluster.mean for cluster in sorted(clusters)]
+    last_scatter = math.inf
+    for _ in range(count + MAX_STEPS):
+        clusters = _clusters(cells, centres)
+        centres = [cluster.mean for cluster in clusters]
+        scatter = sum(sum(cluster.scatter) for cluster in clusters)
         divisible = [cluster for cluster in clusters if cluster.cells > 1]
-        total_error = sum(cluster.error for cluster in clusters)
         if len(centres) < count and divisible:
-            centres.append(max(divisible, key=lambda cluster: cluster.error).worst_cell)
-        elif total_error >= last_error * (1 - MIN_GAIN) or not divisible:
+            loosest = max(divisible, key=lambda cluster: sum(cluster.scatter))
+            centres.remove(loosest.mean)
+            centres += _halves(loosest)
+        elif not divisible or scatter >= last_scatter * (1 - MIN_GAIN):
             break
-        last_error = total_error
+        last_scatter = scatter
     return centres
 
 
+def _clusters(cells: DataFrame, centres: Sequence[Point]) -> list[Row]:
+    """For the cells nearest to each centre: their number, and per axis their `mean` and summed squared `scatter`."""
+    means = (f"sum(weight * {axis}) / sum(weight)" for axis in AXES)
+    scatters = (f"sum(weight * {axis} * {axis}) - pow(sum(weight * {axis}), 2) / sum(weight)" for axis in AXES)
+    clusters = cells.groupBy(_nearest(centres).alias("place")).agg(
+        F.count("*").alias("cells"),
+        F.array(*map(F.expr, means)).alias("mean"),
+        F.array(*map(F.expr, scatters)).alias("scatter"),
+    )
+    return sorted(clusters.collect())
+
+
+def _halves(cluster: Row) -> list[Point]:
+    """Two centres that cut a cluster at its mean, across its widest axis."""
+    widest = cluster.scatter.index(max(cluster.scatter))
+    return [[value + nudge * (axis == widest) for axis, value in enumerate(cluster.mean)] for nudge in (-1e-7, 1e-7)]
+
+
 def _squared_distances(centres: Sequence[Point]) -> Column:
     sums = (" + ".join(f"pow({axis} - {value!r}D, 2)" for axis, value in zip(AXES, centre)) for centre in centres)
     return F.expr(f"array({', '.join(sums)})")

@@ -30,7 +30,8 @@ def fit_tariffs(trips: DataFrame, per: str = "load_month") -> DataFrame:
     spread = F.var_pop(miles) * F.var_pop(minutes)
     overlap = F.covar_pop(miles, minutes)
     determinant = spread - overlap * overlap
-    determinant = F.when(determinant > COLLINEAR * spread, determinant)
+    both_vary = (F.min(miles) < F.max(miles)) & (F.min(minutes) < F.max(minutes))
+    determinant = F.when(both_vary & (determinant > COLLINEAR * spread), determinant)
 
     fare_on_miles, fare_on_minutes = F.covar_pop(miles, fare), F.covar_pop(minutes, fare)
     per_mile = (F.var_pop(minutes) * fare_on_miles - overlap * fare_on_minutes) / determinant

@@ -13,6 +13,7 @@ from farehouse.operators.frames import collect_bounded, local_frame, materialize
 SLICES_PER_CORE = 3
 MIN_SLICE_ROWS = 20_000
 MAX_SLICE_ROWS = 4_000_000
+MAX_TASKS = 100_000
 
 MAX_GROUPS = 1_000_000
 
@@ -37,9 +38,9 @@ def serial_ids(
     unique when tasks are retried or the input is split differently.
     """
     sizes = sorted(collect_bounded(rows.groupBy(group).count(), MAX_GROUPS))
-    if slice_rows is None:
-        wanted_slices = SLICES_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism
-        slice_rows = min(max(sum(size for _, size in sizes) // wanted_slices, MIN_SLICE_ROWS), MAX_SLICE_ROWS)
+    row_count = sum(size for _, size in sizes)
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    slice_rows = slice_rows or min(max(row_count // (SLICES_PER_CORE * cores), MIN_SLICE_ROWS), MAX_SLICE_ROWS)
     offsets = accumulate((size for _, size in sizes), initial=first - 1)
     groups = local_frame(
         rows.sparkSession,
@@ -47,16 +48,17 @@ def serial_ids(
         f"{group} {rows.schema[group].dataType.simpleString()}, _slices bigint, _offset bigint",
     )
     sliced = rows.join(F.broadcast(groups), group).withColumn("_slice", F.pmod(F.xxhash64(*spread), "_slices"))
+    shuffled = sliced.repartition(min(max(row_count // slice_rows, cores), MAX_TASKS), group, "_slice")
 
     if any(size > slice_rows for _, size in sizes):
         earlier = Window.partitionBy(group).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
         counts = sliced.groupBy(group, "_slice", "_offset").count()
         starts = counts.withColumn("_offset", F.col("_offset") + F.zeroifnull(F.sum("count").over(earlier)))
-        # The join has the window's keys, so the two share their shuffle.
-        sliced = sliced.drop("_offset").join(starts.drop("count").hint("shuffle_hash"), [group, "_slice"])
+        # The join and the window have the keys of the shuffle, so neither moves the rows again.
+        shuffled = shuffled.drop("_offset").join(starts.drop("count").hint("shuffle_hash"), [group, "_slice"])
 
     place = F.row_number().over(Window.partitionBy(group, "_slice").orderBy(*order))
-    return sliced.select((F.col("_offset") + place).alias(name), *rows.columns)
+    return shuffled.select((F.col("_offset") + place).alias(name), *rows.columns)
 
 
 def rank_rows(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
@@ -85,12 +87,12 @@ def head_rows(rows: DataFrame, order: Sequence[str], band: Column, limit: int |
     """The first `limit` rows along `order`, or all for None, with their rank in column `name`.
 
     `orderBy().limit()` would pass `limit` rows from every input task through a single one. Instead the rows are
-    counted by `band`, a coarse non-null value that never decreases along `order`, and only the bands that
-    reach into the first `limit` rows are sorted.
+    counted by `band`, a coarse non-null number or text that never decreases along `order`, and only the bands
+    that reach into the first `limit` rows are sorted.
     """
     if limit is None:
         return rank_rows(rows, order, name)
-    bands = collect_bounded(rows.groupBy(band.alias("band")).count().orderBy("band").limit(limit), MAX_GROUPS)
+    bands = rows.groupBy(band.alias("band")).count().orderBy("band").take(min(limit, MAX_GROUPS))
     for (last_band, _), seen in zip(bands, accumulate(size for _, size in bands)):
         if seen >= limit:
             rows = rows.where(band <= last_band)

@@ -1,42 +1,53 @@
 """Estimates from summaries whose size does not depend on the number of trips."""
 
-import math
 from collections.abc import Sequence
+from decimal import Decimal
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from farehouse.functions.arithmetic import MEASURE, all_present
 from farehouse.functions.fingerprint import ROUTE, short_hash
-from farehouse.operators.frames import fan_out
+from farehouse.operators.frames import fan_out, materialize
 from farehouse.plans.revenue import report_date
 
 # 2^16 registers: at most 64 KB per sketch, with a standard error of 0.4%.
 HLL_BITS = 16
 
-# Ranks are off by at most n / accuracy.
-QUANTILE_ACCURACY = 2_000
+# A KLL sketch of this size is off by about 0.1% in rank at most.
+QUANTILE_SKETCH_SIZE = 4_096
 QUANTILE_MEASURES = {"total": "total_amount", "distance": "trip_distance", "duration": "trip_duration_minutes"}
 
-# A frequent-items summary with this many counters miscounts by less than 0.035% of all rows.
-ROUTE_COUNTERS = 10_000
-SUMMARY_MERGERS = 256
+# A frequent-items summary with this many counters miscounts by less than 0.025% of all rows.
+ROUTE_COUNTERS = 20_000
+
+MERGERS = 128
+
+
+def _merger() -> Column:
+    """A key that shares a group's per-task summaries out for a first merge, so that no task receives them all."""
+    return F.spark_partition_id() % MERGERS
 
 
 def daily_fingerprint_sketches(trips: DataFrame) -> DataFrame:
     """Per pickup date, the exact `row_count` and a HyperLogLog `sketch` of the fingerprints."""
-    return trips.groupBy(report_date()).agg(
-        F.count("*").alias("row_count"), F.hll_sketch_agg(short_hash(), HLL_BITS).alias("sketch")
+    hashes = trips.select(report_date(), short_hash().alias("hash"), _merger().alias("merger"))
+    shares = hashes.groupBy("report_date", "merger").agg(
+        F.count("*").alias("row_count"), F.hll_sketch_agg("hash", HLL_BITS).alias("sketch")
     )
+    return _merged_by_day(shares)
 
 
-def distinct_trip_estimates(sketches: DataFrame) -> DataFrame:
-    """Distinct trips per day and month to date, from the daily sketches of any number of sources."""
-    days = sketches.groupBy("report_date").agg(
+def _merged_by_day(sketches: DataFrame) -> DataFrame:
+    return sketches.groupBy("report_date").agg(
         F.sum("row_count").alias("row_count"), F.hll_union_agg("sketch").alias("sketch")
     )
+
+
+def distinct_trip_estimates(sketches: DataFrame) -> DataFrame:
+    """Distinct trips per day and month to date, from the daily sketches of any number of sources."""
     month_so_far = Window.partitionBy(F.trunc("report_date", "month")).orderBy("report_date")
-    return days.select(
+    return _merged_by_day(sketches).select(
         "report_date",
         "row_count",
         F.hll_sketch_estimate("sketch").alias("distinct_trips"),
@@ -46,41 +57,44 @@ def distinct_trip_estimates(sketches: DataFrame) -> DataFrame:
 
 def trip_quantiles(trips: DataFrame, percents: Sequence[int] = (50, 90, 99)) -> DataFrame:
     """Per vendor, measure and percent, an estimate that is one of the vendor's own values."""
-    fractions = [percent / 100 for percent in percents]
-    vendors = trips.groupBy("vendor_id").agg(
-        F.count("*").alias("trips_count"),
-        *(F.percentile_approx(name, fractions, QUANTILE_ACCURACY).alias(name) for name in QUANTILE_MEASURES.values()),
+    # Sketching whole ten-thousandths keeps the values exact.
+    units = ((F.col(column) * 10_000).cast("bigint").alias(name) for name, column in QUANTILE_MEASURES.items())
+    vendors = (
+        trips.select("vendor_id", _merger().alias("merger"), *units)
+        .groupBy("vendor_id", "merger")
+        .agg(
+            F.count("*").alias("trips_count"),
+            *(F.kll_sketch_agg_bigint(name, QUANTILE_SKETCH_SIZE).alias(name) for name in QUANTILE_MEASURES),
+        )
+        .groupBy("vendor_id")
+        .agg(
+            F.sum("trips_count").alias("trips_count"),
+            *(F.kll_merge_agg_bigint(name, QUANTILE_SKETCH_SIZE).alias(name) for name in QUANTILE_MEASURES),
+        )
     )
+
+    def quantile(measure: str, percent: int) -> Column:
+        return (F.kll_sketch_get_quantile_bigint(measure, F.lit(percent / 100)) * Decimal("0.0001")).cast(MEASURE)
+
     estimates = fan_out(
         {
             "measure": measure,
             "percent": percent,
             "trips_count": F.col("trips_count"),
-            "estimate": F.col(name)[place].cast(MEASURE),
+            "estimate": quantile(measure, percent),
         }
-        for measure, name in QUANTILE_MEASURES.items()
-        for place, percent in enumerate(percents)
+        for measure in QUANTILE_MEASURES
+        for percent in percents
     )
     return vendors.select("vendor_id", estimates)
 
 
 def heavy_routes(staged: DataFrame, share: float = 0.0015) -> DataFrame:
-    """The routes whose estimated row count is at least `share` of all rows that have both locations.
-
-    Each task summarises its own rows. The summaries are merged in two steps, so that no task receives them all.
-    """
-    routes = staged.where(all_present(ROUTE)).select(
-        F.concat_ws(">", *ROUTE).alias("route"), (F.spark_partition_id() % SUMMARY_MERGERS).alias("merger")
-    )
-    partial = routes.groupBy("merger").agg(
-        F.count("*").alias("rows"), F.expr(f"approx_top_k_accumulate(route, {ROUTE_COUNTERS})").alias("summary")
-    )
-    whole = partial.agg(
-        F.sum("rows").alias("rows"), F.expr(f"approx_top_k_combine(summary, {ROUTE_COUNTERS})").alias("summary")
-    )
-    most_that_qualify = min(ROUTE_COUNTERS, math.ceil(2 / share))
-    leaders = whole.select("rows", F.inline(F.expr(f"approx_top_k_estimate(summary, {most_that_qualify})")))
-    return leaders.where(F.col("count") >= F.col("rows") * share).select(
-        *(F.split("item", ">")[place].cast("bigint").alias(name) for place, name in enumerate(ROUTE)),
-        F.col("count").alias("estimated_trips"),
-    )
+    """The routes whose estimated row count is at least `share` of all rows that have both locations."""
+    routes = staged.where(all_present(ROUTE)).select(F.concat_ws(">", *ROUTE).alias("route"), _merger().alias("merger"))
+    counters = F.expr(f"approx_top_k(route, {ROUTE_COUNTERS}, {ROUTE_COUNTERS})")
+    summaries = materialize(routes.groupBy("merger").agg(F.count("*").alias("rows"), counters.alias("counters")))
+    estimates = summaries.select(F.inline("counters")).groupBy("item").agg(F.sum("count").alias("estimated_trips"))
+    heavy = estimates.where(F.col("estimated_trips") >= summaries.agg(F.sum("rows")).scalar() * share)
+    ends = (F.split("item", ">")[place].cast("bigint").alias(name) for place, name in enumerate(ROUTE))
+    return heavy.select(*ends, "estimated_trips")

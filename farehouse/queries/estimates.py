@@ -15,7 +15,7 @@ def approx_distinct_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_trip_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each vendor's median, 90th and 99th percentile of total, distance and duration, to within 0.05% in rank."""
+    """Each vendor's median, 90th and 99th percentile of total, distance and duration, to within 0.5% in rank."""
     return sketches.trip_quantiles(Inputs(spark, data_dir).trips())
 
 

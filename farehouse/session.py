@@ -28,7 +28,8 @@ def build_session(name: str = "farehouse", settings: Mapping[str, str] | None =
     defaults = {
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
-        # Recording the Python line behind each column triples the time that it takes to build a plan.
+        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+        # Recording the Python line behind each column costs several JVM calls for each one.
         "spark.python.sql.dataFrameDebugging.enabled": "false",
         **COMPILABLE_CODE,
     }

@@ -31,9 +31,16 @@ class StoragePath:
     def __truediv__(self, name: str) -> StoragePath:
         return StoragePath(self._spark, f"{self._location}/{name}")
 
+    def absolute(self) -> StoragePath:
+        return StoragePath(self._spark, self._files.makeQualified(self._path).toString())
+
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
+    def matches_anything(self) -> bool:
+        """Like `exists`, for a path that may hold wildcards."""
+        return bool(self._files.globStatus(self._path))
+
     def mkdir(self) -> StoragePath:
         self._files.mkdirs(self._path)
         return self

@@ -1,8 +1,8 @@
 """Write, check, then publish: all-or-nothing changes to a set of Parquet tables.
 
 Every write goes to a new folder, `<layer>/<table>/write_id=<id>[/<partition>]`. A *release* is a small
-numbered JSON file that lists each table's folders, and readers see the latest one. A job that fails before
-writing that file has therefore changed nothing, and a reader in mid-query never loses its files.
+numbered JSON file that lists each table's columns and folders, and readers see the latest one. A job that fails
+before writing that file has therefore changed nothing, and a reader in mid-query never loses its files.
 
 Jobs may run side by side as long as they change different tables. Published folders are never removed here; see
 `superseded_folders`.
@@ -40,14 +40,18 @@ class WriteConflict(RuntimeError):
 class Release:
     """The tables of a store at one moment, with the notes that jobs keep beside them."""
 
-    def __init__(self, store: Store, number: int, tables: dict[str, list[str]], notes: dict[str, Any]):
+    def __init__(self, store: Store, number: int, tables: dict[str, dict], notes: dict[str, Any]):
         self.store = store
         self.number = number
         self.tables = tables
         self.notes = notes
 
+    def written_tables(self) -> dict[str, Table]:
+        """Every table that a job has written, as it was declared then but without its constraints."""
+        return {name: Table(name=name, **entry["layout"]) for name, entry in self.tables.items()}
+
     def folders(self, table: Table, partitions: Collection | None = None) -> list[str]:
-        folders = self.tables.get(table.name, [])
+        folders = self.tables[table.name]["folders"] if table.name in self.tables else []
         if partitions is None:
             return folders
         wanted = {str(value) for value in partitions}
@@ -92,13 +96,13 @@ class Draft(Release):
             written = [f"{target.name}/{name}" for name in target.names() if "=" in name]
         else:
             written = [target.name]
-        self.tables[table.name] = self.folders(table) + written
+        self._list(table, self.folders(table) + written)
         return written
 
     def clear(self, table: Table, partitions: Collection | None = None) -> None:
         """Leave a table, or some of its partitions, out of this release."""
-        dropped = set(self.folders(table, partitions))
-        self.tables[table.name] = [folder for folder in self.folders(table) if folder not in dropped]
+        if dropped := set(self.folders(table, partitions)):
+            self._list(table, [folder for folder in self.folders(table) if folder not in dropped])
 
     def replace(self, table: Table, rows: DataFrame, partitions: Collection | None = None) -> None:
         """Replace a table, or the given partitions: also those for which `rows` has nothing."""
@@ -119,13 +123,17 @@ class Draft(Release):
         for folder in self._made:
             folder.remove()
 
+    def _list(self, table: Table, folders: list[str]) -> None:
+        layout = {"layer": table.layer, "columns": dict(table.columns), "partition_by": table.partition_by}
+        self.tables[table.name] = {"layout": layout, "folders": folders}
+
 
 class Store:
     """Parquet tables under one root folder that change together."""
 
     def __init__(self, spark: SparkSession, root: str | StoragePath):
         self.spark = spark
-        self.root = StoragePath(spark, str(root))
+        self.root = StoragePath(spark, str(root)).absolute()
         published = (name for name in (self.root / "releases").names() if name.endswith(".json"))
         self._publishing = Lock()
         self._latest = max((int(name.removesuffix(".json")) for name in published), default=0)

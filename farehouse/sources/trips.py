@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from farehouse.sources.paths import StoragePath
+
 FILE_NAME = "_file_name"
 FILE_PATH = "_file_path"
 FILE_ROW = "_file_row"
@@ -12,9 +14,10 @@ ORIGIN = (FILE_NAME, FILE_PATH, FILE_ROW)
 def read_delivery(spark: SparkSession, path: str) -> DataFrame:
     """A Parquet file, or a folder of files with one layout, plus the `ORIGIN` of each row.
 
-    A missing path raises at once. The origin is copied here because Spark's file metadata does not survive a
-    union or a shuffle.
+    The origin is copied here because Spark's file metadata does not survive a union or a shuffle.
     """
+    if not StoragePath(spark, path).matches_anything():
+        raise FileNotFoundError(f"No trip delivery at {path}")
     name = F.col("_metadata.file_name")
     decoded = F.when(name.contains("%"), F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))).otherwise(name)
     return spark.read.parquet(path).select(

@@ -6,12 +6,12 @@ import re
 from typing import NamedTuple
 from urllib.parse import unquote
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farehouse.functions.labels import null_if_missing
 from farehouse.schema import DIM_LOCATION, ZONE_TEXTS
+from farehouse.sources.paths import StoragePath
 
 log = logging.getLogger(__name__)
 
@@ -41,15 +41,12 @@ def read_zone_lookup(spark: SparkSession, path: str) -> DataFrame:
     Trips can be loaded without zone names, so a missing lookup only warns and reads as empty. Any other error
     is raised.
     """
-    try:
-        if path.lower().rstrip("/").endswith((".csv", ".csv.gz")):
-            return read_zone_csv(spark, path).zones
-        return DIM_LOCATION.project(conform_zones(spark.read.parquet(path)))
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-    log.warning("No zone lookup at %s; locations will be described as Unknown", path)
-    return DIM_LOCATION.empty(spark)
+    if not StoragePath(spark, path).matches_anything():
+        log.warning("No zone lookup at %s; locations will be described as Unknown", path)
+        return DIM_LOCATION.empty(spark)
+    if path.lower().rstrip("/").endswith((".csv", ".csv.gz")):
+        return read_zone_csv(spark, path).zones
+    return DIM_LOCATION.project(conform_zones(spark.read.parquet(path)))
 
 
 def read_zone_csv(spark: SparkSession, path: str) -> ZoneCsv:

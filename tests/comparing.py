@@ -54,3 +54,12 @@ def _same_value(found: object, wanted: object) -> bool:
     if isinstance(found, float) and isinstance(wanted, float):
         return math.isclose(found, wanted, rel_tol=1e-10, abs_tol=1e-12)
     return found == wanted
+
+
+def rows(frame: DataFrame, *columns: str) -> list[tuple]:
+    """The frame's rows, or some of its columns, sorted with nulls first."""
+    return sorted_rows(frame.select(*(columns or "*")).toArrow())
+
+
+def values(frame: DataFrame, column: str) -> list:
+    return [value for (value,) in rows(frame, column)]
