@@ -1,7 +1,7 @@
 """Spark sessions, and the settings that jobs prefer while they run."""
 
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -37,13 +37,22 @@ def build_session(name: str = "farehouse", settings: Mapping[str, str] | None =
 
 
 @contextmanager
-def preferring(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Within the block, apply those settings on which the session has no choice of its own."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
+def overriding(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply settings within the block only."""
+    earlier = {key: spark.conf.get(key, None) for key in settings}
+    changed = [key for key in settings if earlier[key] != settings[key]]
+    for key in changed:
         spark.conf.set(key, settings[key])
     try:
         yield
     finally:
-        for key in unset:
-            spark.conf.unset(key)
+        for key in changed:
+            if earlier[key] is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, earlier[key])
+
+
+def preferring(spark: SparkSession, settings: Mapping[str, str]) -> AbstractContextManager[None]:
+    """Like `overriding`, but only for the settings on which the session has made no choice of its own."""
+    return overriding(spark, {key: value for key, value in settings.items() if spark.conf.get(key, None) is None})

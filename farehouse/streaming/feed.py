@@ -12,7 +12,7 @@ from farehouse.functions.arithmetic import MEASURE
 from farehouse.functions.clock import wall_clock
 from farehouse.plans.staging import stage_feed
 from farehouse.schema import DELIVERED_NAMES, RECEIPT_COLUMNS, TRIP_COLUMNS
-from farehouse.session import COMPILABLE_CODE, STATE_ON_DISK, is_local, preferring
+from farehouse.session import COMPILABLE_CODE, STATE_ON_DISK, is_local, overriding, preferring
 from farehouse.sources.paths import scratch_folder
 from farehouse.sources.tables import Table
 
@@ -48,13 +48,9 @@ def run_streams(spark: SparkSession, sinks: Sequence[DataStreamWriter], interval
     Either way the next run goes on from where this one ended.
     """
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    settings = {**COMPILABLE_CODE, **STATE_ON_DISK}
-    if is_local(spark):
-        # Spark never merges a stream's partitions, and each one keeps state files of its own.
-        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     with ExitStack() as cleanup:
         running = []
-        with preferring(spark, settings):
+        with preferring(spark, COMPILABLE_CODE | STATE_ON_DISK), overriding(spark, _state_partitions(spark)):
             for sink in sinks:
                 running.append(sink.trigger(**trigger).start())
                 cleanup.callback(running[-1].stop)
@@ -63,6 +59,12 @@ def run_streams(spark: SparkSession, sinks: Sequence[DataStreamWriter], interval
             running = [query for query in running if not query.awaitTermination(1)]
 
 
+def _state_partitions(spark: SparkSession) -> dict[str, str]:
+    """Each partition saves state files in every batch, so a single process should have no more than it has cores."""
+    setting, cores = "spark.sql.shuffle.partitions", spark.sparkContext.defaultParallelism
+    return {setting: str(cores)} if is_local(spark) and int(spark.conf.get(setting)) > cores else {}
+
+
 def split_by_receipt(feed: DataFrame, cuts: Sequence[date]) -> list[DataFrame]:
     """The records received before the first cut, between each two cuts, and from the last one on."""
     reached = [F.col("received_at") >= wall_clock(cut) for cut in sorted(cuts)]

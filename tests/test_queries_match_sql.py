@@ -1,5 +1,7 @@
 """Each query returns what its plain SQL says, on typical, awkward and empty deliveries."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from farehouse.queries import (
@@ -102,16 +104,27 @@ UNSTATED = {
 }
 
 
+@pytest.fixture
+def on_all_deliveries(spark, typical, awkward, empty):
+    """Run a query on the three sets of deliveries at once, which also shows that its runs keep apart."""
+
+    def run(query):
+        with ThreadPoolExecutor() as pool:
+            results = pool.map(lambda data_dir: query(spark, data_dir).toArrow(), [typical, awkward, empty])
+        return dict(zip([typical, awkward, empty], results))
+
+    return run
+
+
 @pytest.mark.parametrize("query", SQL_OF)
-@pytest.mark.parametrize("deliveries", ["awkward", "empty", "typical"])
-def test_query_matches_its_sql(spark, request, deliveries, query):
-    data_dir = request.getfixturevalue(deliveries)
-    result = query(spark, data_dir).drop(*UNSTATED.get(query, []))
-    assert_same_rows(result.toArrow(), run_sql(data_dir, SQL_OF[query]))
+def test_query_matches_its_sql(on_all_deliveries, query):
+    for data_dir, result in on_all_deliveries(query).items():
+        assert_same_rows(result.drop_columns(UNSTATED.get(query, [])), run_sql(data_dir, SQL_OF[query]))
 
 
 @pytest.mark.parametrize("query", [query for query in named_queries().values() if query not in SQL_OF])
-def test_query_without_sql_keeps_its_columns_on_odd_deliveries(spark, awkward, empty, query):
-    full, bare = query(spark, awkward).toArrow(), query(spark, empty).toArrow()
-    assert full.num_rows > 0
-    assert (bare.column_names, bare.schema.types) == (full.column_names, full.schema.types)
+def test_query_without_sql_keeps_its_columns_on_any_deliveries(on_all_deliveries, query):
+    typical, awkward, empty = on_all_deliveries(query).values()
+    assert typical.num_rows > 0 and awkward.num_rows > 0
+    for result in (awkward, empty):
+        assert (result.column_names, result.schema.types) == (typical.column_names, typical.schema.types)
