@@ -15,7 +15,7 @@ from farehouse.functions.fingerprint import TRIP_IDENTITY, row_hash
 from farehouse.jobs.staging import unless_fatal
 from farehouse.jobs.star import append_fact, append_numbered, extend_dimensions, next_trip_id
 from farehouse.operators.frames import distinct_values, materialize
-from farehouse.operators.joins import Lookup
+from farehouse.operators.joins import lookup_join
 from farehouse.operators.merge import first_per_key, latest_per_key
 from farehouse.period import Period
 from farehouse.plans.dimensions import revise_locations
@@ -49,12 +49,12 @@ def merge_corrections(store: Store, records: DataFrame, zones: DataFrame, period
     """Let each trip's latest record replace all its stored rows or, if the record is invalid, withdraw them."""
     judged = with_fact_names(records.withColumn("valid", is_valid(period))).where(all_present(TRIP_IDENTITY))
     latest = materialize(latest_per_key(_fact_inputs(judged, "valid", *RECEIPT_ORDER), TRIP_IDENTITY, RECEIPT_ORDER))
-    mentioned = Lookup(latest.select(*TRIP_IDENTITY))
+    mentioned = latest.select(*TRIP_IDENTITY)
     with store.publishing() as draft:
         stored = draft.read(FACT, _pickup_days(latest)).select(*TRIP_IDENTITY)
-        superseded = materialize(mentioned.join(stored, TRIP_IDENTITY, "left_semi").distinct())
+        superseded = materialize(lookup_join(stored, mentioned, TRIP_IDENTITY, "left_semi").distinct())
         days = _pickup_days(superseded)
-        kept = Lookup(superseded).join(draft.read(FACT, days), TRIP_IDENTITY, "left_anti")
+        kept = lookup_join(draft.read(FACT, days), superseded, TRIP_IDENTITY, "left_anti")
         draft.replace(FACT, arranged(kept), days)
 
         updates = superseded.withColumn("change", F.lit("updated"))

@@ -1,6 +1,7 @@
 """Small helpers for moving between plans, stored results and local values."""
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from functools import reduce
 
 import pyarrow as pa
@@ -42,6 +43,15 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep a frame on the executors for the length of a block that reads it several times."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
 def collect_bounded(rows: DataFrame, bound: int) -> list[Row]:
     """Collect a frame that has to be small. A larger one is an error, and is never fetched whole."""
     fetched = rows.limit(bound + 1).collect()

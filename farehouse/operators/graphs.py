@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from farehouse.functions.arithmetic import floor_div, ratio
 from farehouse.operators.frames import distinct_keys, fan_out, local_frame, materialize, union_all
-from farehouse.operators.joins import Lookup
+from farehouse.operators.joins import Lookup, lookup_join
 
 STEPS_PER_CHECKPOINT = 4
 BLENDED_STRETCHES = 20
@@ -59,7 +59,7 @@ def _moves_through_hub(edges: DataFrame, nodes: DataFrame, node_count: int, damp
     join and aggregate that needs no total over all nodes.
     """
     node, hub = F.col("node").cast("string"), F.lit(_HUB)
-    rides = Lookup(nodes).join(edges, ["source"], source="node", outflow="outflow")
+    rides = lookup_join(edges, nodes.selectExpr("node AS source", "outflow"), ["source"])
     rides = rides.select(
         F.col("source").cast("string"),
         F.col("target").cast("string"),
@@ -109,7 +109,7 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
     legs = edges.where(F.col("source") != F.col("target"))
     best = legs.select("source", "target", (F.col("cost") * _HOP_RADIX + 1).alias("length"))
     standing_still = nodes_of(legs).select("node", "node", F.lit(0))
-    onward = Lookup(materialize(best.union(standing_still).toDF("via", "next", "step")))
+    onward = Lookup.measured(materialize(best.union(standing_still).toDF("via", "next", "step")))
     hops_taken = F.col("length") % _HOP_RADIX
 
     hops = 1
@@ -141,9 +141,9 @@ def successor_components(links: DataFrame) -> DataFrame:
     node looks into its cycle, and the cycle's smallest node is the label.
     """
     reach = materialize(links.select("node", F.col("successor").alias("ahead"), F.col("node").alias("lowest")))
-    lookup = Lookup(reach)
+    lookup = Lookup.measured(reach)
     for _ in range(reach.count().bit_length()):
-        further = lookup.join(reach, ["ahead"], ahead="node", beyond="ahead", onward="lowest")
+        further = lookup.select(ahead="node", beyond="ahead", onward="lowest").join(reach, ["ahead"])
         reach = materialize(further.selectExpr("node", "beyond AS ahead", "least(lowest, onward) AS lowest"))
-        lookup = Lookup(reach, same_size_as=lookup)
-    return lookup.join(reach, ["ahead"], ahead="node", component="lowest").select("node", "component")
+        lookup = Lookup(reach, lookup.small)
+    return lookup.select(ahead="node", component="lowest").join(reach, ["ahead"]).select("node", "component")

@@ -1,6 +1,9 @@
 """Joins of many rows to a lookup of unknown size."""
 
+from __future__ import annotations
+
 from collections.abc import Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -23,35 +26,46 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return (rows.agg(F.sum(row_bytes)).first()[0] or 0) <= BROADCAST_BYTES
 
 
+@dataclass(frozen=True)
 class Lookup:
     """The other side of a join in which one key may hold a large share of the rows.
 
-    It is measured once, so it should be stored or cheap to compute. If it is small it is broadcast and the rows
-    do not move. Otherwise the join shuffles, and each hot key's rows are spread over up to `SALTS` tasks.
+    A `small` one is broadcast and the rows do not move. Otherwise the join shuffles, and each hot key's rows are
+    spread over up to `SALTS` tasks.
     """
 
-    def __init__(self, table: DataFrame, same_size_as: "Lookup | None" = None):
-        self.table = table
-        self.small = same_size_as.small if same_size_as else fits_broadcast(table)
+    table: DataFrame
+    small: bool
 
-    def join(self, rows: DataFrame, on: Sequence[str], how: str = "left", **renamed: str) -> DataFrame:
-        """Join `rows` to the lookup. With `renamed`, only those lookup columns take part, as `new="old"`."""
-        on = list(on)
-        table = self.table
-        if renamed:
-            table = table.select(*(F.col(old).alias(new) for new, old in renamed.items()))
-        if self.small:
-            return rows.join(F.broadcast(table), on, how)
-        # The input partition is a salt that also separates identical rows, and stays the same on a retry.
-        salts = F.when(_is_hot(rows, on), SALTS).otherwise(1)
-        salted = rows.withColumn("_salt", F.spark_partition_id() % salts)
-        copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-        return salted.join(copies, [*on, "_salt"], how).drop("_salt")
+    @classmethod
+    def measured(cls, table: DataFrame) -> Lookup:
+        """Measuring runs the table's plan once more, so it should be stored or cheap to compute."""
+        return cls(table, fits_broadcast(table))
 
+    def select(self, **columns: str) -> Lookup:
+        """Only some of the columns, given as `new_name="old_name"`."""
+        return replace(self, table=self.table.select(*columns.values()).toDF(*columns))
 
-def lookup_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
-    """Join once to a `Lookup`. `how` is inner, left, left_semi or left_anti."""
-    return Lookup(table).join(rows, on, how)
+    def join(self, rows: DataFrame, on: Sequence[str], how: str = "left", also: Sequence[Column] = ()) -> DataFrame:
+        """Join on equal `on` columns and the conditions in `also`. `how` is inner, left, left_semi or left_anti."""
+        if self.small:
+            table = F.broadcast(self.table)
+        else:
+            # The input partition is a salt that also separates identical rows, and stays the same on a retry.
+            salts = F.when(_is_hot(rows, on), SALTS).otherwise(1)
+            rows = rows.withColumn("_salt", F.spark_partition_id() % salts)
+            table = self.table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+            on = [*on, "_salt"]
+        theirs = {name: f"_lookup_{name}" for name in on}
+        matches = [*(F.col(name) == F.col(theirs[name]) for name in on), *also]
+        return rows.join(table.withColumnsRenamed(theirs), matches, how).drop("_salt", *theirs.values())
+
+
+def lookup_join(
+    rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left", also: Sequence[Column] = ()
+) -> DataFrame:
+    """Measure a `Lookup` and join to it once."""
+    return Lookup.measured(table).join(rows, on, how, also)
 
 
 def _is_hot(rows: DataFrame, on: Sequence[str]) -> Column:
@@ -81,17 +95,7 @@ def as_of_join(
         period.calendar(),
         lambda day: day.between(calendar_date(effective), F.coalesce(calendar_date("_until"), day)),
     )
-    daily = spans.withColumn("_day", F.explode(covered)).withColumnRenamed(key, "_key")
-    in_force = (
-        (F.col(key) == F.col("_key"))
-        & (calendar_date(at) == F.col("_day"))
-        & (F.col(at) >= F.col(effective))
-        & (F.col("_until").isNull() | (F.col(at) < F.col("_until")))
-    )
-    if fits_broadcast(daily):
-        joined = events.join(F.broadcast(daily), in_force, "left")
-    else:
-        salted = events.withColumn("_salt", F.spark_partition_id() % SALTS)
-        copies = daily.withColumn("_copy", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-        joined = salted.join(copies, in_force & (F.col("_salt") == F.col("_copy")), "left")
-    return joined.drop("_key", "_day", "_until", "_salt", "_copy")
+    daily = spans.withColumn("_day", F.explode(covered))
+    in_force = [F.col(at) >= F.col(effective), F.col("_until").isNull() | (F.col(at) < F.col("_until"))]
+    dated = events.withColumn("_day", calendar_date(at))
+    return lookup_join(dated, daily, [key, "_day"], also=in_force).drop("_day", "_until")

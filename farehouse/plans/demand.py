@@ -13,7 +13,7 @@ from farehouse.functions.arithmetic import MEASURE_SUM, exact_mean, ratio
 from farehouse.functions.fingerprint import ROUTE
 from farehouse.functions.labels import fill_unknown
 from farehouse.operators.frames import fan_out
-from farehouse.operators.joins import Lookup
+from farehouse.operators.joins import lookup_join
 from farehouse.operators.running import exact_percentiles
 from farehouse.operators.timelines import daily_peaks, spell_fragments, stitch_spells
 from farehouse.period import Period
@@ -105,10 +105,8 @@ def came_late(allowed: timedelta) -> Column:
 
 def borough_windows(trips: DataFrame, zones: DataFrame, length: str = "1 hour", step: str = "15 minutes") -> DataFrame:
     """Trips and revenue per pickup borough in sliding windows of pickup time. Works on streams."""
-    placed = Lookup(zone_descriptions(zones)).join(
-        trips, ["pickup_location_id"], pickup_location_id="location_id", borough="borough"
-    )
-    windows = placed.groupBy(
+    boroughs = zone_descriptions(zones).selectExpr("location_id AS pickup_location_id", "borough")
+    windows = lookup_join(trips, boroughs, ["pickup_location_id"]).groupBy(
         F.window("pickup_datetime", length, step)["start"].alias("window_start"),
         fill_unknown(F.col("borough")).alias("pickup_borough"),
     )

@@ -86,11 +86,12 @@ def point_lookups(fact: DataFrame, filters: Mapping[str, int]) -> DataFrame:
 
 def wide_trips(star: Mapping[Table, DataFrame]) -> DataFrame:
     """The fact with all six dimension roles resolved to weekdays and names."""
-    lookups = {dimension: Lookup(star[dimension]) for dimension in DIMENSIONS}
+    lookups = {dimension: Lookup.measured(star[dimension]) for dimension in DIMENSIONS}
     wide = star[FACT]
     for foreign_key, resolved in _RESOLVED_ROLES.items():
         dimension = FACT.foreign_keys[foreign_key]
-        wide = lookups[dimension].join(wide, [foreign_key], **{foreign_key: dimension.key[0]}, **resolved)
+        role = lookups[dimension].select(**{foreign_key: dimension.key[0]}, **resolved)
+        wide = role.join(wide, [foreign_key])
     return wide
 
 

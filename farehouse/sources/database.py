@@ -96,6 +96,8 @@ def configured_or_embedded(spark: SparkSession) -> Iterator[Database]:
     if spark.conf.get(f"{SETTINGS}url", None) or not is_local(spark):
         yield Database.from_settings(spark)
         return
+    # Derby would otherwise leave a log file in the working directory.
+    spark._jvm.java.lang.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
     url = f"jdbc:derby:memory:farehouse_{unique_name()}"
     try:
         yield Database(f"{url};create=true")

@@ -8,10 +8,19 @@ from farehouse.functions.arithmetic import all_present
 from farehouse.functions.clock import date_key, now
 from farehouse.functions.fingerprint import TRIP_IDENTITY
 from farehouse.jobs.star import append_fact, extend_dimensions
+from farehouse.operators.frames import cached
 from farehouse.period import Period
 from farehouse.plans.reconciliation import FINGERPRINT_COLUMNS
 from farehouse.plans.rules import valid_trips, with_fact_names
-from farehouse.schema import RECEIPT_COLUMNS, RECEIPT_ORDER, TRIP_COLUMNS, fact_columns
+from farehouse.schema import (
+    FACT,
+    RECEIPT_COLUMNS,
+    RECEIPT_ORDER,
+    STAGED_DROPOFF,
+    STAGED_PICKUP,
+    TRIP_COLUMNS,
+    fact_columns,
+)
 from farehouse.sources.store import Draft, Store
 from farehouse.sources.tables import Table
 from farehouse.streaming.sinks import append_to, publish_batches, upsert_into
@@ -45,10 +54,12 @@ def load_continuously(records: DataFrame, store: Store, zones: DataFrame, period
     """Grow the star schema. A batch's new dimension members and its trips are published together."""
 
     def apply(draft: Draft, batch: DataFrame) -> None:
-        extend_dimensions(draft, batch, zones, period)
-        append_fact(draft, valid_trips(batch, period), now(), "record_id")
+        with cached(batch):
+            extend_dimensions(draft, batch, zones, period)
+            append_fact(draft, valid_trips(batch, period), now(), "record_id")
 
-    return [publish_batches(records, store, "star_schema", apply)]
+    needed = records.select("record_id", STAGED_PICKUP, STAGED_DROPOFF, *(c for c in TRIP_COLUMNS if c in FACT.columns))
+    return [publish_batches(needed, store, "star_schema", apply)]
 
 
 def keep_distinct_trips(records: DataFrame, store: Store, period: Period) -> list[DataStreamWriter]:

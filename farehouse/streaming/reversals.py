@@ -43,7 +43,7 @@ def match_reversals(records: DataFrame, store: Store) -> list[DataStreamWriter]:
     entries = with_fact_names(records).withColumns(
         {"amount": F.abs("total_amount"), "week": time_slot("received_at", WEEK_SECONDS)}
     )
-    return [publish_batches(entries, store, PAIRS.name, _match_batch)]
+    return [publish_batches(entries.select(*_ENTRY, "total_amount"), store, PAIRS.name, _match_batch)]
 
 
 def reversal_matches(release: Release) -> DataFrame:
@@ -76,6 +76,6 @@ def _store_pairs(draft: Draft, charge_folders: list[str], reversal_folders: list
         .withColumn("week", F.explode(F.array(F.col("week") - 1, F.col("week"))))
     )
     in_time = elapsed_micros("received_at", "reversed_at").between(0, WEEK_SECONDS * MICROS_PER_SECOND)
-    pairs = lookup_join(charges, reversals, [*TRIP_IDENTITY, "amount", "week"], "inner").where(in_time)
+    pairs = lookup_join(charges, reversals, [*TRIP_IDENTITY, "amount", "week"], "inner", [in_time])
     wait = elapsed_whole_seconds("received_at", "reversed_at")
     draft.append(PAIRS, pairs.select("reversal_record_id", "record_id", "amount", wait).toDF(*PAIRS.columns))

@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from farehouse.operators.frames import distinct_values
+from farehouse.operators.frames import cached, distinct_values
 from farehouse.operators.merge import upsert
 from farehouse.sources.store import Draft, Store
 from farehouse.sources.tables import Table
@@ -35,7 +35,8 @@ def publish_batches(
 
 
 def append_to(stream: DataFrame, store: Store, table: Table) -> DataStreamWriter:
-    return publish_batches(stream, store, table.name, lambda draft, batch: draft.append(table, batch))
+    """Append a stream's rows to a table."""
+    return publish_batches(table.project(stream), store, table.name, lambda draft, batch: draft.append(table, batch))
 
 
 def replace_in(aggregate: DataFrame, store: Store, table: Table) -> DataStreamWriter:
@@ -47,12 +48,9 @@ def upsert_into(aggregate: DataFrame, store: Store, table: Table) -> DataStreamW
     """Keep a partitioned table equal to a large streaming aggregate, rewriting only partitions that change."""
 
     def apply(draft: Draft, batch: DataFrame) -> None:
-        changes = table.project(batch).persist()
-        try:
+        with cached(table.project(batch)) as changes:
             touched = distinct_values(changes, table.partition_by)
             merged = upsert(draft.read(table, touched), changes, table.key)
             draft.replace(table, merged.hint("rebalance", table.partition_by), touched)
-        finally:
-            changes.unpersist()
 
     return publish_batches(aggregate, store, table.name, apply, "update")

@@ -11,13 +11,12 @@ from tests import samples
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
-    home = tmp_path_factory.mktemp("spark")
     settings = {
-        "spark.master": "local[*]",
+        # Failed tasks are tried a second time, as on a cluster.
+        "spark.master": "local[*, 2]",
         "spark.driver.memory": "4g",
-        "spark.driver.extraJavaOptions": f"-Dderby.system.home={home}",
         "spark.sql.shuffle.partitions": "4",
-        "spark.sql.warehouse.dir": str(home),
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         # A zone with daylight saving, so that any dependence on the session's zone shows.
         "spark.sql.session.timeZone": "America/New_York",
     }

@@ -7,6 +7,7 @@ from datetime import timedelta
 from itertools import accumulate, pairwise
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from farehouse.operators import joins
@@ -22,6 +23,7 @@ from farehouse.operators.merge import insert_if_absent, latest_per_key, upsert
 from farehouse.operators.numbering import head_rows, serial_ids
 from farehouse.operators.running import exact_percentiles, running_total
 from farehouse.operators.timelines import daily_peaks, gaps, spell_fragments, stitch_spells
+from farehouse.session import preferring
 from farehouse.sources.tables import Table
 from tests.comparing import assert_same_frames, rows, values
 from tests.samples import JANUARY, at
@@ -81,6 +83,20 @@ def test_serial_ids_are_dense_and_split_a_group_of_identical_rows(spark):
     assert slices == math.ceil(len(hot_ids) / 500)
 
 
+def test_serial_ids_survive_retried_tasks_and_an_input_that_is_split_anew(spark, tmp_path):
+    def fail_first_attempts(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("A failure made up for this test")
+
+    spark.range(20_000, numPartitions=12).selectExpr("id", "int(sqrt(id) / 50) AS day").write.parquet(f"{tmp_path}/in")
+    stored = spark.read.parquet(f"{tmp_path}/in")
+    numbered = serial_ids(stored, "serial", group="day", spread=["id"], order=["day"], slice_rows=1_000)
+    with preferring(spark, {"spark.sql.files.minPartitionNum": "1"}):
+        numbered.mapInArrow(fail_first_attempts, numbered.schema).write.parquet(f"{tmp_path}/out")
+    assert values(spark.read.parquet(f"{tmp_path}/out"), "serial") == list(range(1, 20_001))
+
+
 @pytest.mark.parametrize("limit", [None, 0, 1, 150, 10_000])
 def test_head_rows_cut_inside_a_band_of_ties(spark, draw, limit):
     data = [(draw.choice([0, 1, 1, 1, 2, 3]), number) for number in draw.sample(range(400), 400)]
