@@ -8,7 +8,7 @@ from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from farehouse.jobs import backfill, extracts, incremental, staging, star
+from farehouse.jobs import backfill, compaction, extracts, incremental, staging, star
 from farehouse.jobs.monthly_load import LoadFailed, MonthlyLoad
 from farehouse.jobs.warehouse import Warehouse
 from farehouse.operators.constraints import ConstraintViolation
@@ -191,8 +191,10 @@ class Commands:
 
     @_command(*_WAREHOUSE)
     def compact(self) -> None:
-        """Rewrite the fact's days that appends have spread over several folders."""
-        log.info("Compacted %d days", len(incremental.compact_fact(self.warehouse)))
+        """Rewrite whatever appends and streams have spread over several folders. Stop the streams first."""
+        for name, table in self._loaded().written_tables().items():
+            if folders := compaction.compact(self.warehouse, table):
+                log.info("Compacted %s into %d folders", name, len(folders))
 
     @_command(*_WAREHOUSE)
     def export(self) -> None:

@@ -45,7 +45,8 @@ class Warehouse(Store):
             first_time = not self._exposed
             if first_time:
                 for layer in LAYERS:
-                    location = sql_text(self.root / layer)
+                    # Away from the data, which dropping the database would otherwise delete.
+                    location = sql_text(self.root / f"catalog/{layer}")
                     self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.prefix}{layer} LOCATION {location}")
             for name, table in ({table.name: table for table in CORE_TABLES} | release.written_tables()).items():
                 if self._exposed.get(name) != release.folders(table):

@@ -86,7 +86,7 @@ def score_trips(trips: DataFrame, norms: DataFrame) -> DataFrame:
     A trip without enough peers is compared with all trips. A signal that cannot be computed counts as 0.
     """
     signals = _signals()
-    by_group = Lookup(norms)
+    by_group = Lookup.measured(norms)
     overall = {row.signal: row for row in norms.where(F.col("peer_group").isNull()).take(len(signals))}
     scored = trips
     for name, value, peer_group in signals:

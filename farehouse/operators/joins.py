@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StringType
 
 from farehouse.functions.clock import calendar_date
+from farehouse.operators.frames import collect_bounded
 from farehouse.operators.merge import latest_per_key
+from farehouse.operators.summaries import frequent_values
 from farehouse.period import Period
 
 BROADCAST_BYTES = 64 * 2**20
@@ -69,14 +71,12 @@ def lookup_join(
 
 
 def _is_hot(rows: DataFrame, on: Sequence[str]) -> Column:
-    """True for every key above `HOT_KEY_SHARE`, found by a summary of at most 1 / share hashes.
-
-    A stream cannot be summarised in advance, so all of its keys count as hot.
-    """
+    """Whether a key holds `HOT_KEY_SHARE` of the rows. A stream cannot be counted ahead, so all its keys may."""
     if rows.isStreaming:
         return F.lit(True)
     key_hash = F.xxhash64(*on)
-    return key_hash.isin(rows.select(key_hash.alias("key")).freqItems(["key"], HOT_KEY_SHARE).first()[0])
+    hot = collect_bounded(frequent_values(rows, key_hash, HOT_KEY_SHARE), int(2 / HOT_KEY_SHARE))
+    return key_hash.isin([key.value for key in hot])
 
 
 def as_of_join(

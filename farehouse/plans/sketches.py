@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from farehouse.functions.arithmetic import MEASURE, all_present
 from farehouse.functions.fingerprint import ROUTE, short_hash
-from farehouse.operators.frames import fan_out, materialize
+from farehouse.operators.frames import fan_out
+from farehouse.operators.summaries import frequent_values, merger
 from farehouse.plans.revenue import report_date
 
 # 2^16 registers: at most 64 KB per sketch, with a standard error of 0.4%.
@@ -18,20 +19,10 @@ HLL_BITS = 16
 QUANTILE_SKETCH_SIZE = 4_096
 QUANTILE_MEASURES = {"total": "total_amount", "distance": "trip_distance", "duration": "trip_duration_minutes"}
 
-# A frequent-items summary with this many counters miscounts by less than 0.025% of all rows.
-ROUTE_COUNTERS = 20_000
-
-MERGERS = 128
-
-
-def _merger() -> Column:
-    """A key that shares a group's per-task summaries out for a first merge, so that no task receives them all."""
-    return F.spark_partition_id() % MERGERS
-
 
 def daily_fingerprint_sketches(trips: DataFrame) -> DataFrame:
     """Per pickup date, the exact `row_count` and a HyperLogLog `sketch` of the fingerprints."""
-    hashes = trips.select(report_date(), short_hash().alias("hash"), _merger().alias("merger"))
+    hashes = trips.select(report_date(), short_hash().alias("hash"), merger())
     shares = hashes.groupBy("report_date", "merger").agg(
         F.count("*").alias("row_count"), F.hll_sketch_agg("hash", HLL_BITS).alias("sketch")
     )
@@ -60,7 +51,7 @@ def trip_quantiles(trips: DataFrame, percents: Sequence[int] = (50, 90, 99)) ->
     # Sketching whole ten-thousandths keeps the values exact.
     units = ((F.col(column) * 10_000).cast("bigint").alias(name) for name, column in QUANTILE_MEASURES.items())
     vendors = (
-        trips.select("vendor_id", _merger().alias("merger"), *units)
+        trips.select("vendor_id", merger(), *units)
         .groupBy("vendor_id", "merger")
         .agg(
             F.count("*").alias("trips_count"),
@@ -91,10 +82,6 @@ def trip_quantiles(trips: DataFrame, percents: Sequence[int] = (50, 90, 99)) ->
 
 def heavy_routes(staged: DataFrame, share: float = 0.0015) -> DataFrame:
     """The routes whose estimated row count is at least `share` of all rows that have both locations."""
-    routes = staged.where(all_present(ROUTE)).select(F.concat_ws(">", *ROUTE).alias("route"), _merger().alias("merger"))
-    counters = F.expr(f"approx_top_k(route, {ROUTE_COUNTERS}, {ROUTE_COUNTERS})")
-    summaries = materialize(routes.groupBy("merger").agg(F.count("*").alias("rows"), counters.alias("counters")))
-    estimates = summaries.select(F.inline("counters")).groupBy("item").agg(F.sum("count").alias("estimated_trips"))
-    heavy = estimates.where(F.col("estimated_trips") >= summaries.agg(F.sum("rows")).scalar() * share)
-    ends = (F.split("item", ">")[place].cast("bigint").alias(name) for place, name in enumerate(ROUTE))
-    return heavy.select(*ends, "estimated_trips")
+    heavy = frequent_values(staged.where(all_present(ROUTE)), F.concat_ws(">", *ROUTE), share)
+    ends = (F.split("value", ">")[place].cast("bigint").alias(name) for place, name in enumerate(ROUTE))
+    return heavy.select(*ends, F.col("estimate").alias("estimated_trips"))

@@ -8,13 +8,14 @@ from pyspark.sql import functions as F
 from farehouse.functions.clock import date_key
 from farehouse.functions.fingerprint import TRIP_IDENTITY
 from farehouse.jobs import incremental, star
+from farehouse.jobs.compaction import compact
 from farehouse.operators.frames import union_all
 from farehouse.period import Period
 from farehouse.plans.dimensions import MEMBER_ROLES, dimension_label, first_mentions
 from farehouse.queries import shared_sql as sql
 from farehouse.queries.inputs import MID_MONTH, PERIOD, Inputs, scratch_store
 from farehouse.schema import DIM_LOCATION, FACT, STAR, TRIP_ORIGINS
-from farehouse.sources.store import Release, Store
+from farehouse.sources.store import Release, Store, partition_of
 from farehouse.streaming.feed import split_by_receipt
 
 SECOND_WEEK = Period(date(2024, 1, 8), date(2024, 1, 15))
@@ -84,7 +85,8 @@ QUALIFY record_id IS NOT NULL AND row_number() OVER (PARTITION BY {sql.FINGERPRI
 def compact_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the feed to the month's fact and rewrite the days that this has scattered. Each day's totals then."""
     store = _fact_with_feed_appended(Inputs(spark, data_dir))
-    compacted = date_key("report_date").isin(incremental.compact_fact(store)).alias("compacted")
+    days = [int(partition_of(folder)) for folder in compact(store, FACT)]
+    compacted = date_key("report_date").isin(days).alias("compacted")
     return star.stored_report(store.current()).select("report_date", compacted, "trips_count", "total_revenue")
 
 

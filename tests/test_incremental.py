@@ -7,6 +7,7 @@ import pytest
 
 from farehouse.jobs import incremental
 from farehouse.jobs.backfill import MONTHLY_AUDIT, backfill_months, monthly_verdicts
+from farehouse.jobs.compaction import compact
 from farehouse.jobs.drills import OutageStore, RehearsedOutage
 from farehouse.jobs.star import incoming_orphans, refuse_orphans, stored_report
 from farehouse.operators.constraints import ConstraintViolation, enforce_constraints
@@ -55,7 +56,7 @@ def test_appending_keeps_stored_rows_and_a_retry_adds_nothing(spark, inputs, sta
     refuse_orphans(incoming_orphans(star.current(), records))
 
     scattered = star.read(FACT)
-    assert incremental.compact_fact(star) == [20240102]
+    assert compact(star, FACT) == star.current().folders(FACT, [20240102])
     assert_same_frames(star.read(FACT), scattered)
     assert len(star.current().folders(FACT)) == 4
 

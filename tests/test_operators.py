@@ -23,7 +23,7 @@ from farehouse.operators.merge import insert_if_absent, latest_per_key, upsert
 from farehouse.operators.numbering import head_rows, serial_ids
 from farehouse.operators.running import exact_percentiles, running_total
 from farehouse.operators.timelines import daily_peaks, gaps, spell_fragments, stitch_spells
-from farehouse.session import preferring
+from farehouse.session import overriding, preferring
 from farehouse.sources.tables import Table
 from tests.comparing import assert_same_frames, rows, values
 from tests.samples import JANUARY, at
@@ -112,6 +112,14 @@ def test_lookup_join_equals_a_plain_join(spark, either_join, how):
     assert_same_frames(joins.lookup_join(many, lookup, ["key"], how), many.join(lookup, "key", how))
 
 
+def test_a_large_lookup_spreads_a_hot_key_of_identical_rows_over_tasks(spark):
+    copies = spark.range(8_000, numPartitions=16).select(F.greatest("id", F.lit(7_000)).alias("key"))
+    lookup = joins.Lookup(spark.range(8_000).toDF("key"), small=False)
+    with overriding(spark, {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        per_task = values(lookup.join(copies, ["key"]).groupBy(F.spark_partition_id()).count(), "count")
+    assert sum(per_task) == 8_000 and max(per_task) < 4_500
+
+
 def test_a_lookup_is_measured_by_its_texts(spark, monkeypatch):
     monkeypatch.setattr(joins, "BROADCAST_BYTES", 10_000)
     assert joins.fits_broadcast(spark.range(10).select(F.lit("x")))

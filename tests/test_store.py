@@ -5,6 +5,7 @@ from types import SimpleNamespace
 
 import pytest
 
+from farehouse.jobs.compaction import compact
 from farehouse.operators.frames import local_frame
 from farehouse.session import preferring
 from farehouse.sources.catalog import register_table
@@ -56,6 +57,16 @@ def test_replacing_partitions_empties_those_without_rows_and_leaves_the_rest(sto
     assert store.read(DAILY, [3]).inputFiles() == untouched
 
 
+@pytest.mark.parametrize(("table", "folders_left"), [(PLAIN, 1), (DAILY, 2)])
+def test_compacting_keeps_the_rows_and_has_nothing_to_do_the_second_time(store, frame, table, folders_left):
+    with store.publishing() as draft:
+        draft.append(table, frame((1, "a"), (2, "a")))
+        draft.append(table, frame((1, "a")))
+    assert [len(compact(store, table)) for _ in range(2)] == [1, 0]
+    assert rows(store.read(table)) == [(1, "a"), (1, "a"), (2, "a")]
+    assert len(store.current().folders(table)) == folders_left
+
+
 def test_overlapping_jobs_both_publish_unless_they_change_the_same_table(spark, store, frame):
     other = Store(spark, store.root)
     with store.publishing() as draft:
