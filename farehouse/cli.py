@@ -78,11 +78,12 @@ def month(text: str) -> Period:
     return Period.month(first.year, first.month)
 
 
-def rule(text: str) -> tuple[str, str]:
-    name, condition = text.split("=", 1)
-    return name, condition
+def assignment(text: str) -> tuple[str, str]:
+    name, value = text.split("=", 1)
+    return name, value
 
 
+_ASSIGNMENTS = {"type": assignment, "action": "append", "default": []}
 _ARGUMENTS = {
     "--warehouse": {"required": True, "metavar": "FOLDER", "help": "the warehouse's root on shared storage"},
     "--prefix": {"default": "", "help": "put before the catalog's layer names"},
@@ -95,7 +96,8 @@ _ARGUMENTS = {
     "--check-flag": {"action": "store_true", "help": "treat a flag of over 10 characters as fatal"},
     "--quarantine": {"action": "store_true", "help": "set fatal rows aside instead of refusing the delivery"},
     "--resume": {"action": "store_true", "help": "skip the tasks that the last run with these inputs finished"},
-    "--rule": {"type": rule, "action": "append", "metavar": "NAME=SQL", "help": "also audit rows failing this way"},
+    "--rule": {**_ASSIGNMENTS, "metavar": "NAME=SQL", "help": "also audit the rows that meet this condition"},
+    "--conf": {**_ASSIGNMENTS, "metavar": "KEY=VALUE", "help": "a Spark setting"},
     "--only": {"type": month, "nargs": "+", "metavar": "YYYY-MM", "help": "load these months instead of all"},
     "--days": {"required": True, "type": date.fromisoformat, "nargs": 2, "metavar": ("FIRST", "LAST")},
     "--every": {"metavar": "INTERVAL", "help": "keep running, with a batch every '5 minutes' or so"},
@@ -146,7 +148,7 @@ class Commands:
     @_command(*_WAREHOUSE, "--zones", "--month", "--rule")
     def build(self) -> None:
         """Rebuild the audit table, the dimensions and the fact from staging."""
-        extra_rules = [Rule.failing_where(name, condition, condition) for name, condition in self.args.rule or []]
+        extra_rules = [Rule.failing_where(name, condition, condition) for name, condition in self.args.rule]
         star.load_warehouse(self.warehouse, self.args.zones, self.args.period, extra_rules)
 
     @_command(*_WAREHOUSE, "--month")
@@ -260,7 +262,7 @@ def build_parser() -> argparse.ArgumentParser:
         if hasattr(method, "arguments"):
             command = commands.add_parser(name.replace("_", "-"), help=method.__doc__, description=method.__doc__)
             command.set_defaults(run=method)
-            for argument in method.arguments:
+            for argument in (*method.arguments, "--conf"):
                 command.add_argument(argument, **_ARGUMENTS[argument])
     return parser
 
@@ -270,7 +272,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     log.setLevel(logging.INFO)
-    commands = Commands(spark or build_session(f"farehouse {args.command}"), args)
+    commands = Commands(spark or build_session(f"farehouse {args.command}", dict(args.conf)), args)
     started = time.perf_counter()
     try:
         args.run(commands)

@@ -17,6 +17,20 @@ STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+SESSION_DEFAULTS = {
+    **COMPILABLE_CODE,
+    # A load is dozens of short stages, and a stream repeats the same ones: keep their compiled code.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
+    # Most aggregates here have few groups, and would spend their time clearing pages of up to 64 MB.
+    "spark.buffer.pageSize": "2m",
+    # Recording the Python line behind each column costs several JVM calls for each one.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+}
+
 
 def is_local(spark: SparkSession) -> bool:
     """Whether the whole session is a single process."""
@@ -25,15 +39,7 @@ def is_local(spark: SparkSession) -> bool:
 
 def build_session(name: str = "farehouse", settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session for a job of its own. Master, memory and parallelism are left to `spark-submit` or `settings`."""
-    defaults = {
-        "spark.ui.enabled": "false",
-        "spark.ui.showConsoleProgress": "false",
-        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-        # Recording the Python line behind each column costs several JVM calls for each one.
-        "spark.python.sql.dataFrameDebugging.enabled": "false",
-        **COMPILABLE_CODE,
-    }
-    return SparkSession.builder.appName(name).config(map={**defaults, **(settings or {})}).getOrCreate()
+    return SparkSession.builder.appName(name).config(map={**SESSION_DEFAULTS, **(settings or {})}).getOrCreate()
 
 
 @contextmanager
