@@ -45,9 +45,12 @@ def append_new_trips(store: Store, records: DataFrame, zones: DataFrame, period:
 
 
 def merge_corrections(store: Store, records: DataFrame, zones: DataFrame, period: Period) -> None:
-    """Let each trip's latest record replace all its stored rows or, if the record is invalid, withdraw them."""
-    judged = with_fact_names(records.withColumn("valid", is_valid(period))).where(all_present(TRIP_IDENTITY))
-    latest = materialize(latest_per_key(_fact_inputs(judged, "valid", *RECEIPT_ORDER), TRIP_IDENTITY, RECEIPT_ORDER))
+    """Let each trip's latest record replace all its stored rows or, if the record is invalid, withdraw them.
+
+    Latest means latest among `records`, so successive parts of the feed have to be merged in order of receipt.
+    """
+    marked = with_fact_names(records.withColumn("valid", is_valid(period))).where(all_present(TRIP_IDENTITY))
+    latest = materialize(latest_per_key(_fact_inputs(marked, "valid", *RECEIPT_ORDER), TRIP_IDENTITY, RECEIPT_ORDER))
     mentioned = latest.select(*TRIP_IDENTITY)
     with store.publishing() as draft:
         stored = draft.read(FACT, _pickup_days(latest)).select(*TRIP_IDENTITY)

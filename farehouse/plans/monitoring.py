@@ -57,10 +57,10 @@ def route_amount_outliers(trips: DataFrame, min_trips: int = 5, reach: int = 3)
     """Trips whose total lies more than `reach` interquartile ranges outside their route's exact quartiles."""
     wanted = {"lower_quartile": 25, "upper_quartile": 75}
     quartiles = exact_percentiles(trips, ROUTE, "total_amount", wanted, _AMOUNT_BAND)
-    judged = materialize(quartiles.where(F.col("row_count") >= min_trips).drop("row_count"))
+    routes = materialize(quartiles.where(F.col("row_count") >= min_trips).drop("row_count"))
     lower, upper = F.col("lower_quartile"), F.col("upper_quartile")
     usual = F.col("total_amount").between(lower - reach * (upper - lower), upper + reach * (upper - lower))
-    return lookup_join(trips, judged, ROUTE, "inner").where(~usual).select(*TRIP_IDENTITY, "total_amount", *wanted)
+    return lookup_join(trips, routes, ROUTE, "inner").where(~usual).select(*TRIP_IDENTITY, "total_amount", *wanted)
 
 
 def monthly_amount_drift(staged: DataFrame, edges: Sequence[int] = DRIFT_BIN_EDGES) -> DataFrame:

@@ -12,7 +12,9 @@ from farehouse.jobs.drills import OutageStore, RehearsedOutage
 from farehouse.jobs.star import incoming_orphans, refuse_orphans, stored_report
 from farehouse.operators.constraints import ConstraintViolation, enforce_constraints
 from farehouse.period import Period
+from farehouse.queries.incremental import append_new_trips
 from farehouse.queries.inputs import Inputs
+from farehouse.queries.star import fact_trips
 from farehouse.schema import DIM_DATE, DIM_LOCATION, FACT, STAR, TRIP_ORIGINS
 from tests import samples
 from tests.comparing import assert_same_frames, rows, values
@@ -61,6 +63,13 @@ def test_appending_keeps_stored_rows_and_a_retry_adds_nothing(spark, inputs, sta
     assert len(star.current().folders(FACT)) == 4
 
 
+def test_ids_run_on_from_the_stored_fact_without_gaps(spark, data):
+    data_dir = str(data / "sf0.1")
+    stored = values(fact_trips(spark, data_dir), "trip_id")
+    appended = values(append_new_trips(spark, data_dir), "trip_id")
+    assert appended and stored + appended == list(range(1, len(stored) + len(appended) + 1))
+
+
 def test_merging_updates_inserts_and_withdraws_whole_or_not_at_all(spark, inputs, star):
     records = samples.records(
         spark,

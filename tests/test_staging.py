@@ -17,7 +17,8 @@ from farehouse.jobs.staging import (
 )
 from farehouse.queries.staging import stage_first_rows, staging_conversion_losses
 from farehouse.schema import STAGING
-from farehouse.sources.database import configured_or_embedded
+from farehouse.session import overriding
+from farehouse.sources.database import Database, configured_or_embedded
 from farehouse.sources.zones import read_zone_csv, read_zone_lookup
 from tests.comparing import assert_same_frames, assert_same_rows, rows, run_sql, sorted_rows, values
 from tests.samples import CSV_LINES, FAULTY_ROWS, JANUARY, PICKUP, VALID_ROWS, trip, write_table, write_tables
@@ -114,6 +115,16 @@ def test_a_database_table_mirrors_staging_and_survives_a_failed_load(spark, stor
         assert_same_frames(copy.drop("load_datetime"), store.read(STAGING).drop("load_datetime"))
 
 
+def test_the_database_and_its_properties_come_from_settings(spark):
+    with pytest.raises(ValueError, match="spark.farehouse.jdbc.url"):
+        Database.from_settings(spark)
+    # The address and the password are made up for this test.
+    settings = {"spark.farehouse.jdbc.url": "jdbc:none:trips", "spark.farehouse.jdbc.password": "made-up"}
+    with overriding(spark, settings), configured_or_embedded(spark) as database:
+        assert database == Database("jdbc:none:trips", {"password": "made-up"})
+        assert "made-up" not in repr(database)
+
+
 def test_zone_csv_keeps_texts_verbatim_and_sets_malformed_lines_aside(spark, tmp_path):
     path = tmp_path / "zone list.csv"
     path.write_text("\r\n".join(CSV_LINES), encoding="utf-8-sig")

@@ -7,7 +7,7 @@ import pytest
 
 from farehouse.jobs.compaction import compact
 from farehouse.operators.frames import local_frame
-from farehouse.session import preferring
+from farehouse.session import overriding, preferring
 from farehouse.sources.catalog import register_table
 from farehouse.sources.paths import CHECKPOINT_SETTING, checkpoint_root, scratch_folder, unique_name
 from farehouse.sources.store import Store, WriteConflict
@@ -127,4 +127,6 @@ def test_preferred_settings_yield_to_the_session_and_do_not_last(spark):
     chosen, open_choice = "spark.sql.session.timeZone", "spark.sql.files.openCostInBytes"
     with preferring(spark, {chosen: "Asia/Tokyo", open_choice: "1"}):
         assert (spark.conf.get(chosen), spark.conf.get(open_choice)) == ("America/New_York", "1")
-    assert spark.conf.get(open_choice, None) is None
+    with overriding(spark, {chosen: "Asia/Tokyo"}):
+        assert spark.conf.get(chosen) == "Asia/Tokyo"
+    assert (spark.conf.get(chosen), spark.conf.get(open_choice, None)) == ("America/New_York", None)

@@ -7,7 +7,9 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from farehouse.jobs.drills import OutageStore
+from farehouse.operators import joins
 from farehouse.operators.constraints import enforce_constraints
+from farehouse.operators.frames import local_frame
 from farehouse.queries import streams
 from farehouse.queries.inputs import Inputs
 from farehouse.schema import DIM_LOCATION, FACT, STAR
@@ -102,10 +104,14 @@ def test_a_late_trip_joins_two_spells(store, deliver):
     assert rows(store.read(live_reports.BUSY_SPELLS)) == [(1, at("01-01 23:55"), at("01-02 00:15"), 3, 46.5)]
 
 
-def test_records_over_six_hours_late_go_to_the_side_output(spark, store, deliver):
+@pytest.mark.parametrize("broadcast_bytes", [joins.BROADCAST_BYTES, 0])
+def test_records_over_six_hours_late_go_to_the_side_output(spark, store, deliver, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", broadcast_bytes)
+    zones = local_frame(spark, [(1, "Alder", "Quay", "Ring")], DIM_LOCATION.ddl)
+
     def job(records):
-        return live_reports.follow_boroughs(records, store, DIM_LOCATION.empty(spark), JANUARY)
+        return live_reports.follow_boroughs(records, store, zones, JANUARY)
 
     deliver(job, record(1, "01-01 06:00", trip()), record(2, "01-01 06:00:00.000001", trip()))
     assert values(store.read(live_reports.LATE_RECORDS), "record_id") == [2]
-    assert rows(store.read(live_reports.BOROUGH_WINDOWS), "pickup_borough", "trips_count") == [("Unknown", 1)] * 4
+    assert rows(store.read(live_reports.BOROUGH_WINDOWS), "pickup_borough", "trips_count") == [("Alder", 1)] * 4
