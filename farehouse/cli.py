@@ -74,11 +74,13 @@ REPORTS = {
 
 
 def month(text: str) -> Period:
+    """Parse '2024-01'."""
     first = datetime.strptime(text, "%Y-%m")
     return Period.month(first.year, first.month)
 
 
 def assignment(text: str) -> tuple[str, str]:
+    """Parse 'name=value'; the value may hold more equals signs."""
     name, value = text.split("=", 1)
     return name, value
 

@@ -27,6 +27,7 @@ def now() -> datetime:
 
 
 def wall_clock(moment: date | datetime) -> Column:
+    """A zone-less literal. `F.lit` would read a datetime as an instant in the machine's zone."""
     return F.lit(moment.isoformat()).cast("timestamp_ntz")
 
 
@@ -63,6 +64,7 @@ def day_of_week(moment: ColumnOrName) -> Column:
 
 
 def day_name(moment: ColumnOrName) -> Column:
+    """The English weekday, padded with spaces to nine characters."""
     return F.get(F.lit([name.ljust(DAY_NAME_WIDTH) for name in DAY_NAMES]), day_of_week(moment))
 
 
@@ -79,6 +81,7 @@ def hour_start(moment: ColumnOrName) -> Column:
 
 
 def elapsed_micros(start: ColumnOrName, end: ColumnOrName) -> Column:
+    """Wall-clock microseconds from `start` to `end`."""
     return F.call_function("div", as_column(end) - as_column(start), _microsecond())
 
 

@@ -58,6 +58,7 @@ def coerce_measure(raw: Column, source: T.DataType) -> Coerced:
 
 
 def coerce_text(raw: Column, source: T.DataType) -> Coerced:
+    """Text, kept verbatim."""
     return Coerced(raw if isinstance(source, T.StringType) else raw.cast("string"))
 
 

@@ -36,6 +36,7 @@ MISSING_MARKERS = (
 
 
 def decode_label(code: Column, labels: Mapping[int, str], default: Column) -> Column:
+    """The code's label, or `default` for any other code."""
     label = default
     for value, text in reversed(list(labels.items())):
         label = F.when(code == value, text).otherwise(label)
@@ -51,6 +52,7 @@ def payment_type_name(payment_type_id: Column) -> Column:
 
 
 def null_if_missing(text: Column) -> Column:
+    """Null for a missing marker; any other text verbatim."""
     return F.when(~text.isin(*MISSING_MARKERS), text)
 
 

@@ -44,6 +44,8 @@ DEFAULT_POLICY = StagingPolicy()
 
 
 class StagingCounts(NamedTuple):
+    """The rows that a delivery held, that were set aside, and that reached staging."""
+
     raw_rows: int
     fatal_rows: int
     staged_rows: int

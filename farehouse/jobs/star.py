@@ -100,6 +100,7 @@ def refuse_orphans(orphans: DataFrame) -> None:
 
 
 def stored_report(release: Release) -> DataFrame:
+    """The daily report over a release's fact and dates."""
     return daily_report(release.read(FACT), release.read(DIM_DATE))
 
 

@@ -62,5 +62,6 @@ def save_model(store: Store, name: str, model: PipelineModel | None) -> None:
 
 
 def load_model(store: Store, name: str) -> PipelineModel | None:
+    """The store's current model of that name, for scoring later trips; None if there is none."""
     folder = store.current().notes.get(f"model:{name}")
     return PipelineModel.load(str(store.root / f"models/{folder}")) if folder else None

@@ -44,6 +44,8 @@ _QUARTILE_RANGE_IN_SIGMAS = 1.349
 
 
 class Signal(NamedTuple):
+    """A reading of a trip, and a hash that is equal for the trips that it is compared with."""
+
     name: str
     value: Column
     peer_group: Column

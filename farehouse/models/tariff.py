@@ -11,6 +11,7 @@ COLLINEAR = 1e-11
 
 
 def plausibly_metered() -> Column:
+    """Trips on the metered rate whose readings are not obviously those of a faulty meter."""
     return (
         (F.col("ratecode_id") == METERED)
         & (F.col("trip_distance") <= 100)

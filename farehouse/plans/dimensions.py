@@ -39,10 +39,12 @@ def dim_date(trips: DataFrame) -> DataFrame:
 
 
 def dim_vendor(staged: DataFrame) -> DataFrame:
+    """Every vendor that a row mentions, named."""
     return member_ids(staged, DIM_VENDOR).withColumn("vendor_name", labels.vendor_name(F.col("vendor_id")))
 
 
 def dim_payment_type(staged: DataFrame) -> DataFrame:
+    """Every payment type that a row mentions, named."""
     name = labels.payment_type_name(F.col("payment_type_id"))
     return member_ids(staged, DIM_PAYMENT_TYPE).withColumn("payment_type_name", name)
 
@@ -54,6 +56,7 @@ def dim_location(staged: DataFrame, zones: DataFrame) -> DataFrame:
 
 
 def all_dimensions(staged: DataFrame, zones: DataFrame, period: Timeframe) -> dict[Table, DataFrame]:
+    """The contents of each dimension table for these staged rows."""
     return {
         DIM_DATE: dim_date(valid_trips(staged, period)),
         DIM_VENDOR: dim_vendor(staged),
@@ -63,6 +66,7 @@ def all_dimensions(staged: DataFrame, zones: DataFrame, period: Timeframe) -> di
 
 
 def member_ids(staged: DataFrame, dimension: Table) -> DataFrame:
+    """The distinct ids that staged rows hold for a dimension, in any of its roles."""
     return distinct_keys(staged, MEMBER_ROLES[dimension], *dimension.key)
 
 

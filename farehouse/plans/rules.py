@@ -32,6 +32,7 @@ class Rule(NamedTuple):
 
 
 def trip_rules(period: Timeframe) -> list[Rule]:
+    """The standard rules, in the order in which the audit lists them."""
     pickup, dropoff = F.col(STAGED_PICKUP), F.col(STAGED_DROPOFF)
     none_outside = all_of(moment.isNull() | period.contains(moment) for moment in (pickup, dropoff))
     return [
@@ -64,6 +65,7 @@ def is_valid(period: Timeframe) -> Column:
 
 
 def with_fact_names(staged: DataFrame) -> DataFrame:
+    """Give the two times the names that they have in the fact."""
     return staged.withColumnsRenamed({STAGED_PICKUP: "pickup_datetime", STAGED_DROPOFF: "dropoff_datetime"})
 
 

@@ -23,10 +23,12 @@ MID_MONTH = date(2024, 1, 16)
 
 
 def scratch_store(spark: SparkSession) -> Store:
+    """An empty store that lasts as long as the Spark application."""
     return Store(spark, scratch_folder(spark))
 
 
 def scratch_warehouse(spark: SparkSession) -> Warehouse:
+    """A scratch store with catalog layers of its own."""
     return Warehouse(spark, scratch_folder(spark), prefix=f"scratch_{unique_name()}_")
 
 

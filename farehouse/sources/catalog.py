@@ -10,6 +10,7 @@ from farehouse.sources.tables import Table
 
 
 def sql_text(value: object) -> str:
+    """A value as a Spark SQL string literal."""
     return "'" + str(value).replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 

@@ -30,6 +30,7 @@ MAX_FILE_ROWS = 8_000_000
 
 
 def partition_of(folder: str) -> str:
+    """The partition value in a partitioned table's folder name."""
     return folder.rpartition("=")[2]
 
 
