@@ -7,10 +7,13 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from farehouse.operators.joins import lookup_join
 from farehouse.session import overriding
 from farehouse.sources.paths import StoragePath, scratch_folder
 
 HOT_KEYS = 1000
+ROWS_PER_SALT = 256
+MAX_SALTS = 1000
 
 # Once a result is stored nothing is recomputed from its shuffle files, so Spark may free them at once.
 _FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
@@ -52,17 +55,27 @@ def task_count(spark: SparkSession, work: float, per_task: float) -> int:
 
 
 def salted_join(
-    rows: DataFrame, table: DataFrame, key: str, spread_by: str | Column, how: str = "inner", per_salt: int = 256
+    rows: DataFrame, table: DataFrame, key: str, spread_by: str | Column, keys: DataFrame | None = None
 ) -> DataFrame:
-    """An inner or left join in which the `rows` of a hot key are spread over tasks by `spread_by`.
+    """An inner join in which the `rows` of a hot key are spread over tasks by `spread_by`.
 
     Only the `HOT_KEYS` most frequent keys are salted, which bounds the broadcast; no other key can hold more than a
-    thousandth of the rows. `rows` is read more than once, so it should be stored.
+    thousandth of the rows. They are counted in `rows`, or in `keys` if that is a cheaper frame with the same keys.
     """
-    counts = rows.groupBy(key).count().where(F.col("count") > per_salt)
-    hottest = counts.orderBy(F.desc("count"), key).limit(HOT_KEYS)
-    hot = F.broadcast(hottest.select(key, F.least(F.ceil(F.col("count") / per_salt), F.lit(HOT_KEYS)).alias("_salts")))
+    counts = (rows if keys is None else keys).groupBy(key).count().where(F.col("count") > ROWS_PER_SALT)
+    salt_count = F.least(F.ceil(F.col("count") / ROWS_PER_SALT), F.lit(MAX_SALTS))
+    hot = F.broadcast(counts.orderBy(F.desc("count"), key).limit(HOT_KEYS).select(key, salt_count.alias("_salts")))
     salts = F.coalesce("_salts", F.lit(1))
     spread = rows.join(hot, key, "left").withColumn("_salt", F.pmod(F.xxhash64(spread_by), salts))
     repeated = table.join(hot, key, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return spread.drop("_salts").join(repeated.drop("_salts"), [key, "_salt"], how).drop("_salt")
+    return spread.drop("_salts").join(repeated.drop("_salts"), [key, "_salt"]).drop("_salt")
+
+
+def join_by_id(documents: DataFrame, verdicts: DataFrame, how: str) -> DataFrame:
+    """`doc_id`, each document whole in the struct `document`, and the columns of a stored frame of verdicts."""
+    return lookup_join(documents.select("doc_id", F.struct("*").alias("document")), verdicts, ["doc_id"], how)
+
+
+def filter_ids(documents: DataFrame, ids: DataFrame, keep: bool = True) -> DataFrame:
+    """The documents whose `doc_id` is among the stored `ids` or, without `keep`, all others."""
+    return join_by_id(documents, ids.select("doc_id"), "left_semi" if keep else "left_anti").select("document.*")

@@ -14,6 +14,7 @@ from itertools import cycle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from farehouse.llm.frames import join_by_id, stored
 from farehouse.llm.words import texts_of, word_count
 from farehouse.operators.frames import collect_bounded, local_frame
 from farehouse.operators.running import running_total
@@ -143,9 +144,21 @@ def mix_sources(sizes: DataFrame, recipe: Recipe) -> DataFrame:
         return F.expr(f"({words} + group_total - 1 - (running_total - size + size div 2)) div group_total")
 
     copies = F.when(F.col("size") > 0, passes("last") - passes("first")).otherwise(0)
-    return lined_up.join(F.broadcast(routes), "sources").select(
-        "doc_id", "size", "source_size", "target", (copies * F.col("size")).alias("taken"), "source", copies.alias("copies")
-    )
+    chosen = lined_up.join(F.broadcast(routes), "sources").withColumn("copies", copies)
+    return chosen.selectExpr("doc_id", "size", "source_size", "target", "copies * size AS taken", "source", "copies")
+
+
+def mixed_documents(documents: DataFrame, recipe: Recipe) -> DataFrame:
+    """The mix itself: each document with all its columns, once for each time that it is taken.
+
+    Rows that share an id share its copies, rounded to the nearest, and rows without an id are left out.
+    """
+    identified = documents.where(F.col("doc_id").isNotNull())
+    sizes = stored(source_sizes(identified))
+    taken = mix_sources(sizes, recipe).groupBy("doc_id").agg(F.sum("copies").alias("copies"))
+    per_row = taken.join(sizes.groupBy("doc_id").count(), "doc_id").selectExpr("doc_id", "round(copies / count) AS n")
+    chosen = join_by_id(identified, stored(per_row.where("n > 0")), "inner")
+    return chosen.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("n").cast("int")))).select("document.*")
 
 
 def _routes(supplies: Mapping[Pattern, int], recipe: Recipe) -> list[tuple]:

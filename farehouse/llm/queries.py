@@ -10,12 +10,16 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from farehouse.llm.decontamination import flag_leaks
 from farehouse.llm.frames import stored
+from farehouse.llm.jaccard import near_duplicate_groups
 from farehouse.llm.mixing import Recipe, mix_sources, source_sizes
+from farehouse.llm.perplexity_filter import judge_quality
 from farehouse.llm.quality_rules import BASE_POLICY, apply_policy, rule_ledger
 from farehouse.llm.secret_scan import BASE_RULES, RULES, find_secrets
 from farehouse.llm.token_counts import UnigramVocabulary, count_tokens
 from farehouse.llm.token_files import Encoding, token_checksums, write_token_files
+from farehouse.llm.toxicity import ToxicityModel
 from farehouse.sources.paths import scratch_folder
 
 RECIPE = Recipe(weights=(5, 2, 1), share=1.0, max_epochs=3)
@@ -36,6 +40,35 @@ def word_encoding(tokenizer_dir: str | None = None) -> Encoding:
     return Encoding(tokenizer_file(WORD_TOKENIZER, tokenizer_dir), END_ID, by_word=True)
 
 
+def trusted_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents that are labelled as good."""
+    return read_table(spark, data_dir, "labels").where(F.col("quality") == 1).select("doc_id")
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document holds a benchmark item, verbatim or edited, and which one it matches best."""
+    return flag_leaks(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+def perplexity_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's perplexity under a trigram model of good documents, and whether it is kept."""
+    return judge_quality(read_table(spark, data_dir, "documents"), trusted_ids(spark, data_dir))
+
+
+def close_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of texts that share nine tenths of their three-word shingles."""
+    return near_duplicate_groups(read_table(spark, data_dir, "documents"), shingle_words=3, similarity=0.9)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity under a model that has not seen the labels of the `held_out` fifth."""
+    documents = read_table(spark, data_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    scores = ToxicityModel.train(documents, read_table(spark, data_dir, "labels").where(~held_out)).score(documents)
+    predicted = (F.col("score") >= 0.5).cast("int")
+    return scores.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+
+
 def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's secrets: a count for each base kind, a digest of the base spans, and all `spans` as text."""
     documents = read_table(spark, data_dir, "documents")
@@ -110,3 +143,28 @@ SELECT doc_id, len(words) AS n_words, length(regexp_replace(body, '[\x20\x09-\x0
        coalesce(places, 0) AS n_repeat_words, n_words < 50 OR 100 * n_repeat_words > 50 * n_words AS base_failed
 FROM split LEFT JOIN covered USING (doc_id)
 """
+
+CLOSE_COPIES_SQL = r"""
+WITH RECURSIVE split AS (
+    SELECT doc_id, regexp_extract_all(
+        translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '[^\x20\x09-\x0D]+'
+    ) AS words
+    FROM documents
+), placed AS (
+    SELECT doc_id, len(words) AS n_words, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM split
+), shingles AS (
+    SELECT DISTINCT doc_id, concat_ws(' ', word, lead(word) OVER reading, lead(word, 2) OVER reading) AS shingle
+    FROM placed WINDOW reading AS (PARTITION BY doc_id ORDER BY place) QUALIFY place <= greatest(n_words - 2, 1)
+), sizes AS (
+    SELECT doc_id, count(shingle) AS n FROM split LEFT JOIN shingles USING (doc_id) GROUP BY doc_id
+), sharing AS (
+    SELECT a.doc_id AS one, b.doc_id AS other, count(*) AS shared
+    FROM shingles a JOIN shingles b ON a.shingle = b.shingle AND a.doc_id <> b.doc_id GROUP BY ALL
+), links AS (
+    SELECT one, other FROM sharing JOIN sizes a ON a.doc_id = one JOIN sizes b ON b.doc_id = other
+    WHERE 100 * shared >= 90 * (a.n + b.n - shared)
+), reached(doc_id, reached_id) AS (
+    SELECT doc_id, doc_id FROM sizes UNION SELECT doc_id, other FROM reached JOIN links ON one = reached_id
+)
+SELECT doc_id, n AS n_shingles, min(reached_id) AS component_id FROM sizes JOIN reached USING (doc_id) GROUP BY ALL
+"""
