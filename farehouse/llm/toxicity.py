@@ -126,7 +126,7 @@ def _feature_counts(examples: DataFrame) -> DataFrame:
 
 
 def _choose_features(counts: DataFrame, rows: int, toxic_rows: int, training: Training) -> pa.Table:
-    """The features with a G-test that hardly any of so many would reach by chance, and the most common ones."""
+    """The features with a G-test that few of so many would reach by chance, and the most common ones."""
 
     def log_likelihood(toxic: Column, total: Column) -> Column:
         return sum(F.zeroifnull(part * F.log(F.try_divide(part, total))) for part in (toxic, total - toxic))
@@ -134,7 +134,7 @@ def _choose_features(counts: DataFrame, rows: int, toxic_rows: int, training: Tr
     holding, toxic_holding = F.col("rows"), F.col("toxic_rows")
     apart = log_likelihood(toxic_holding, holding) + log_likelihood(toxic_rows - toxic_holding, rows - holding)
     tested = counts.withColumn("g", 2 * (apart - log_likelihood(F.lit(toxic_rows), F.lit(rows))))
-    significant = tested.where(F.col("g") > 2 * math.log(1 + counts.count()))
+    significant = tested.where(F.col("g") > math.log(1 + counts.count()))
     telling = significant.orderBy(F.desc("g"), "feature").limit(training.max_features)
     common = tested.orderBy(F.desc("rows"), "feature").limit(training.common_features)
     return telling.union(common).select("feature", "rows").distinct().toArrow().sort_by("feature")
