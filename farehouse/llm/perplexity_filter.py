@@ -13,15 +13,16 @@ MIN_YARDSTICK_DOCS = 10
 
 
 def judge_quality(
-    documents: DataFrame, trusted_ids: DataFrame, order: int = 3, training_percent: int = 50, tolerance: float = 3.0
+    documents: DataFrame, trusted_ids: DataFrame, order: int = 3, training_percent: int = 50, tolerance: float = 4.0
 ) -> DataFrame:
     """For each row: `doc_id`, `lang`, `n_words`, `perplexity`, its language's `threshold`, and whether it is `kept`.
 
     A model flatters what it was trained on, so the documents named by `trusted_ids.doc_id` are split by a hash of
     their text, which keeps copies together. `training_percent` of them train the model and the others are the
-    yardstick: a language's threshold lies `tolerance` interquartile ranges above their upper quartile of log
-    perplexity. Unlike a fixed quantile of the corpus, that rejects nothing from a clean one. A language with fewer
-    than `MIN_YARDSTICK_DOCS` of them is measured by all its documents that the model has not seen.
+    yardstick, each text once. In log perplexity, a language's threshold lies above their 80th percentile by
+    `tolerance` times its distance from their median. Unlike a fixed quantile of the corpus, that rejects next to
+    nothing from a clean one. A language with fewer than `MIN_YARDSTICK_DOCS` of them is measured by all its documents
+    that the model has not seen.
 
     A text without words has no perplexity and is rejected. Others are kept if there is no threshold, as when nothing
     is trusted, and at a tie with it. A null language is a language. Repeated rows are each counted and judged, and a
@@ -53,13 +54,13 @@ def drop_poor_quality(documents: DataFrame, trusted_ids: DataFrame) -> DataFrame
 
 def _thresholds(scores: DataFrame, tolerance: float) -> DataFrame:
     unseen = scores.where(~F.col("trains") & F.col("perplexity").isNotNull())
-    yardsticks = unseen.select(
+    yardsticks = unseen.dropDuplicates(["language", "trusted", "n_words", "perplexity"]).select(
         "language",
         F.explode(F.array_distinct(F.array(F.lit(False), "trusted"))).alias("only_trusted"),
         # Steps of a thousandth let each task sum its documents into a short histogram.
         (F.floor(F.log("perplexity") * 1000) + 1).alias("step"),
     )
-    quartiles = exact_percentiles(yardsticks, ["language", "only_trusted"], "step", {"lower": 25, "upper": 75}, 1000)
-    fence = F.exp((F.col("upper") + tolerance * (F.col("upper") - F.col("lower"))) / 1000)
-    enough = quartiles.where(F.col("row_count") >= MIN_YARDSTICK_DOCS)
+    quantiles = exact_percentiles(yardsticks, ["language", "only_trusted"], "step", {"median": 50, "upper": 80}, 50)
+    fence = F.exp((F.col("upper") + tolerance * (F.col("upper") - F.col("median"))) / 1000)
+    enough = quantiles.where(F.col("row_count") >= MIN_YARDSTICK_DOCS)
     return enough.groupBy("language").agg(F.max_by(fence, "only_trusted").alias("threshold"))
