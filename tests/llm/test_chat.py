@@ -9,7 +9,7 @@ from farehouse.llm.chat import format_conversations, masked_texts, read_messages
 from farehouse.operators.frames import local_frame
 from tests.llm.corpus import ODD_TEXTS, runs_python
 
-PIECES = ["<turn>", "</turn>\n", "<more>", "<text>", "<\\more>", "<\\\\/turn>", "<", "\\", "turn>", "$1", "\U0001f600", "a"]
+PIECES = ["<turn>", "</turn>\n", "<more>", "<text>", "<\\more>", "<\\\\/turn>", "turn>", "$1", *"<\\\U0001f600a"]
 
 
 def messages(spark, turns):
@@ -19,9 +19,10 @@ def messages(spark, turns):
 
 def read_back(formatted):
     text = F.col("text")
-    parts = formatted.orderBy(F.asc_nulls_last("part"))
+    in_order = formatted.orderBy(F.asc_nulls_last("part"))
+    parts = in_order.select("conv_id", read_messages(text), masked_texts(text, F.col("loss_spans")))
     said, masked = defaultdict(list), defaultdict(list)
-    for conv_id, found, under_mask in parts.select("conv_id", read_messages(text), masked_texts(text, "loss_spans")).collect():
+    for conv_id, found, under_mask in parts.collect():
         said[conv_id] += map(tuple, found)
         masked[conv_id] += under_mask
     return said, masked
@@ -50,7 +51,7 @@ def test_hostile_texts_and_roles_come_back_exactly_from_any_size_of_part(spark):
 
 
 def test_ties_repeats_and_missing_turn_numbers_have_a_fixed_order(spark):
-    turns = [(1, None, "user", "last"), (1, 0, "user", "b"), (1, 0, "user", "a"), (1, 0, "user", "a"), (1, 0, "tool", "z")]
+    turns = [(1, None, "user", "last"), (1, 0, "user", "b"), *[(1, 0, "user", "a")] * 2, (1, 0, "tool", "z")]
     said, _ = read_back(format_conversations(messages(spark, turns)))
     assert said[1] == [("tool", "z"), ("user", "a"), ("user", "a"), ("user", "b"), ("user", "last")]
 

@@ -21,7 +21,7 @@ FAULTY = {
 
 
 def write_inputs(spark, folder, corpus):
-    labels = local_frame(spark, [(n, 1, 0) for n in range(50)] + [(51, None, None)], "doc_id long, quality int, toxic int")
+    labels = local_frame(spark, [(n, 1) for n in range(50)] + [(51, None)], "doc_id long, quality int")
     benchmark = local_frame(spark, [(0, ITEM)], "item_id long, text string")
     for name, table in {"documents": corpus, "labels": labels, "benchmark": benchmark}.items():
         table.write.parquet(str(folder / f"{name}.parquet"))

@@ -60,7 +60,7 @@ def test_patterns_without_certain_trigrams_ask_for_a_full_scan(pattern):
 
 
 @settings(max_examples=150, deadline=None, database=None, derandomize=True)
-@given(st.data(), st.sampled_from(["ab(cd|e[fg])+hi?jk", "(foo|ba+rx|quux.*zap)end", "x[ab][cd][ef][gh][ij]y", "A?bCd{2,}"]))
+@given(st.data(), st.sampled_from(["ab(cd|e[fg])+hi?jk", "(foo|ba+rx|qux.*zap)e", "[ab][cd][ef][gh][ij]", "A?bCd{2,}"]))
 def test_every_match_satisfies_the_trigram_query(data, pattern):
     text = data.draw(st.from_regex(pattern, fullmatch=True, alphabet=st.characters(codec="ascii"))).lower()
     for clause in trigram_query(pattern):

@@ -14,7 +14,8 @@ from farehouse.llm.token_files import Encoding, read_token_files, token_checksum
 from tests.comparing import rows
 from tests.llm.corpus import ODD_TEXTS, documents, prose, run_sql
 
-TEXTS = [*ODD_TEXTS, "it 's <|endoftext|> x<|endoftext|>y 12.5", f"  a{WORD_MARK}b  ", *(prose(n, n) for n in range(60))]
+TEXTS = [*ODD_TEXTS, "it 's <|endoftext|> x<|endoftext|>y 12.5", f"  a{WORD_MARK}b  "]
+TEXTS += [prose(n, n) for n in range(60)]
 
 
 def unigram_tokenizer(vocabulary):

@@ -1,6 +1,7 @@
 """The slurs and groups here are invented words."""
 
 import random
+from collections import Counter
 
 import pytest
 
@@ -20,7 +21,8 @@ def test_factors_learn_pairs_that_weights_alone_cannot(spark):
     cases = {"grok zibs": 1, "snarf quons": 1, "grok quons": 0, "snarf zibs": 0}
     draw = random.Random(0)
     phrases = [draw.choice([*cases, "", "", "", ""]) for _ in range(1_200)]
-    corpus = documents(spark, [phrase.replace(" ", f" {prose(n, 20)} ") or prose(n, 20) for n, phrase in enumerate(phrases)])
+    texts = [phrase.replace(" ", f" {prose(n, 20)} ") or prose(n, 20) for n, phrase in enumerate(phrases)]
+    corpus = documents(spark, texts)
     labels = labelled(spark, [(n, cases.get(phrase, 0)) for n, phrase in enumerate(phrases[:900])])
 
     def held_out_accuracy(training):
@@ -34,9 +36,9 @@ def test_factors_learn_pairs_that_weights_alone_cannot(spark):
 def test_the_query_is_right_about_documents_whose_labels_it_has_not_seen(spark, data):
     folder = str(data / "sf0.1")
     scores = queries.toxicity_scores(spark, folder).join(queries.read_table(spark, folder, "labels"), "doc_id")
-    outcomes = {(toxic, said): n for toxic, said, n in rows(scores.where("held_out").groupBy("toxic", "predicted").count())}
+    outcomes = Counter(rows(scores.where("held_out"), "toxic", "predicted"))
     caught = outcomes[1, 1]
-    assert caught / (caught + outcomes.get((1, 0), 0)) > 0.8 and caught / (caught + outcomes.get((0, 1), 0)) > 0.95
+    assert caught / (caught + outcomes[1, 0]) > 0.8 and caught / (caught + outcomes[0, 1]) > 0.95
 
 
 @pytest.mark.parametrize("labels", [[], [(0, 1)], [(3, 1), (3, 0), (4, None), (None, 1), (7, 0), (7, 0), (1_000, 1)]])
