@@ -51,10 +51,6 @@ def exact_mean(value: ColumnOrName) -> Column:
     return ratio(F.sum(value), F.count(value))
 
 
-def clamp(value: Column, lowest: float, highest: float) -> Column:
-    return F.least(F.greatest(value, F.lit(lowest)), F.lit(highest))
-
-
 def z_order(first: str, second: str, bits: int = 10) -> Column:
     """Interleave the low bits of two ids, so that sorting keeps close values of either one together."""
     terms = (

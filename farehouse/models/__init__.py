@@ -1,5 +1,5 @@
 """Models learned from trips.
 
 Training starts by summing all trips into weighted cells of similar ones. Every trip counts, the trips are read
-once, and the iterations that follow cost the same for a million trips as for a trillion.
+once, and the iterations that follow work on those sums until they converge.
 """

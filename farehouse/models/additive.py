@@ -4,17 +4,26 @@ from collections.abc import Mapping
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher
+from pyspark.ml.feature import FeatureHasher, VectorSlicer
 from pyspark.ml.regression import LinearRegression
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farehouse.operators.frames import materialize
 from farehouse.sources.store import Store
 
-# Hashing bounds the model's size whatever ids turn up, and gives an unseen id no effect.
+# Hashing bounds the model's size whatever ids turn up. The few ids that land in the same slot share an effect.
 FEATURE_SLOTS = 2**14
 
+# The tolerance ends a fit. One that reaches this many steps has gone wrong, and is an error.
+SAFETY_STEPS = 2_000
+TOLERANCE = 1e-5
+
+
+class NotConverged(RuntimeError):
+    """A fit was still improving when it reached its safety limit."""
+
 
 def fit_additive(
     trips: DataFrame,
@@ -23,16 +32,16 @@ def fit_additive(
     label: Column,
     learner: LinearRegression | LogisticRegression,
     shrinkage: float,
+    outcome: Column,
 ) -> PipelineModel | None:
     """Fit `learner` to the trips' cells; None without trips.
 
-    A cell is a combination of `categories`, and of the label too for a classifier. It stands for its trips with
+    A cell is a combination of `categories` and of `outcome`, the label's class or band. It stands for its trips with
     their mean `numbers` and label. `shrinkage` is a ridge penalty in units of trips, so it holds back the effects
     of rare categories and fades as trips accumulate.
     """
-    outcome = [label.alias("_class")] if isinstance(learner, LogisticRegression) else []
     cells = materialize(
-        trips.groupBy(*(value.alias(name) for name, value in categories.items()), *outcome).agg(
+        trips.groupBy(*(value.alias(name) for name, value in categories.items()), outcome.alias("_outcome")).agg(
             *(F.avg(value).alias(name) for name, value in numbers.items()),
             F.avg(label).alias("label"),
             F.count("*").alias("weight"),
@@ -44,11 +53,17 @@ def fit_additive(
     hasher = FeatureHasher(
         inputCols=[*categories, *numbers],
         categoricalCols=list(categories),
-        outputCol="features",
+        outputCol="slots",
         numFeatures=FEATURE_SLOTS,
     )
+    # The optimiser's steps cost more with each slot, so it gets only those in use.
+    uses = hasher.transform(cells).select(Summarizer.numNonZeros(F.col("slots"))).first()[0].toArray()
+    slicer = VectorSlicer(inputCol="slots", outputCol="features", indices=uses.nonzero()[0].tolist())
     learner.setParams(weightCol="weight", regParam=shrinkage / trip_count, standardization=False)
-    return Pipeline(stages=[hasher, learner]).fit(cells)
+    model = Pipeline(stages=[hasher, slicer, learner.setParams(maxIter=SAFETY_STEPS, tol=TOLERANCE)]).fit(cells)
+    if model.stages[-1].summary.totalIterations >= SAFETY_STEPS:
+        raise NotConverged(f"The fit has not converged after {SAFETY_STEPS} steps")
+    return model
 
 
 def save_model(store: Store, name: str, model: PipelineModel | None) -> None:

@@ -1,23 +1,16 @@
 """Predict a trip's duration from what is known when it starts."""
 
-import math
-
 from pyspark.ml import PipelineModel
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farehouse.functions.arithmetic import clamp
-from farehouse.functions.clock import is_weekend
+from farehouse.functions.clock import MICROS_PER_MINUTE, elapsed_micros, is_weekend
 from farehouse.models.additive import fit_additive
 
-# Readings beyond these ranges are meter faults. They count as the range's end, so they cannot sway the fit.
-MILES = (0.1, 100.0)
-MINUTES = (0.5, 240.0)
-
 
 def _log_miles() -> Column:
-    return F.log(clamp(F.col("trip_distance"), *MILES))
+    return F.log("trip_distance")
 
 
 def _categories() -> dict[str, Column]:
@@ -30,10 +23,14 @@ def _categories() -> dict[str, Column]:
 
 
 def fit_duration_model(trips: DataFrame) -> PipelineModel | None:
-    """Learn log minutes as a power of distance, scaled by both zones and the hour's traffic."""
-    label = F.log(clamp(F.col("trip_duration_minutes"), *MINUTES))
-    learner = LinearRegression(solver="l-bfgs", maxIter=30, tol=1e-4)
-    return fit_additive(trips, _categories(), {"log_miles": _log_miles()}, label, learner, shrinkage=10.0)
+    """Learn log minutes as a power of distance, scaled by both zones and the hour's traffic.
+
+    No reading is cut off. A stuck meter falls into a cell of its own band of duration, and Huber's loss keeps it from
+    swaying the fit.
+    """
+    label = F.log(elapsed_micros("pickup_datetime", "dropoff_datetime") / MICROS_PER_MINUTE)
+    numbers, learner = {"log_miles": _log_miles()}, LinearRegression(loss="huber")
+    return fit_additive(trips, _categories(), numbers, label, learner, shrinkage=10.0, outcome=F.floor(label))
 
 
 def predict_durations(model: PipelineModel | None, trips: DataFrame) -> DataFrame:
@@ -41,5 +38,4 @@ def predict_durations(model: PipelineModel | None, trips: DataFrame) -> DataFram
     if model is None:
         return trips.withColumn("predicted_minutes", F.lit(None).cast("double"))
     scored = model.transform(trips.withColumns({**_categories(), "log_miles": _log_miles()}))
-    minutes = F.exp(clamp(F.col("prediction"), *map(math.log, MINUTES)))
-    return scored.select(*trips.columns, minutes.alias("predicted_minutes"))
+    return scored.select(*trips.columns, F.exp("prediction").alias("predicted_minutes"))

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from farehouse.functions.arithmetic import ratio
 from farehouse.functions.clock import at_hour, day_of_week, hour_start, is_weekend
 from farehouse.operators.frames import materialize
 from farehouse.period import Period
@@ -11,9 +10,8 @@ from farehouse.period import Period
 # A factor starts at 1 with the weight of this many trips, so that thin data barely moves it.
 PRIOR_TRIPS = 30.0
 
-# An hour above this multiple of the same hour on other days, plus this margin, is a one-off and not a pattern.
-BURST_MULTIPLE = 3
-BURST_MARGIN = 10
+# An excess of this many standard deviations of a chance count stands out.
+PEAK_DEVIATIONS = 3
 
 _ZONE = "pickup_location_id"
 
@@ -23,22 +21,34 @@ def forecast_zone_demand(trips: DataFrame, history: Period, horizon: Period) ->
 
     The forecast starts as the zone's mean hourly pickups. It is then scaled by how far history exceeded the
     forecast so far: for the whole city by time of day, then by weekday, and last for the zone's own time of day.
+    A zone's hour of the week that stood out in every week of history is then raised by the least that it stood out.
+    Every training trip counts, repeats too.
     """
     known = history.contains(F.col("hour_start"))
-    time_of_day = [is_weekend("hour_start"), F.hour("hour_start")]
-    zone_time = Window.partitionBy(_ZONE, *time_of_day)
-
-    seen = F.when(known, F.col("actual_trips"))
-    on_other_days = ratio(F.sum(seen).over(zone_time) - seen, F.count(seen).over(zone_time) - 1)
-    usual = F.least(seen, BURST_MULTIPLE * on_other_days + BURST_MARGIN)
-    hours = _hourly_pickups(trips, history, horizon).withColumn("usual", usual)
-
-    forecast = F.col("forecast_trips")
-    hours = hours.withColumn("forecast_trips", F.avg("usual").over(Window.partitionBy(_ZONE)))
-    for alike in (Window.partitionBy(*time_of_day), Window.partitionBy(day_of_week("hour_start")), zone_time):
-        observed, expected = (F.zeroifnull(F.sum(value).over(alike)) for value in ("usual", F.when(known, forecast)))
-        hours = hours.withColumn("forecast_trips", forecast * (observed + PRIOR_TRIPS) / (expected + PRIOR_TRIPS))
-    return hours.where(horizon.contains(F.col("hour_start"))).drop("usual")
+    seen, forecast = F.when(known, F.col("actual_trips")), F.col("forecast_trips")
+    sums = {"observed": F.sum(seen), "expected": F.sum(F.when(known, forecast))}
+    scaled = forecast * (F.zeroifnull("observed") + PRIOR_TRIPS) / (F.zeroifnull("expected") + PRIOR_TRIPS)
+    hours = materialize(
+        _hourly_pickups(trips, history, horizon).withColumns(
+            {
+                "time_of_day": F.hour("hour_start") + F.when(is_weekend("hour_start"), 24).otherwise(0),
+                "weekday": day_of_week("hour_start"),
+                "forecast_trips": F.avg(seen).over(Window.partitionBy(_ZONE)),
+            }
+        )
+    )
+    for alike in ("time_of_day", "weekday"):
+        # The city's sums have at most 48 rows.
+        city = hours.groupBy(alike).agg(*(total.alias(name) for name, total in sums.items()))
+        hours = hours.join(F.broadcast(city), alike).withColumn("forecast_trips", scaled).drop(*sums)
+
+    zone_time = Window.partitionBy(_ZONE, "time_of_day")
+    hours = hours.withColumns({name: total.over(zone_time) for name, total in sums.items()})
+    hours = hours.withColumn("forecast_trips", scaled)
+    lasting = F.min(seen - forecast).over(Window.partitionBy(_ZONE, "time_of_day", "weekday"))
+    weekly_peak = F.when(lasting > PEAK_DEVIATIONS * F.sqrt(forecast + 1), lasting).otherwise(0)
+    hours = hours.select(_ZONE, "hour_start", "actual_trips", (forecast + weekly_peak).alias("forecast_trips"))
+    return hours.where(horizon.contains(F.col("hour_start")))
 
 
 def _hourly_pickups(trips: DataFrame, history: Period, horizon: Period) -> DataFrame:

@@ -6,6 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from farehouse.models.additive import SAFETY_STEPS, NotConverged
 from farehouse.operators.frames import collect_bounded, local_frame, materialize
 from farehouse.sources.tables import Table
 
@@ -16,24 +17,29 @@ SEGMENT_CENTRES = Table("mart", "segment_centres", {"segment": "int", **dict.fro
 
 CELL_WIDTH = 0.1
 MAX_SEGMENTS = 100
-MAX_STEPS = 30
-MIN_GAIN = 0.005
+
+# A step that removes less than this share of the scatter ends the search.
+MIN_GAIN = 0.001
+
+# Points that lie closer than this cannot be told apart by their distances to a centre.
+_RESOLUTION = 1e-9
 
 Point = Sequence[float]
 
 
 def fit_segments(trips: DataFrame, count: int = 5) -> DataFrame:
-    """The centres of up to `count` segments found by k-means, numbered by their trips' mean log distance."""
+    """The centres of up to `count` segments found by k-means, numbered by their trips' mean log distance.
+
+    The search settles first on cells of nearby points, whose steps are cheap, and goes on from there until it has
+    settled on the points themselves.
+    """
     points = trips.select(*(F.log1p(source).alias(axis) for axis, source in AXES.items()))
-    centres = _k_means(_cells(points, CELL_WIDTH), count)
-    if len(centres) < count:
-        # The trips crowd into fewer cells than segments, so each distinct point has to be its own cell.
-        centres = _k_means(_cells(points, None), count)
+    points = materialize(points.groupBy(*AXES).agg(F.count("*").alias("weight")))
 
     numbered = []
-    if centres:
-        members = points.groupBy(_nearest(centres).alias("place")).agg(F.avg("log_distance").alias("mean"))
-        in_order = sorted(members.collect(), key=lambda row: (row.mean, row.place))
+    if centres := _k_means(_cells(points), count, [[0.0] * len(AXES)]):
+        centres = _k_means(points, count, centres)
+        in_order = sorted(_clusters(points, centres), key=lambda row: (row.mean[0], row.place))
         numbered = [(number, *centres[row.place]) for number, row in enumerate(in_order, start=1)]
     return local_frame(trips.sparkSession, numbered, SEGMENT_CENTRES.ddl)
 
@@ -46,49 +52,49 @@ def assign_segments(trips: DataFrame, centres: DataFrame) -> DataFrame:
     return placed.select(*trips.columns, segment.cast("int").alias("segment"))
 
 
-def _cells(points: DataFrame, width: float | None) -> DataFrame:
-    corner = (F.floor(F.col(axis) / width) if width else F.col(axis).alias(f"_{axis}") for axis in AXES)
-    cells = points.groupBy(*corner).agg(F.count("*").alias("weight"), *(F.avg(axis).alias(axis) for axis in AXES))
-    return materialize(cells.select("weight", *AXES))
+def _cells(points: DataFrame) -> DataFrame:
+    corner = (F.floor(F.col(axis) / CELL_WIDTH) for axis in AXES)
+    means = (F.expr(f"sum(weight * {axis}) / sum(weight) AS {axis}") for axis in AXES)
+    return materialize(points.groupBy(*corner).agg(*means, F.sum("weight").alias("weight")).select("weight", *AXES))
 
 
-def _k_means(cells: DataFrame, count: int) -> list[Point]:
-    """Lloyd's algorithm, starting from one cluster and halving the most scattered one until there are enough.
+def _k_means(cells: DataFrame, count: int, centres: list[Point]) -> list[Point]:
+    """Lloyd's algorithm, starting from `centres` and halving the most scattered cluster until there are enough.
 
     MLlib's k-means picks its starting centres without regard to weights, and would spend them on stray cells.
     """
-    centres: list[Point] = [[0.0] * len(AXES)]
     last_scatter = math.inf
-    for _ in range(count + MAX_STEPS):
+    for _ in range(count + SAFETY_STEPS):
         clusters = _clusters(cells, centres)
         centres = [cluster.mean for cluster in clusters]
         scatter = sum(sum(cluster.scatter) for cluster in clusters)
-        divisible = [cluster for cluster in clusters if cluster.cells > 1]
+        divisible = [cluster for cluster in clusters if max(cluster.extent) > _RESOLUTION]
         if len(centres) < count and divisible:
             loosest = max(divisible, key=lambda cluster: sum(cluster.scatter))
             centres.remove(loosest.mean)
             centres += _halves(loosest)
-        elif not divisible or scatter >= last_scatter * (1 - MIN_GAIN):
-            break
+        elif not divisible or scatter >= last_scatter - MIN_GAIN * abs(scatter):
+            return centres
         last_scatter = scatter
-    return centres
+    raise NotConverged(f"The segments have not settled after {SAFETY_STEPS} steps")
 
 
 def _clusters(cells: DataFrame, centres: Sequence[Point]) -> list[Row]:
-    """For the cells nearest to each centre: their number, and per axis their `mean` and summed squared `scatter`."""
+    """For the cells nearest to each centre: per axis their `mean`, summed squared `scatter` and `extent`."""
     means = (f"sum(weight * {axis}) / sum(weight)" for axis in AXES)
     scatters = (f"sum(weight * {axis} * {axis}) - pow(sum(weight * {axis}), 2) / sum(weight)" for axis in AXES)
     clusters = cells.groupBy(_nearest(centres).alias("place")).agg(
-        F.count("*").alias("cells"),
         F.array(*map(F.expr, means)).alias("mean"),
         F.array(*map(F.expr, scatters)).alias("scatter"),
+        F.array(*(F.max(axis) - F.min(axis) for axis in AXES)).alias("extent"),
     )
     return sorted(clusters.collect())
 
 
 def _halves(cluster: Row) -> list[Point]:
     """Two centres that cut a cluster at its mean, across its widest axis."""
-    widest = cluster.scatter.index(max(cluster.scatter))
+    spread = [axis for axis, extent in enumerate(cluster.extent) if extent > _RESOLUTION]
+    widest = max(spread, key=cluster.scatter.__getitem__)
     return [[value + nudge * (axis == widest) for axis, value in enumerate(cluster.mean)] for nudge in (-1e-7, 1e-7)]
 
 

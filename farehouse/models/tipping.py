@@ -34,8 +34,8 @@ def _numbers() -> dict[str, Column]:
 
 def fit_tip_model(trips: DataFrame) -> PipelineModel | None:
     """Learn from `card_trips` how the odds depend on fare, vendor, zone, hour and company."""
-    learner = LogisticRegression(family="binomial", maxIter=30, tol=1e-4)
-    return fit_additive(trips, _categories(), _numbers(), F.col("is_generous").cast("double"), learner, shrinkage=10.0)
+    label, learner = F.col("is_generous").cast("double"), LogisticRegression(family="binomial")
+    return fit_additive(trips, _categories(), _numbers(), label, learner, shrinkage=10.0, outcome=label)
 
 
 def predict_generosity(model: PipelineModel | None, trips: DataFrame) -> DataFrame:

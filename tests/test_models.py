@@ -1,12 +1,12 @@
 """Models against exact solutions and held-out trips."""
 
-from datetime import date
+from datetime import date, timedelta
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from farehouse.models import anomalies, duration, segments, tipping
+from farehouse.models import additive, anomalies, duration, segments, tipping
 from farehouse.models.additive import load_model, save_model
 from farehouse.models.forecast import forecast_zone_demand
 from farehouse.queries import learning
@@ -66,7 +66,8 @@ def test_durations_beat_the_median(spark, data_dir):
     summary = f"median(trip_duration_minutes::DOUBLE) FILTER ({TRAINING}), count(*) FILTER (NOT {TRAINING})"
     median, later_trips = table(data_dir, f"SELECT {summary} FROM trips").iloc[0]
     actual = scored.actual_minutes.astype(float)
-    assert len(scored) == later_trips and scored.predicted_minutes.between(0, 1_000).all()
+    assert len(scored) == later_trips and scored.predicted_minutes.between(0, np.inf, "left").all()
+    assert (scored.predicted_minutes[scored.trip_distance <= 100] <= 1_000).all()
     assert (scored.predicted_minutes - actual).abs().median() <= 0.4 * (median - actual).abs().median()
 
 
@@ -118,9 +119,40 @@ def test_the_forecast_counts_later_trips_but_does_not_learn_from_them(spark):
     assert rows(with_later.where("actual_trips > 0").drop("forecast_trips")) == [(1, samples.at("01-25 00:00"), 2)]
 
 
-def test_a_flood_of_copies_is_not_forecast_to_recur(spark):
+def test_every_copy_of_a_trip_counts_in_the_forecast(spark):
     trips = samples.trips(spark, [trip(f"01-{day:02} 08:00") for day in range(1, 25)] + [trip("01-10 08:00")] * 5_000)
-    assert max(values(forecast_zone_demand(trips, learning.HISTORY, learning.LAST_WEEK), "forecast_trips")) < 2
+    week = sum(values(forecast_zone_demand(trips, learning.HISTORY, learning.LAST_WEEK), "forecast_trips"))
+    assert week == pytest.approx(5_024 * 7 / 24, rel=0.2)
+
+
+def test_a_weekly_peak_is_forecast_in_full(spark):
+    steady = [trip(f"01-{day:02} {hour}:00", pulocationid=9) for day in range(1, 25) for hour in range(10, 23)] * 20
+    fridays = [trip(f"01-{day:02} 22:00") for day in (5, 12, 19)] * 200
+    hours = forecast_zone_demand(samples.trips(spark, steady + fridays), learning.HISTORY, learning.LAST_WEEK)
+    busiest = max(rows(hours.where("pickup_location_id = 1"), "forecast_trips", "hour_start"))
+    assert busiest == (pytest.approx(200), samples.at("01-26 22:00"))
+
+
+def test_fits_end_by_their_tolerance_and_a_cut_off_one_is_an_error(spark, data, monkeypatch):
+    trips = Inputs(spark, str(data / "sf0.1")).trips()
+    for fit, examples in ((duration.fit_duration_model, trips), (tipping.fit_tip_model, tipping.card_trips(trips))):
+        *_, before, last = losses = fit(examples).stages[-1].summary.objectiveHistory
+        assert len(losses) < additive.SAFETY_STEPS and before - last < additive.TOLERANCE * losses[0]
+    monkeypatch.setattr(additive, "SAFETY_STEPS", 2)
+    with pytest.raises(additive.NotConverged):
+        tipping.fit_tip_model(tipping.card_trips(trips))
+
+
+def test_long_trips_are_not_cut_off_and_stuck_meters_do_not_sway_the_fit(spark):
+    def ride(miles, minutes):
+        dropoff = samples.at("01-01 00:00") + timedelta(minutes=minutes)
+        return trip(trip_distance=float(miles)) | {samples.DROPOFF: dropoff}
+
+    sound = [ride(miles, 2 * miles * pace) for miles in range(1, 301) for pace in (0.9, 1.1)]
+    stuck = [ride(miles, 20_000) for miles in range(1, 301, 10)]
+    model = duration.fit_duration_model(samples.trips(spark, sound + stuck))
+    predicted = duration.predict_durations(model, samples.trips(spark, [ride(100, 1), ride(250, 1)]))
+    assert values(predicted, "predicted_minutes") == pytest.approx([200, 500], rel=0.1)
 
 
 def test_segments_are_tight_and_numbered_by_distance(spark, data_dir):
