@@ -8,16 +8,28 @@ from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from farehouse.jobs import backfill, compaction, extracts, incremental, staging, star
+from farehouse.jobs import (
+    backfill,
+    compaction,
+    deliveries,
+    extracts,
+    incremental,
+    recovery,
+    retention,
+    staging,
+    star,
+    validation,
+    zone_history,
+)
 from farehouse.jobs.monthly_load import LoadFailed, MonthlyLoad
 from farehouse.jobs.warehouse import Warehouse
-from farehouse.operators.constraints import ConstraintViolation
+from farehouse.operators.constraints import ConstraintViolation, constraint_report
 from farehouse.period import Period
 from farehouse.plans import demand, monitoring, network, quality, reconciliation, revenue
 from farehouse.plans.rules import Rule
 from farehouse.plans.staging import stage_feed
 from farehouse.queries import named_queries
-from farehouse.schema import DIM_DATE, DIM_LOCATION, FACT, STAGING, STAR
+from farehouse.schema import AUDIT, DIM_DATE, DIM_LOCATION, FACT, RETIRED_DAYS, STAGING, STAR
 from farehouse.session import build_session
 from farehouse.sources.database import Database
 from farehouse.sources.store import Release, WriteConflict
@@ -30,11 +42,14 @@ log = logging.getLogger("farehouse")
 # Failures whose message says all there is to say. They end the command with status 1 and no traceback.
 _VERDICTS = (
     ConstraintViolation,
+    FileExistsError,
     FileNotFoundError,
     LoadFailed,
     WriteConflict,
+    incremental.DaysOutsidePeriod,
+    retention.DaysRetired,
     staging.DeliveryRefused,
-    star.ValidationFailed,
+    validation.ValidationFailed,
 )
 
 # Each stream, and what it needs besides the records and the store.
@@ -56,7 +71,7 @@ REPORTS = {
     "borough-flows": (revenue.borough_flows, (FACT, DIM_LOCATION)),
     "calendar-rollup": (revenue.calendar_rollup, (FACT,)),
     "catchments": (network.zone_catchments, (FACT,)),
-    "daily": (revenue.daily_report, (FACT, DIM_DATE)),
+    "daily": (revenue.daily_report, (FACT, DIM_DATE, RETIRED_DAYS)),
     "duplicates": (reconciliation.duplicate_trips, (FACT,)),
     "duration-percentiles": (demand.route_duration_percentiles, (FACT,)),
     "flow-rank": (network.zone_flow_rank, (FACT,)),
@@ -105,6 +120,9 @@ _ARGUMENTS = {
     "--every": {"metavar": "INTERVAL", "help": "keep running, with a batch every '5 minutes' or so"},
     "--files-per-batch": {"type": int, "metavar": "N", "help": "limit the size of a batch"},
     "--output": {"metavar": "FOLDER", "help": "write the result to this new Parquet folder instead of showing it"},
+    "--preview-rows": {"type": int, "default": 100, "metavar": "N", "help": "show this many rows without --output"},
+    "--to": {"required": True, "metavar": "FOLDER", "help": "the folder that is to hold the export"},
+    "--before": {"required": True, "type": date.fromisoformat, "metavar": "DAY", "help": "the first day that stays"},
     "streams": {"nargs": "+", "choices": list(STREAMS)},
     "report": {"choices": list(REPORTS), "metavar": "REPORT", "help": "one of: %(choices)s"},
     "statement": {"help": "Spark SQL over the layers staging, dwh and mart"},
@@ -112,6 +130,7 @@ _ARGUMENTS = {
     "data_dir": {"help": "a folder of delivered tables"},
 }
 _WAREHOUSE = ("--warehouse", "--prefix")
+_RESULT = ("--output", "--preview-rows")
 _STAGING = ("--trips", "--max-rows", "--check-flag", "--quarantine")
 
 
@@ -155,15 +174,15 @@ class Commands:
 
     @_command(*_WAREHOUSE, "--month")
     def validate(self) -> None:
-        """Fail unless the warehouse holds trips, and only for this month."""
-        star.validate_warehouse(self.warehouse, self.args.period)
+        """Fail unless the warehouse holds trips, only for this month, and the report view shows them."""
+        validation.validate_warehouse(self.warehouse, self.args.period)
 
     @_command("--trips")
     def stage_database(self) -> None:
         """Replace the staging table of the database named by the settings spark.farehouse.jdbc.*."""
         staging.load_staging_database(self.spark, self.args.trips, Database.from_settings(self.spark))
 
-    @_command(*_WAREHOUSE, "--trips", "--zones", "--only")
+    @_command(*_WAREHOUSE, "--trips", "--zones", "--only", *_RESULT)
     def backfill(self) -> None:
         """Load the months of an archive, and show each one's verdict."""
         months = [period.start for period in self.args.only] if self.args.only else None
@@ -175,6 +194,29 @@ class Commands:
         """Append the feed's trips whose fingerprint the fact lacks."""
         incremental.append_new_trips(self.warehouse, self._records(), self._zones(), self.args.period)
 
+    @_command(*_WAREHOUSE, "--feed", "--month", *_RESULT)
+    def offer(self) -> None:
+        """Append each of the feed's deliveries whole, or refuse it if the dimensions lack one of its members."""
+        verdicts = deliveries.offer_deliveries(self.warehouse, self._records(), self.args.period)
+        self._present(verdicts.orderBy("source_file"))
+
+    @_command(*_WAREHOUSE, "--feed", "--zones", "--month")
+    def extend_dimensions(self) -> None:
+        """Add the feed's unknown dates, vendors, payment types and locations, as refused deliveries need."""
+        with self.warehouse.publishing() as draft:
+            star.extend_dimensions(draft, self._records(), self._zones(), self.args.period)
+
+    @_command(*_WAREHOUSE, "--zones", *_RESULT)
+    def recover(self) -> None:
+        """Append the backfilled trips that were rejected only for lying outside their file's month."""
+        staged = self._loaded().read(backfill.MONTHLY_STAGING, position=star.POSITION)
+        self._present(recovery.recover_strays(self.warehouse, staged, self._zones(), star.POSITION).drop(star.POSITION))
+
+    @_command(*_WAREHOUSE, "--before")
+    def retire(self) -> None:
+        """Move old trips to cold storage. The daily report keeps their days."""
+        retention.retire_trips(self.warehouse, self.args.before)
+
     @_command(*_WAREHOUSE, "--feed", "--zones", "--month")
     def merge(self) -> None:
         """Let each trip's latest feed record update, insert or withdraw it."""
@@ -190,8 +232,18 @@ class Commands:
     @_command(*_WAREHOUSE, "--revisions", "--month")
     def revise_zones(self) -> None:
         """Apply the zone revisions in force by the month's end."""
-        revisions = conform_zones(self.spark.read.parquet(self.args.revisions))
-        incremental.apply_zone_revisions(self.warehouse, revisions, self.args.period.end)
+        incremental.apply_zone_revisions(self.warehouse, self._revisions(), self.args.period.end)
+
+    @_command(*_WAREHOUSE, "--zones", "--revisions", "--month")
+    def version_zones(self) -> None:
+        """Store every version of each zone, and the staged trips with the versions in force at their two ends."""
+        staged = self._loaded().read(STAGING)
+        zone_history.store_zone_history(self.warehouse, staged, self._zones(), self._revisions(), self.args.period)
+
+    @_command(*_WAREHOUSE, *_RESULT)
+    def constraints(self) -> None:
+        """Count the stored rows that break each key, required column and length limit."""
+        self._present(constraint_report(self._loaded().read_all([AUDIT, *STAR])))
 
     @_command(*_WAREHOUSE)
     def compact(self) -> None:
@@ -200,12 +252,10 @@ class Commands:
             if folders := compaction.compact(self.warehouse, table):
                 log.info("Compacted %s into %d folders", name, len(folders))
 
-    @_command(*_WAREHOUSE)
+    @_command(*_WAREHOUSE, "--to")
     def export(self) -> None:
-        """Replace the flat table of trips for analysts, and print its folder."""
-        extracts.export_wide_trips(self.warehouse, self._loaded().read_all(STAR))
-        (folder,) = self.warehouse.current().folders(extracts.WIDE_TRIPS)
-        print(self.warehouse.home(extracts.WIDE_TRIPS) / folder)
+        """Write the flat table of trips for analysts to a folder, in place of an earlier export."""
+        extracts.export_wide_trips(self._loaded().read_all(STAR), self.args.to)
 
     @_command("streams", *_WAREHOUSE, "--feed", "--zones", "--month", "--every", "--files-per-batch")
     def stream(self) -> None:
@@ -217,23 +267,23 @@ class Commands:
             sinks += job(records, self.warehouse, **{need: given[need] for need in needs})
         run_streams(self.spark, sinks, self.args.every)
 
-    @_command("statement", *_WAREHOUSE, "--output")
+    @_command("statement", *_WAREHOUSE, *_RESULT)
     def sql(self) -> None:
         """Query the warehouse."""
         self._loaded()
         self.warehouse.expose()
-        self._present(self.spark.sql(self.args.statement), self.args.output)
+        self._present(self.spark.sql(self.args.statement))
 
-    @_command("report", *_WAREHOUSE, "--output")
+    @_command("report", *_WAREHOUSE, *_RESULT)
     def report(self) -> None:
         """Compute a report from the stored tables."""
         plan, tables = REPORTS[self.args.report]
-        self._present(plan(*self._loaded().read_all(tables).values()), self.args.output)
+        self._present(plan(*self._loaded().read_all(tables).values()))
 
-    @_command("name", "data_dir", "--output")
+    @_command("name", "data_dir", *_RESULT)
     def query(self) -> None:
         """Run a ready-made query over a folder of delivered tables."""
-        self._present(named_queries()[self.args.name](self.spark, self.args.data_dir), self.args.output)
+        self._present(named_queries()[self.args.name](self.spark, self.args.data_dir))
 
     def _loaded(self) -> Release:
         release = self.warehouse.current()
@@ -250,11 +300,14 @@ class Commands:
     def _zones(self) -> DataFrame:
         return read_zone_lookup(self.spark, self.args.zones)
 
-    def _present(self, result: DataFrame, output: str | None = None) -> None:
-        if output:
-            result.write.parquet(output)
+    def _revisions(self) -> DataFrame:
+        return conform_zones(self.spark.read.parquet(self.args.revisions))
+
+    def _present(self, result: DataFrame) -> None:
+        if self.args.output:
+            result.write.parquet(self.args.output)
         else:
-            result.show(100, truncate=False)
+            result.show(self.args.preview_rows, truncate=False)
 
 
 def build_parser() -> argparse.ArgumentParser:

@@ -7,8 +7,9 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farehouse.functions.arithmetic import exact_sum
+from farehouse.functions.arithmetic import any_of, exact_sum
 from farehouse.functions.clock import now
+from farehouse.jobs.retention import refuse_retired
 from farehouse.jobs.staging import unless_fatal
 from farehouse.jobs.star import POSITION, append_fact, extend_dimensions, stored_report
 from farehouse.operators.constraints import enforce_constraints
@@ -17,7 +18,7 @@ from farehouse.period import OwnMonth, Period
 from farehouse.plans.quality import quality_report
 from farehouse.plans.rules import trip_rules, valid_trips
 from farehouse.plans.staging import load_month, stage_trips
-from farehouse.schema import AUDIT, DIM_DATE, DIMENSIONS, FACT, STAGING
+from farehouse.schema import AUDIT, DIM_DATE, FACT, STAGING, TRIP_ORIGINS
 from farehouse.sources.store import Release, Store
 from farehouse.sources.tables import Table
 from farehouse.sources.trips import read_delivery
@@ -46,22 +47,31 @@ def backfill_months(store: Store, archive_path: str, zone_path: str, months: Seq
     """
     load_time = now()
     zones = read_zone_lookup(store.spark, zone_path)
-    delivered = stage_trips(unless_fatal(read_delivery(store.spark, archive_path)), load_time, [load_month()])
+    archive = read_delivery(store.spark, archive_path)
     if months is None:
-        months = distinct_values(delivered, "load_month")
-    months = [month.replace(day=1) for month in months]
-    days = [key for month in months for key in Period.month(month.year, month.month).date_keys()]
+        months = distinct_values(archive, load_month())
+    periods = [Period.month(month.year, month.month) for month in months]
+    months = [period.start for period in periods]
+    days = [key for period in periods for key in period.date_keys()]
+    delivered = stage_trips(unless_fatal(filed_in(archive, periods)), load_time, [load_month()])
 
     with store.publishing() as draft:
-        draft.replace(MONTHLY_STAGING, delivered.where(F.col("load_month").isin(months)), months)
+        refuse_retired(draft, days)
+        draft.replace(MONTHLY_STAGING, delivered, months)
         staged = draft.read(MONTHLY_STAGING, months, position=POSITION)
         draft.replace(MONTHLY_AUDIT, quality_report(staged, trip_rules(OwnMonth()), load_time, ["load_month"]), months)
+        draft.clear(TRIP_ORIGINS, days)
         if draft.folders(FACT, days):
             draft.clear(FACT, days)
             draft.replace(DIM_DATE, draft.read(DIM_DATE).where(~F.trunc("full_date", "month").isin(months)))
         extend_dimensions(draft, staged, zones, OwnMonth())
-        written = append_fact(draft, valid_trips(staged, OwnMonth()), load_time, POSITION)
-        enforce_constraints({**draft.read_all([MONTHLY_AUDIT, *DIMENSIONS]), FACT: written})
+        append_fact(draft, valid_trips(staged, OwnMonth()), load_time, POSITION)
+        enforce_constraints(draft.read_all([MONTHLY_AUDIT]))
+
+
+def filed_in(archive: DataFrame, periods: Sequence[Period]) -> DataFrame:
+    """The rows of some months' files. Ranges of the delivered column reach the scan, so other months are not read."""
+    return archive.where(any_of(F.col("file_month").between(period.start, period.days()[-1]) for period in periods))
 
 
 def monthly_verdicts(release: Release) -> DataFrame:

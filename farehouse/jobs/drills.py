@@ -1,33 +1,41 @@
 """Rehearse an outage, to prove on a team's own storage and data that a failed load does no harm."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+from copy import copy
+from functools import partial
+from typing import TypeVar
+
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farehouse.sources.store import Draft, Store
+from farehouse.jobs.warehouse import Warehouse
+from farehouse.sources.paths import scratch_folder
+from farehouse.sources.store import Draft, Release, Store
 from farehouse.sources.tables import Table
 
+AnyStore = TypeVar("AnyStore", bound=Store)
+
 
 class RehearsedOutage(RuntimeError):
     """The failure that a drill causes on purpose."""
 
 
-class OutageStore(Store):
-    """A view of a store through which the Spark tasks that write `table` fail."""
-
-    def __init__(self, store: Store, table: Table):
-        super().__init__(store.spark, store.root)
-        self.failing_table = table
-
-    def _new_draft(self) -> Draft:
-        return _OutageDraft(self.current())
+def with_outage(store: AnyStore, table: Table) -> AnyStore:
+    """A twin of a store or warehouse through which the Spark tasks that write `table` fail."""
+    twin = copy(store)
+    twin.new_draft = partial(_OutageDraft, table)
+    return twin
 
 
 class _OutageDraft(Draft):
-    store: OutageStore
+    def __init__(self, failing_table: Table, base: Release):
+        super().__init__(base)
+        self.failing_table = failing_table
 
     def append(self, table: Table, rows: DataFrame) -> list[str]:
-        if table is not self.store.failing_table:
+        if table is not self.failing_table:
             return super().append(table, rows)
         outage = RehearsedOutage(f"Rehearsed outage while writing {table.name}")
         try:
@@ -39,3 +47,16 @@ class _OutageDraft(Draft):
 
     def discard(self) -> None:
         """A job that dies cannot tidy up, so its files stay behind for readers and the next run to ignore."""
+
+
+@contextmanager
+def report_showing(warehouse: Warehouse, wrong_report: DataFrame) -> Iterator[None]:
+    """Let the report view's name show other rows for the length of a block. No stored table changes."""
+    folder = scratch_folder(warehouse.spark)
+    wrong_report.write.parquet(str(folder), mode="append")
+    try:
+        warehouse.spark.sql(f"CREATE OR REPLACE VIEW {warehouse.report_view} AS SELECT * FROM parquet.`{folder}`")
+        yield
+    finally:
+        warehouse.expose()
+        folder.remove()

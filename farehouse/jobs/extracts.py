@@ -13,8 +13,9 @@ from farehouse.plans.fact import wide_trips
 from farehouse.plans.quality import range_check_report
 from farehouse.plans.rules import rejected_trips
 from farehouse.plans.sketches import daily_fingerprint_sketches
-from farehouse.schema import STAGING, fact_columns
-from farehouse.sources.store import Store
+from farehouse.schema import FACT, STAGING, fact_columns
+from farehouse.sources.paths import StoragePath
+from farehouse.sources.store import MAX_FILE_ROWS, Store
 from farehouse.sources.tables import Table
 
 REJECTED = Table("staging", "rejected_trips", {**STAGING.columns, "failed_rules": "string"})
@@ -47,6 +48,7 @@ WIDE_TRIPS = Table(
         **fact_columns("trip_distance", "total_amount"),
     },
 )
+_EXPORT_MARK = "_WIDE_TRIPS"
 
 DAILY_SKETCHES = Table(
     "dwh",
@@ -68,9 +70,24 @@ def audit_range_checks(store: Store, staged: DataFrame, checks: DataFrame) -> Da
     return store.replace(CONFIGURED_AUDIT, range_check_report(staged, checks))
 
 
-def export_wide_trips(store: Store, star: Mapping[Table, DataFrame]) -> DataFrame:
-    """Replace the flat export for analysts. It is one plain Parquet folder."""
-    return store.replace(WIDE_TRIPS, wide_trips(star))
+def export_wide_trips(star: Mapping[Table, DataFrame], folder: str) -> DataFrame:
+    """Write the flat table for analysts so that `folder` holds exactly this export, and return it read from there.
+
+    The files are written beside the folder and take its name when they are complete. An earlier export is not
+    deleted but kept as `<folder>.replaced-<id>`. A folder that holds anything else is refused.
+    """
+    spark = star[FACT].sparkSession
+    target = StoragePath(spark, folder).absolute()
+    if target.names() and _EXPORT_MARK not in target.names():
+        raise FileExistsError(f"{target} holds something other than an export")
+    pending = target.parent().new_folder(f"{target.name}.pending-")
+    try:
+        WIDE_TRIPS.project(wide_trips(star)).write.option("maxRecordsPerFile", MAX_FILE_ROWS).parquet(str(pending))
+        (pending / _EXPORT_MARK).create_text("")
+        pending.take_place_of(target)
+    finally:
+        pending.remove()
+    return spark.read.schema(WIDE_TRIPS.ddl).parquet(str(target))
 
 
 def store_daily_sketches(store: Store, sources: Mapping[str, DataFrame]) -> DataFrame:

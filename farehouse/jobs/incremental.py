@@ -11,19 +11,20 @@ from pyspark.sql import functions as F
 from farehouse.functions.arithmetic import MEASURE_SUM, all_present
 from farehouse.functions.clock import date_key, now
 from farehouse.functions.fingerprint import TRIP_IDENTITY, row_hash
+from farehouse.jobs.retention import refuse_retired
 from farehouse.jobs.staging import unless_fatal
 from farehouse.jobs.star import append_fact, append_numbered, extend_dimensions, next_trip_id
-from farehouse.operators.frames import distinct_values, materialize
+from farehouse.operators.frames import distinct_values, materialize, union_all
 from farehouse.operators.joins import lookup_join
 from farehouse.operators.merge import first_per_key, latest_per_key
 from farehouse.period import Period
 from farehouse.plans.dimensions import revise_locations
-from farehouse.plans.fact import arranged, fact_trips
+from farehouse.plans.fact import arranged, fact_inputs, fact_trips, with_date_keys
 from farehouse.plans.revenue import additions_by_load, restatement_log
 from farehouse.plans.rules import is_valid, valid_trips, with_fact_names
 from farehouse.plans.staging import conform_trips
 from farehouse.schema import DIM_LOCATION, FACT, RECEIPT_ORDER, STAGED_PICKUP, TRIP_ORIGINS
-from farehouse.sources.store import Draft, Store
+from farehouse.sources.store import Draft, Release, Store
 from farehouse.sources.tables import Table
 from farehouse.sources.trips import FILE_ROW, read_delivery
 
@@ -33,45 +34,76 @@ CURRENT_REPORT = Table("mart", "daily_report_current", {"report_date": "date", *
 REPORT_LOG = Table("mart", "daily_report_log", {**_ADDITIONS, **_REPORT_FIGURES, "is_restatement": "boolean"})
 
 
+class DaysOutsidePeriod(ValueError):
+    """Days were to be reloaded on which no trip of the period could be valid."""
+
+
 def append_new_trips(store: Store, records: DataFrame, zones: DataFrame, period: Period) -> None:
     """Append the valid records whose fingerprint the fact lacks. Of several copies, the smallest id counts."""
-    offered = _fact_inputs(valid_trips(records, period), "record_id").withColumn("source_row_hash", row_hash())
-    candidates = first_per_key(offered, ["source_row_hash"], ["record_id"])
+    offered = fact_inputs(valid_trips(records, period), *RECEIPT_ORDER).withColumn("source_row_hash", row_hash())
+    candidates = materialize(first_per_key(offered, ["source_row_hash"], ["record_id"]))
     with store.publishing() as draft:
-        held = draft.read(FACT, _pickup_days(offered)).select("source_row_hash").distinct()
-        new = candidates.join(held, "source_row_hash", "left_anti")
+        new = candidates.join(held_fingerprints(draft, candidates), "source_row_hash", "left_anti")
         extend_dimensions(draft, records, zones, period)
-        _append_records(draft, new.withColumn("change", F.lit("inserted")))
+        append_records(draft, new)
+
+
+def held_fingerprints(release: Release, candidates: DataFrame) -> DataFrame:
+    """Those `source_row_hash` of stored candidate trips that the fact has. Unless they are many, no fact row moves."""
+    stored = _stored_days(release, candidates).select("source_row_hash")
+    return lookup_join(stored, candidates.select("source_row_hash"), ["source_row_hash"], "left_semi").distinct()
 
 
 def merge_corrections(store: Store, records: DataFrame, zones: DataFrame, period: Period) -> None:
     """Let each trip's latest record replace all its stored rows or, if the record is invalid, withdraw them.
 
-    Latest means latest among `records`, so successive parts of the feed have to be merged in order of receipt.
+    Only trips that lie in the period are concerned. A record is ignored if a later one of its trip has already
+    been applied, or if it has been merged itself. So parts of the feed may be merged in any order and any number of
+    times.
     """
-    marked = with_fact_names(records.withColumn("valid", is_valid(period))).where(all_present(TRIP_IDENTITY))
-    latest = materialize(latest_per_key(_fact_inputs(marked, "valid", *RECEIPT_ORDER), TRIP_IDENTITY, RECEIPT_ORDER))
-    mentioned = latest.select(*TRIP_IDENTITY)
+    marked = with_fact_names(records.withColumn("valid", is_valid(period)))
+    in_period = period.contains(F.col("pickup_datetime")) & period.contains(F.col("dropoff_datetime"))
+    marked = fact_inputs(marked.where(all_present(TRIP_IDENTITY) & in_period), "valid", *RECEIPT_ORDER)
+    offered = materialize(latest_per_key(marked, TRIP_IDENTITY, RECEIPT_ORDER))
     with store.publishing() as draft:
-        stored = draft.read(FACT, _pickup_days(latest)).select(*TRIP_IDENTITY)
-        superseded = materialize(lookup_join(stored, mentioned, TRIP_IDENTITY, "left_semi").distinct())
+        latest = _not_yet_applied(draft, offered)
+        stored = _stored_days(draft, latest).select(*TRIP_IDENTITY)
+        mentioned = lookup_join(stored, latest.select(*TRIP_IDENTITY), TRIP_IDENTITY, "left_semi")
+        superseded = materialize(mentioned.distinct())
         days = _pickup_days(superseded)
         kept = lookup_join(draft.read(FACT, days), superseded, TRIP_IDENTITY, "left_anti")
         draft.replace(FACT, arranged(kept), days)
 
         updates = superseded.withColumn("change", F.lit("updated"))
-        incoming = latest.where("valid").join(updates, list(TRIP_IDENTITY), "left")
+        incoming = latest.where("valid").join(updates, list(TRIP_IDENTITY), "left").fillna({"change": "inserted"})
         extend_dimensions(draft, records, zones, period)
-        _append_records(draft, incoming.fillna({"change": "inserted"}))
+        withdrawals = with_date_keys(latest.where("NOT valid")).withColumn("change", F.lit("withdrawn"))
+        origins = union_all([_number_and_append(draft, incoming), withdrawals]).withColumn("merged", F.lit(True))
+        draft.append(TRIP_ORIGINS, TRIP_ORIGINS.project(origins).hint("rebalance", "pickup_date_id"))
+
+
+def _not_yet_applied(release: Release, offered: DataFrame) -> DataFrame:
+    if not release.folders(TRIP_ORIGINS):
+        return offered
+    logged = release.read(TRIP_ORIGINS, _pickup_days(offered))
+    logged = lookup_join(logged, offered.select(*TRIP_IDENTITY), TRIP_IDENTITY, "left_semi")
+    applied = logged.groupBy(*TRIP_IDENTITY).agg(F.max(F.struct(*RECEIPT_ORDER, "merged")).alias("applied"))
+    outdated = F.struct(*RECEIPT_ORDER, F.lit(True).alias("merged")) <= F.col("applied")
+    compared = offered.join(applied, list(TRIP_IDENTITY), "left")
+    return materialize(compared.where(~outdated.eqNullSafe(True)).drop("applied"))
 
 
 def reload_days(store: Store, trip_path: str, zones: DataFrame, period: Period, days: Period) -> None:
     """Replace the fact's pickup dates in `days` with a delivery's valid trips, even where it has none."""
+    if days.start < period.start or days.end > period.end:
+        raise DaysOutsidePeriod(f"The days to reload must lie between {period.start} and {period.days()[-1]}")
     staged = conform_trips(unless_fatal(read_delivery(store.spark, trip_path)), [FILE_ROW])
     staged = staged.where(days.contains(F.col(STAGED_PICKUP)))
     with store.publishing() as draft:
+        refuse_retired(draft, days.date_keys())
         extend_dimensions(draft, staged, zones, period)
-        draft.clear(FACT, days.date_keys())
+        for table in (FACT, TRIP_ORIGINS):
+            draft.clear(table, days.date_keys())
         append_fact(draft, valid_trips(staged, period), now(), FILE_ROW)
 
 
@@ -96,19 +128,27 @@ def apply_report_loads(store: Store, records: DataFrame, period: Period) -> None
         draft.replace(CURRENT_REPORT, latest_per_key(draft.read(REPORT_LOG), ["report_date"], ["load_date"]))
 
 
-def _fact_inputs(trips: DataFrame, *also: str) -> DataFrame:
-    return trips.select(*(name for name in trips.columns if name in FACT.columns), *also)
+def append_records(draft: Draft, trips: DataFrame) -> None:
+    """Append valid feed records to the fact as they are, and log each one's row."""
+    numbered = _number_and_append(draft, trips.withColumn("change", F.lit("inserted")))
+    draft.append(TRIP_ORIGINS, numbered.withColumn("merged", F.lit(False)))
 
 
 def _pickup_days(trips: DataFrame) -> list[int]:
     return distinct_values(trips, date_key("pickup_datetime"))
 
 
-def _append_records(draft: Draft, records: DataFrame) -> None:
+def _stored_days(release: Release, trips: DataFrame) -> DataFrame:
+    """The fact on the days of some trips that are about to change it."""
+    days = _pickup_days(trips)
+    refuse_retired(release, days)
+    return release.read(FACT, days)
+
+
+def _number_and_append(draft: Draft, records: DataFrame) -> DataFrame:
     # Ids are handed out once and stored, because the fact and its origins must agree on them.
-    numbered = fact_trips(
-        materialize(records), now(), first_id=next_trip_id(draft), spread=["record_id"], keep=["record_id", "change"]
-    )
-    numbered = materialize(numbered)
+    kept = [*RECEIPT_ORDER, "change"]
+    trips = materialize(fact_inputs(records, *kept))
+    numbered = materialize(fact_trips(trips, now(), first_id=next_trip_id(draft), spread=["record_id"], keep=kept))
     append_numbered(draft, numbered)
-    draft.append(TRIP_ORIGINS, numbered)
+    return numbered

@@ -1,18 +1,35 @@
 """The monthly load: stage the delivery, rebuild the star schema, validate."""
 
 import logging
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from hashlib import sha256
 from typing import NamedTuple
 
-from farehouse.jobs.staging import DEFAULT_POLICY, StagingPolicy, load_staging
-from farehouse.jobs.star import load_warehouse, validate_warehouse
+from pyspark.sql import DataFrame
+
+from farehouse.jobs.staging import DEFAULT_POLICY, StagingPolicy, stage_delivery
+from farehouse.jobs.star import rebuild_star
+from farehouse.jobs.validation import published_report, validate_warehouse
+from farehouse.jobs.warehouse import CORE_TABLES, LOAD_PROGRESS
 from farehouse.period import Period
-from farehouse.schema import FACT
-from farehouse.sources.store import Store
+from farehouse.schema import FACT, STAGING
+from farehouse.sources.store import Draft, Release, Store
+from farehouse.sources.tables import Table
+from farehouse.sources.trips import read_delivery
 
 log = logging.getLogger(__name__)
 
-_PROGRESS = "monthly_load"
+
+class _Task(NamedTuple):
+    """A step whose result holds as long as `tables` stay as it left them. `run` may return its count of `output`."""
+
+    run: Callable[[Draft], int | None]
+    tables: Sequence[Table]
+    output: Callable[[Store], DataFrame]
+
+    def state(self, release: Release) -> str:
+        return sha256(repr([release.folders(table) for table in self.tables]).encode()).hexdigest()
 
 
 class TaskOutcome(NamedTuple):
@@ -43,40 +60,43 @@ class MonthlyLoad:
     def run(self, store: Store, resume: bool = False) -> list[TaskOutcome]:
         """Run the three tasks in order, and raise `LoadFailed` at the first that fails.
 
-        Finished tasks are noted in the store. With `resume`, those that the last run finished for the same inputs
-        are skipped.
+        Each task notes the state of its tables in the release that publishes them. With `resume`, a task is skipped
+        if the last run finished it for the same inputs and those tables have not changed since.
         """
-        tasks = {"load_staging": self._stage, "load_dwh": self._build, "validate_results": self._validate}
-        progress = store.current().notes.get(_PROGRESS, {})
-        finished = progress.get(repr(self), {}) if resume else {}
-        if progress and not finished:
-            self._note(store, finished)
-
-        outcomes = {name: TaskOutcome(name, "not_run") for name in tasks}
+        tasks = {
+            "load_staging": _Task(self._stage, [STAGING], lambda store: store.read(STAGING)),
+            "load_dwh": _Task(self._build, CORE_TABLES, lambda store: store.read(FACT)),
+            "validate_results": _Task(self._validate, CORE_TABLES, published_report),
+        }
+        noted = store.current().notes.get(LOAD_PROGRESS, {}).get(repr(self), {})
+        if noted and not resume:
+            # Otherwise resuming this run would pass off the earlier one's results, if this one fails at once.
+            with store.publishing() as draft:
+                noted = draft.notes[LOAD_PROGRESS] = {}
+
+        outcomes, finished = {name: TaskOutcome(name, "not_run") for name in tasks}, {}
         for name, task in tasks.items():
-            if name in finished:
-                outcomes[name] = TaskOutcome(name, "skipped", finished[name])
-                continue
-            try:
-                finished[name] = task(store)
-            except Exception as error:
-                outcomes[name] = TaskOutcome(name, "failed")
-                raise LoadFailed(f"{name} failed: {error}", list(outcomes.values())) from error
-            self._note(store, finished)
-            outcomes[name] = TaskOutcome(name, "done", finished[name])
+            finished[name] = task.state(store.current())
+            status, rows = "skipped", None
+            if noted.get(name) != finished[name]:
+                try:
+                    with store.publishing() as draft:
+                        status, rows = "done", task.run(draft)
+                        finished[name] = task.state(draft)
+                        draft.notes[LOAD_PROGRESS] = {repr(self): dict(finished)}
+                except Exception as error:
+                    outcomes[name] = TaskOutcome(name, "failed")
+                    raise LoadFailed(f"{name} failed: {error}", list(outcomes.values())) from error
+            outcomes[name] = TaskOutcome(name, status, task.output(store).count() if rows is None else rows)
         log.info("Loaded %s into %s", self.trip_path, store.root)
         return list(outcomes.values())
 
-    def _stage(self, store: Store) -> int:
-        return load_staging(store, self.trip_path, self.policy).staged_rows
-
-    def _build(self, store: Store) -> int:
-        load_warehouse(store, self.zone_path, self.period)
-        return store.read(FACT).count()
+    def _stage(self, draft: Draft) -> None:
+        if fatal_rows := stage_delivery(draft, read_delivery(draft.store.spark, self.trip_path), self.policy):
+            log.warning("Set %d rows of %s aside", fatal_rows, self.trip_path)
 
-    def _validate(self, store: Store) -> int:
-        return {check.check_name: check.observed for check in validate_warehouse(store, self.period)}["mart_rows"]
+    def _build(self, draft: Draft) -> None:
+        rebuild_star(draft, self.zone_path, self.period)
 
-    def _note(self, store: Store, finished: dict[str, int]) -> None:
-        with store.publishing() as draft:
-            draft.notes[_PROGRESS] = {repr(self): finished}
+    def _validate(self, draft: Draft) -> int:
+        return {check.check_name: check.observed for check in validate_warehouse(draft.store, self.period)}["mart_rows"]

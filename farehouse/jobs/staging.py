@@ -24,7 +24,8 @@ log = logging.getLogger(__name__)
 # The fatal rows of the latest delivery. The table has that delivery's own columns, so repaired rows can be staged.
 QUARANTINE = Table("staging", "quarantined_rows", {})
 MIXED_STAGING = Table("staging", "stg_mixed_trips", {**TRIP_COLUMNS, "source_table": "string"})
-TRIAL_STAGING = Table("staging", "stg_trial_trips", {**RECEIPT_COLUMNS, "arrival_no": "bigint", **STAGING.columns})
+# After a trial load of the feed, the staged rows once more with their records and places in the order of arrival.
+TRIAL_RECEIPTS = Table("staging", "stg_trial_trips", {**RECEIPT_COLUMNS, "arrival_no": "bigint", **STAGING.columns})
 
 
 class StagingPolicy(NamedTuple):
@@ -63,25 +64,30 @@ class DeliveryRefused(ValueError):
 def load_staging(store: Store, path: str, policy: StagingPolicy = DEFAULT_POLICY) -> StagingCounts:
     """Replace the staging table with the delivery at `path`. Rows that fail quality rules are staged too."""
     delivered = read_delivery(store.spark, path)
-    raw_rows = delivered.count()
-    if policy.max_rows is not None and raw_rows > policy.max_rows:
+    with store.publishing() as draft:
+        fatal_rows = stage_delivery(draft, delivered, policy)
+    staged_rows = draft.read(STAGING).count()
+    raw_rows = fatal_rows + staged_rows if policy.max_rows is None else delivered.count()
+    counts = StagingCounts(raw_rows, fatal_rows, staged_rows)
+    log.info("Staged %s: %s", path, counts)
+    return counts
+
+
+def stage_delivery(draft: Draft, delivered: DataFrame, policy: StagingPolicy = DEFAULT_POLICY) -> int:
+    """The work of `load_staging` on the result of `read_delivery`. Returns the number of rows set aside."""
+    if policy.max_rows is not None and delivered.count() > policy.max_rows:
         first_rows = head_rows(delivered, [FILE_PATH, FILE_ROW], F.col(FILE_PATH), policy.max_rows, "_rank")
         delivered = first_rows.drop("_rank")
 
     fatal = fatal_condition(delivered.schema, policy.check_flag)
-    fatal_rows = 0
-    with store.publishing() as draft:
-        draft.clear(QUARANTINE)
-        if policy.quarantine and fatal is not None:
-            fatal_rows = _set_aside(draft, delivered.where(fatal))
-            accepted = delivered.where(~fatal)
-        else:
-            accepted = unless_fatal(delivered, policy.check_flag)
-        draft.replace(STAGING, stage_trips(accepted, now()))
-
-    counts = StagingCounts(raw_rows, fatal_rows, draft.read(STAGING).count())
-    log.info("Staged %s: %s", path, counts)
-    return counts
+    draft.clear(QUARANTINE)
+    draft.clear(TRIAL_RECEIPTS)
+    if policy.quarantine and fatal is not None:
+        fatal_rows, accepted = _set_aside(draft, delivered.where(fatal)), delivered.where(~fatal)
+    else:
+        fatal_rows, accepted = 0, unless_fatal(delivered, policy.check_flag)
+    draft.replace(STAGING, stage_trips(accepted, now()))
+    return fatal_rows
 
 
 def unless_fatal(delivered: DataFrame, check_flag: bool = False) -> DataFrame:
@@ -108,9 +114,13 @@ def stage_mixed_layouts(store: Store, paths: Mapping[str, str]) -> DataFrame:
 
 
 def stage_first_records(store: Store, feed: DataFrame, max_rows: int | None) -> DataFrame:
-    """A trial load of the feed's first `max_rows` records by receipt, valid or not; all of them for None."""
+    """Replace the staging table with the feed's first `max_rows` records by receipt, valid or not; all for None."""
     first = head_rows(stage_feed(feed), RECEIPT_ORDER, time_slot("received_at", 3_600), max_rows, "arrival_no")
-    return store.replace(TRIAL_STAGING, first.withColumn("load_datetime", wall_clock(now())))
+    kept = first.withColumn("load_datetime", wall_clock(now()))
+    with store.publishing() as draft:
+        draft.clear(QUARANTINE)
+        draft.replace_all({STAGING: kept, TRIAL_RECEIPTS: kept})
+    return draft.read(TRIAL_RECEIPTS)
 
 
 def load_staging_database(spark: SparkSession, path: str, database: Database, table: str = STAGING.name) -> None:
@@ -119,8 +129,9 @@ def load_staging_database(spark: SparkSession, path: str, database: Database, ta
 
 
 def pickup_slices(period: Period, count: int) -> Sequence[str]:
-    """Standard SQL conditions that cut a database's staging table into up to `count` ranges of pickup time."""
-    days = period.days()
-    cuts = sorted({days[len(days) * n // count] for n in range(1, count)})
-    slice_no = " + ".join(f"""CASE WHEN "{STAGED_PICKUP}" >= '{cut} 00:00:00' THEN 1 ELSE 0 END""" for cut in cuts)
-    return [f"{slice_no or 0} = {n}" for n in range(len(cuts) + 1)]
+    """SQL conditions that an index can serve: up to `count` ranges of pickup time, and the rows without one."""
+    days, pickup = period.days(), f'"{STAGED_PICKUP}"'
+    cuts = [f"'{cut} 00:00:00'" for cut in sorted({days[len(days) * n // count] for n in range(1, count)})]
+    since = [f"{pickup} IS NOT NULL", *(f"{pickup} >= {cut}" for cut in cuts)]
+    until = [*(f" AND {pickup} < {cut}" for cut in cuts), ""]
+    return [*(start + end for start, end in zip(since, until)), f"{pickup} IS NULL"]

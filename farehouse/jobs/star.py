@@ -1,24 +1,24 @@
-"""Build and check the star schema."""
+"""Build the star schema, and add to it under its constraints."""
 
 import logging
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farehouse.functions.clock import now
 from farehouse.operators.constraints import ConstraintViolation, enforce_constraints, foreign_key_orphans, key_targets
+from farehouse.operators.frames import union_all
 from farehouse.operators.merge import insert_if_absent
 from farehouse.period import Period, Timeframe
+from farehouse.plans.census import Census
 from farehouse.plans.dimensions import all_dimensions
 from farehouse.plans.fact import fact_trips, with_date_keys
-from farehouse.plans.quality import quality_report
-from farehouse.plans.revenue import daily_report
-from farehouse.plans.rules import Rule, trip_rules, valid_trips, with_fact_names
-from farehouse.plans.validation import validation_checks, validation_metrics
-from farehouse.schema import AUDIT, DIM_DATE, DIMENSIONS, FACT, STAGING, STAR, TRIP_ORIGINS
-from farehouse.sources.store import Draft, Release, Store
+from farehouse.plans.revenue import daily_report, daily_sums
+from farehouse.plans.rules import Rule, valid_trips, with_fact_names
+from farehouse.schema import AUDIT, COLD_TRIPS, DIM_DATE, DIMENSIONS, FACT, RETIRED_DAYS, STAGING, STAR, TRIP_ORIGINS
+from farehouse.sources.store import Draft, Release, Store, run_concurrently
 from farehouse.sources.tables import Table
 from farehouse.sources.zones import read_zone_lookup
 
@@ -28,36 +28,46 @@ POSITION = "_position"
 _LAST_TRIP_ID = "last_trip_id"
 
 
-class ValidationFailed(ValueError):
-    """A published warehouse did not pass the gate."""
-
-
 def load_warehouse(store: Store, zone_path: str, period: Period, extra_rules: Sequence[Rule] = ()) -> None:
     """Rebuild the audit table, the four dimensions and the fact from the stored staging table.
 
     Failed quality rules do not stop the load, and `extra_rules` are audited without keeping any row out of the
     fact. A broken constraint, like any other error, publishes nothing.
     """
-    load_time = now()
-    zones = read_zone_lookup(store.spark, zone_path)
     with store.publishing() as draft:
-        staged = draft.read(STAGING, position=POSITION)
-        audit = quality_report(staged, [*trip_rules(period), *extra_rules], load_time)
-        draft.replace_all({AUDIT: audit, **all_dimensions(staged, zones, period)})
-        replace_fact(draft, valid_trips(staged, period), load_time, POSITION)
-        enforce_constraints(draft.read_all([AUDIT, *STAR]))
+        rebuild_star(draft, zone_path, period, extra_rules)
     log.info("Published the star schema in %s", store.root)
 
 
-def replace_fact(draft: Draft, trips: DataFrame, load_time: datetime, spread: str) -> None:
-    """Make `trips` the whole fact, numbered from 1. Column `spread` tells copies of a trip apart."""
+def rebuild_star(draft: Draft, zone_path: str, period: Period, extra_rules: Sequence[Rule] = ()) -> None:
+    """The work of `load_warehouse`. Staging is read for the census, for the fact, and to count the fact's slices."""
+    spark, load_time = draft.store.spark, now()
+    staged = draft.read(STAGING, position=POSITION)
+    census = Census(staged, period, extra_rules)
+    run_concurrently(
+        spark,
+        [
+            lambda: replace_fact(draft, valid_trips(staged, period), load_time, POSITION, census.day_sizes()),
+            lambda: draft.replace_all(census.tables(read_zone_lookup(spark, zone_path), load_time)),
+        ],
+    )
+    enforce_constraints(draft.read_all([AUDIT, *STAR]))
+
+
+def replace_fact(
+    draft: Draft, trips: DataFrame, load_time: datetime, spread: str, day_sizes: DataFrame | None = None
+) -> None:
+    """Make `trips` the whole fact, numbered from 1. Column `spread` tells copies of a trip apart.
+
+    This is part of a rebuild, which checks the constraints once all its tables are written.
+    """
     draft.clear(FACT)
-    restart_trip_ids(draft)
-    append_fact(draft, trips, load_time, spread)
+    forget_trips(draft)
+    _write_numbered(draft, fact_trips(trips, load_time, spread=[spread], day_sizes=day_sizes))
 
 
 def append_fact(draft: Draft, trips: DataFrame, load_time: datetime, spread: str) -> DataFrame:
-    """Add `trips` to the fact under the next unused ids, and return the new rows read back."""
+    """Add `trips` to the fact under the next unused ids, as `append_numbered` does."""
     return append_numbered(draft, fact_trips(trips, load_time, first_id=next_trip_id(draft), spread=[spread]))
 
 
@@ -66,16 +76,29 @@ def next_trip_id(release: Release) -> int:
     return release.notes.get(_LAST_TRIP_ID, 0) + 1
 
 
-def restart_trip_ids(draft: Draft) -> None:
-    """Number the next trips from 1, and forget the origins of the trips that had those ids."""
+def forget_trips(draft: Draft) -> None:
+    """Number the next trips from 1, and leave out what is kept about the trips that had those ids."""
     draft.notes[_LAST_TRIP_ID] = 0
-    draft.clear(TRIP_ORIGINS)
+    for table in (TRIP_ORIGINS, COLD_TRIPS, RETIRED_DAYS):
+        draft.clear(table)
 
 
 def append_numbered(draft: Draft, fact_rows: DataFrame) -> DataFrame:
-    """Add fact rows that are numbered from `next_trip_id`, and return them read back."""
+    """Add fact rows that are numbered from `next_trip_id`, and return them read back.
+
+    Every append, merge, reload and stream batch comes through here, and raises `ConstraintViolation` if the new rows
+    or the dimensions break a constraint. Stored trips are not read: ids above all earlier ones cannot repeat theirs.
+    """
+    first_id = next_trip_id(draft)
+    written = _write_numbered(draft, fact_rows)
+    unused_id = F.when(F.col("trip_id") >= first_id, F.col("trip_id"))
+    enforce_constraints({**draft.read_all(DIMENSIONS), FACT: written.withColumn("trip_id", unused_id)})
+    return written
+
+
+def _write_numbered(draft: Draft, fact_rows: DataFrame) -> DataFrame:
     written = draft.read_folders(FACT, draft.append(FACT, fact_rows))
-    draft.notes[_LAST_TRIP_ID] = draft.notes.get(_LAST_TRIP_ID, 0) + written.count()
+    draft.notes[_LAST_TRIP_ID] = max(next_trip_id(draft) - 1, written.agg(F.max("trip_id")).first()[0] or 0)
     return written
 
 
@@ -100,21 +123,11 @@ def refuse_orphans(orphans: DataFrame) -> None:
 
 
 def stored_report(release: Release) -> DataFrame:
-    """The daily report over a release's fact and dates."""
-    return daily_report(release.read(FACT), release.read(DIM_DATE))
-
-
-def warehouse_metrics(release: Release, period: Period) -> DataFrame:
-    """The gate's counts, from the stored tables."""
-    staged, fact, audit = release.read_all([STAGING, FACT, AUDIT]).values()
-    return validation_metrics(staged, fact, daily_report(fact, release.read(DIM_DATE)), audit, period)
+    """The daily report over a release's fact and dates, and its retired days."""
+    retired = release.read(RETIRED_DAYS) if release.folders(RETIRED_DAYS) else None
+    return daily_report(release.read(FACT), release.read(DIM_DATE), retired)
 
 
-def validate_warehouse(store: Store, period: Period) -> list[Row]:
-    """Return the five checks, or raise `ValidationFailed` for the first that fails. Nothing is changed."""
-    checks = sorted(validation_checks(warehouse_metrics(store.current(), period)).collect())
-    log.info("Validation of %s: %s", store.root, {check.check_name: check.observed for check in checks})
-    for check in checks:
-        if not check.passed:
-            raise ValidationFailed(f"Check {check.check_no} failed: {check.check_name} is {check.observed}")
-    return checks
+def stored_days(release: Release) -> DataFrame:
+    """The `daily_sums` of the fact, followed by those of the retired trips."""
+    return union_all([daily_sums(release.read(FACT)), release.read(RETIRED_DAYS)])

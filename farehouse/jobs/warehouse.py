@@ -1,27 +1,36 @@
 """The warehouse as SQL users see it: three layers in the catalog, kept in step with the store."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farehouse.jobs.star import restart_trip_ids
+from farehouse.jobs.star import forget_trips
 from farehouse.operators.frames import union_all
-from farehouse.plans.revenue import DAILY_REPORT_VIEW
-from farehouse.schema import AUDIT, DIM_DATE, FACT, STAGING, STAR
-from farehouse.sources.catalog import register_table, sql_text
+from farehouse.plans.revenue import daily_report_sql
+from farehouse.schema import AUDIT, DIM_DATE, FACT, RETIRED_DAYS, STAGING, STAR
+from farehouse.sources.catalog import Catalog, drop_relation, sql_text
 from farehouse.sources.paths import StoragePath
-from farehouse.sources.store import Draft, Store
+from farehouse.sources.store import Release, Store
 from farehouse.sources.tables import Table
 
 LAYERS = ("staging", "dwh", "mart")
+BACKING_LAYER = "farehouse_backing"
 
 # These exist from the start. Dimensions come before the fact, so SQL never sees a trip before its members.
 CORE_TABLES = (STAGING, AUDIT, *STAR)
 
+# Notes that a new set-up changes: the monthly load's progress, and the number of the set-up itself.
+LOAD_PROGRESS = "monthly_load"
+SETUP_NUMBER = "setup_no"
+
 
 class Warehouse(Store):
     """A store whose tables are also `<layer>.<table>` in the catalog, beside the view `mart.daily_report`.
 
-    `prefix` goes before the three layer names, so that several warehouses can share a catalog.
+    Everything that a release needs in the catalog is prepared out of sight. Then each name is switched by one
+    statement, the report to that release's fact and dates together, and last the release is recorded. If any of it
+    fails, the names are switched back. `prefix` goes before the layer names, so that warehouses can share a catalog.
     """
 
     def __init__(self, spark: SparkSession, root: str | StoragePath, prefix: str = ""):
@@ -29,40 +38,46 @@ class Warehouse(Store):
         if not f"{prefix}dwh".isidentifier():
             raise ValueError(f"A layer prefix may hold only letters, digits and underscores, got {prefix!r}")
         self.prefix = prefix
-        self._exposed: dict[str, list[str]] = {}
+        self._catalog = Catalog(spark, prefix + BACKING_LAYER)
+        self._shown: dict[str, object] = {}
 
     @property
     def report_view(self) -> str:
         return f"{self.prefix}mart.daily_report"
 
+    @property
+    def databases(self) -> list[str]:
+        return [self.prefix + layer for layer in (*LAYERS, BACKING_LAYER)]
+
     def name_of(self, table: Table) -> str:
         return f"{self.prefix}{table.layer}.{table.name}"
 
     def expose(self) -> None:
-        """Create the layers if they are absent, and point the tables and the view at the current release."""
+        """Create the layers if they are absent, and point every table and the view at the current release."""
         with self._publishing:
+            self._shown.clear()
             release = self.current()
-            first_time = not self._exposed
-            if first_time:
-                for layer in LAYERS:
-                    # Away from the data, which dropping the database would otherwise delete.
-                    location = sql_text(self.root / f"catalog/{layer}")
-                    self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.prefix}{layer} LOCATION {location}")
-            for name, table in ({table.name: table for table in CORE_TABLES} | release.written_tables()).items():
-                if self._exposed.get(name) != release.folders(table):
-                    register_table(release, table, self.name_of(table))
-                    self._exposed[name] = release.folders(table)
-            if first_time:
-                report = DAILY_REPORT_VIEW.format(fact=self.name_of(FACT), dim_date=self.name_of(DIM_DATE))
-                self.spark.sql(f"CREATE OR REPLACE VIEW {self.report_view} AS {report}")
+            self._show(release, release)
+
+    def read_report(self) -> DataFrame:
+        """Whatever the view's name shows. A catalog that does not have the view yet is filled first."""
+        if not self.spark.catalog.tableExists(self.report_view):
+            self.expose()
+        return self.spark.table(self.report_view)
 
     def recreate(self) -> None:
-        """Start over with seven empty tables and the view. Other tables of the store stay as they are."""
-        self._exposed.clear()
+        """Start over with seven empty tables and the view. A stopped load and the star schema's stream start over too.
+
+        Tables that only describe the fact's trips are emptied with it. Other tables of the store stay as they are.
+        """
         with self.publishing() as draft:
             for table in CORE_TABLES:
                 draft.clear(table)
-            restart_trip_ids(draft)
+                self._shown.pop(self.name_of(table), None)
+                drop_relation(self.spark, self.name_of(table))
+            forget_trips(draft)
+            draft.notes.pop(LOAD_PROGRESS, None)
+            draft.notes[SETUP_NUMBER] = draft.notes.get(SETUP_NUMBER, 0) + 1
 
     def relations(self) -> DataFrame:
         """What the catalog holds in the three layers, with each relation's column and row count."""
@@ -84,6 +99,37 @@ class Warehouse(Store):
             if not relation.isTemporary
         )
 
-    def _publish(self, draft: Draft) -> None:
-        super()._publish(draft)
-        self.expose()
+    def _commit(self, release: Release, write_file: Callable[[], None]) -> None:
+        try:
+            self._show(release, self.current())
+            write_file()
+        except BaseException:
+            self._show(self.current(), release)
+            raise
+
+    def _show(self, release: Release, shown: Release) -> None:
+        first_time = not self._shown
+        if first_time:
+            for database in self.databases:
+                # Away from the data, which dropping the database would otherwise delete.
+                location = sql_text(self.root / f"catalog/{database}")
+                self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {location}")
+
+        switches = []
+        tables = {table.name: table for table in CORE_TABLES} | shown.written_tables() | release.written_tables()
+        for table in tables.values():
+            name, contents = self.name_of(table), release.folders(table)
+            if self._shown.get(name) != contents:
+                switches.append((name, contents, self._catalog.statements(release, table, name, shown)))
+        sources = [FACT, DIM_DATE, *([RETIRED_DAYS] if release.folders(RETIRED_DAYS) else [])]
+        if self._shown.get(self.report_view) != (contents := [release.folders(table) for table in sources]):
+            report = daily_report_sql(*(f"({self._catalog.prepare(release, table, shown)})" for table in sources))
+            switches.append((self.report_view, contents, [f"CREATE OR REPLACE VIEW {self.report_view} AS {report}"]))
+
+        for name, contents, statements in switches:
+            self._shown[name] = None
+            for statement in statements:
+                self.spark.sql(statement)
+            self._shown[name] = contents
+        if first_time:
+            self._catalog.drop_strays()

@@ -1,5 +1,6 @@
 """Primary keys, foreign keys, required columns and maximum lengths, checked as queries."""
 
+import logging
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
@@ -9,6 +10,8 @@ from farehouse.functions.arithmetic import all_present
 from farehouse.operators.frames import fan_out, union_all
 from farehouse.sources.tables import Table
 
+log = logging.getLogger(__name__)
+
 
 class ConstraintViolation(ValueError):
     """Rows that were about to be published break a constraint."""
@@ -27,16 +30,6 @@ def key_report(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     return report.withColumn("holds", (F.col("null_key_rows") == 0) & (F.col("repeated_keys") == 0))
 
 
-def serial_key_faults(rows: DataFrame, key: str) -> DataFrame:
-    """One row with `violating_rows`: those whose integer key is null or used before.
-
-    Serial ids lie in runs, so bitmaps count them exactly while shuffling about one bit per row.
-    """
-    distinct_ids = F.bitmap_count(F.bitmap_construct_agg(F.bitmap_bit_position(key)))
-    buckets = rows.groupBy(F.bitmap_bucket_number(key)).agg((F.count("*") - distinct_ids).alias("faults"))
-    return buckets.agg(F.zeroifnull(F.sum("faults")).alias("violating_rows"))
-
-
 def column_report(
     rows: DataFrame, required: Sequence[str] = (), max_lengths: Mapping[str, int] | None = None
 ) -> DataFrame:
@@ -83,7 +76,7 @@ def key_targets(table: Table, contents: Mapping[Table, DataFrame]) -> dict[str,
 
 
 def constraint_report(contents: Mapping[Table, DataFrame]) -> DataFrame:
-    """One row per declared key, foreign key and required column of the tables, with its `violating_rows`."""
+    """One row per declared key, foreign key, required column and length limit, with its `violating_rows`."""
     return union_all(
         finding.select(F.lit(table.name).alias("table_name"), "rule", "column_name", "violating_rows")
         for table in contents
@@ -92,25 +85,46 @@ def constraint_report(contents: Mapping[Table, DataFrame]) -> DataFrame:
 
 
 def enforce_constraints(contents: Mapping[Table, DataFrame]) -> None:
-    """Raise `ConstraintViolation`, naming every constraint that the tables break."""
-    broken = constraint_report(contents).where(F.col("violating_rows") > 0).collect()
+    """Raise `ConstraintViolation`, naming every constraint that the tables break. Over-long texts are only logged."""
+    broken = []
+    for table, rule, column, rows in constraint_report(contents).where(F.col("violating_rows") > 0).collect():
+        finding = f"{rows} rows break {rule} of {table}.{column}"
+        if rule == "max_length":
+            log.warning(finding)
+        else:
+            broken.append(finding)
     if broken:
-        raise ConstraintViolation(
-            "; ".join(f"{rows} rows break {rule} of {table}.{column}" for table, rule, column, rows in broken)
-        )
+        raise ConstraintViolation("; ".join(broken))
+
+
+def _key_and_column_findings(table: Table, rows: DataFrame) -> DataFrame:
+    """The key, the required columns and the lengths from one scan, summed by key and then in all.
+
+    Serial ids lie in runs, so bitmaps count them exactly while shuffling about one bit per row.
+    """
+    key = ",".join(table.key)
+    if table.serial_key:
+        groups = [f"bitmap_bucket_number({key})"]
+        surplus = f"count(*) - bitmap_count(bitmap_construct_agg(bitmap_bit_position({key})))"
+    else:
+        groups = table.key
+        surplus = f"count(*) - int({' AND '.join(f'{name} IS NOT NULL' for name in table.key)})"
+    checks = [
+        *([("primary_key", key, surplus)] if table.key else []),
+        *(("not_null", name, f"count_if(`{name}` IS NULL)") for name in table.required),
+        *(("max_length", name, f"count_if(length(`{name}`) > {limit})") for name, limit in table.max_lengths.items()),
+    ]
+    counts = (F.expr(f"{count} AS check_{number}") for number, (_, _, count) in enumerate(checks))
+    totals = (
+        f"struct('{rule}' AS rule, '{name}' AS column_name, zeroifnull(sum(check_{number})) AS violating_rows)"
+        for number, (rule, name, _) in enumerate(checks)
+    )
+    return rows.groupBy(*map(F.expr, groups)).agg(*counts).agg(F.expr(f"inline(array({', '.join(totals)}))"))
 
 
 def _findings(table: Table, contents: Mapping[Table, DataFrame]) -> list[DataFrame]:
     rows = contents[table]
-    findings = []
-    if table.key:
-        if table.serial_key:
-            faults = serial_key_faults(rows, *table.key)
-        else:
-            faults = key_report(rows, table.key).selectExpr("null_key_rows + surplus_rows AS violating_rows")
-        findings.append(faults.withColumns({"rule": F.lit("primary_key"), "column_name": F.lit(",".join(table.key))}))
-    if table.required:
-        findings.append(column_report(rows, table.required))
+    findings = [_key_and_column_findings(table, rows)] if table.key or table.required or table.max_lengths else []
     if table.foreign_keys:
         orphans = foreign_key_orphans(rows, key_targets(table, contents))
         per_key = (

@@ -71,9 +71,7 @@ def lookup_join(
 
 
 def _is_hot(rows: DataFrame, on: Sequence[str]) -> Column:
-    """Whether a key holds `HOT_KEY_SHARE` of the rows. A stream cannot be counted ahead, so all its keys may."""
-    if rows.isStreaming:
-        return F.lit(True)
+    """Whether a key holds `HOT_KEY_SHARE` of the rows."""
     key_hash = F.xxhash64(*on)
     hot = collect_bounded(frequent_values(rows, key_hash, HOT_KEY_SHARE), int(2 / HOT_KEY_SHARE))
     return key_hash.isin([key.value for key in hot])

@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 
 from farehouse.operators.frames import collect_bounded, local_frame, materialize
 
-# Slices aim to give each core a few, within the sizes that make a good Parquet file.
-SLICES_PER_CORE = 3
-MIN_SLICE_ROWS = 20_000
+# Each core gets a task, within the sizes that make a good Parquet file.
+MIN_SLICE_ROWS = 5_000
 MAX_SLICE_ROWS = 4_000_000
-MAX_TASKS = 100_000
 
+# There are at most as many slices as groups and tasks together, which bounds the broadcasts.
+MAX_TASKS = 500_000
 MAX_GROUPS = 1_000_000
 
 
@@ -27,38 +27,44 @@ def serial_ids(
     order: Sequence[str | Column],
     first: int = 1,
     slice_rows: int | None = None,
+    group_sizes: DataFrame | None = None,
 ) -> DataFrame:
     """Give N rows the ids `first` to `first + N - 1`, with one shuffle that also lays them out for writing.
 
-    Each value of `group`, a non-null column with few values such as a date, is cut into slices of about
-    `slice_rows` by hashing the `spread` columns. Counting the slices tells each one where its ids start. The rows
-    come out slice by slice, sorted by `group` and then, within the slice, by `order`.
+    The values of `group`, a non-null column with few values such as a date, are laid end to end on a line of N
+    places, and each task gets an equal stretch of up to `slice_rows`. A hash of the `spread` columns puts a row
+    somewhere in its group's part of the line. Counting the slices, a group's rows in one task, tells each where its
+    ids start. The rows come out slice by slice, sorted by `group` and then, within the slice, by `order`.
 
-    `rows` is read more than once and must not change in between. As slices depend on values alone, the ids stay
-    unique when tasks are retried or the input is split differently.
+    `rows` is read more than once and must not change in between; `group_sizes`, if they are known, save one scan. As
+    slices depend on values alone, the ids stay unique when tasks are retried or the input is split differently.
     """
-    sizes = sorted(collect_bounded(rows.groupBy(group).count(), MAX_GROUPS))
-    row_count = sum(size for _, size in sizes)
+    sizes = sorted(collect_bounded(rows.groupBy(group).count() if group_sizes is None else group_sizes, MAX_GROUPS))
+    row_count = max(1, sum(size for _, size in sizes))
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    slice_rows = slice_rows or min(max(row_count // (SLICES_PER_CORE * cores), MIN_SLICE_ROWS), MAX_SLICE_ROWS)
-    offsets = accumulate((size for _, size in sizes), initial=first - 1)
+    slice_rows = slice_rows or min(max(math.ceil(row_count / cores), MIN_SLICE_ROWS), MAX_SLICE_ROWS)
+    tasks = min(max(2, math.ceil(row_count / slice_rows)), MAX_TASKS)
+    task_rows = math.ceil(row_count / tasks)
     groups = local_frame(
         rows.sparkSession,
-        [(value, math.ceil(size / slice_rows), offset) for (value, size), offset in zip(sizes, offsets)],
-        f"{group} {rows.schema[group].dataType.simpleString()}, _slices bigint, _offset bigint",
+        [(*sized, offset) for sized, offset in zip(sizes, accumulate((size for _, size in sizes), initial=0))],
+        f"{group} {rows.schema[group].dataType.simpleString()}, _size bigint, _offset bigint",
     )
-    sliced = rows.join(F.broadcast(groups), group).withColumn("_slice", F.pmod(F.xxhash64(*spread), "_slices"))
-    shuffled = sliced.repartition(min(max(row_count // slice_rows, cores), MAX_TASKS), group, "_slice")
-
-    if any(size > slice_rows for _, size in sizes):
-        earlier = Window.partitionBy(group).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-        counts = sliced.groupBy(group, "_slice", "_offset").count()
+    # A group of under half a task stays whole, which leaves no task with over one and a half times its share.
+    size = F.col("_size")
+    place = F.when(2 * size > task_rows, F.pmod(F.xxhash64(*spread), size)).otherwise(F.shiftright(size, 1))
+    task = F.call_function("div", F.col("_offset") + place, F.lit(task_rows)).cast("int")
+    sliced = rows.join(F.broadcast(groups), group).withColumn("_task", task)
+
+    if any(2 * size > task_rows for _, size in sizes):
+        earlier = Window.partitionBy(group).orderBy("_task").rowsBetween(Window.unboundedPreceding, -1)
+        counts = sliced.groupBy(group, "_task", "_offset").count()
         starts = counts.withColumn("_offset", F.col("_offset") + F.zeroifnull(F.sum("count").over(earlier)))
-        # The join and the window have the keys of the shuffle, so neither moves the rows again.
-        shuffled = shuffled.drop("_offset").join(starts.drop("count").hint("shuffle_hash"), [group, "_slice"])
+        sliced = sliced.drop("_offset").join(F.broadcast(starts.drop("count")), [group, "_task"], "left")
 
-    place = F.row_number().over(Window.partitionBy(group, "_slice").orderBy(*order))
-    return shuffled.select((F.col("_offset") + place).alias(name), *rows.columns)
+    number = F.row_number().over(Window.partitionBy(group, "_task").orderBy(*order))
+    serial = (F.col("_offset") + (first - 1) + number).alias(name)
+    return sliced.repartitionById(tasks, "_task").select(serial, *rows.columns)
 
 
 def rank_rows(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:

@@ -27,13 +27,12 @@ def spell_fragments(
 
 
 def stitch_spells(fragments: DataFrame, keys: Sequence[str], gap_seconds: int, sums: Sequence[str]) -> DataFrame:
-    """Join fragments into spells: runs of events in which no pause is longer than `gap_seconds`."""
-    timeline = Window.partitionBy(*keys).orderBy("slot")
-    so_far = timeline.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    pause = elapsed_micros(F.lag("last_at").over(timeline), "first_at")
+    """Join fragments, which may overlap, into spells: runs of events with no pause longer than `gap_seconds`."""
+    timeline = Window.partitionBy(*keys).orderBy("first_at", "last_at")
+    pause = elapsed_micros(F.max("last_at").over(timeline.rowsBetween(Window.unboundedPreceding, -1)), "first_at")
     return (
         fragments.withColumn("_breaks", pause > gap_seconds * MICROS_PER_SECOND)
-        .withColumn("_spell", F.count_if("_breaks").over(so_far))
+        .withColumn("_spell", F.count_if("_breaks").over(timeline))
         .groupBy(*keys, "_spell")
         .agg(
             F.min("first_at").alias("first_at"),

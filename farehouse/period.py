@@ -26,6 +26,11 @@ class Period:
     def month(cls, year: int, month: int) -> Period:
         return cls(date(year, month, 1), date(year + month // 12, month % 12 + 1, 1))
 
+    @property
+    def label(self) -> str:
+        """A name that is safe in paths, such as `2024-01-01_2024-02-01`."""
+        return f"{self.start}_{self.end}"
+
     def days(self) -> list[date]:
         return [self.start + timedelta(days=offset) for offset in range((self.end - self.start).days)]
 
@@ -50,4 +55,11 @@ class OwnMonth:
         return F.trunc(calendar_date(moment), "month") == F.col(self.column)
 
 
-Timeframe = Period | OwnMonth
+class AnyTime:
+    """No period at all, for judging rows by the other rules alone."""
+
+    def contains(self, moment: Column) -> Column:
+        return F.lit(True)
+
+
+Timeframe = Period | OwnMonth | AnyTime

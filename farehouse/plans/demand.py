@@ -11,18 +11,18 @@ from pyspark.sql import functions as F
 from farehouse.functions import clock
 from farehouse.functions.arithmetic import MEASURE_SUM, exact_mean, ratio
 from farehouse.functions.fingerprint import ROUTE
-from farehouse.functions.labels import fill_unknown
 from farehouse.operators.frames import fan_out
-from farehouse.operators.joins import lookup_join
 from farehouse.operators.running import exact_percentiles
 from farehouse.operators.timelines import daily_peaks, spell_fragments, stitch_spells
 from farehouse.period import Period
-from farehouse.plans.dimensions import zone_descriptions
-from farehouse.plans.revenue import report_date, trips_and_revenue
+from farehouse.plans.dimensions import with_borough
+from farehouse.plans.revenue import report_date, summed_trips_and_revenue, trips_and_revenue
 
 # Durations have two decimals, so a band of this many minutes holds at most 100,000 distinct ones.
 DURATION_BAND = 1_000
 
+_SPELL_ENDS = {"first_at": "first_pickup", "last_at": "last_pickup"}
+
 
 def weekly_demand_profile(trips: DataFrame, period: Period) -> DataFrame:
     """Trips per pickup zone, weekday and hour, also averaged over the weekday's occurrences in the period."""
@@ -104,22 +104,25 @@ def came_late(allowed: timedelta) -> Column:
 
 
 def borough_windows(trips: DataFrame, zones: DataFrame, length: str = "1 hour", step: str = "15 minutes") -> DataFrame:
-    """Trips and revenue per pickup borough in sliding windows of pickup time. Works on streams."""
-    boroughs = zone_descriptions(zones).selectExpr("location_id AS pickup_location_id", "borough")
-    windows = lookup_join(trips, boroughs, ["pickup_location_id"]).groupBy(
-        F.window("pickup_datetime", length, step)["start"].alias("window_start"),
-        fill_unknown(F.col("borough")).alias("pickup_borough"),
-    )
-    return windows.agg(*trips_and_revenue())
+    """Trips and revenue per pickup borough in sliding windows of pickup time, whose `length` is a multiple of `step`.
+
+    Trips are summed by zone and step first, so only those sums meet the lookup and are repeated for each window.
+    """
+    steps = trips.groupBy("pickup_location_id", F.window("pickup_datetime", step)["start"].alias("step_start"))
+    sums = with_borough(steps.agg(*trips_and_revenue()), zones, "pickup")
+    windows = sums.groupBy(F.window("step_start", length, step)["start"].alias("window_start"), "pickup_borough")
+    return windows.agg(*summed_trips_and_revenue())
 
 
 def busy_spell_fragments(trips: DataFrame, gap_seconds: int) -> DataFrame:
-    """What has to be kept of trips to find `busy_spells`: a row per zone and slot. Works on streams."""
+    """Trips summed by zone and time slot, as pieces of `busy_spells`."""
     sums = {"trips_count": F.lit(1), "total_revenue": F.col("total_amount")}
-    return spell_fragments(trips, ["pickup_location_id"], "pickup_datetime", gap_seconds, sums)
+    fragments = spell_fragments(trips, ["pickup_location_id"], "pickup_datetime", gap_seconds, sums)
+    return fragments.drop("slot").withColumnsRenamed(_SPELL_ENDS)
 
 
-def busy_spells(fragments: DataFrame, gap_seconds: int) -> DataFrame:
-    """Each zone's runs of pickups without a pause of more than `gap_seconds`."""
+def busy_spells(pieces: DataFrame, gap_seconds: int) -> DataFrame:
+    """Each zone's runs of pickups without a pause of more than `gap_seconds`, from fragments and earlier spells."""
+    fragments = pieces.withColumnsRenamed({name: end for end, name in _SPELL_ENDS.items()})
     spells = stitch_spells(fragments, ["pickup_location_id"], gap_seconds, ["trips_count", "total_revenue"])
-    return spells.withColumnsRenamed({"first_at": "first_pickup", "last_at": "last_pickup"})
+    return spells.withColumnsRenamed(_SPELL_ENDS)

@@ -6,12 +6,12 @@ of rejected rows can be looked up too.
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from farehouse.functions import clock, labels
 from farehouse.functions.fingerprint import ROUTE
-from farehouse.operators.frames import distinct_keys, fan_out
+from farehouse.operators.frames import distinct_keys, fan_out, union_all
 from farehouse.operators.merge import first_per_key, latest_per_key
 from farehouse.period import Timeframe
 from farehouse.plans.rules import valid_trips
@@ -114,3 +114,24 @@ def revise_locations(locations: DataFrame, revisions: DataFrame, before: date) -
         "revision_id",
         change.otherwise("unchanged").alias("change"),
     )
+
+
+def zone_versions(staged: DataFrame, zones: DataFrame, revisions: DataFrame) -> DataFrame:
+    """Each known location's descriptions in turn, as `version_no` from `valid_from` up to `valid_to`.
+
+    Version 1 is the lookup's and has no start. Of revisions with the same time the last issued counts, and only one
+    that changes a text starts a version. A location's revisions are notices, so they are ordered in one task.
+    """
+    known = union_all(rows.select("location_id") for rows in (member_ids(staged, DIM_LOCATION), zones, revisions))
+    first = known.dropna().distinct().join(zone_descriptions(zones), "location_id", "left")
+    later = latest_per_key(revisions.dropna(subset="location_id"), ["location_id", "effective_at"], ["revision_id"])
+    stated = union_all([first, later]).fillna(labels.UNKNOWN, list(ZONE_TEXTS))
+    in_turn, texts = Window.partitionBy("location_id").orderBy("effective_at"), F.struct(*ZONE_TEXTS)
+    changes = stated.withColumn("same", texts.eqNullSafe(F.lag(texts).over(in_turn))).where("NOT same")
+    return changes.select(
+        "location_id",
+        F.row_number().over(in_turn).alias("version_no"),
+        F.col("effective_at").alias("valid_from"),
+        F.lead("effective_at").over(in_turn).alias("valid_to"),
+        *ZONE_TEXTS,
+    )

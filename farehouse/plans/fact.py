@@ -30,6 +30,11 @@ def with_date_keys(trips: DataFrame) -> DataFrame:
     return trips.withColumns({f"{end}_date_id": date_key(f"{end}_datetime") for end in ("pickup", "dropoff")})
 
 
+def fact_inputs(trips: DataFrame, *also: str) -> DataFrame:
+    """Only the columns of trips that their fact rows are made of, and `also`."""
+    return trips.select(*(name for name in trips.columns if name in FACT.columns), *also)
+
+
 def access_order() -> list[Column]:
     """The order of rows within a day's files.
 
@@ -40,11 +45,18 @@ def access_order() -> list[Column]:
 
 
 def fact_trips(
-    trips: DataFrame, load_time: datetime, *, first_id: int = 1, spread: Sequence[str] = (), keep: Sequence[str] = ()
+    trips: DataFrame,
+    load_time: datetime,
+    *,
+    first_id: int = 1,
+    spread: Sequence[str] = (),
+    keep: Sequence[str] = (),
+    day_sizes: DataFrame | None = None,
 ) -> DataFrame:
     """One fact row per trip, with serial ids from `first_id`, arranged for writing and followed by `keep`.
 
     `spread` names columns that tell copies of a trip apart, so that a flood of copies is not left to one task.
+    `day_sizes` are the trips of each `pickup_date_id`, if they have been counted already.
     """
     numbered = serial_ids(
         trips.withColumn("pickup_date_id", date_key("pickup_datetime")),
@@ -53,6 +65,7 @@ def fact_trips(
         spread=["pickup_datetime", *ROUTE, *spread],
         order=access_order(),
         first=first_id,
+        group_sizes=day_sizes,
     )
     # Derived after the shuffle, which is thereby spared the incompressible hash.
     derived = {

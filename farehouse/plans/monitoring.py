@@ -12,7 +12,7 @@ from farehouse.functions.fingerprint import ROUTE, TRIP_IDENTITY
 from farehouse.operators.frames import fan_out, materialize
 from farehouse.operators.joins import lookup_join
 from farehouse.operators.numbering import top_per_group
-from farehouse.operators.running import exact_percentiles, histogram, histogram_percentiles, running_total
+from farehouse.operators.running import exact_percentiles, histogram, histogram_percentiles
 from farehouse.operators.timelines import gaps
 from farehouse.schema import STAGED_DROPOFF, STAGED_PICKUP, ZONE_TEXTS
 
@@ -38,19 +38,17 @@ _DAY_SECONDS = 86_400
 def amount_mismatches(staged: DataFrame, tolerance: Decimal = Decimal("0.01")) -> DataFrame:
     """Rows whose total differs from the sum of their charges, grouped by vendor and exact difference."""
     charged = sum(F.coalesce(name, F.lit(0)) for name in CHARGES)
-    differences = (
-        staged.where(F.col("total_amount").isNotNull())
-        .groupBy("vendor_id", (F.col("total_amount") - charged).cast(MEASURE_SUM).alias("difference"))
-        .agg(
-            F.count("*").alias("row_count"),
-            F.min(STAGED_PICKUP).alias("first_pickup"),
-            F.max(STAGED_PICKUP).alias("last_pickup"),
-        )
+    totalled = staged.where(F.col("total_amount").isNotNull())
+    difference = (F.col("total_amount") - charged).cast(MEASURE_SUM).alias("difference")
+    differences = totalled.groupBy("vendor_id", difference).agg(
+        F.count("*").alias("row_count"),
+        F.min(STAGED_PICKUP).alias("first_pickup"),
+        F.max(STAGED_PICKUP).alias("last_pickup"),
     )
-    band = F.floor(F.col("difference") / _AMOUNT_BAND)
-    with_totals = running_total(materialize(differences), ["vendor_id"], ["difference"], band, "row_count")
-    mismatches = with_totals.where(F.abs("difference") > tolerance)
-    return mismatches.select(*differences.columns, ratio("row_count", "group_total").alias("vendor_share"))
+    vendors = totalled.groupBy(F.col("vendor_id").alias("vendor")).count()
+    mismatches = differences.where(F.abs("difference") > tolerance)
+    shares = mismatches.join(vendors, F.col("vendor_id").eqNullSafe(F.col("vendor")))
+    return shares.select(*differences.columns, ratio("row_count", "count").alias("vendor_share"))
 
 
 def route_amount_outliers(trips: DataFrame, min_trips: int = 5, reach: int = 3) -> DataFrame:

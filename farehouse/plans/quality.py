@@ -25,16 +25,20 @@ def check_status(failed_rows: Column) -> Column:
 
 
 def quality_report(
-    staged: DataFrame, rules: Sequence[Rule], check_time: datetime, per: Sequence[str] = ()
+    staged: DataFrame, rules: Sequence[Rule], check_time: datetime, per: Sequence[str] = (), weight: str | None = None
 ) -> DataFrame:
-    """The audit: a row count, then one row per rule, for all rows or for each group of `per`."""
+    """The audit: a row count, then one row per rule, for all rows or for each group of `per`.
+
+    `weight` names a column that says how many staged rows each row stands for.
+    """
+    rows = F.col(weight) if weight else F.lit(1)
 
     def entry(check_id: int, name: str, status: Column | str, failed: Column, comment: str) -> dict:
         return {
             "check_id": F.lit(check_id).cast("bigint"),
             "check_name": name,
             "check_status": status,
-            "checked_rows": F.count("*"),
+            "checked_rows": F.zeroifnull(F.sum(rows)),
             "failed_rows": failed,
             "check_datetime": wall_clock(check_time),
             "comment": comment,
@@ -42,7 +46,7 @@ def quality_report(
 
     entries = [entry(1, "row_count", "INFO", F.lit(0).cast("bigint"), "Rows in the staging table")]
     for check_id, rule in enumerate(rules, start=2):
-        failed = F.sum(F.when(rule.fails, 1).otherwise(0))
+        failed = F.sum(F.when(rule.fails, rows).otherwise(0))
         entries.append(entry(check_id, rule.name, check_status(failed), failed, rule.comment))
     return staged.groupBy(*per).agg(fan_out(entries))
 

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from farehouse.functions.arithmetic import exact_mean, exact_sum, ratio
-from farehouse.functions.clock import calendar_date
+from farehouse.functions.clock import calendar_date, date_of_key
 from farehouse.functions.fingerprint import ROUTE
 from farehouse.functions.labels import fill_unknown
 from farehouse.operators.frames import fan_out
@@ -17,14 +17,8 @@ from farehouse.period import Period
 from farehouse.plans.dimensions import with_borough
 
 # The daily report over the star schema. It is SQL because the catalog keeps it as a view.
-DAILY_REPORT_VIEW = """
-SELECT
-    dates.full_date AS report_date,
-    days.trips_count,
-    days.total_revenue,
-    CAST(days.total_revenue AS DOUBLE) / days.trips_count AS avg_trip_amount,
-    CAST(days.miles AS DOUBLE) / days.trips_count AS avg_trip_distance,
-    CAST(days.minutes AS DOUBLE) / days.trips_count AS avg_trip_duration_minutes
+_DAILY_SUMS = """
+SELECT dates.full_date AS report_date, trips_count, total_revenue, miles, minutes
 FROM (
     SELECT
         pickup_date_id AS date_id,
@@ -36,6 +30,26 @@ FROM (
     GROUP BY pickup_date_id
 ) AS days
 JOIN {dim_date} AS dates USING (date_id)
+"""
+_WITH_RETIRED = """
+SELECT
+    report_date,
+    sum(trips_count) AS trips_count,
+    CAST(sum(total_revenue) AS DECIMAL(28, 4)) AS total_revenue,
+    sum(miles) AS miles,
+    sum(minutes) AS minutes
+FROM ({days} UNION ALL SELECT * FROM {retired})
+GROUP BY report_date
+"""
+_DAILY_REPORT = """
+SELECT
+    report_date,
+    trips_count,
+    total_revenue,
+    CAST(total_revenue AS DOUBLE) / trips_count AS avg_trip_amount,
+    CAST(miles AS DOUBLE) / trips_count AS avg_trip_distance,
+    CAST(minutes AS DOUBLE) / trips_count AS avg_trip_duration_minutes
+FROM ({days})
 ORDER BY report_date
 """
 
@@ -57,9 +71,24 @@ def summed_trips_and_revenue() -> list[Column]:
     return [F.sum("trips_count").alias("trips_count"), exact_sum("total_revenue").alias("total_revenue")]
 
 
-def daily_report(fact: DataFrame, dim_date: DataFrame) -> DataFrame:
+def daily_report_sql(fact: str, dim_date: str, retired: str | None = None) -> str:
+    """The daily report as a query over named relations. `retired` has the `daily_sums` of trips outside `fact`."""
+    days = _DAILY_SUMS.format(fact=fact, dim_date=dim_date)
+    return _DAILY_REPORT.format(days=_WITH_RETIRED.format(days=days, retired=retired) if retired else days)
+
+
+def daily_report(fact: DataFrame, dim_date: DataFrame, retired: DataFrame | None = None) -> DataFrame:
     """Trips, revenue and the average trip per pickup date, in date order."""
-    return fact.sparkSession.sql(DAILY_REPORT_VIEW, fact=fact, dim_date=dim_date)
+    frames = {"fact": fact, "dim_date": dim_date} | ({} if retired is None else {"retired": retired})
+    return fact.sparkSession.sql(daily_report_sql(*(f"{{{name}}}" for name in frames)), **frames)
+
+
+def daily_sums(fact: DataFrame) -> DataFrame:
+    """What the daily report needs of each pickup date: its trips and their summed revenue, `miles` and `minutes`."""
+    days = fact.groupBy("pickup_date_id").agg(
+        *trips_and_revenue(), F.sum("trip_distance").alias("miles"), F.sum("trip_duration_minutes").alias("minutes")
+    )
+    return days.select(date_of_key("pickup_date_id").alias("report_date"), *days.columns[1:])
 
 
 def daily_totals(trips: DataFrame) -> DataFrame:

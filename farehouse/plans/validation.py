@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farehouse.functions.arithmetic import all_of, exact_sum
-from farehouse.operators.frames import fan_out, side_by_side
+from farehouse.operators.frames import fan_out, side_by_side, union_all
 from farehouse.period import Period
 
 
@@ -14,29 +14,48 @@ def _gate() -> dict[str, Column]:
     return {**not_empty, "dates_out_of_range": F.col("dates_out_of_range") == 0}
 
 
-def validation_metrics(
-    staged: DataFrame, fact: DataFrame, report: DataFrame, audit: DataFrame, period: Period
-) -> DataFrame:
-    """One row: the five counts that the gate checks, the report's revenue, and whether all checks `passed`."""
-    in_period = period.contains(F.col("report_date").cast("timestamp_ntz"))
+def report_agreement(report: DataFrame, stored_days: DataFrame, period: Period) -> DataFrame:
+    """One row about a daily report: its size and revenue, its dates outside the period, and its `differing_days`.
+
+    A day differs if only the report or only `stored_days` has it, or if their trips or revenue are not the same.
+    """
+    sides = union_all(
+        days.select("report_date", "trips_count", "total_revenue", F.lit(sign).alias("sign"))
+        for days, sign in ((report, 1), (stored_days, -1))
+    )
+    reported, sign = F.col("sign") == 1, F.col("sign")
+    balanced = all_of(F.sum(sign * F.col(name)).eqNullSafe(0) for name in ("trips_count", "total_revenue"))
+    days = sides.groupBy("report_date").agg(
+        F.count_if(reported).alias("rows"),
+        F.sum(F.when(reported, F.col("total_revenue"))).alias("revenue"),
+        (balanced & (F.count_if(reported) == 1) & F.bool_or(~reported)).alias("agrees"),
+    )
+    outside = ~period.contains(F.col("report_date").cast("timestamp_ntz"))
+    totals = days.agg(
+        F.zeroifnull(F.sum("rows")).alias("mart_rows"),
+        F.zeroifnull(F.sum(F.when(outside, F.col("rows")))).alias("dates_out_of_range"),
+        exact_sum("revenue").alias("view_revenue"),
+        F.count_if(~F.col("agrees")).alias("differing_days"),
+    )
+    return totals.withColumn("passed", F.expr("mart_rows > 0 AND dates_out_of_range = 0 AND differing_days = 0"))
+
+
+def validation_metrics(staged: DataFrame, fact: DataFrame, audit: DataFrame, agreement: DataFrame) -> DataFrame:
+    """One row: the gate's five counts, the revenue and `differing_days` of `report_agreement`, and the verdict."""
     metrics = side_by_side(
         staged.agg(F.count("*").alias("staging_rows")),
         fact.agg(F.count("*").alias("fact_rows")),
         audit.agg(F.count("*").alias("quality_rows")),
-        report.agg(
-            F.count("*").alias("mart_rows"),
-            F.count_if(~in_period).alias("dates_out_of_range"),
-            exact_sum("total_revenue").alias("total_revenue"),
-        ),
+        agreement.withColumnRenamed("view_revenue", "total_revenue"),
     )
-    return metrics.select(*_gate(), "total_revenue", all_of(_gate().values()).alias("passed"))
+    passed = all_of([*_gate().values(), F.col("passed")]).alias("passed")
+    return metrics.select(*_gate(), "total_revenue", "differing_days", passed)
 
 
-def validation_checks(metrics: DataFrame) -> DataFrame:
-    """The five checks as rows: `check_no`, `check_name`, the `observed` count and whether it `passed`."""
-    return metrics.select(
-        fan_out(
-            {"check_no": number, "check_name": name, "observed": F.col(name), "passed": satisfied}
-            for number, (name, satisfied) in enumerate(_gate().items(), start=1)
-        )
+def validation_checks(metrics: DataFrame, *also: str) -> DataFrame:
+    """The five checks as rows: `check_no`, `check_name`, the `observed` count and whether it `passed`, then `also`."""
+    checks = (
+        {"check_no": number, "check_name": name, "observed": F.col(name), "passed": satisfied}
+        for number, (name, satisfied) in enumerate(_gate().items(), start=1)
     )
+    return metrics.select(fan_out(checks), *also)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from farehouse.functions.clock import date_key
 from farehouse.functions.fingerprint import TRIP_IDENTITY
-from farehouse.jobs import incremental, star
+from farehouse.jobs import deliveries, incremental, star
 from farehouse.jobs.compaction import compact
 from farehouse.operators.frames import union_all
 from farehouse.period import Period
@@ -61,6 +61,10 @@ GROUP BY dimension, member_id
 """
 
 
+def _origins(store: Store) -> DataFrame:
+    return store.read(TRIP_ORIGINS).select("trip_id", "record_id", "change")
+
+
 def _fact_with_feed_appended(inputs: Inputs) -> Store:
     store = inputs.stored(*STAR)
     incremental.append_new_trips(store, inputs.feed_records(), inputs.zones(), PERIOD)
@@ -70,7 +74,7 @@ def _fact_with_feed_appended(inputs: Inputs) -> Store:
 def append_new_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the feed's trips whose fingerprint the month's fact lacks. The appended trips with their new ids."""
     store = _fact_with_feed_appended(Inputs(spark, data_dir))
-    appended = store.read(FACT).join(store.read(TRIP_ORIGINS), "trip_id")
+    appended = store.read(FACT).join(_origins(store), "trip_id")
     return appended.select("record_id", "trip_id", *_SHOWN)
 
 
@@ -82,6 +86,48 @@ QUALIFY record_id IS NOT NULL AND row_number() OVER (PARTITION BY {sql.FINGERPRI
 """
 
 
+def guarded_fact_writes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Offer each feed delivery to the month's star, then the refused ones again with complete dimensions."""
+    inputs = Inputs(spark, data_dir)
+    store, records = inputs.stored(*STAR), inputs.feed_records()
+
+    def with_stored_rows(attempt: int, verdicts: DataFrame) -> DataFrame:
+        counted = verdicts.join(deliveries.stored_rows(store.current(), records), "source_file", "left")
+        return counted.select(F.lit(attempt).alias("attempt"), "*").fillna(0, "stored_rows")
+
+    verdicts = deliveries.offer_deliveries(store, records, PERIOD)
+    first, refused = with_stored_rows(1, verdicts), deliveries.records_of(records, verdicts, "refused")
+    with store.publishing() as draft:
+        star.extend_dimensions(draft, refused, inputs.zones(), PERIOD)
+    return first.union(with_stored_rows(2, deliveries.offer_deliveries(store, refused, PERIOD)))
+
+
+DELIVERY_OUTCOMES_SQL = f"""
+WITH {sql.FILE}, {sql.FEED},
+known AS (
+    SELECT unnest(['vendor', 'payment', 'zone', 'zone', 'date', 'date']) AS kind, unnest([
+        vendor_id, payment_type_id, {sql.ROUTE}, if(valid, pickup_date_id, NULL), if(valid, dropoff_date_id, NULL)
+    ]) AS id
+    FROM rows_of_file
+),
+needed AS (
+    SELECT record_id, unnest(['vendor', 'payment', 'zone', 'zone', 'date', 'date']) AS kind,
+        unnest([vendor_id, payment_type_id, {sql.ROUTE}, pickup_date_id, dropoff_date_id]) AS id
+    FROM feed_trips
+),
+offers AS (
+    SELECT source_file, count(*) FILTER (valid) AS offered_rows,
+        count(*) FILTER (record_id IN (SELECT record_id FROM needed ANTI JOIN known USING (kind, id))) AS orphan_rows
+    FROM rows_of_feed GROUP BY source_file
+)
+SELECT 1 AS attempt, *, if(orphan_rows > 0, 'refused', 'committed') AS outcome,
+    if(orphan_rows > 0, 0, offered_rows) AS stored_rows
+FROM offers
+UNION ALL
+SELECT 2, source_file, offered_rows, 0, 'committed', offered_rows FROM offers WHERE orphan_rows > 0
+"""
+
+
 def compact_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the feed to the month's fact and rewrite the days that this has scattered. Each day's totals then."""
     store = _fact_with_feed_appended(Inputs(spark, data_dir))
@@ -103,7 +149,7 @@ def upsert_trip_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     store = inputs.stored(*STAR)
     incremental.merge_corrections(store, inputs.feed_records(), inputs.zones(), PERIOD)
-    merged = store.read(FACT).join(store.read(TRIP_ORIGINS), "trip_id", "left")
+    merged = store.read(FACT).join(_origins(store), "trip_id", "left")
     return merged.select(*_SHOWN, "record_id", "change").fillna({"change": "kept"})
 
 

@@ -1,19 +1,23 @@
 """The delivered tables that queries start from."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from farehouse.functions.clock import now
 from farehouse.jobs.star import replace_fact
 from farehouse.jobs.warehouse import Warehouse
-from farehouse.period import OwnMonth, Period
+from farehouse.period import OwnMonth, Period, Timeframe
 from farehouse.plans.dimensions import all_dimensions
 from farehouse.plans.rules import valid_trips
 from farehouse.plans.staging import conform_trips, load_month, stage_feed, stage_trips
-from farehouse.schema import FACT
+from farehouse.schema import DIM_LOCATION, FACT
 from farehouse.sources.paths import scratch_folder, unique_name
-from farehouse.sources.store import Store
+from farehouse.sources.store import Store, run_concurrently
 from farehouse.sources.tables import Table
 from farehouse.sources.trips import FILE_ROW, read_delivery
 from farehouse.sources.zones import conform_zones, read_zone_lookup
@@ -27,9 +31,15 @@ def scratch_store(spark: SparkSession) -> Store:
     return Store(spark, scratch_folder(spark))
 
 
-def scratch_warehouse(spark: SparkSession) -> Warehouse:
-    """A scratch store with catalog layers of its own."""
-    return Warehouse(spark, scratch_folder(spark), prefix=f"scratch_{unique_name()}_")
+@contextmanager
+def scratch_warehouse(spark: SparkSession) -> Iterator[Warehouse]:
+    """A scratch store with catalog layers of its own, which are dropped when the block ends."""
+    warehouse = Warehouse(spark, scratch_folder(spark), prefix=f"scratch_{unique_name()}_")
+    try:
+        yield warehouse
+    finally:
+        for database in warehouse.databases:
+            spark.sql(f"DROP DATABASE IF EXISTS {database} CASCADE")
 
 
 class Inputs:
@@ -73,6 +83,12 @@ class Inputs:
     def archive_trips(self) -> DataFrame:
         return valid_trips(self.archive(), OwnMonth())
 
+    def all_months(self) -> DataFrame:
+        """The archive and the monthly file together, each row with its `load_month` and its place in its file."""
+        archive, latest = (read_delivery(self.spark, self.path(name)) for name in ("trip_archive", "raw_trips"))
+        latest = conform_trips(latest, [F.lit(PERIOD.start).alias("load_month"), FILE_ROW])
+        return conform_trips(archive, [load_month(), FILE_ROW]).unionByName(latest)
+
     def zones(self) -> DataFrame:
         return read_zone_lookup(self.spark, self.path("zone_lookup"))
 
@@ -82,11 +98,17 @@ class Inputs:
     def stored(self, *tables: Table, source: str = "raw_trips", into: Store | None = None) -> Store:
         """A store with the given tables of the star schema, built straight from a delivery."""
         staged = conform_trips(read_delivery(self.spark, self.path(source)), [FILE_ROW])
-        store = into or scratch_store(self.spark)
+        return self.built_from(staged, PERIOD, *tables, into=into)
+
+    def built_from(self, staged: DataFrame, period: Timeframe, *tables: Table, into: Store | None = None) -> Store:
+        """A store with the given tables of the star schema, built from staged rows that know their file row."""
+        store, steps = into or scratch_store(self.spark), []
         with store.publishing() as draft:
-            if wanted := [table for table in tables if table is not FACT]:
-                dimensions = all_dimensions(staged, self.zones(), PERIOD)
-                draft.replace_all({table: dimensions[table] for table in wanted})
             if FACT in tables:
-                replace_fact(draft, valid_trips(staged, PERIOD), now(), FILE_ROW)
+                steps.append(partial(replace_fact, draft, valid_trips(staged, period), now(), FILE_ROW))
+            if wanted := [table for table in tables if table is not FACT]:
+                zones = self.zones() if DIM_LOCATION in wanted else DIM_LOCATION.empty(self.spark)
+                dimensions = all_dimensions(staged, zones, period)
+                steps += [partial(draft.replace, table, dimensions[table]) for table in wanted]
+            run_concurrently(self.spark, steps)
         return store

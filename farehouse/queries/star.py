@@ -5,11 +5,13 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from farehouse.jobs.extracts import export_wide_trips
+from farehouse.operators.frames import materialize
 from farehouse.plans import dimensions
 from farehouse.plans.fact import point_lookups
 from farehouse.queries import shared_sql as sql
 from farehouse.queries.inputs import Inputs, scratch_store, scratch_warehouse
 from farehouse.schema import DIM_DATE, DIM_LOCATION, DIM_PAYMENT_TYPE, DIM_VENDOR, FACT, STAR
+from farehouse.sources.paths import scratch_folder
 from farehouse.sources.zones import read_zone_lookup
 
 LOOKUPS = {"pickup_date_id": 20240115, "payment_type_id": 2, "pickup_location_id": 13, "dropoff_location_id": 124}
@@ -104,9 +106,9 @@ FROM trips
 
 def daily_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips, revenue and the average trip per day, from the catalog's view over the stored fact and dates."""
-    warehouse = scratch_warehouse(spark)
-    Inputs(spark, data_dir).stored(DIM_DATE, FACT, into=warehouse)
-    return spark.table(warehouse.report_view)
+    with scratch_warehouse(spark) as warehouse:
+        Inputs(spark, data_dir).stored(DIM_DATE, FACT, into=warehouse)
+        return materialize(warehouse.read_report())
 
 
 DAILY_REPORT_SQL = f"""
@@ -131,10 +133,10 @@ POINT_LOOKUPS_SQL = f"WITH {sql.FILE}" + " UNION ALL ".join(
 )
 
 
-def wide_trip_export(spark: SparkSession, data_dir: str) -> DataFrame:
+def wide_trip_export(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Export the fact as one flat table, with weekdays and names in place of its six dimension keys."""
-    store = Inputs(spark, data_dir).stored(*STAR)
-    return export_wide_trips(store, store.current().read_all(STAR))
+    star = Inputs(spark, data_dir).stored(*STAR).current().read_all(STAR)
+    return export_wide_trips(star, folder or str(scratch_folder(spark) / "wide_trips"))
 
 
 WIDE_TRIPS_SQL = f"""

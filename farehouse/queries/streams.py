@@ -14,6 +14,7 @@ from farehouse.queries import shared_sql as sql
 from farehouse.queries.inputs import PERIOD, Inputs, scratch_store
 from farehouse.schema import STAR
 from farehouse.sources.store import Release
+from farehouse.sources.tables import Table
 from farehouse.streaming import ingest, live_reports, reversals
 from farehouse.streaming.feed import replay, split_by_receipt
 
@@ -27,6 +28,11 @@ def _replayed(inputs: Inputs, job: Callable[..., Sequence[DataStreamWriter]], *a
     return store.current()
 
 
+def _rows(release: Release, table: Table) -> DataFrame:
+    """A table without the column that only lays it out."""
+    return release.read(table).drop(table.partition_by)
+
+
 def stream_staging_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage feed files as they land. The staging table, with every record exactly once."""
     return _replayed(Inputs(spark, data_dir), ingest.stage_continuously).read(ingest.FEED_STAGING)
@@ -40,7 +46,7 @@ SELECT record_id, received_at, {sql.STAGED_COLUMNS}, source_file FROM rows_of_fe
 
 def stream_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count rule failures while records stream in. Each delivery's counts and verdict."""
-    return _replayed(Inputs(spark, data_dir), live_reports.audit_deliveries, PERIOD).read(live_reports.DELIVERY_AUDIT)
+    return _rows(_replayed(Inputs(spark, data_dir), live_reports.audit_deliveries, PERIOD), live_reports.DELIVERY_AUDIT)
 
 
 FAILURES_BY_DELIVERY_SQL = f"""
@@ -53,7 +59,7 @@ GROUP BY ALL
 
 def stream_daily_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the daily report current from the feed, with late trips revising their pickup day."""
-    return _replayed(Inputs(spark, data_dir), live_reports.report_daily, PERIOD).read(live_reports.LIVE_REPORT)
+    return _rows(_replayed(Inputs(spark, data_dir), live_reports.report_daily, PERIOD), live_reports.LIVE_REPORT)
 
 
 FEED_DAILY_REPORT_SQL = f"""
@@ -81,7 +87,7 @@ DISTINCT_TRIPS_SQL = f"WITH {sql.FEED} SELECT DISTINCT {sql.FINGERPRINT} FROM fe
 
 def stream_trip_upserts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow resends, corrections and reversals. Each trip's latest version, and how many versions it has had."""
-    return _replayed(Inputs(spark, data_dir), ingest.keep_latest_trips).read(ingest.LATEST_TRIPS).drop("pickup_date_id")
+    return _rows(_replayed(Inputs(spark, data_dir), ingest.keep_latest_trips), ingest.LATEST_TRIPS)
 
 
 LATEST_TRIPS_SQL = f"""
@@ -99,7 +105,7 @@ QUALIFY row_number() OVER (trip ORDER BY received_at DESC, record_id DESC) = 1
 def stream_borough_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips and revenue per borough in sliding hours, without the records that came over six hours late."""
     inputs = Inputs(spark, data_dir)
-    return _replayed(inputs, live_reports.follow_boroughs, inputs.zones(), PERIOD).read(live_reports.BOROUGH_WINDOWS)
+    return _rows(_replayed(inputs, live_reports.follow_boroughs, inputs.zones(), PERIOD), live_reports.BOROUGH_WINDOWS)
 
 
 BOROUGH_WINDOWS_SQL = f"""
@@ -138,7 +144,7 @@ WHERE total_amount < 0
 
 def stream_zone_busy_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each zone's spells of pickups that follow each other within ten minutes."""
-    return _replayed(Inputs(spark, data_dir), live_reports.follow_busy_spells, PERIOD).read(live_reports.BUSY_SPELLS)
+    return _rows(_replayed(Inputs(spark, data_dir), live_reports.follow_busy_spells, PERIOD), live_reports.BUSY_SPELLS)
 
 
 BUSY_SPELLS_SQL = f"""

@@ -1,20 +1,23 @@
 """Queries that load, check and recover the warehouse as a whole."""
 
 from contextlib import suppress
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farehouse.functions.arithmetic import exact_sum
 from farehouse.functions.clock import now
-from farehouse.jobs import backfill, star
-from farehouse.jobs.drills import OutageStore, RehearsedOutage
+from farehouse.jobs import backfill, star, validation
+from farehouse.jobs.drills import RehearsedOutage, report_showing, with_outage
 from farehouse.jobs.monthly_load import LoadFailed, MonthlyLoad, TaskOutcome
 from farehouse.jobs.staging import load_staging
+from farehouse.jobs.warehouse import Warehouse
 from farehouse.operators.constraints import constraint_report
-from farehouse.operators.frames import local_frame, side_by_side, union_all
+from farehouse.operators.frames import local_frame, materialize, side_by_side, union_all
 from farehouse.period import Period
 from farehouse.plans.fact import key_ranges
+from farehouse.plans.revenue import daily_totals
 from farehouse.plans.staging import stage_trips
 from farehouse.plans.validation import validation_checks
 from farehouse.queries import shared_sql as sql
@@ -23,6 +26,8 @@ from farehouse.schema import AUDIT, DIM_LOCATION, DIM_VENDOR, FACT, STAGING, STA
 from farehouse.sources.store import Store
 from farehouse.sources.trips import read_delivery
 
+MONTH_BEFORE = date(2023, 12, 1)
+
 
 def _load(store: Store, inputs: Inputs) -> None:
     load_staging(store, inputs.path("raw_trips"))
@@ -34,16 +39,16 @@ def _outcomes(store: Store, inputs: Inputs, resume: bool = False) -> list[TaskOu
     try:
         return MonthlyLoad(inputs.path("raw_trips"), inputs.path("zone_lookup"), PERIOD).run(store, resume)
     except LoadFailed as failure:
-        if not isinstance(failure.__cause__, (star.ValidationFailed, RehearsedOutage)):
+        if not isinstance(failure.__cause__, (validation.ValidationFailed, RehearsedOutage)):
             raise
         return failure.outcomes
 
 
 def run_monthly_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage, build and validate the month. One row of counts and revenue from the stored tables, and the verdict."""
-    warehouse = scratch_warehouse(spark)
-    _outcomes(warehouse, Inputs(spark, data_dir))
-    return star.warehouse_metrics(warehouse.current(), PERIOD)
+    with scratch_warehouse(spark) as warehouse:
+        _outcomes(warehouse, Inputs(spark, data_dir))
+        return materialize(validation.warehouse_metrics(warehouse, PERIOD).drop("differing_days"))
 
 
 LOAD_METRICS_SQL = f"""
@@ -77,14 +82,14 @@ SELECT 'data_quality_results', 7, 1, 7
 
 def validate_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """The gate's five checks on the loaded month, against the whole month and against its first half."""
-    store = scratch_store(spark)
-    _load(store, Inputs(spark, data_dir))
-    return union_all(
-        validation_checks(star.warehouse_metrics(store.current(), period)).select(
-            F.lit(period.end).alias("period_end"), "*"
-        )
-        for period in (PERIOD, Period(PERIOD.start, MID_MONTH))
-    )
+    with scratch_warehouse(spark) as warehouse:
+        _load(warehouse, Inputs(spark, data_dir))
+
+        def checks(period: Period) -> DataFrame:
+            metrics = validation.warehouse_metrics(warehouse, period)
+            return validation_checks(metrics).select(F.lit(period.end).alias("period_end"), "*")
+
+        return materialize(union_all(map(checks, (PERIOD, Period(PERIOD.start, MID_MONTH)))))
 
 
 VALIDATION_CHECKS_SQL = f"""
@@ -107,20 +112,59 @@ FROM (
 """
 
 
-def warehouse_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every key, foreign key and required column of the stored star schema, with the rows that break it."""
-    return constraint_report(Inputs(spark, data_dir).stored(*STAR).current().read_all(STAR))
+def check_published_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A drill that checks the report view as published, while it shows the month before, and while it is empty."""
+    inputs = Inputs(spark, data_dir)
+    stale = daily_totals(inputs.archive_trips().where(F.col("load_month") == MONTH_BEFORE))
+    with scratch_warehouse(spark) as warehouse:
+        _load(warehouse, inputs)
+
+        def check(state: str) -> DataFrame:
+            verdict = validation.check_published_report(warehouse, PERIOD)
+            return materialize(verdict.select(F.lit(state).alias("state"), "*"))
+
+        verdicts = [check("current")]
+        for state, shown in (("stale", stale), ("empty", stale.limit(0))):
+            with report_showing(warehouse, shown):
+                verdicts.append(check(state))
+    return union_all(verdicts)
+
+
+REPORT_VERDICTS_SQL = f"""
+WITH {sql.FILE}, {sql.ARCHIVE}
+SELECT
+    'current' AS state, count(DISTINCT pickup_date) AS mart_rows, 0::BIGINT AS dates_out_of_range,
+    sum(total_amount)::DECIMAL(28, 4) AS view_revenue, 0::BIGINT AS differing_days, mart_rows > 0 AS passed
+FROM trips
+UNION ALL
+SELECT
+    'stale', count(DISTINCT pickup_date), count(DISTINCT pickup_date), sum(total_amount)::DECIMAL(28, 4),
+    count(DISTINCT pickup_date) + (SELECT count(DISTINCT pickup_date) FROM trips), false
+FROM archive_trips WHERE load_month = DATE '{MONTH_BEFORE}'
+UNION ALL
+SELECT 'empty', 0, 0, NULL, count(DISTINCT pickup_date), false FROM trips
+"""
+
+
+def warehouse_constraints(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
+    """Every key, required column and length limit of the star schema and its audit, with the rows that break it.
+
+    The month is loaded first, unless a `store` is given to be audited as it is.
+    """
+    if store is None:
+        _load(store := scratch_store(spark), Inputs(spark, data_dir))
+    return constraint_report(store.current().read_all([AUDIT, *STAR]))
 
 
 def recreate_warehouse_layers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set up the three layers and insert the monthly file into staging, twice over. What the catalog then holds."""
-    warehouse = scratch_warehouse(spark)
     delivered = read_delivery(spark, Inputs(spark, data_dir).path("raw_trips"))
-    for _ in range(2):
-        warehouse.recreate()
-        with warehouse.publishing() as draft:
-            draft.append(STAGING, stage_trips(delivered, now()))
-    return warehouse.relations()
+    with scratch_warehouse(spark) as warehouse:
+        for _ in range(2):
+            warehouse.recreate()
+            with warehouse.publishing() as draft:
+                draft.append(STAGING, stage_trips(delivered, now()))
+        return materialize(warehouse.relations())
 
 
 FRESH_RELATIONS_SQL = """
@@ -140,25 +184,27 @@ FROM (
 
 def warehouse_refresh_rollback(spark: SparkSession, data_dir: str) -> DataFrame:
     """A drill of three refreshes, of which the second dies while writing the fact. What readers see after each."""
-    inputs, store = Inputs(spark, data_dir), scratch_store(spark)
+    inputs = Inputs(spark, data_dir)
 
-    def refresh(run_no: int, through: Store) -> DataFrame:
-        before = store.current().number
+    def refresh(run_no: int, warehouse: Warehouse) -> DataFrame:
+        before = warehouse.current().number
         with suppress(RehearsedOutage):
-            star.load_warehouse(through, inputs.path("zone_lookup"), PERIOD)
-        seen = store.current()
+            star.load_warehouse(warehouse, inputs.path("zone_lookup"), PERIOD)
+        seen = {table: spark.table(warehouse.name_of(table)) for table in (AUDIT, DIM_VENDOR, DIM_LOCATION, FACT)}
         figures = side_by_side(
-            seen.read(AUDIT).agg(F.max("checked_rows").alias("checked_rows")),
-            seen.read(DIM_VENDOR).agg(F.count("*").alias("vendor_rows")),
-            seen.read(DIM_LOCATION).agg(F.count("*").alias("location_rows")),
-            seen.read(FACT).agg(F.count("*").alias("fact_rows"), exact_sum("total_amount").alias("total_revenue")),
+            seen[AUDIT].agg(F.max("checked_rows").alias("checked_rows")),
+            seen[DIM_VENDOR].agg(F.count("*").alias("vendor_rows")),
+            seen[DIM_LOCATION].agg(F.count("*").alias("location_rows")),
+            seen[FACT].agg(F.count("*").alias("fact_rows"), exact_sum("total_amount").alias("total_revenue")),
         )
-        return figures.select(F.lit(run_no).alias("run_no"), F.lit(seen.number > before).alias("published"), "*")
+        published = F.lit(warehouse.current().number > before).alias("published")
+        return materialize(figures.select(F.lit(run_no).alias("run_no"), published, "*"))
 
-    load_staging(store, inputs.path("raw_trips"))
-    first = refresh(1, store)
-    load_staging(store, inputs.path("trip_feed"))
-    return union_all([first, refresh(2, OutageStore(store, FACT)), refresh(3, store)])
+    with scratch_warehouse(spark) as warehouse:
+        load_staging(warehouse, inputs.path("raw_trips"))
+        first = refresh(1, warehouse)
+        load_staging(warehouse, inputs.path("trip_feed"))
+        return union_all([first, refresh(2, with_outage(warehouse, FACT)), refresh(3, warehouse)])
 
 
 _VISIBLE_FIGURES = """
@@ -178,9 +224,10 @@ UNION ALL SELECT 3, true, {_VISIBLE_FIGURES} FROM rows_of_feed
 
 def resume_monthly_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """A drill in which the monthly load dies in its second task and is resumed. Each task's fate in both attempts."""
-    inputs, store = Inputs(spark, data_dir), scratch_store(spark)
-    stopped = _outcomes(OutageStore(store, FACT), inputs)
-    resumed = _outcomes(Store(spark, store.root), inputs, resume=True)
+    inputs = Inputs(spark, data_dir)
+    with scratch_warehouse(spark) as warehouse:
+        stopped = _outcomes(with_outage(warehouse, FACT), inputs)
+        resumed = _outcomes(Warehouse(spark, warehouse.root, warehouse.prefix), inputs, resume=True)
     rows = [(attempt, *task) for attempt, tasks in ((1, stopped), (2, resumed)) for task in tasks]
     return local_frame(spark, rows, "attempt int, task_name string, status string, output_rows bigint")
 

@@ -1,6 +1,7 @@
 """The staging table and the star schema."""
 
-from farehouse.functions.arithmetic import MEASURE, MINUTES
+from farehouse.functions.arithmetic import MEASURE, MEASURE_SUM, MINUTES
+from farehouse.functions.fingerprint import TRIP_IDENTITY
 from farehouse.sources.tables import Table
 
 STAGED_PICKUP = "tpep_pickup_datetime"
@@ -152,8 +153,34 @@ AUDIT = Table(
     max_lengths={"check_name": 255, "check_status": 50},
 )
 
-# The feed record behind each fact row that came from one, and whether it was `inserted` or `updated` a trip.
-TRIP_ORIGINS = Table("dwh", "trip_origins", {"trip_id": "bigint", "record_id": "bigint", "change": "string"})
+# A log of the feed records that have changed the fact: the row that each `inserted` or `updated`, or none if it is
+# `withdrawn`. A `merged` record has taken the place of all earlier rows of its trip; an appended one has not.
+TRIP_ORIGINS = Table(
+    "dwh",
+    "trip_origins",
+    {
+        "trip_id": "bigint",
+        **RECEIPT_COLUMNS,
+        "change": "string",
+        "merged": "boolean",
+        **{name: FACT.columns[name] for name in (*TRIP_IDENTITY, "pickup_date_id")},
+    },
+    partition_by="pickup_date_id",
+)
+
+# Trips that have left the fact for cold storage, and what the daily report needs of them.
+COLD_TRIPS = Table("dwh", "cold_trips", FACT.columns, partition_by="pickup_date_id")
+RETIRED_DAYS = Table(
+    "mart",
+    "retired_days",
+    {
+        "report_date": "date",
+        "trips_count": "bigint",
+        "total_revenue": MEASURE_SUM,
+        "miles": MEASURE_SUM,
+        "minutes": "decimal(27,2)",
+    },
+)
 
 DIMENSIONS = (DIM_DATE, DIM_VENDOR, DIM_PAYMENT_TYPE, DIM_LOCATION)
 STAR = (*DIMENSIONS, FACT)

@@ -1,11 +1,14 @@
 """Name a release's tables in the Spark catalog, so that plain SQL can query them.
 
-The catalog entries are external: creating or dropping one never touches data.
+The catalog entries are external: creating, moving or dropping one never touches data.
 """
 
+from dataclasses import dataclass, field
+
 from pyspark.sql import SparkSession
 
-from farehouse.sources.store import WRITE_ID, Release, partition_of
+from farehouse.sources.paths import unique_name
+from farehouse.sources.store import WRITE_ID, Release
 from farehouse.sources.tables import Table
 
 
@@ -14,54 +17,97 @@ def sql_text(value: object) -> str:
     return "'" + str(value).replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def drop_relation(spark: SparkSession, name: str) -> None:
-    """Drop a view or an external table. A managed table is refused, because its files would go with it."""
+def relation_kind(spark: SparkSession, name: str) -> str | None:
+    """VIEW, TABLE or None. A managed table is refused, because its files would go with it when it is dropped."""
     if not spark.catalog.tableExists(name):
-        return
+        return None
     kind = spark.catalog.getTable(name).tableType
     if kind == "MANAGED":
         raise ValueError(f"{name} is a managed table that this warehouse did not create")
-    spark.sql(f"DROP {'VIEW' if kind == 'VIEW' else 'TABLE'} {name}")
+    return "VIEW" if kind == "VIEW" else "TABLE"
+
+
+def drop_relation(spark: SparkSession, name: str) -> None:
+    if kind := relation_kind(spark, name):
+        spark.sql(f"DROP {kind} {name}")
+
+
+@dataclass
+class _Backing:
+    """A hidden table with one partition for each of its folders."""
+
+    name: str
+    ddl: str
+    folders: set[str] = field(default_factory=set)
 
 
-def register_table(release: Release, table: Table, name: str) -> None:
-    """Point `name` at the table's folders in `release`.
+class Catalog:
+    """Points public names at releases, each with a single statement.
 
-    The catalog holds one location per partition. While appends have left a partition in several folders, `name`
-    is a view over `<name>_parts`, which is partitioned by write as well.
+    A name is a table while its rows lie in one plain folder, and is moved by changing its location. From the time
+    that it needs partitions it is a view of a *backing* table in the database `hidden`. There are two of those for
+    each table. The one that is not on show is brought up to date with only the folders that have changed.
     """
-    spark = release.store.spark
-    folders = release.folders(table)
-    keys = [table.partition_by] if table.partition_by else []
-    locations = len({partition_of(folder) for folder in folders}) if keys else 1
-    if len(folders) <= locations:
-        _swap_in(release, table, name, keys)
-        drop_relation(spark, f"{name}_parts")
-    else:
-        _swap_in(release, table, f"{name}_parts", [WRITE_ID, *keys])
-        drop_relation(spark, name)
-        spark.sql(f"CREATE VIEW {name} AS SELECT * EXCEPT ({WRITE_ID}) FROM {name}_parts")
-
-
-def _swap_in(release: Release, table: Table, name: str, keys: list[str]) -> None:
-    """Build the entry under another name and then rename it, so that no query sees half of its partitions."""
-    spark = release.store.spark
-    home = release.store.home(table)
-    folders = release.folders(table)
-    pending = f"{name}_next"
-    columns = f"{table.ddl}, {WRITE_ID} string" if WRITE_ID in keys else table.ddl
-    layout = f"PARTITIONED BY ({', '.join(keys)})" if keys else ""
-    location = home / folders[0] if folders and not keys else (home / "empty").mkdir()
-
-    drop_relation(spark, pending)
-    spark.sql(f"CREATE TABLE {pending} ({columns}) USING parquet {layout} LOCATION {sql_text(location)}")
-    if keys and folders:
-        spark.sql(f"ALTER TABLE {pending} ADD " + " ".join(_partition(str(home), f, keys) for f in folders))
-    drop_relation(spark, name)
-    spark.sql(f"ALTER TABLE {pending} RENAME TO {name}")
-
-
-def _partition(home: str, folder: str, keys: list[str]) -> str:
-    values = dict(part.split("=") for part in folder.split("/"))
-    spec = ", ".join(f"{key} = {sql_text(values[key])}" for key in keys)
-    return f"PARTITION ({spec}) LOCATION {sql_text(f'{home}/{folder}')}"
+
+    def __init__(self, spark: SparkSession, hidden: str):
+        self.spark = spark
+        self.hidden = hidden
+        self._backings: dict[str, list[_Backing]] = {}
+
+    def prepare(self, release: Release, table: Table, shown: Release) -> str:
+        """A query for a table as of `release`. Whatever shows the release `shown` stays as it is."""
+        folders = set(release.folders(table))
+        if not folders:
+            nulls = (f"CAST(NULL AS {sql_type}) AS `{column}`" for column, sql_type in table.columns.items())
+            return f"SELECT {', '.join(nulls)} WHERE false"
+        backings = self._backings.setdefault(table.name, [])
+        backing = next((each for each in backings if (each.ddl, each.folders) == (table.ddl, folders)), None)
+        if backing is None:
+            spare = next((each for each in backings if each.folders != set(shown.folders(table))), None)
+            if spare:
+                # Forgotten until it is complete, so that a failure midway leaves nothing that looks usable.
+                backings.remove(spare)
+            backing = self._filled(spare, release, table)
+            backings.append(backing)
+        return f"SELECT {', '.join(f'`{column}`' for column in table.columns)} FROM {backing.name}"
+
+    def statements(self, release: Release, table: Table, name: str, shown: Release) -> list[str]:
+        """Prepare whatever `name` needs to show a table as of `release`, and return the SQL that switches it."""
+        kind, folders = relation_kind(self.spark, name), release.folders(table)
+        drop = [f"DROP TABLE {name}"] if kind == "TABLE" else []
+        if kind == "VIEW" or len(folders) > 1 or (folders and table.partition_by):
+            return [*drop, f"CREATE OR REPLACE VIEW {name} AS {self.prepare(release, table, shown)}"]
+        home = release.store.home(table)
+        location = sql_text(home / folders[0] if folders else (home / "empty").mkdir())
+        if kind and self.spark.table(name).dtypes == list(table.columns.items()):
+            return [f"ALTER TABLE {name} SET LOCATION {location}"]
+        return [*drop, f"CREATE TABLE {name} ({table.ddl}) USING parquet LOCATION {location}"]
+
+    def drop_strays(self) -> None:
+        """Drop the backing tables that earlier processes or failures have left. No name may still show one."""
+        known = {backing.name.lower() for backings in self._backings.values() for backing in backings}
+        for found in self.spark.sql(f"SHOW TABLES IN {self.hidden}").collect():
+            if not found.isTemporary and (name := f"{self.hidden}.{found.tableName}".lower()) not in known:
+                drop_relation(self.spark, name)
+
+    def _filled(self, backing: _Backing | None, release: Release, table: Table) -> _Backing:
+        home, folders = release.store.home(table), set(release.folders(table))
+        if backing is None or backing.ddl != table.ddl:
+            backing = _Backing(f"{self.hidden}.{table.name}_{unique_name()}", table.ddl)
+            keys = ", ".join(filter(None, [WRITE_ID, table.partition_by]))
+            self.spark.sql(
+                f"CREATE TABLE {backing.name} ({table.ddl}, {WRITE_ID} string) USING parquet"
+                f" PARTITIONED BY ({keys}) LOCATION {sql_text((home / 'empty').mkdir())}"
+            )
+        if gone := sorted(backing.folders - folders):
+            self.spark.sql(f"ALTER TABLE {backing.name} DROP {', '.join(map(_partition, gone))}")
+        if new := sorted(folders - backing.folders):
+            added = (f"{_partition(folder)} LOCATION {sql_text(f'{home}/{folder}')}" for folder in new)
+            self.spark.sql(f"ALTER TABLE {backing.name} ADD {' '.join(added)}")
+        backing.folders = folders
+        return backing
+
+
+def _partition(folder: str) -> str:
+    values = (part.split("=") for part in folder.split("/"))
+    return f"PARTITION ({', '.join(f'{key} = {sql_text(value)}' for key, value in values)})"

@@ -29,11 +29,12 @@ class Database:
 
     @classmethod
     def from_settings(cls, spark: SparkSession) -> "Database":
-        """The database at `spark.farehouse.jdbc.url`. Settings beside it, such as `user`, become properties."""
+        """The database at `spark.farehouse.jdbc.url`. Beside it may stand `maxConnections`, and properties."""
         settings = {key.removeprefix(SETTINGS): value for key, value in spark.conf.getAll.items() if SETTINGS in key}
         if "url" not in settings:
             raise ValueError(f"Set {SETTINGS}url to a database that all executors can reach")
-        return cls(settings.pop("url"), settings)
+        url, connections = settings.pop("url"), settings.pop("maxConnections", cls.max_connections)
+        return cls(url, settings, int(connections))
 
     def replace_rows(self, table: str, rows: DataFrame) -> None:
         """Replace a table's rows and keep its definition; create it first if it is absent.
@@ -45,7 +46,8 @@ class Database:
         self._append(table, rows.limit(0))
         self._append(side_table, rows.limit(0))
         try:
-            self._append(side_table, rows)
+            # Spark would otherwise run the whole scan and conversion in as few tasks as there are connections.
+            self._append(side_table, rows.repartition(self.max_connections))
             self._take_over(rows, side_table, table)
         finally:
             with self.transaction(rows.sparkSession) as statement:

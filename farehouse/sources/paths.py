@@ -31,6 +31,13 @@ class StoragePath:
     def __truediv__(self, name: str) -> StoragePath:
         return StoragePath(self._spark, f"{self._location}/{name}")
 
+    @property
+    def name(self) -> str:
+        return self._location.rpartition("/")[2]
+
+    def parent(self) -> StoragePath:
+        return StoragePath(self._spark, self._path.getParent().toString())
+
     def absolute(self) -> StoragePath:
         return StoragePath(self._spark, self._files.makeQualified(self._path).toString())
 
@@ -78,8 +85,20 @@ class OwnFolder(StoragePath):
     """A folder under a fresh name. Having been made by this run, it is the only kind that may be removed."""
 
     def __init__(self, parent: StoragePath, prefix: str):
-        self.name = prefix + unique_name()
-        super().__init__(parent._spark, f"{parent}/{self.name}")
+        super().__init__(parent._spark, f"{parent}/{prefix}{unique_name()}")
+
+    def take_place_of(self, target: StoragePath) -> None:
+        """Give this folder the target's name. What had that name is kept beside it, and put back on failure."""
+        earlier = target._path.suffix(f".replaced-{unique_name()}")
+        if target.exists() and not self._files.rename(target._path, earlier):
+            raise OSError(f"Could not set {target} aside")
+        try:
+            if not self._files.rename(self._path, target._path):
+                raise OSError(f"Could not rename {self} to {target}")
+        except BaseException:
+            if self._files.exists(earlier) and not target.exists():
+                self._files.rename(earlier, target._path)
+            raise
 
     def remove(self) -> None:
         self._files.delete(self._path, True)

@@ -4,16 +4,17 @@ Every write goes to a new folder, `<layer>/<table>/write_id=<id>[/<partition>]`.
 numbered JSON file that lists each table's columns and folders, and readers see the latest one. A job that fails
 before writing that file has therefore changed nothing, and a reader in mid-query never loses its files.
 
-Jobs may run side by side as long as they change different tables. Published folders are never removed here; see
-`superseded_folders`.
+One process writes to a store at a time. Its jobs, such as several streams, may run side by side as long as they change
+different tables. Published folders are never removed here; see `superseded_folders`.
 """
 
 from __future__ import annotations
 
 import json
-from collections.abc import Collection, Iterable, Iterator, Mapping
+from collections.abc import Callable, Collection, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from functools import partial
 from threading import Lock
 from typing import Any
 
@@ -34,6 +35,14 @@ def partition_of(folder: str) -> str:
     return folder.rpartition("=")[2]
 
 
+def run_concurrently(spark: SparkSession, steps: Iterable[Callable[[], object]]) -> None:
+    """Run independent steps as concurrent jobs, so that small ones do not leave the cluster idle."""
+    with ThreadPoolExecutor() as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    for step in running:
+        step.result()
+
+
 class WriteConflict(RuntimeError):
     """Another job published a change to the same table first. The job that gets this can simply run again."""
 
@@ -68,15 +77,22 @@ class Release:
     def read_all(self, tables: Iterable[Table]) -> dict[Table, DataFrame]:
         return {table: self.read(table) for table in tables}
 
-    def read_folders(self, table: Table, folders: list[str], position: str | None = None) -> DataFrame:
+    def read_folders(
+        self, table: Table, folders: list[str], position: str | None = None, folder: str | None = None
+    ) -> DataFrame:
+        """The rows in some of a table's folders. `folder` names an extra column for the one that holds each row."""
         spark = self.store.spark
         home = str(self.store.home(table))
         if folders:
             reader = spark.read.schema(f"{table.ddl}, {WRITE_ID} string").option("basePath", home)
             rows, place = reader.parquet(*(f"{home}/{name}" for name in folders)), F.col("_metadata.row_index")
         else:
-            rows, place = table.empty(spark), F.lit(0)
-        return rows.select(*table.columns, *([place.alias(position)] if position else []))
+            rows, place = table.empty(spark).withColumn(WRITE_ID, F.lit("")), F.lit(0)
+        extras = [place.alias(position)] if position else []
+        if folder:
+            levels = (F.concat(F.lit(f"{key}="), key) for key in (WRITE_ID, table.partition_by) if key)
+            extras.append(F.concat_ws("/", *levels).alias(folder))
+        return rows.select(*table.columns, *extras)
 
 
 class Draft(Release):
@@ -102,7 +118,11 @@ class Draft(Release):
 
     def clear(self, table: Table, partitions: Collection | None = None) -> None:
         """Leave a table, or some of its partitions, out of this release."""
-        if dropped := set(self.folders(table, partitions)):
+        self.drop(table, self.folders(table, partitions))
+
+    def drop(self, table: Table, folders: Collection[str]) -> None:
+        """Leave some of a table's folders out of this release."""
+        if dropped := set(folders):
             self._list(table, [folder for folder in self.folders(table) if folder not in dropped])
 
     def replace(self, table: Table, rows: DataFrame, partitions: Collection | None = None) -> None:
@@ -111,14 +131,7 @@ class Draft(Release):
         self.append(table, rows)
 
     def replace_all(self, contents: Mapping[Table, DataFrame]) -> None:
-        """Replace several tables with concurrent jobs, so that small ones do not leave the cluster idle."""
-        with ThreadPoolExecutor() as pool:
-            writes = [
-                pool.submit(inheritable_thread_target(self.store.spark)(self.replace), table, rows)
-                for table, rows in contents.items()
-            ]
-        for write in writes:
-            write.result()
+        run_concurrently(self.store.spark, (partial(self.replace, *change) for change in contents.items()))
 
     def discard(self) -> None:
         for folder in self._made:
@@ -136,6 +149,7 @@ class Store:
         self.spark = spark
         self.root = StoragePath(spark, str(root)).absolute()
         published = (name for name in (self.root / "releases").names() if name.endswith(".json"))
+        self.new_draft: Callable[[Release], Draft] = Draft
         self._publishing = Lock()
         self._latest = max((int(name.removesuffix(".json")) for name in published), default=0)
 
@@ -163,14 +177,15 @@ class Store:
     @contextmanager
     def publishing(self) -> Iterator[Draft]:
         """Yield a draft, and publish it unless the block raises."""
-        draft = self._new_draft()
+        draft = self.new_draft(self.current())
         try:
             with preferring(self.spark, COMPILABLE_CODE):
                 yield draft
         except BaseException:
             draft.discard()
             raise
-        self._publish(draft)
+        with self._publishing:
+            self._publish(draft)
 
     def superseded_folders(self, table: Table) -> list[str]:
         """Write folders that the current release does not use, for a retention policy to expire."""
@@ -178,15 +193,24 @@ class Store:
         in_use = {folder.partition("/")[0] for folder in self.current().folders(table)}
         return [f"{home}/{name}" for name in home.names() if name.startswith(WRITE_ID) and name not in in_use]
 
-    def _new_draft(self) -> Draft:
-        return Draft(self.current())
-
     def _publish(self, draft: Draft) -> None:
-        with self._publishing:
-            latest = self.current()
+        latest = self.current()
+        file, text = self._release_file(latest.number + 1), None
+        try:
             tables = _merged(draft.base.tables, draft.tables, latest.tables)
             notes = _merged(draft.base.notes, draft.notes, latest.notes)
-            self._release_file(latest.number + 1).create_text(json.dumps({"tables": tables, "notes": notes}, indent=1))
+            text = json.dumps({"tables": tables, "notes": notes}, indent=1)
+            self._commit(Release(self, latest.number + 1, tables, notes), partial(file.create_text, text))
+        except BaseException as error:
+            # An interruption may come just after the file has appeared, and then the draft's folders are in use.
+            if not (file.exists() and file.read_text() == text):
+                draft.discard()
+            if isinstance(error, FileExistsError):
+                raise WriteConflict(f"Another process is writing to {self.root}") from error
+            raise
+
+    def _commit(self, release: Release, write_file: Callable[[], None]) -> None:
+        write_file()
 
     def _release_file(self, number: int) -> StoragePath:
         return self.root / f"releases/{number:08}.json"

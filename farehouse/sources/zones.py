@@ -59,12 +59,15 @@ def read_zone_csv(spark: SparkSession, path: str) -> ZoneCsv:
     text = spark.read.text(path)
     header = _first_line(spark, text.inputFiles())
     line = F.col("line_text")
-    lines = text.toDF("line_text").where(~line.isin("", header))
+    filled = text.toDF("line_text").where(line != "")
+    # Only one line is the header. Any other like it is malformed, since its id is no number.
+    headers = filled.where(line == header)
+    lines, repeated_headers = filled.where(line != header), headers.exceptAll(headers.distinct())
 
     names = next(csv.reader([header]), []) if re.fullmatch(_RECORD, header) else []
     if not set(CSV_NAMES.values()) <= set(names):
         log.warning("The header of %s lacks one of %s", path, ", ".join(CSV_NAMES.values()))
-        return ZoneCsv(DIM_LOCATION.empty(spark), lines)
+        return ZoneCsv(DIM_LOCATION.empty(spark), lines.union(repeated_headers))
 
     fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"))
     cells = {column: _cell_text(F.get(fields, names.index(name))) for column, name in CSV_NAMES.items()}
@@ -73,7 +76,7 @@ def read_zone_csv(spark: SparkSession, path: str) -> ZoneCsv:
     zones = lines.where(well_formed).select(
         location_id.alias("location_id"), *(null_if_missing(cells[name]).alias(name) for name in ZONE_TEXTS)
     )
-    return ZoneCsv(zones, lines.where(~well_formed))
+    return ZoneCsv(zones, lines.where(~well_formed).union(repeated_headers))
 
 
 def _first_line(spark: SparkSession, files: list[str]) -> str:

@@ -1,5 +1,6 @@
 """Structured Streaming jobs over the live feed.
 
 None uses a watermark: a valid trip counts however late it comes, and one record with a wild clock must not make
-others look late. State is bounded by the period instead; a new period starts new streams.
+others look late. A job that takes a period is a stream of its own for each period, with its own checkpoint and state.
+It reads the landing folder from the start, and leaves the rows of other periods as they are.
 """

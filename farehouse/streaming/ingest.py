@@ -1,14 +1,18 @@
 """Streams that store trips. Each takes the staged records of `read_feed` and returns its sinks."""
 
-from pyspark.sql import DataFrame
+import math
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from farehouse.functions.arithmetic import all_present
-from farehouse.functions.clock import date_key, now
+from farehouse.functions.clock import calendar_date, now
 from farehouse.functions.fingerprint import TRIP_IDENTITY
 from farehouse.jobs.star import append_fact, extend_dimensions
-from farehouse.operators.frames import cached
+from farehouse.jobs.warehouse import SETUP_NUMBER
+from farehouse.operators.frames import cached, collect_bounded, distinct_values, union_all
+from farehouse.operators.joins import lookup_join
 from farehouse.period import Period
 from farehouse.plans.reconciliation import FINGERPRINT_COLUMNS
 from farehouse.plans.rules import valid_trips, with_fact_names
@@ -21,28 +25,27 @@ from farehouse.schema import (
     TRIP_COLUMNS,
     fact_columns,
 )
-from farehouse.sources.store import Draft, Store
+from farehouse.sources.store import Draft, Store, partition_of
 from farehouse.sources.tables import Table
-from farehouse.streaming.sinks import append_to, publish_batches, upsert_into
+from farehouse.streaming.sinks import append_to, publish_batches
 
 _CORRECTABLE = ("payment_type_id", "tip_amount", "total_amount")
 
 FEED_STAGING = Table("staging", "stg_feed_records", {**RECEIPT_COLUMNS, **TRIP_COLUMNS, "source_file": "string"})
 DISTINCT_TRIPS = Table("dwh", "distinct_trips", fact_columns(*FINGERPRINT_COLUMNS))
-LATEST_TRIPS = Table(
-    "dwh",
-    "latest_trips",
-    {
-        **fact_columns(*TRIP_IDENTITY),
-        **RECEIPT_COLUMNS,
-        **fact_columns(*_CORRECTABLE),
-        "versions": "bigint",
-        "first_received_at": "timestamp_ntz",
-        "pickup_date_id": "int",
-    },
-    key=TRIP_IDENTITY,
-    partition_by="pickup_date_id",
-)
+_LATEST = {
+    **fact_columns(*TRIP_IDENTITY),
+    **RECEIPT_COLUMNS,
+    **fact_columns(*_CORRECTABLE),
+    "versions": "bigint",
+    "first_received_at": "timestamp_ntz",
+}
+LATEST_TRIPS = Table("dwh", "latest_trips", {**_LATEST, "stretch": "int"}, key=TRIP_IDENTITY, partition_by="stretch")
+
+# Pickup dates take turns in this many slots, so wild dates cannot add folders without end.
+DAY_SLOTS = 366
+FOLDER_ROWS = 2_000_000
+_DAY_MINUTES = 1_440
 
 
 def stage_continuously(records: DataFrame, store: Store) -> list[DataStreamWriter]:
@@ -51,7 +54,10 @@ def stage_continuously(records: DataFrame, store: Store) -> list[DataStreamWrite
 
 
 def load_continuously(records: DataFrame, store: Store, zones: DataFrame, period: Period) -> list[DataStreamWriter]:
-    """Grow the star schema. A batch's new dimension members and its trips are published together."""
+    """Grow the star schema. A batch's new dimension members and its trips are published together.
+
+    After the warehouse has been set up anew, the stream starts again from the first file.
+    """
 
     def apply(draft: Draft, batch: DataFrame) -> None:
         with cached(batch):
@@ -59,7 +65,8 @@ def load_continuously(records: DataFrame, store: Store, zones: DataFrame, period
             append_fact(draft, valid_trips(batch, period), now(), "record_id")
 
     needed = records.select("record_id", STAGED_PICKUP, STAGED_DROPOFF, *(c for c in TRIP_COLUMNS if c in FACT.columns))
-    return [publish_batches(needed, store, "star_schema", apply)]
+    name = f"star_schema_{store.current().notes.get(SETUP_NUMBER, 0)}"
+    return [publish_batches(needed, store, name, apply, period=period)]
 
 
 def keep_distinct_trips(records: DataFrame, store: Store, period: Period) -> list[DataStreamWriter]:
@@ -74,20 +81,50 @@ def keep_distinct_trips(records: DataFrame, store: Store, period: Period) -> lis
     def apply(draft: Draft, batch: DataFrame) -> None:
         draft.append(DISTINCT_TRIPS, batch.where("is_new"))
 
-    return [publish_batches(seen, store, DISTINCT_TRIPS.name, apply, "update")]
+    return [publish_batches(seen, store, DISTINCT_TRIPS.name, apply, "update", period)]
 
 
 def keep_latest_trips(records: DataFrame, store: Store) -> list[DataStreamWriter]:
-    """Keep one row per trip with the values of its latest record, in whatever order records arrive."""
-    trips = (
-        with_fact_names(records)
-        .where(all_present(TRIP_IDENTITY))
-        .groupBy(*TRIP_IDENTITY)
-        .agg(
-            F.max(F.struct(*RECEIPT_ORDER, *_CORRECTABLE)).alias("latest"),
-            F.count("*").alias("versions"),
-            F.min("received_at").alias("first_received_at"),
-        )
+    """Keep one row per trip with the values of its latest record, in whatever order records arrive.
+
+    The table is the only state. A batch is reduced by trip and looks its keys up in the days that it concerns. Only
+    the folders that hold one of them are rewritten, and a folder is a stretch of a day with about `FOLDER_ROWS` trips.
+    """
+
+    def apply(draft: Draft, batch: DataFrame) -> None:
+        with cached(_reduced(batch)) as changes:
+            slots = set(distinct_values(changes, _day_slot()))
+            folders = [name for name in draft.folders(LATEST_TRIPS) if int(partition_of(name)) // _DAY_MINUTES in slots]
+            stored = draft.read_folders(LATEST_TRIPS, folders, folder="folder")
+            changed = lookup_join(stored, changes.select(*TRIP_IDENTITY), TRIP_IDENTITY, "left_semi")
+            holders = distinct_values(changed, "folder")
+            with cached(_reduced(union_all([changes, draft.read_folders(LATEST_TRIPS, holders)]))) as merged:
+                draft.drop(LATEST_TRIPS, holders)
+                draft.append(LATEST_TRIPS, merged.withColumn("stretch", _stretch(merged)).hint("rebalance", "stretch"))
+
+    trips = with_fact_names(records).where(all_present(TRIP_IDENTITY))
+    versions = trips.withColumns({"versions": F.lit(1), "first_received_at": F.col("received_at")})
+    return [publish_batches(versions.select(*_LATEST), store, LATEST_TRIPS.name, apply)]
+
+
+def _reduced(versions: DataFrame) -> DataFrame:
+    """One row per trip from rows that each stand for some of its records."""
+    trips = versions.groupBy(*TRIP_IDENTITY).agg(
+        F.max(F.struct(*RECEIPT_ORDER, *_CORRECTABLE)).alias("latest"),
+        F.sum("versions").alias("versions"),
+        F.min("first_received_at").alias("first_received_at"),
     )
-    flat = trips.select("*", "latest.*", date_key("pickup_datetime").alias("pickup_date_id")).drop("latest")
-    return [upsert_into(flat, store, LATEST_TRIPS)]
+    return trips.select("*", "latest.*").drop("latest")
+
+
+def _day_slot() -> Column:
+    return F.pmod(F.unix_date(calendar_date("pickup_datetime")), F.lit(DAY_SLOTS))
+
+
+def _stretch(trips: DataFrame) -> Column:
+    """The day's slot and the piece of the day, with as many pieces as the slot's trips need."""
+    sizes = dict(collect_bounded(trips.groupBy(_day_slot()).count(), DAY_SLOTS))
+    counts = (min(math.ceil(sizes.get(slot, 1) / FOLDER_ROWS), _DAY_MINUTES) for slot in range(DAY_SLOTS))
+    pieces = F.get(F.expr(f"array({', '.join(map(str, counts))})"), _day_slot())
+    minute = F.hour("pickup_datetime") * 60 + F.minute("pickup_datetime")
+    return (_day_slot() * _DAY_MINUTES + F.floor(minute * pieces / _DAY_MINUTES)).cast("int")

@@ -3,20 +3,25 @@
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from farehouse.functions.arithmetic import MEASURE_SUM
+from farehouse.functions.clock import calendar_date, date_key
 from farehouse.functions.fingerprint import TRIP_IDENTITY
+from farehouse.operators.frames import cached, distinct_values, union_all
+from farehouse.operators.joins import Lookup
 from farehouse.period import Period
 from farehouse.plans.demand import borough_windows, busy_spell_fragments, busy_spells, came_late
 from farehouse.plans.quality import quality_by_delivery
-from farehouse.plans.revenue import daily_totals
+from farehouse.plans.revenue import daily_totals, summed_trips_and_revenue
 from farehouse.plans.rules import trip_rules, valid_trips
 from farehouse.schema import RECEIPT_COLUMNS, fact_columns
 from farehouse.sources.store import Draft, Store
 from farehouse.sources.tables import Table
-from farehouse.streaming.sinks import append_to, publish_batches, replace_in
+from farehouse.streaming.sinks import publish_batches, replace_in
 
+_ZONE = "pickup_location_id"
 _TOTALS = {"trips_count": "bigint", "total_revenue": MEASURE_SUM}
 
 DELIVERY_AUDIT = Table(
@@ -32,7 +37,9 @@ DELIVERY_AUDIT = Table(
         "failed_passengers": "bigint",
         "failed_required_ids": "bigint",
         "check_status": "string",
+        "period": "string",
     },
+    partition_by="period",
 )
 LIVE_REPORT = Table(
     "mart",
@@ -43,51 +50,82 @@ LIVE_REPORT = Table(
         "avg_trip_amount": "double",
         "avg_trip_distance": "double",
         "avg_trip_duration_minutes": "double",
+        "period": "string",
     },
+    partition_by="period",
 )
 BOROUGH_WINDOWS = Table(
-    "mart", "borough_windows", {"window_start": "timestamp_ntz", "pickup_borough": "string", **_TOTALS}
+    "mart",
+    "borough_windows",
+    {"window_start": "timestamp_ntz", "pickup_borough": "string", **_TOTALS, "date_id": "int"},
+    partition_by="date_id",
 )
 LATE_RECORDS = Table("staging", "late_records", {**RECEIPT_COLUMNS, **fact_columns(*TRIP_IDENTITY, "total_amount")})
 BUSY_SPELLS = Table(
     "mart",
     "zone_busy_spells",
-    {"pickup_location_id": "bigint", "first_pickup": "timestamp_ntz", "last_pickup": "timestamp_ntz", **_TOTALS},
+    {_ZONE: "bigint", "first_pickup": "timestamp_ntz", "last_pickup": "timestamp_ntz", **_TOTALS, "date_id": "int"},
+    partition_by="date_id",
 )
 
 
 def audit_deliveries(records: DataFrame, store: Store, period: Period) -> list[DataStreamWriter]:
-    """Keep the six rules' failure counts current for each delivery."""
-    return [replace_in(quality_by_delivery(records, trip_rules(period)), store, DELIVERY_AUDIT)]
+    """Keep the six rules' failure counts current for each delivery, as judged against the period."""
+    return [replace_in(quality_by_delivery(records, trip_rules(period)), store, DELIVERY_AUDIT, period)]
 
 
 def report_daily(records: DataFrame, store: Store, period: Period) -> list[DataStreamWriter]:
     """Keep the daily report current. A late trip revises its pickup day."""
-    return [replace_in(daily_totals(valid_trips(records, period)), store, LIVE_REPORT)]
+    return [replace_in(daily_totals(valid_trips(records, period)), store, LIVE_REPORT, period)]
 
 
 def follow_boroughs(
     records: DataFrame, store: Store, zones: DataFrame, period: Period, allowed_delay: timedelta = timedelta(hours=6)
 ) -> list[DataStreamWriter]:
-    """Keep demand per borough in sliding hours, and set aside records received too long after their pickup."""
-    trips, late = valid_trips(records, period), came_late(allowed_delay)
-    return [
-        replace_in(borough_windows(trips.where(~late), zones), store, BOROUGH_WINDOWS),
-        append_to(trips.where(late), store, LATE_RECORDS),
-    ]
+    """Keep demand per borough in sliding hours, and set aside records received too long after their pickup.
+
+    A batch is read once and its sums are added to the stored ones of the days that it concerns.
+    """
+    late = came_late(allowed_delay)
+
+    def apply(draft: Draft, batch: DataFrame) -> None:
+        with cached(batch), cached(borough_windows(batch.where(~late), zones)) as added:
+            draft.append(LATE_RECORDS, batch.where(late))
+            days = distinct_values(added, date_key("window_start"))
+            both = union_all([draft.read(BOROUGH_WINDOWS, days), added])
+            sums = both.groupBy("window_start", "pickup_borough").agg(*summed_trips_and_revenue())
+            _replace_days(draft, BOROUGH_WINDOWS, sums, "window_start", days)
+
+    trips = LATE_RECORDS.project(valid_trips(records, period))
+    return [publish_batches(trips, store, BOROUGH_WINDOWS.name, apply, period=period)]
 
 
 def follow_busy_spells(
     records: DataFrame, store: Store, period: Period, gap_seconds: int = 600
 ) -> list[DataStreamWriter]:
-    """Keep each zone's unbroken spells of pickups. A late trip may join two spells into one.
+    """Keep each zone's unbroken spells of pickups within the period. A late trip may join two spells into one.
 
-    The state is one row per zone and time slot. Unlike a session window's, it is summed up before the shuffle, so
-    an airport's pickups do not all meet in one task.
+    A batch is summed by zone and time slot before the shuffle, so an airport's pickups do not all meet in one task.
+    It is stitched only to the stored spells of its zones on the days that it touches or nearly touches, and only the
+    days on which one of those starts are rewritten.
     """
-    fragments = busy_spell_fragments(valid_trips(records, period), gap_seconds)
-
-    def apply(draft: Draft, all_fragments: DataFrame) -> None:
-        draft.replace(BUSY_SPELLS, busy_spells(all_fragments, gap_seconds))
-
-    return [publish_batches(fragments, store, BUSY_SPELLS.name, apply, "complete")]
+    gap = F.make_dt_interval(secs=F.lit(gap_seconds))
+    reach = F.sequence(calendar_date(F.col("first_pickup") - gap), calendar_date(F.col("last_pickup") + gap))
+    covers = [F.col("day").between(calendar_date("first_pickup"), calendar_date("last_pickup"))]
+
+    def apply(draft: Draft, batch: DataFrame) -> None:
+        with cached(busy_spell_fragments(batch, gap_seconds)) as fresh:
+            touched = Lookup.measured(fresh.select(_ZONE, F.explode(reach).alias("day")).distinct())
+            near = touched.join(draft.read(BUSY_SPELLS, period.date_keys()), [_ZONE], "left_semi", covers)
+            with cached(union_all([near, fresh])) as pieces:
+                days = distinct_values(pieces, date_key("first_pickup"))
+                others = touched.join(draft.read(BUSY_SPELLS, days), [_ZONE], "left_anti", covers)
+                spells = union_all([others, busy_spells(pieces, gap_seconds)])
+                _replace_days(draft, BUSY_SPELLS, spells, "first_pickup", days)
+
+    trips = valid_trips(records, period).select(_ZONE, "pickup_datetime", "total_amount")
+    return [publish_batches(trips, store, BUSY_SPELLS.name, apply, period=period)]
+
+
+def _replace_days(draft: Draft, table: Table, rows: DataFrame, dated_by: str, days: list[int]) -> None:
+    draft.replace(table, rows.withColumn("date_id", date_key(dated_by)).hint("rebalance", "date_id"), days)

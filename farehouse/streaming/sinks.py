@@ -3,22 +3,28 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from farehouse.operators.frames import cached, distinct_values
-from farehouse.operators.merge import upsert
+from farehouse.period import Period
 from farehouse.sources.store import Draft, Store
 from farehouse.sources.tables import Table
 
 
 def publish_batches(
-    stream: DataFrame, store: Store, name: str, apply: Callable[[Draft, DataFrame], object], mode: str = "append"
+    stream: DataFrame,
+    store: Store,
+    name: str,
+    apply: Callable[[Draft, DataFrame], object],
+    mode: str = "append",
+    period: Period | None = None,
 ) -> DataStreamWriter:
-    """Publish what `apply` makes of each batch as one release.
+    """Publish what `apply` makes of each batch as one release. `name` and `period` identify the stream.
 
     The release notes the batch's number, so a batch that Spark runs again after a crash is not applied twice. The
     stream's checkpoint lies in the store, because those numbers mean nothing without it.
     """
+    name = f"{name}_{period.label}" if period else name
     note = f"last_batch:{name}"
 
     def on_batch(batch: DataFrame, number: int) -> None:
@@ -39,18 +45,10 @@ def append_to(stream: DataFrame, store: Store, table: Table) -> DataStreamWriter
     return publish_batches(table.project(stream), store, table.name, lambda draft, batch: draft.append(table, batch))
 
 
-def replace_in(aggregate: DataFrame, store: Store, table: Table) -> DataStreamWriter:
-    """Keep a table equal to a small streaming aggregate."""
-    return publish_batches(aggregate, store, table.name, lambda draft, rows: draft.replace(table, rows), "complete")
+def replace_in(aggregate: DataFrame, store: Store, table: Table, period: Period) -> DataStreamWriter:
+    """Keep a period's partition of a table equal to a small streaming aggregate."""
 
+    def apply(draft: Draft, rows: DataFrame) -> None:
+        draft.replace(table, rows.withColumn(table.partition_by, F.lit(period.label)), [period.label])
 
-def upsert_into(aggregate: DataFrame, store: Store, table: Table) -> DataStreamWriter:
-    """Keep a partitioned table equal to a large streaming aggregate, rewriting only partitions that change."""
-
-    def apply(draft: Draft, batch: DataFrame) -> None:
-        with cached(table.project(batch)) as changes:
-            touched = distinct_values(changes, table.partition_by)
-            merged = upsert(draft.read(table, touched), changes, table.key)
-            draft.replace(table, merged.hint("rebalance", table.partition_by), touched)
-
-    return publish_batches(aggregate, store, table.name, apply, "update")
+    return publish_batches(aggregate, store, table.name, apply, "complete", period)

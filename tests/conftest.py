@@ -4,7 +4,9 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from farehouse.jobs.warehouse import Warehouse
 from farehouse.session import build_session
+from farehouse.sources.paths import unique_name
 from farehouse.sources.store import Store
 from tests import samples
 
@@ -15,6 +17,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
         # Failed tasks are tried a second time, as on a cluster.
         "spark.master": "local[*, 2]",
         "spark.driver.memory": "4g",
+        # Thousands of tiny jobs never repay the optimising compiler.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         "spark.sql.shuffle.partitions": "4",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         # A zone with daylight saving, so that any dependence on the session's zone shows.
@@ -28,6 +32,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
 @pytest.fixture(scope="session")
 def data() -> Path:
     """The folder that holds sf0.001, sf0.01 and sf0.1."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -49,3 +55,8 @@ def empty(tmp_path_factory: pytest.TempPathFactory) -> str:
 @pytest.fixture
 def store(spark: SparkSession, tmp_path: Path) -> Store:
     return Store(spark, str(tmp_path / "store"))
+
+
+@pytest.fixture
+def warehouse(spark: SparkSession, tmp_path: Path) -> Warehouse:
+    return Warehouse(spark, str(tmp_path / "a folder's name"), prefix=f"test_{unique_name()}_")

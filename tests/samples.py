@@ -15,7 +15,7 @@ from farehouse.period import Period
 from farehouse.plans.rules import valid_trips
 from farehouse.plans.staging import conform_trips, stage_feed
 
-JANUARY = Period.month(2024, 1)
+JANUARY, FEBRUARY = Period.month(2024, 1), Period.month(2024, 2)
 PICKUP, DROPOFF = "tpep_pickup_datetime", "tpep_dropoff_datetime"
 
 PLAIN_TRIP = {

@@ -1,6 +1,7 @@
 """The commands, as a scheduler would run them."""
 
 import os
+from datetime import date
 
 import pyarrow.parquet as pq
 import pytest
@@ -49,7 +50,7 @@ def test_the_three_tasks_as_separate_commands(farehouse, sql, january, tmp_path,
     assert pq.read_table(tmp_path / "duplicates")["copies"].to_pylist() == [3]
 
 
-def test_sql_sees_what_a_load_an_append_and_a_stream_have_stored(farehouse, sql, january, tmp_path, capsys):
+def test_sql_sees_what_a_load_an_append_and_a_stream_have_stored(farehouse, sql, january, tmp_path):
     trips = write_table(tmp_path, "raw_trips", VALID_ROWS + FAULTY_ROWS)
     assert farehouse("monthly-load", "--trips", trips, "--max-rows", "4", *january) == 0
 
@@ -61,10 +62,33 @@ def test_sql_sees_what_a_load_an_append_and_a_stream_have_stored(farehouse, sql,
     assert sql("SELECT sum(trips_count) FROM mart.daily_report") == [(6,)]
     assert sql("SELECT check_status FROM dwh.delivery_quality_results") == [("PASS",)]
 
-    assert farehouse("compact") == farehouse("export") == 0
-    assert pq.read_table(capsys.readouterr().out.strip()).num_rows == 6
+    assert farehouse("compact") == farehouse("export", "--to", str(tmp_path / "export")) == 0
+    assert pq.read_table(tmp_path / "export").num_rows == 6
+
+
+def test_backfill_recover_offer_and_retire(farehouse, sql, january, tmp_path):
+    def result(*command):
+        output = str(tmp_path / unique_name())
+        assert farehouse(*command, "--output", output) == 0
+        return pq.read_table(output).to_pydict()
+
+    archive = [trip(start) | {"file_month": date(2024, 1, 1)} for start in ("01-01 08:00", "01-31 23:55")]
+    zones, month = january[:2], january[2:]
+    assert result("backfill", "--trips", write_table(tmp_path, "trip_archive", archive), *zones)["fact_rows"] == [1]
+    assert result("recover", *zones)["outcome"] == ["recovered"]
+
+    feed = ["--feed", write_table(tmp_path, "trip_feed", [record(1, "01-09 09:00", trip("01-09 08:00"))])]
+    assert result("offer", *feed, *month)["outcome"] == ["refused"]
+    assert farehouse("extend-dimensions", *feed, *january) == 0
+    assert result("offer", *feed, *month)["outcome"] == ["committed"]
+
+    assert farehouse("retire", "--before", "2024-01-05") == 0
+    assert sql("SELECT count(*), (SELECT count(*) FROM dwh.fact_trips) AS n FROM mart.daily_report") == [(3, 2)]
+    assert set(result("constraints")["violating_rows"]) == {0}
 
 
 def test_a_ready_made_query_is_shown(spark, awkward, capsys):
     assert main(["query", "dim_vendor", awkward], spark) == 0
     assert "Unknown vendor -3" in capsys.readouterr().out
+    assert main(["query", "dim_vendor", awkward, "--preview-rows", "2"], spark) == 0
+    assert "only showing top 2 rows" in capsys.readouterr().out

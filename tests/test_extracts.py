@@ -29,11 +29,13 @@ def test_rejected_rows_keep_all_staged_columns_and_all_their_reasons(store, inpu
     assert [reason for reason in reasons if "," in reason] == ["time_order,period", "total_amount,passengers"]
 
 
-def test_an_export_takes_the_place_of_the_one_before(store, inputs):
-    star = inputs.stored(*STAR, into=store).current().read_all(STAR)
-    assert extracts.export_wide_trips(store, star).count() == len(VALID_ROWS)
-    extracts.export_wide_trips(store, {**star, FACT: star[FACT].where("vendor_id = 6")})
-    (overnight,) = rows(store.read(extracts.WIDE_TRIPS))
+def test_an_export_takes_the_place_of_the_one_before_and_of_nothing_else(spark, store, inputs, tmp_path):
+    star, folder = inputs.stored(*STAR, into=store).current().read_all(STAR), str(tmp_path / "export")
+    with pytest.raises(FileExistsError):
+        extracts.export_wide_trips(star, inputs.data_dir)
+    assert extracts.export_wide_trips(star, folder).count() == len(VALID_ROWS)
+    extracts.export_wide_trips({**star, FACT: star[FACT].where("vendor_id = 6")}, folder)
+    (overnight,) = rows(spark.read.parquet(folder))
     assert overnight[2:] == (5, 6, "Unknown vendor 6", "Cash", "Alder", "Quay", "Unknown", "Unknown", 8, 40)
 
 

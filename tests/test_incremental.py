@@ -8,8 +8,8 @@ import pytest
 from farehouse.jobs import incremental
 from farehouse.jobs.backfill import MONTHLY_AUDIT, backfill_months, monthly_verdicts
 from farehouse.jobs.compaction import compact
-from farehouse.jobs.drills import OutageStore, RehearsedOutage
-from farehouse.jobs.star import incoming_orphans, refuse_orphans, stored_report
+from farehouse.jobs.drills import RehearsedOutage, with_outage
+from farehouse.jobs.star import append_numbered, incoming_orphans, refuse_orphans, stored_report
 from farehouse.operators.constraints import ConstraintViolation, enforce_constraints
 from farehouse.period import Period
 from farehouse.queries.incremental import append_new_trips
@@ -18,7 +18,7 @@ from farehouse.queries.star import fact_trips
 from farehouse.schema import DIM_DATE, DIM_LOCATION, FACT, STAR, TRIP_ORIGINS
 from tests import samples
 from tests.comparing import assert_same_frames, rows, values
-from tests.samples import JANUARY, at, record, trip, write_table, write_tables, zone
+from tests.samples import FEBRUARY, JANUARY, at, record, trip, write_table, write_tables, zone
 
 STORED = [trip("01-01 08:00"), trip("01-01 08:00"), trip("01-02 08:00"), trip("01-03 08:00")]
 
@@ -53,7 +53,7 @@ def test_appending_keeps_stored_rows_and_a_retry_adds_nothing(spark, inputs, sta
 
     assert files < set(star.read(FACT).inputFiles())
     assert rows(star.read(FACT), "trip_id", "tip_amount") == [(1, 2), (2, 2), (3, 2), (4, 2), (5, 4), (6, 2)]
-    assert rows(star.read(TRIP_ORIGINS)) == [(5, 2, "inserted"), (6, 4, "inserted")]
+    assert rows(star.read(TRIP_ORIGINS), "trip_id", "record_id", "change") == [(5, 2, "inserted"), (6, 4, "inserted")]
     assert (7, "Cedar") in rows(star.read(DIM_LOCATION), "location_id", "borough")
     refuse_orphans(incoming_orphans(star.current(), records))
 
@@ -82,7 +82,7 @@ def test_merging_updates_inserts_and_withdraws_whole_or_not_at_all(spark, inputs
     )
     before = star.current()
     with pytest.raises(RehearsedOutage):
-        incremental.merge_corrections(OutageStore(star, TRIP_ORIGINS), records, inputs.zones(), JANUARY)
+        incremental.merge_corrections(with_outage(star, TRIP_ORIGINS), records, inputs.zones(), JANUARY)
     assert star.current().tables == before.tables
 
     for _ in range(2):
@@ -98,7 +98,7 @@ def test_reloading_replaces_only_its_days_even_those_without_trips(inputs, star,
     path = write_table(tmp_path, "raw_trips", [trip("01-02 23:55", total_amount=30.0), trip("01-03 10:00")])
     before = star.current()
     with pytest.raises(RehearsedOutage):
-        incremental.reload_days(OutageStore(star, FACT), path, inputs.zones(), JANUARY, days)
+        incremental.reload_days(with_outage(star, FACT), path, inputs.zones(), JANUARY, days)
     assert star.current().tables == before.tables
 
     for _ in range(2):
@@ -147,3 +147,47 @@ def test_backfilling_a_month_again_replaces_only_that_month(store, tmp_path):
     assert values(store.read(DIM_DATE), "date_id") == [20240310, 20240420, 20240421]
     assert store.read(MONTHLY_AUDIT).count() == 3 * 7
     enforce_constraints(store.current().read_all(STAR))
+
+
+def test_merging_or_reloading_one_month_leaves_the_trips_of_another(spark, inputs, star):
+    feed = [record(1, "02-01 09:00", STORED[2]), record(2, "02-01 09:00", trip("02-01 08:00"))]
+    incremental.merge_corrections(star, samples.records(spark, feed), inputs.zones(), FEBRUARY)
+    with pytest.raises(incremental.DaysOutsidePeriod):
+        incremental.reload_days(star, inputs.path("raw_trips"), inputs.zones(), FEBRUARY, JANUARY)
+    assert values(star.read(FACT), "pickup_date_id") == [20240101, 20240101, 20240102, 20240103, 20240201]
+
+
+def test_an_older_part_of_the_feed_or_a_repeated_one_changes_nothing(spark, inputs, star):
+    def part(received, *totals):
+        changed = (trip(f"01-0{day} 08:00", total_amount=total) for day, total in enumerate(totals, start=1))
+        return samples.records(spark, [record(number, received, row) for number, row in enumerate(changed)])
+
+    newer, older = part("01-09 00:00", 30.0, -15.5), part("01-08 00:00", 20.0, 20.0)
+    incremental.merge_corrections(star, newer, inputs.zones(), JANUARY)
+    merged = star.current()
+    assert rows(merged.read(FACT), "trip_id", "total_amount") == [(4, Decimal("15.5")), (5, 30)]
+    for again in (older, newer):
+        incremental.merge_corrections(star, again, inputs.zones(), JANUARY)
+        assert all(star.current().folders(table) == merged.folders(table) for table in (FACT, TRIP_ORIGINS))
+
+
+def test_an_orphan_or_a_used_id_stops_every_kind_of_write(spark, inputs, star, tmp_path, monkeypatch):
+    monkeypatch.setattr(incremental, "extend_dimensions", lambda *_: None)
+    stranger, zones, before = trip("01-02 09:00", vendorid=8), inputs.zones(), star.current().number
+    records = samples.records(spark, [record(1, "01-02 10:00", stranger)])
+    for write in (incremental.append_new_trips, incremental.merge_corrections):
+        with pytest.raises(ConstraintViolation, match="foreign_key of fact_trips.vendor_id"):
+            write(star, records, zones, JANUARY)
+    with pytest.raises(ConstraintViolation, match="foreign_key of fact_trips.vendor_id"):
+        incremental.reload_days(star, write_table(tmp_path, "raw_trips", [stranger]), zones, JANUARY, JANUARY)
+    with pytest.raises(ConstraintViolation, match="4 rows break primary_key"), star.publishing() as draft:
+        append_numbered(draft, draft.read(FACT))
+    assert star.current().number == before
+
+
+def test_an_over_long_text_is_reported_and_stored_whole(spark, star, caplog):
+    zones = spark.createDataFrame([(7, "b" * 101, "Quay", "Ring")], DIM_LOCATION.ddl)
+    records = samples.records(spark, [record(1, "01-02 10:00", trip("01-02 09:00", dolocationid=7))])
+    incremental.append_new_trips(star, records, zones, JANUARY)
+    assert "1 rows break max_length of dim_location.borough" in caplog.text
+    assert "b" * 101 in values(star.read(DIM_LOCATION), "borough")

@@ -1,23 +1,29 @@
 """The monthly load from end to end, on rows whose results were worked out by hand."""
 
+from contextlib import suppress
 from datetime import date
 from decimal import Decimal
+from itertools import count
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from farehouse.jobs import star
-from farehouse.jobs.drills import OutageStore
+from farehouse.jobs.drills import report_showing, with_outage
 from farehouse.jobs.monthly_load import LoadFailed, MonthlyLoad
+from farehouse.jobs.staging import load_staging, stage_first_records
+from farehouse.jobs.validation import ValidationFailed, validate_warehouse
 from farehouse.jobs.warehouse import Warehouse
 from farehouse.operators.constraints import ConstraintViolation
 from farehouse.period import Period
 from farehouse.plans import dimensions
-from farehouse.schema import AUDIT, DIM_DATE, DIM_LOCATION, DIM_PAYMENT_TYPE, DIM_VENDOR, FACT, STAGING
-from farehouse.sources.paths import unique_name
+from farehouse.queries.warehouse import warehouse_constraints
+from farehouse.schema import AUDIT, DIM_DATE, DIM_LOCATION, DIM_PAYMENT_TYPE, DIM_VENDOR, FACT, STAGING, STAR
+from farehouse.sources.paths import StoragePath, unique_name
 from farehouse.sources.store import Store
 from tests.comparing import rows, values
-from tests.samples import FAULTY_ROWS, JANUARY, VALID_ROWS, write_table, zone
+from tests.samples import FAULTY_ROWS, FEBRUARY, JANUARY, VALID_ROWS, delivered, record, trip, write_table, zone
 
 ZONES = [zone(1, "Alder"), zone(2, "Birch"), zone(2, "Alder", None), zone(5, "N/A", "Far Shore", ""), zone(8, "Unused")]
 
@@ -78,14 +84,14 @@ def test_the_view_shows_the_latest_load_by_pickup_day(spark, loaded):
 
 def test_validation_names_dates_outside_the_period_and_changes_nothing(loaded):
     release = loaded.current().number
-    with pytest.raises(star.ValidationFailed, match="Check 5 failed: dates_out_of_range is 1"):
-        star.validate_warehouse(loaded, Period(date(2024, 1, 1), date(2024, 1, 12)))
+    with pytest.raises(ValidationFailed, match="Check 5 failed: dates_out_of_range is 1"):
+        validate_warehouse(loaded, Period(date(2024, 1, 1), date(2024, 1, 12)))
     assert loaded.current().number == release
 
 
 def test_validation_names_the_first_failed_check(store):
-    with pytest.raises(star.ValidationFailed, match="Check 1 failed: staging_rows is 0"):
-        star.validate_warehouse(store, JANUARY)
+    with pytest.raises(ValidationFailed, match="Check 1 failed: staging_rows is 0"):
+        validate_warehouse(store, JANUARY)
 
 
 def test_a_failed_gate_undoes_nothing(store, tmp_path):
@@ -107,7 +113,7 @@ def test_a_broken_constraint_keeps_the_previous_warehouse(loaded, monkeypatch):
 def test_resuming_needs_no_raw_file_and_holds_only_for_the_same_inputs(spark, store, tmp_path):
     load = monthly_load(tmp_path, VALID_ROWS)
     with pytest.raises(LoadFailed, match="load_dwh failed"):
-        load.run(OutageStore(store, FACT))
+        load.run(with_outage(store, FACT))
     assert store.superseded_folders(AUDIT) and store.read(AUDIT).isEmpty()
 
     Path(load.trip_path).write_text("no longer Parquet")
@@ -119,3 +125,93 @@ def test_resuming_needs_no_raw_file_and_holds_only_for_the_same_inputs(spark, st
     with pytest.raises(LoadFailed, match="load_staging failed"):
         other.run(store, resume=True)
     assert store.read(STAGING).count() == 5
+
+
+def test_resuming_redoes_the_tasks_whose_tables_have_changed(warehouse, tmp_path):
+    def resumed():
+        return [outcome[1:] for outcome in load.run(warehouse, resume=True)]
+
+    load = monthly_load(tmp_path, VALID_ROWS)
+    load.run(warehouse)
+    assert resumed() == [("skipped", 5), ("skipped", 5), ("skipped", 3)]
+    load_staging(warehouse, write_table(tmp_path, "raw_trips", [trip()], "another"))
+    assert resumed() == [("done", 5), ("done", 5), ("done", 3)]
+    warehouse.recreate()
+    assert resumed() == [("done", 5), ("done", 5), ("done", 3)]
+
+
+def test_the_gate_reads_the_view_and_fails_if_it_is_empty_or_out_of_date(loaded):
+    report = star.stored_report(loaded.current())
+    faults = {"mart_rows is 0": report.limit(0), "on 2 days": report.withColumn("trips_count", F.lit(3))}
+    for message, shown in faults.items():
+        with report_showing(loaded, shown), pytest.raises(ValidationFailed, match=message):
+            validate_warehouse(loaded, JANUARY)
+    assert len(validate_warehouse(loaded, JANUARY)) == 5
+
+
+def test_sql_keeps_the_old_star_and_report_whichever_step_of_publishing_fails(spark, warehouse, tmp_path, monkeypatch):
+    load = monthly_load(tmp_path, VALID_ROWS)
+    later = write_table(tmp_path, "raw_trips", [trip("02-02 08:00")], "later")
+    MonthlyLoad(later, load.zone_path, FEBRUARY).run(warehouse)
+    february = warehouse.current()
+    load.run(warehouse)
+    names = [*map(warehouse.name_of, (AUDIT, *STAR)), warehouse.report_view]
+    january = [rows(spark.table(name)) for name in names]
+
+    def failing_at(step, steps, call):
+        def attempt(*arguments):
+            if next(steps) == step:
+                raise OSError("A failure made up for this test")
+            return call(*arguments)
+
+        return attempt
+
+    for step in count():
+        with monkeypatch.context() as patch, suppress(OSError):
+            steps = count()
+            patch.setattr(spark, "sql", failing_at(step, steps, spark.sql))
+            patch.setattr(StoragePath, "create_text", failing_at(step, steps, StoragePath.create_text))
+            with warehouse.publishing() as draft:
+                draft.tables.update(february.tables)
+            break
+        assert [rows(spark.table(name)) for name in names] == january
+    assert step > len(names) and values(warehouse.read_report(), "report_date") == [date(2024, 2, 2)]
+
+
+def test_a_build_scans_staging_three_times_at_most(spark, store, typical):
+    load_staging(store, f"{typical}/raw_trips.parquet")
+    history = spark._jsparkSession.sharedState().statusStore()
+
+    def executions():
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        listed = history.executionsList().takeRight(50)
+        return [listed.apply(n).executionId() for n in range(listed.size())]
+
+    earlier = executions()
+    star.load_warehouse(store, f"{typical}/zone_lookup.parquet", JANUARY)
+    nodes = (history.planGraph(number).allNodes() for number in executions() if number > max(earlier))
+    described = [graph.apply(n).desc() for graph in nodes for n in range(graph.size())]
+    assert 2 <= sum(text.startswith("FileScan") and "tpep_pickup" in text for text in described) <= 3
+
+
+def test_a_build_after_a_trial_load_uses_exactly_the_kept_rows(spark, store, tmp_path):
+    load_staging(store, write_table(tmp_path, "raw_trips", VALID_ROWS))
+    feed = [record(day, f"01-{day} 09:00", trip(f"01-{day} 08:00")) for day in (23, 21, 22)]
+    stage_first_records(store, delivered(spark, "trip_feed", feed), max_rows=2)
+    star.load_warehouse(store, str(tmp_path / "no_lookup"), JANUARY)
+    assert values(store.read(FACT), "pickup_date_id") == [20240121, 20240122]
+
+
+def test_the_audit_of_a_broken_star_names_each_fault(spark, loaded, store):
+    tables = loaded.current().read_all([AUDIT, *STAR])
+    tables[AUDIT] = tables[AUDIT].replace({"INFO": None}, subset=["check_status"])
+    tables[DIM_LOCATION] = tables[DIM_LOCATION].replace({"Quay": "y" * 256}, subset=["zone"])
+    tables[FACT] = tables[FACT].replace({2: 1}, subset=["trip_id"]).replace({6: 66}, subset=["vendor_id"])
+    with store.publishing() as draft:
+        draft.replace_all(tables)
+    assert rows(warehouse_constraints(spark, "", store).where("violating_rows > 0")) == [
+        ("data_quality_results", "not_null", "check_status", 1),
+        ("dim_location", "max_length", "zone", 1),
+        ("fact_trips", "foreign_key", "vendor_id", 1),
+        ("fact_trips", "primary_key", "trip_id", 1),
+    ]

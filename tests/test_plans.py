@@ -6,6 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from farehouse.functions.clock import now
+from farehouse.jobs.backfill import filed_in
+from farehouse.jobs.incremental import held_fingerprints
 from farehouse.jobs.staging import load_staging
 from farehouse.operators import numbering
 from farehouse.plans import quality
@@ -14,7 +16,7 @@ from farehouse.plans.rules import trip_rules, valid_trips
 from farehouse.queries import demand, monitoring, reconciliation, revenue
 from farehouse.queries.inputs import Inputs
 from farehouse.schema import FACT, STAGING
-from farehouse.session import preferring
+from farehouse.session import overriding, preferring
 from tests.samples import JANUARY
 
 
@@ -97,3 +99,24 @@ def test_lookups_by_each_access_column_skip_most_of_the_fact(spark, store, data)
     assert rows_scanned(fact.where("pickup_date_id = 20240102").select("trip_id")) < 0.6 * trip_count
     for lookup in ("payment_type_id = 2", "pickup_location_id = 13", "dropoff_location_id = 124"):
         assert rows_scanned(fact.where(lookup).select("trip_id")) < 0.35 * trip_count
+
+
+@pytest.mark.parametrize("slice_rows", [400, 2_000, 6_000])
+def test_no_task_of_the_fact_gets_over_one_and_a_half_times_the_mean(spark, typical, monkeypatch, slice_rows):
+    monkeypatch.setattr(numbering, "MAX_SLICE_ROWS", slice_rows)
+    fact = fact_trips(Inputs(spark, typical).trips(), now()).withColumn("task", F.spark_partition_id())
+    sizes = {task: size for task, size, _ in fact.groupBy("task").agg(F.count("*"), F.max("trip_id")).collect()}
+    assert sorted(sizes) == list(range(len(sizes))) and max(sizes.values()) <= 1.5 * sum(sizes.values()) / len(sizes)
+
+
+def test_the_months_of_a_backfill_reach_the_archive_s_files(spark, awkward):
+    with preferring(spark, {"spark.sql.maxMetadataStringLength": "10000"}):
+        pushed = plan_of(filed_in(Inputs(spark, awkward).table("trip_archive"), [JANUARY])).split("PushedFilters")[1]
+    assert "GreaterThanOrEqual(file_month,2024-01-01)" in pushed and "LessThanOrEqual(file_month,2024-01-31)" in pushed
+
+
+def test_a_small_append_shuffles_only_the_stored_trips_that_it_matches(spark, awkward):
+    release = Inputs(spark, awkward).stored(FACT).current()
+    with overriding(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = plan_of(held_fingerprints(release, release.read(FACT).where("trip_id < 3")))
+    assert "Exchange hashpartitioning" not in plan.partition("BroadcastHashJoin")[2] and "LeftSemi" in plan

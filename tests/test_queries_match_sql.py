@@ -6,6 +6,7 @@ import pytest
 
 from farehouse.queries import (
     demand,
+    history,
     incremental,
     monitoring,
     named_queries,
@@ -28,6 +29,11 @@ SQL_OF = {
     warehouse.warehouse_refresh_rollback: warehouse.VISIBLE_AFTER_REFRESHES_SQL,
     warehouse.resume_monthly_load: warehouse.RESUMED_TASKS_SQL,
     warehouse.backfill_months: warehouse.MONTHLY_VERDICTS_SQL,
+    warehouse.check_published_report: warehouse.REPORT_VERDICTS_SQL,
+    incremental.guarded_fact_writes: incremental.DELIVERY_OUTCOMES_SQL,
+    history.recover_cross_month_trips: history.STRAY_TRIPS_SQL,
+    history.retire_old_trips: history.REPORT_AFTER_RETIRING_SQL,
+    history.zone_version_history: history.ZONE_VERSIONS_SQL,
     staging.load_staging: staging.STAGED_ROWS_SQL,
     staging.load_staging_text: staging.STAGED_TEXT_ROWS_SQL,
     staging.staging_load_rollback: staging.STRICT_LOAD_ATTEMPTS_SQL,

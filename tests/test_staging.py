@@ -120,14 +120,15 @@ def test_the_database_and_its_properties_come_from_settings(spark):
         Database.from_settings(spark)
     # The address and the password are made up for this test.
     settings = {"spark.farehouse.jdbc.url": "jdbc:none:trips", "spark.farehouse.jdbc.password": "made-up"}
+    settings["spark.farehouse.jdbc.maxConnections"] = "32"
     with overriding(spark, settings), configured_or_embedded(spark) as database:
-        assert database == Database("jdbc:none:trips", {"password": "made-up"})
+        assert database == Database("jdbc:none:trips", {"password": "made-up"}, max_connections=32)
         assert "made-up" not in repr(database)
 
 
 def test_zone_csv_keeps_texts_verbatim_and_sets_malformed_lines_aside(spark, tmp_path):
     path = tmp_path / "zone list.csv"
-    path.write_text("\r\n".join(CSV_LINES), encoding="utf-8-sig")
+    path.write_text("\r\n".join([*CSV_LINES, CSV_LINES[0]]), encoding="utf-8-sig")
     zones, malformed = read_zone_csv(spark, str(path))
     assert rows(zones) == [
         (1, "Alder", 'The "Long" Steps', "Ring, Outer"),
@@ -135,7 +136,7 @@ def test_zone_csv_keeps_texts_verbatim_and_sets_malformed_lines_aside(spark, tmp
         (2, " N/A", "Back\\slash", None),
         (3, '"', "ends in \\", None),
     ]
-    assert values(malformed, "line_text") == sorted(CSV_LINES[6:])
+    assert values(malformed, "line_text") == sorted([*CSV_LINES[6:], CSV_LINES[0]])
     assert rows(read_zone_lookup(spark, str(path))) == rows(zones)
 
 

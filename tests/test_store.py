@@ -6,10 +6,11 @@ from types import SimpleNamespace
 import pytest
 
 from farehouse.jobs.compaction import compact
+from farehouse.jobs.warehouse import Warehouse
 from farehouse.operators.frames import local_frame
+from farehouse.queries.inputs import scratch_warehouse
 from farehouse.session import overriding, preferring
-from farehouse.sources.catalog import register_table
-from farehouse.sources.paths import CHECKPOINT_SETTING, checkpoint_root, scratch_folder, unique_name
+from farehouse.sources.paths import CHECKPOINT_SETTING, checkpoint_root, scratch_folder
 from farehouse.sources.store import Store, WriteConflict
 from farehouse.sources.tables import Table
 from tests.comparing import rows
@@ -78,34 +79,64 @@ def test_overlapping_jobs_both_publish_unless_they_change_the_same_table(spark,
         draft.append(PLAIN, frame((2, "mine")))
         other.replace(PLAIN, frame((2, "theirs")))
     assert rows(store.read(PLAIN)) == [(2, "theirs")]
+    assert len(store.superseded_folders(PLAIN)) == 1
 
 
-@pytest.mark.parametrize("table", [PLAIN, DAILY], ids=lambda table: table.name)
-def test_the_catalog_follows_appends_and_replacements(spark, tmp_path, frame, table):
-    store, name = Store(spark, str(tmp_path / "a folder's name")), f"table_{unique_name()}"
+def test_losing_a_race_for_the_release_is_a_conflict_that_leaves_no_files(spark, store, frame, monkeypatch):
+    def overtaken(release, write_file):
+        Store(spark, store.root).replace(DAILY, frame((1, "theirs")))
+        write_file()
 
-    def through_sql():
-        register_table(store.current(), table, name)
-        return rows(spark.table(name), "day", "label")
+    monkeypatch.setattr(store, "_commit", overtaken)
+    with pytest.raises(WriteConflict, match="Another process"):
+        store.replace(PLAIN, frame((1, "mine")))
+    assert (store.superseded_folders(PLAIN), rows(store.read(DAILY))) == ([], [(1, "theirs")])
 
-    assert through_sql() == []
-    store.replace(table, frame((1, "a"), (2, "a")))
-    assert through_sql() == [(1, "a"), (2, "a")]
-    with store.publishing() as draft:
+
+@pytest.mark.parametrize("table", [PLAIN, DAILY], ids=lambda table: table.name)
+def test_the_catalog_follows_appends_and_replacements(spark, warehouse, frame, table):
+    name = warehouse.name_of(table)
+    warehouse.replace(table, frame())
+    assert rows(spark.table(name)) == []
+    earlier = warehouse.replace(table, frame((1, "a"), (2, "a")))
+    assert rows(spark.table(name)) == [(1, "a"), (2, "a")]
+    with warehouse.publishing() as draft:
         draft.append(table, frame((1, "b")))
-    assert through_sql() == [(1, "a"), (1, "b"), (2, "a")]
-    assert sorted(spark.table(name).columns) == ["day", "label"]
-    store.replace(table, frame((3, "c")))
-    assert through_sql() == [(3, "c")]
-    assert not spark.catalog.tableExists(f"{name}_parts")
+    assert rows(spark.table(name)) == [(1, "a"), (1, "b"), (2, "a")]
+    assert spark.table(name).columns == ["day", "label"]
+    for writer in (warehouse, Warehouse(spark, warehouse.root, warehouse.prefix)):
+        writer.replace(table, frame((3, "c")))
+        assert rows(spark.table(name)) == [(3, "c")]
+    assert rows(earlier) == [(1, "a"), (2, "a")]
+    assert spark.sql(f"SHOW TABLES IN {warehouse.databases[-1]}").where("NOT isTemporary").count() == 1
+
+
+def test_a_small_change_registers_only_recent_folders(spark, warehouse, frame, monkeypatch):
+    def append(day):
+        with warehouse.publishing() as draft:
+            draft.append(DAILY, frame((day, "new")))
+
+    warehouse.replace(DAILY, frame(*((day, "old") for day in range(20))))
+    append(20)
+    statements, run = [], spark.sql
+    monkeypatch.setattr(spark, "sql", lambda statement: statements.append(statement) or run(statement))
+    append(21)
+    assert " ".join(statements).count("PARTITION (") == 2
+    assert spark.table(warehouse.name_of(DAILY)).count() == 22
+
+
+def test_somebody_elses_managed_table_is_not_dropped(spark, warehouse, frame):
+    warehouse.expose()
+    frame((1, "precious")).write.saveAsTable(warehouse.name_of(PLAIN))
+    with pytest.raises(ValueError, match="managed table"):
+        warehouse.replace(PLAIN, frame((1, "mine")))
+    assert rows(spark.table(warehouse.name_of(PLAIN))) == [(1, "precious")]
 
 
-def test_somebody_elses_managed_table_is_not_dropped(spark, store, frame):
-    name = f"table_{unique_name()}"
-    frame((1, "precious")).write.saveAsTable(name)
-    with pytest.raises(ValueError, match="managed table"):
-        register_table(store.current(), PLAIN, name)
-    assert rows(spark.table(name)) == [(1, "precious")]
+def test_a_scratch_warehouse_leaves_no_databases(spark):
+    with scratch_warehouse(spark) as scratch:
+        scratch.expose()
+    assert not any(map(spark.catalog.databaseExists, scratch.databases))
 
 
 def test_scratch_folders_lie_under_the_checkpoint_setting(spark):

@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from farehouse.jobs.drills import OutageStore
+from farehouse.jobs.drills import with_outage
 from farehouse.operators import joins
 from farehouse.operators.constraints import enforce_constraints
 from farehouse.operators.frames import local_frame
@@ -17,7 +17,9 @@ from farehouse.sources.store import Store
 from farehouse.streaming import ingest, live_reports, reversals
 from farehouse.streaming.feed import read_feed, replay, run_streams
 from tests.comparing import assert_same_rows, rows, run_sql, values
-from tests.samples import JANUARY, at, record, trip, write_table
+from tests.samples import FEBRUARY, JANUARY, at, record, trip, write_table
+
+LAYOUT_COLUMNS = ("stretch", "period", "date_id")
 
 
 @pytest.fixture
@@ -49,14 +51,14 @@ def test_results_do_not_depend_on_the_order_of_records(spark, store, awkward):
     replay(inputs.table("trip_feed").randomSplit([1.0, 1.0, 1.0], seed=3), all_jobs)
     expected = [
         (store.read(ingest.DISTINCT_TRIPS), streams.DISTINCT_TRIPS_SQL),
-        (store.read(ingest.LATEST_TRIPS).drop("pickup_date_id"), streams.LATEST_TRIPS_SQL),
+        (store.read(ingest.LATEST_TRIPS), streams.LATEST_TRIPS_SQL),
         (store.read(live_reports.LIVE_REPORT), streams.FEED_DAILY_REPORT_SQL),
         (store.read(live_reports.BOROUGH_WINDOWS), streams.BOROUGH_WINDOWS_SQL),
         (store.read(live_reports.BUSY_SPELLS), streams.BUSY_SPELLS_SQL),
         (reversals.reversal_matches(store.current()), streams.REVERSAL_MATCHES_SQL),
     ]
     for result, query in expected:
-        assert_same_rows(result.toArrow(), run_sql(awkward, query))
+        assert_same_rows(result.drop(*LAYOUT_COLUMNS).toArrow(), run_sql(awkward, query))
 
 
 def test_a_batch_repeated_after_a_crash_counts_once(store, tmp_path, deliver):
@@ -85,7 +87,7 @@ def test_the_star_schema_is_whole_after_every_batch_and_after_a_failed_one(spark
     deliver(into(store), record(1, "01-05 09:00", trip("01-05 08:00")))
     first = store.current()
     with pytest.raises(StreamingQueryException, match="Rehearsed outage"):
-        deliver(into(OutageStore(store, FACT)), record(2, "01-06 09:00", trip("01-02 08:00", vendorid=2)))
+        deliver(into(with_outage(store, FACT)), record(2, "01-06 09:00", trip("01-02 08:00", vendorid=2)))
     assert store.current().tables == first.tables
 
     deliver(into(store))
@@ -94,19 +96,20 @@ def test_the_star_schema_is_whole_after_every_batch_and_after_a_failed_one(spark
         enforce_constraints(release.read_all(STAR))
 
 
-def test_a_late_trip_joins_two_spells(store, deliver):
+@pytest.mark.parametrize("broadcast_bytes", [joins.BROADCAST_BYTES, 0])
+def test_a_late_trip_joins_two_spells(store, deliver, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", broadcast_bytes)
+
     def job(records):
         return live_reports.follow_busy_spells(records, store, JANUARY)
 
     deliver(job, record(1, "01-02 00:10", trip("01-01 23:55")), record(2, "01-02 00:30", trip("01-02 00:15")))
     assert values(store.read(live_reports.BUSY_SPELLS), "trips_count") == [1, 1]
     deliver(job, record(3, "01-30 00:00", trip("01-02 00:05")))
-    assert rows(store.read(live_reports.BUSY_SPELLS)) == [(1, at("01-01 23:55"), at("01-02 00:15"), 3, 46.5)]
+    assert rows(store.read(live_reports.BUSY_SPELLS)) == [(1, at("01-01 23:55"), at("01-02 00:15"), 3, 46.5, 20240101)]
 
 
-@pytest.mark.parametrize("broadcast_bytes", [joins.BROADCAST_BYTES, 0])
-def test_records_over_six_hours_late_go_to_the_side_output(spark, store, deliver, monkeypatch, broadcast_bytes):
-    monkeypatch.setattr(joins, "BROADCAST_BYTES", broadcast_bytes)
+def test_records_over_six_hours_late_go_to_the_side_output(spark, store, deliver):
     zones = local_frame(spark, [(1, "Alder", "Quay", "Ring")], DIM_LOCATION.ddl)
 
     def job(records):
@@ -115,3 +118,54 @@ def test_records_over_six_hours_late_go_to_the_side_output(spark, store, deliver
     deliver(job, record(1, "01-01 06:00", trip()), record(2, "01-01 06:00:00.000001", trip()))
     assert values(store.read(live_reports.LATE_RECORDS), "record_id") == [2]
     assert rows(store.read(live_reports.BOROUGH_WINDOWS), "pickup_borough", "trips_count") == [("Alder", 1)] * 4
+
+
+def test_a_second_month_reads_the_same_files_and_keeps_the_first_month_s_rows(spark, store, deliver):
+    zones = DIM_LOCATION.empty(spark)
+
+    def all_jobs(period):
+        return lambda records: [
+            *ingest.load_continuously(records, store, zones, period),
+            *ingest.keep_distinct_trips(records, store, period),
+            *live_reports.audit_deliveries(records, store, period),
+            *live_reports.report_daily(records, store, period),
+            *live_reports.follow_boroughs(records, store, zones, period),
+            *live_reports.follow_busy_spells(records, store, period),
+        ]
+
+    pickups = ["01-31 23:40", "02-01 00:05"]
+    deliver(all_jobs(JANUARY), *(record(n, "02-01 01:00", trip(pickup)) for n, pickup in enumerate(pickups)))
+    deliver(all_jobs(FEBRUARY))
+    both = list(map(at, pickups))
+    assert values(store.read(FACT), "pickup_datetime") == both
+    assert values(store.read(ingest.DISTINCT_TRIPS), "pickup_datetime") == both
+    assert values(store.read(live_reports.BUSY_SPELLS), "first_pickup") == both
+    assert values(store.read(live_reports.LIVE_REPORT), "report_date") == [pickup.date() for pickup in both]
+    assert values(store.read(live_reports.DELIVERY_AUDIT), "failed_period") == [1, 1]
+    windows = rows(store.read(live_reports.BOROUGH_WINDOWS), "window_start", "trips_count")
+    assert [trips for _, trips in windows] == [1, 1, 2, 2, 1, 1]
+
+
+def test_the_star_schema_s_stream_starts_over_after_a_new_set_up(spark, warehouse, deliver):
+    def job(records):
+        return ingest.load_continuously(records, warehouse, DIM_LOCATION.empty(spark), JANUARY)
+
+    deliver(job, record(1, "01-05 09:00", trip("01-05 08:00")))
+    warehouse.recreate()
+    deliver(job)
+    assert values(warehouse.read_report(), "trips_count") == [1]
+
+
+def test_one_record_rewrites_only_the_files_that_it_concerns(store, deliver, monkeypatch):
+    monkeypatch.setattr(ingest, "FOLDER_ROWS", 3)
+
+    def job(records):
+        return [*ingest.keep_latest_trips(records, store), *live_reports.follow_busy_spells(records, store, JANUARY)]
+
+    starts = [f"01-0{day} {hour:02}:00" for day in (1, 5) for hour in range(1, 24, 2)]
+    deliver(job, *(record(n, "01-06 00:00", trip(start)) for n, start in enumerate(starts)))
+    files = {table: set(store.read(table).inputFiles()) for table in (ingest.LATEST_TRIPS, live_reports.BUSY_SPELLS)}
+    deliver(job, record(99, "01-07 00:00", trip(starts[3], tip_amount=9.0)))
+    rewritten = [(len(old - set(store.read(table).inputFiles())), len(old)) for table, old in files.items()]
+    assert rewritten == [(1, 8), (1, 2)]
+    assert rows(store.read(ingest.LATEST_TRIPS).groupBy("versions", "tip_amount").count()) == [(1, 2, 23), (2, 9, 1)]
