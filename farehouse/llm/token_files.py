@@ -69,9 +69,11 @@ def _encoder(tokenizer: Tokenizer, by_word: bool) -> Callable[[pa.Array], Ragged
         ids, owners = [np.zeros(0, np.uint32)], [np.zeros(0, np.int64)]
         for start in range(0, len(words), WORDS_PER_CALL):
             some = words[start : start + WORDS_PER_CALL]
-            encoded = tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
+            # As one text the words pass the normaliser and the pre-tokenizer together, which is much of the cost.
+            encoded = tokenizer.encode(" ".join(some), add_special_tokens=False)
+            word_ends = np.cumsum([len(word) + 1 for word in some])
             ids.append(np.array(encoded.ids, np.uint32))
-            owners.append(np.array(encoded.word_ids, np.int64) + start)
+            owners.append(start + np.searchsorted(word_ends, [at for at, _ in encoded.offsets], "right"))
         lengths = np.bincount(np.concatenate(owners), minlength=len(words))
         return Ragged(np.concatenate(ids), prefix_sums(lengths)).to_arrow()
 

@@ -18,7 +18,7 @@ from farehouse.llm.ragged import Ragged, prefix_sums, run_starts
 WORD = r"[^\x20\x09-\x0D]+"
 
 BLOCK_BYTES = 4 * 2**20
-MEMO_BYTES = 32 * 2**20
+MEMO_BYTES = 48 * 2**20
 
 
 def text_or_empty() -> Column:
