@@ -24,8 +24,8 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from farehouse.llm.components import connected_components
 from farehouse.llm.frames import Store, filter_ids, salted_join, stored, task_count, text_bytes, workspace
 from farehouse.llm.ragged import Ragged
-from farehouse.llm.sharded_counts import Counts, KeySpace, join_counts
-from farehouse.llm.words import hashed, ngram_hashes, split_words, texts_of
+from farehouse.llm.sharded_counts import Counts, Directory, KeySpace, join_counts
+from farehouse.llm.words import hash_words, ngram_hashes, texts_of
 from farehouse.operators.frames import union_all
 
 SHARD_TEXT_BYTES = 12 * 2**20
@@ -111,12 +111,11 @@ def _profiles(texts: DataFrame, shingle_words: int, threshold: Fraction) -> Data
     space = KeySpace(min(62, max(24, size.bit_length() + 4)), task_count(texts.sparkSession, size, SHARD_TEXT_BYTES))
 
     def shingle_sets(block: pa.RecordBatch) -> Ragged:
-        words = hashed(*split_words(pc.ascii_lower(block["text"])))
-        return ngram_hashes(words, shingle_words, keep_short=True).distinct()
+        return ngram_hashes(hash_words(pc.ascii_lower(block["text"])), shingle_words, keep_short=True).distinct()
 
     def describe(block: pa.RecordBatch, counts: Counts) -> dict:
         sets = shingle_sets(block)
-        frequencies = sets.holding(np.maximum(counts.look_up(space.keys(sets.values))[:, 0], 1))
+        frequencies = sets.holding(np.maximum(Directory(counts)[space.keys(sets.values)][:, 0], 1))
         shared = sets.where(frequencies.values > 1).lengths
         linkable = (shared > 0) & (shared * threshold.denominator >= sets.lengths * threshold.numerator)
         ids, others, described, first_with = block["doc_id"].to_pylist(), [None] * len(sets), [{}] * len(sets), {}

@@ -24,13 +24,24 @@ from pyspark.sql import functions as F
 
 from farehouse.llm.frames import Store, stored, task_count, text_bytes, workspace
 from farehouse.llm.ragged import Ragged, run_starts
-from farehouse.llm.sharded_counts import PACKETS, QUESTION, TABLE, Counts, KeySpace, deliver, join_counts, pack, unpack
-from farehouse.llm.words import blocks, extend_hashes, hashed, split_words, texts_of
+from farehouse.llm.sharded_counts import (
+    PACKETS,
+    QUESTION,
+    TABLE,
+    Counts,
+    Directory,
+    KeySpace,
+    deliver,
+    join_counts,
+    pack,
+    unpack,
+)
+from farehouse.llm.words import blocks, extend_hashes, hash_words, texts_of
 from farehouse.operators.frames import union_all
 
 SHARD_TEXT_BYTES = 4 * 2**20
 WAVE_TEXT_BYTES = 24 * 2**20
-MAX_WAVES = 6
+MAX_WAVES = 8
 
 # The discounts of counts 1, 2 and 3 or more where a corpus is too small to estimate them.
 FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
@@ -48,7 +59,7 @@ class _Grams:
     space: KeySpace
 
     def sequences(self, texts: pa.Array) -> Ragged:
-        words = hashed(*split_words(texts))
+        words = hash_words(texts)
         # There are far fewer words than n-grams, so shorter hashes tell them apart.
         ids = (self.space.keys(words.values) >> 7) + _END + 1
         offsets = words.offsets + self.order * np.arange(len(words) + 1)
@@ -68,14 +79,16 @@ class _Grams:
         """The different rows of `words` in the order of their keys, and the sums of their values."""
         keys = self.space.keys(reduce(extend_hashes, words.T.astype(np.uint64), np.uint64(0)))
         order = np.argsort(keys)
-        return words[order[run_starts(keys[order])]], Counts(keys, values)[order].summed()
+        counts = Counts(keys, values).take(order)
+        return words.take(order[run_starts(counts.keys)], axis=0), counts.summed()
 
     def to_shards(self, words: np.ndarray, values: np.ndarray) -> pa.RecordBatch:
         """Partial sums of n-grams, spelled out in words, as packets for the shards that complete them."""
         words, counts = self.summed(words, values)
         shards = self.space.shard_of(counts.keys)
-        order = np.lexsort([words[:, 0], shards])
-        return pack(Counts(words[:, 0], np.hstack([words[:, 1:], counts.values]))[order], shards[order], QUESTION)
+        order = np.argsort(words[:, 0])
+        order = order[np.argsort(shards.astype(np.min_scalar_type(self.space.shards))[order], kind="stable")]
+        return pack(Counts(words[:, 0], np.hstack([words[:, 1:], counts.values])).take(order), shards[order], QUESTION)
 
     def count_longest(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches):
@@ -183,11 +196,12 @@ def _log_probabilities(grams: _Grams, tallies: list[list[int]], ids: np.ndarray,
     """The log probability of the word at each position, and zero at the start marks."""
     if not tallies:
         return np.zeros(len(ids))
+    directory = Directory(counts)
     total, once, twice, *often = tallies[0]
     history = np.array([[total, once, twice, sum(often)]])
     probability = 1 / (once + twice + sum(often) + 1)
     for keys, tally in zip(grams.keys_ending(ids), tallies):
-        found, discounts = counts.look_up(keys), np.array([0, *estimate_discounts(*tally[1:5])])
+        found, discounts = directory[keys], np.array([0, *estimate_discounts(*tally[1:5])])
         kept = found[:, 0] - discounts[np.minimum(found[:, 0], 3)]
         freed = sum(history[:, place] * discounts[place] for place in (1, 2, 3))
         mixed = (kept + freed * probability) / np.maximum(history[:, 0], 1)

@@ -46,19 +46,36 @@ class Counts:
         values = np.zeros((len(keys), width), np.int64)
         for part, start in zip(parts, prefix_sums([len(part.keys) for part in parts])):
             values[start : start + len(part.keys), : part.values.shape[1]] = part.values
-        return cls(keys, values)[np.argsort(keys, kind="stable")]
+        return cls(keys, values).take(np.argsort(keys, kind="stable"))
 
-    def __getitem__(self, rows: np.ndarray) -> Counts:
-        return Counts(self.keys[rows], self.values[rows])
+    def take(self, rows: np.ndarray) -> Counts:
+        return Counts(self.keys[rows], self.values.take(rows, axis=0))
 
     def summed(self) -> Counts:
         starts = run_starts(self.keys)
-        return Counts(self.keys[starts], np.add.reduceat(self.values, starts))
+        so_far = np.cumsum(self.values, axis=0).take(np.append(starts, len(self.keys))[1:] - 1, axis=0)
+        return Counts(self.keys[starts], np.diff(so_far, axis=0, prepend=0))
 
-    def look_up(self, keys: np.ndarray) -> np.ndarray:
+
+class Directory:
+    """Finds keys in `Counts`. Keys are hashes, so their leading bits say where each lies to within a few rows."""
+
+    def __init__(self, counts: Counts):
+        self._shift = max(0, int(counts.keys.max(initial=0)).bit_length() - len(counts.keys).bit_length() - 1)
+        self._firsts = prefix_sums(np.bincount(counts.keys >> self._shift))
+        self._keys = np.append(counts.keys, np.iinfo(np.int64).max)
+        self._values = np.pad(counts.values, [(0, 1), (0, 0)])
+
+    def __getitem__(self, keys: np.ndarray) -> np.ndarray:
         """The values of keys in any order; zeros for an unknown one."""
-        rows = pc.index_in(pa.array(keys), pa.array(self.keys)).fill_null(len(self.keys)).to_numpy()
-        return np.pad(self.values, [(0, 1), (0, 0)]).take(rows, axis=0)
+        rows = self._firsts.take(keys >> self._shift, mode="clip")
+        found = self._keys[rows]
+        behind = np.flatnonzero(found < keys)
+        while len(behind):
+            rows[behind] += 1
+            found[behind] = self._keys[rows[behind]]
+            behind = behind[found[behind] < keys[behind]]
+        return self._values.take(np.where(found == keys, rows, -1), axis=0)
 
 
 @dataclass(frozen=True)
@@ -153,7 +170,7 @@ def _answers(table: Counts, questions: pa.RecordBatch) -> pa.RecordBatch:
     asked, senders = unpack(questions)
     rows = np.searchsorted(table.keys, asked.keys)
     known = np.append(table.keys, -1)[rows] == asked.keys
-    return pack(table[rows[known]], senders[known], ANSWER)
+    return pack(table.take(rows[known]), senders[known], ANSWER)
 
 
 def _readdressed(texts: pa.RecordBatch) -> pa.RecordBatch:
@@ -177,7 +194,7 @@ def _serve_sums(received: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if kind == QUESTION:
             questions = list(runs)
             sums = Counts.stacked((unpack(run)[0] for run in questions), 1).summed()
-            repeated = sums[sums.values[:, 0] > 1]
+            repeated = sums.take(np.flatnonzero(sums.values[:, 0] > 1))
             yield from (_answers(repeated, run) for run in questions)
         else:
             yield from map(_readdressed, runs)

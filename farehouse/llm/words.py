@@ -20,6 +20,8 @@ WORD = r"[^\x20\x09-\x0D]+"
 BLOCK_BYTES = 4 * 2**20
 MEMO_BYTES = 48 * 2**20
 
+_LONG_WORD_BYTES = 32
+
 
 def text_or_empty() -> Column:
     return F.coalesce(F.make_valid_utf8(F.col("text").cast("string")), F.lit(""))
@@ -89,6 +91,27 @@ def extend_hashes(hashes: np.ndarray, words: np.ndarray) -> np.ndarray:
     return mixed ^ (mixed >> np.uint64(31))
 
 
+def hash_words(texts: pa.Array) -> Ragged:
+    """A 64-bit hash of each match of `WORD`, taken eight bytes at a time straight from the texts' buffer."""
+    ends = prefix_sums(pc.binary_length(texts).to_numpy() + 9)
+    spaced = pc.binary_join_element_wise(b"", texts.cast(pa.binary()), b" " * 7, b" ")
+    data = np.frombuffer(spaced.buffers()[2], np.uint8, ends[-1])
+    blank = (data == 0x20) | (data - np.uint8(0x09) <= 0x0D - 0x09)
+    edges = np.flatnonzero(blank[1:] != blank[:-1]) + 1
+    starts, lengths = edges[::2], edges[1::2] - edges[::2]
+
+    eights = np.ndarray(len(data) - 7, "<u8", data, strides=(1,))
+    hashes, unfinished = lengths.astype(np.uint64), slice(None)
+    for done in range(0, _LONG_WORD_BYTES, 8):
+        surplus_bits = 8 * np.maximum(done + 8 - lengths[unfinished], 0).view(np.uint64)
+        mixed = extend_hashes(np.uint64(done), eights[starts[unfinished] + done] << surplus_bits)
+        hashes[unfinished] = extend_hashes(hashes[unfinished], mixed)
+        unfinished = np.flatnonzero(lengths > done + 8)
+    for word in unfinished:
+        hashes[word] = xxhash.xxh3_64_intdigest(data[starts[word] : starts[word] + lengths[word]])
+    return Ragged(hashes, np.searchsorted(starts, ends))
+
+
 def ngram_hashes(words: Ragged, length: int, keep_short: bool = False) -> Ragged:
     """The hash of each run of `length` hashed words. With `keep_short`, a row of fewer words is one run."""
     left = np.repeat(words.offsets[1:], words.lengths) - np.arange(len(words.values))

@@ -1,7 +1,9 @@
 import math
 from collections import Counter, defaultdict
+from itertools import chain
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -9,6 +11,7 @@ from farehouse.llm import kneser_ney, queries
 from farehouse.llm.kneser_ney import FALLBACK_DISCOUNTS, LanguageModel, estimate_discounts
 from farehouse.llm.perplexity_filter import judge_quality
 from farehouse.llm.sharded_counts import Counts, pack, unpack
+from farehouse.llm.words import hash_words
 from tests.comparing import rows
 from tests.llm.corpus import ODD_TEXTS, documents, prose, words
 
@@ -55,7 +58,8 @@ def test_the_plain_model_is_a_distribution_with_estimated_discounts():
     assert model.discounts[3][1:] != FALLBACK_DISCOUNTS
     assert estimate_discounts(100, 50, 25, 10) == pytest.approx((0.5, 1.25, 2.2))
     for history in ((START, START), ("w1x", "w2x"), ("never", "w1x"), ("never", "seen")):
-        assert sum(model.probability((*history, word)) for word in [*model.followers[()], "unknown"]) == pytest.approx(1)
+        total = sum(model.probability((*history, word)) for word in [*model.followers[()], "unknown"])
+        assert total == pytest.approx(1)
 
 
 @pytest.mark.parametrize("order", [1, 3, 4])
@@ -68,6 +72,15 @@ def test_sharded_perplexities_equal_the_plain_model(spark, monkeypatch, order):
     assert rows(scores) == [(n, len(words(text)), expected[n]) for n, text in enumerate(texts)]
 
 
+def test_words_share_a_hash_only_if_they_are_equal():
+    lookalikes = " ".join(f"{'a' * n} {'a' * n}\0 {'a' * n}b b{'a' * n}" for n in range(1, 50))
+    texts = [*(text or "" for text in ODD_TEXTS), lookalikes, "aaaaaaaabbbbbbbb bbbbbbbbaaaaaaaa"]
+    hashes, found = hash_words(pa.array(["skipped", *texts]).slice(1)), [words(text) for text in texts]
+    assert hashes.lengths.tolist() == list(map(len, found))
+    pairs = set(zip(hashes.values.tolist(), chain.from_iterable(found)))
+    assert len(pairs) == len(set(hashes.values.tolist())) == len(set(chain.from_iterable(found)))
+
+
 def test_packets_come_back_exactly():
     random = np.random.default_rng(0)
     keys = np.sort(random.integers(2**62, size=500) >> random.integers(62, size=500))
@@ -75,7 +88,7 @@ def test_packets_come_back_exactly():
     packets = pack(counts, np.arange(500) // 7, kind=0, sender=9)
     found, senders = unpack(packets.slice(1))
     assert np.array_equal(found.keys, keys[7:]) and np.array_equal(found.values, counts.values[7:])
-    assert set(senders) == {9} and len(pack(counts[:0], keys[:0], kind=0)) == 0
+    assert set(senders) == {9} and len(pack(counts.take(keys[:0]), keys[:0], kind=0)) == 0
 
 
 def test_each_language_is_held_to_its_own_threshold(spark):
@@ -88,7 +101,8 @@ def test_each_language_is_held_to_its_own_threshold(spark):
     junk = " ".join(f"zz{n}" for n in range(150))
     others = [speech(200, "plain"), speech(201, None), speech(202, None), junk, None]
     others = [(200 + n, text, lang, None) for n, (text, lang) in enumerate(zip(others, langs))]
-    corpus = documents(spark, more=[*trusted, *others, others[0], (None, junk, "plain", None)])
+    floods = [(-n, *trusted[n % 4][1:]) for n in range(1, 400)]
+    corpus = documents(spark, more=[*trusted, *floods, *others, others[0], (None, junk, "plain", None)])
     verdicts = judge_quality(corpus, corpus.where("doc_id < 200"))
     assert rows(verdicts.where("NOT kept"), "doc_id") == [(None,), (202,), (203,), (204,)]
     assert verdicts.count() == corpus.count()
