@@ -12,6 +12,7 @@ joined in full between documents that are still in different groups, so no link
 
 import math
 from fractions import Fraction
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -57,30 +58,39 @@ def near_duplicate_groups(documents: DataFrame, shingle_words: int = 5, similari
     A text without words has an empty set and links with nothing. Rows that share an id are in one component, and a
     row without an id is in none.
     """
-    threshold = Fraction(str(similarity))
-    if not 0 < threshold <= 1:
-        raise ValueError(f"A similarity lies above 0 and at most at 1, got {similarity}")
+    threshold = _threshold(similarity)
     with workspace(documents.sparkSession) as store:
-        profiles = store(_profiles(texts_of(documents), shingle_words, threshold))
-        sets = profiles.where(F.col("fingerprint").isNotNull()).drop("other_id")
-        originals = store(sets.groupBy("fingerprint").agg(F.min("doc_id").alias("other_id")))
-        copies = union_all(
-            [
-                profiles.where(F.col("other_id").isNotNull()).select("doc_id", "other_id"),
-                salted_join(sets, originals, "fingerprint", "doc_id").select("doc_id", "other_id"),
-            ]
-        )
-        different = sets.join(originals.withColumnRenamed("other_id", "doc_id"), ["fingerprint", "doc_id"], "left_semi")
-        postings = _shared_postings(store(different.drop("shingles", "signature")), store)
-
+        profiles, sets, copies, postings = _index(documents, shingle_words, threshold, store)
         with_typical = store(_candidates(postings.where("own.doc_id != other.doc_id"), threshold))
-        groups = connected_components(store(copies.union(_verified(with_typical, sets, threshold))), store)
+        links = _verified(with_typical, sets, threshold).drop("similarity")
+        groups = connected_components(store(copies.union(links)), store)
+
         across = store(_candidates(_meetings_across(postings, groups, sets, threshold, store), threshold))
         if not across.isEmpty() and not (bridges := store(_verified(across, sets, threshold))).isEmpty():
-            groups = connected_components(groups.union(bridges), store)
+            groups = connected_components(groups.union(bridges.drop("similarity")), store)
+        return stored(_placed(profiles, groups, "component_id"))
+
+
+class SimilarPairs(NamedTuple):
+    """Each document's `representative_id` among equal sets, and the `links` between representatives."""
 
-        placed = profiles.join(groups, F.col("doc_id") == F.col("node"), "left")
-        return stored(placed.select("doc_id", "n_shingles", F.coalesce("root", "doc_id").alias("component_id")))
+    members: DataFrame
+    links: DataFrame
+
+
+def similar_pairs(documents: DataFrame, shingle_words: int = 5, similarity: float = 0.8) -> SimilarPairs:
+    """Every link that `near_duplicate_groups` stands on, as `doc_id`, a smaller `other_id` and their `similarity`.
+
+    Equal sets are not expanded into pairs, but n different texts that all resemble each other have n (n - 1) / 2
+    links. Where only the groups matter, `near_duplicate_groups` avoids that.
+    """
+    threshold = _threshold(similarity)
+    with workspace(documents.sparkSession) as store:
+        profiles, sets, copies, postings = _index(documents, shingle_words, threshold, store)
+        equal = connected_components(store(copies), store)
+        candidates = store(_candidates(_meetings_across(postings, equal, sets, threshold, store), threshold))
+        members = stored(_placed(profiles, equal, "representative_id"))
+        return SimilarPairs(members, stored(_verified(candidates, sets, threshold).distinct()))
 
 
 def drop_near_duplicates(documents: DataFrame, shingle_words: int = 5, similarity: float = 0.8) -> DataFrame:
@@ -104,6 +114,29 @@ def choose_matches(frequencies: np.ndarray, overlap: int) -> int:
     return int(np.argmin(POSTING_COST * met + len(frequencies) * candidates)) + 1
 
 
+def _threshold(similarity: float) -> Fraction:
+    if not 0 < similarity <= 1:
+        raise ValueError(f"A similarity lies above 0 and at most at 1, got {similarity}")
+    return Fraction(similarity).limit_denominator(10**6)
+
+
+def _index(documents: DataFrame, shingle_words: int, threshold: Fraction, store: Store) -> tuple[DataFrame, ...]:
+    """Every row's profile, the sets that could have a partner, links between equal sets, and the others' postings."""
+    profiles = store(_profiles(texts_of(documents), shingle_words, threshold))
+    sets = profiles.where(F.col("fingerprint").isNotNull()).drop("other_id")
+    originals = store(sets.groupBy("fingerprint").agg(F.min("doc_id").alias("other_id")))
+    within_blocks = profiles.where(F.col("other_id").isNotNull())
+    between_blocks = salted_join(sets, originals, "fingerprint", "doc_id")
+    copies = union_all(links.select("doc_id", "other_id") for links in (within_blocks, between_blocks))
+    different = sets.join(originals.withColumnRenamed("other_id", "doc_id"), ["fingerprint", "doc_id"], "left_semi")
+    return profiles, sets, copies, _shared_postings(store(different.drop("shingles", "signature")), store)
+
+
+def _placed(profiles: DataFrame, groups: DataFrame, name: str) -> DataFrame:
+    rooted = profiles.join(groups, F.col("doc_id") == F.col("node"), "left")
+    return rooted.select("doc_id", "n_shingles", F.coalesce("root", "doc_id").alias(name))
+
+
 def _profiles(texts: DataFrame, shingle_words: int, threshold: Fraction) -> DataFrame:
     """Each row's set size. A set that could have a partner is described, or names an equal one in `other_id`."""
     size = text_bytes(texts)
@@ -182,7 +215,7 @@ def _verified(pairs: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFra
     both = with_set(with_set(pairs, "doc_id", "other_id", "own"), "other_id", "doc_id", "other")
     shared, sizes = F.size(F.array_intersect("own", "other")).cast("long"), F.size("own").cast("long") + F.size("other")
     linked = shared * (threshold.numerator + threshold.denominator) >= sizes * threshold.numerator
-    return both.where(linked).select("doc_id", "other_id")
+    return both.where(linked).select("doc_id", "other_id", (shared / (sizes - shared)).alias("similarity"))
 
 
 def _meetings_across(

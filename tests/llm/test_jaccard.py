@@ -8,7 +8,7 @@ import pytest
 
 from farehouse.llm import frames, jaccard, queries
 from farehouse.llm.components import connected_components
-from farehouse.llm.jaccard import choose_matches, drop_near_duplicates, near_duplicate_groups
+from farehouse.llm.jaccard import choose_matches, drop_near_duplicates, near_duplicate_groups, similar_pairs
 from farehouse.operators.frames import local_frame
 from tests.comparing import assert_same_rows, rows
 from tests.llm.corpus import ODD_TEXTS, documents, edited, prose, run_sql, words
@@ -23,14 +23,15 @@ def plain_roots(nodes, links):
     return {node: min(group) for node, group in groups.items()}
 
 
-def plain_groups(texts, length, similarity):
-    def shingles(text):
-        found = words((text or "").translate(str.maketrans(string.ascii_uppercase, string.ascii_lowercase)))
-        return {tuple(found[at : at + length]) for at in range(max(1, len(found) - length + 1))} - {()}
+def shingles(text, length):
+    found = words((text or "").translate(str.maketrans(string.ascii_uppercase, string.ascii_lowercase)))
+    return {tuple(found[at : at + length]) for at in range(max(1, len(found) - length + 1))} - {()}
+
 
-    sets, needed = list(map(shingles, texts)), Fraction(str(similarity))
-    pairs = combinations(range(len(sets)), 2)
-    links = [(a, b) for a, b in pairs if (n := len(sets[a] & sets[b])) and n >= needed * (len(sets[a]) + len(sets[b]) - n)]
+def plain_groups(texts, length, similarity):
+    sets, needed = [shingles(text, length) for text in texts], Fraction(str(similarity))
+    pairs = ((a, b, len(sets[a] & sets[b])) for a, b in combinations(range(len(sets)), 2))
+    links = [(a, b) for a, b, n in pairs if n and n >= needed * (len(sets[a]) + len(sets[b]) - n)]
     return [(doc_id, len(sets[doc_id]), root) for doc_id, root in plain_roots(range(len(sets)), links).items()]
 
 
@@ -52,15 +53,25 @@ def drifting_copies():
 def test_groups_equal_those_of_all_pairs(spark, monkeypatch, length, similarity):
     monkeypatch.setattr(frames, "ROWS_PER_SALT", 4)
     monkeypatch.setattr(jaccard, "POSTING_COST", 1)
-    exactly_at_threshold = [" ".join(string.ascii_lowercase[: size + length - 1]) for size in (10, int(10 * similarity))]
-    texts = [*ODD_TEXTS, *drifting_copies(), *exactly_at_threshold, "ONE", "one TWO", "É", "é", *ODD_TEXTS]
+    at_threshold = [" ".join(string.ascii_lowercase[: size + length - 1]) for size in (10, int(10 * similarity))]
+    texts = [*ODD_TEXTS, *drifting_copies(), *at_threshold, "ONE", "one TWO", "É", "é", *ODD_TEXTS]
     found = near_duplicate_groups(documents(spark, texts), length, similarity)
     assert rows(found) == plain_groups(texts, length, similarity)
 
 
+def test_every_link_between_different_sets_is_found(spark):
+    texts = drifting_copies()
+    sets = [shingles(text, 2) for text in texts]
+    members, links = similar_pairs(documents(spark, texts), 2, 0.75)
+    assert rows(members) == [(doc_id, len(found), sets.index(found)) for doc_id, found in enumerate(sets)]
+    pairs = combinations(sorted(set(map(sets.index, sets))), 2)
+    scored = ((b, a, len(sets[a] & sets[b]) / len(sets[a] | sets[b])) for a, b in pairs)
+    assert rows(links) == sorted(pair for pair in scored if pair[2] >= 0.75)
+
+
 def test_a_large_group_is_connected_without_verifying_its_pairs(spark, monkeypatch):
     verified, verify = [], jaccard._verified
-    monkeypatch.setattr(jaccard, "_verified", lambda pairs, *rest: verified.append(pairs.count()) or verify(pairs, *rest))
+    monkeypatch.setattr(jaccard, "_verified", lambda *given: verified.append(given[0].count()) or verify(*given))
     base = prose("base", 200)
     texts = [base] * 500 + [edited(base, [n % 200], f"n{n}-") for n in range(1_500)]
     assert rows(near_duplicate_groups(documents(spark, texts)).groupBy("component_id").count()) == [(0, 2_000)]
@@ -88,7 +99,8 @@ def test_one_row_of_each_group_stays_with_all_its_columns(spark):
 def test_components_of_paths_stars_and_random_links(spark):
     draw = random.Random(0)
     shuffled = draw.sample(range(1_000, 1_300), 300)
-    links = [*zip(range(-100, 100), range(-99, 101)), *zip(shuffled, shuffled[1:]), *((n, 2_999) for n in range(2_000, 3_000))]
+    links = [*zip(range(-100, 100), range(-99, 101)), *zip(shuffled, shuffled[1:])]
+    links += [(n, 2_999) for n in range(2_000, 3_000)]
     links += [(draw.randrange(5_000, 6_000), draw.randrange(5_000, 6_000)) for _ in range(600)]
     roots = plain_roots({node for link in links for node in link}, links)
     found = connected_components(local_frame(spark, links, "a long, b long"), links_per_task=8_000)
