@@ -28,8 +28,3 @@ def _pick(
 def insert_if_absent(stored: DataFrame, incoming: DataFrame, key: Sequence[str]) -> DataFrame:
     """All stored rows unchanged, plus one incoming row for each key that they lack."""
     return stored.unionByName(first_per_key(incoming, key).join(stored, list(key), "left_anti"))
-
-
-def upsert(stored: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The changes, plus the stored rows whose key they do not mention. Both hold each key once."""
-    return stored.join(changes, list(key), "left_anti").unionByName(changes)

@@ -16,10 +16,9 @@ from farehouse.operators.constraints import (
     ConstraintViolation,
     constraint_report,
     enforce_constraints,
-    serial_key_faults,
 )
 from farehouse.operators.frames import collect_bounded, local_frame
-from farehouse.operators.merge import insert_if_absent, latest_per_key, upsert
+from farehouse.operators.merge import insert_if_absent, latest_per_key
 from farehouse.operators.numbering import head_rows, serial_ids
 from farehouse.operators.running import exact_percentiles, running_total
 from farehouse.operators.timelines import daily_peaks, gaps, spell_fragments, stitch_spells
@@ -184,8 +183,7 @@ def test_merging_by_key(spark):
     stored = local_frame(spark, [(1, "old"), (2, "old")], "key int, label string")
     incoming = local_frame(spark, [(2, "new"), (3, "b"), (3, "a")], "key int, label string")
     assert rows(insert_if_absent(stored, incoming, ["key"])) == [(1, "old"), (2, "old"), (3, "a")]
-    changes = latest_per_key(incoming, ["key"], ["label"])
-    assert rows(upsert(stored, changes, ["key"])) == [(1, "old"), (2, "new"), (3, "b")]
+    assert rows(latest_per_key(incoming, ["key"], ["label"])) == [(2, "new"), (3, "b")]
 
 
 def test_bloom_filter_misses_nothing_and_is_rarely_wrong(spark):
@@ -197,7 +195,9 @@ def test_bloom_filter_misses_nothing_and_is_rarely_wrong(spark):
 
 def test_serial_key_faults_count_nulls_and_reuse_across_bitmaps(spark):
     ids = [-32768, -1, 0, 1, 2, 32768, 32769, 2**40, 2**40, 1, None, None]
-    assert rows(serial_key_faults(local_frame(spark, [(n,) for n in ids], "id bigint"), "id")) == [(4,)]
+    table = Table("dwh", "serial", {"id": "bigint"}, key=("id",), serial_key=True)
+    report = constraint_report({table: local_frame(spark, [(n,) for n in ids], table.ddl)})
+    assert rows(report) == [("serial", "primary_key", "id", 4)]
 
 
 def test_every_kind_of_broken_constraint_is_reported(spark):
