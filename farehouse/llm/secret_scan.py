@@ -41,10 +41,10 @@ BASE_RULES = (
 RULES = (
     *BASE_RULES,
     SecretRule("private_key", r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----"),
-    SecretRule("github_token", r"\bgh[pousr]_[A-Za-z0-9]{30,}"),
-    SecretRule("slack_token", r"\bxox[abprs]-[A-Za-z0-9-]{10,}"),
+    SecretRule("github_token", r"(?<!\w)gh[pousr]_[A-Za-z0-9]{30,}"),
+    SecretRule("slack_token", r"(?<!\w)xox[abprs]-[A-Za-z0-9-]{10,}"),
     SecretRule("web_token", r"(?<![\w-])eyJ[\w-]{8,}\.eyJ[\w-]{8,}\.[\w-]{8,}"),
-    SecretRule("bearer", r"(?i)\bbearer [A-Za-z0-9+/_.=-]{32,}"),
+    SecretRule("bearer", r"(?i)(?<!\w)bearer [A-Za-z0-9+/_.=-]{32,}"),
     SecretRule("url_password", r"://[^\s:/@]+:[^\s:/@]{6,}@"),
 )
 
