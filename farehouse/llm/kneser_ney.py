@@ -19,7 +19,7 @@ from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farehouse.llm.frames import Store, stored, task_count, text_bytes, workspace
@@ -42,6 +42,7 @@ from farehouse.operators.frames import union_all
 SHARD_TEXT_BYTES = 4 * 2**20
 WAVE_TEXT_BYTES = 24 * 2**20
 MAX_WAVES = 8
+SCORED_BYTES_PER_TASK = 64 * 2**20
 
 # The discounts of counts 1, 2 and 3 or more where a corpus is too small to estimate them.
 FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
@@ -128,11 +129,6 @@ def estimate_discounts(n1: int, n2: int, n3: int, n4: int) -> tuple[float, ...]:
     return discounts if min(discounts) > 0 else FALLBACK_DISCOUNTS
 
 
-def _waves(size: int) -> int:
-    """Work is done in turns so that only a part of its shuffle files is on disk at once. Results do not change."""
-    return max(1, min(MAX_WAVES, math.ceil(size / WAVE_TEXT_BYTES)))
-
-
 @dataclass(frozen=True)
 class LanguageModel:
     """The stored `table` of counts. `tallies` has, for each length, the sum of its counts and their histogram."""
@@ -165,10 +161,13 @@ class LanguageModel:
         tallies = table.mapInArrow(_tally, "length long, tally array<long>").groupBy("length").agg(*sums)
         return cls(grams, table, [list(row[1:]) for row in sorted(tallies.collect())])
 
-    def perplexities(self, documents: DataFrame, *also: str, store: Store = stored) -> DataFrame:
+    def perplexities(self, documents: DataFrame, *also: str | Column, max_waves: int = MAX_WAVES) -> DataFrame:
         """For each row its `doc_id`, the columns in `also`, `n_words` and `perplexity` per word and end mark.
 
         The perplexity is null for a text without words, and for every text if the model has seen none.
+
+        Scoring shuffles about four times the texts' size. So they are scored in up to `max_waves` turns, each with a
+        scan of its own, and only one turn's shuffle files are on disk at once. The results do not depend on it.
         """
         texts = texts_of(documents, *also)
         carried = texts.drop("text")
@@ -185,10 +184,13 @@ class LanguageModel:
             perplexity = pa.array(np.exp(-logs / (n_words + 1)), mask=(n_words == 0) | (not tallies))
             return {**{name: block[name] for name in names}, "n_words": n_words, "perplexity": perplexity}
 
-        waves = _waves(text_bytes(texts))
+        size = text_bytes(texts)
+        waves = max(1, min(max_waves, math.ceil(size / WAVE_TEXT_BYTES)))
+        replicas = math.ceil(task_count(texts.sparkSession, size / waves, SCORED_BYTES_PER_TASK) / grams.space.shards)
         parts = (texts.where(F.pmod(F.xxhash64("doc_id"), F.lit(waves)) == wave) for wave in range(waves))
         return union_all(
-            store(join_counts(part, grams.space, keys_of, finish, schema, self.table, _WIDTH)) for part in parts
+            stored(join_counts(part, grams.space, keys_of, finish, schema, self.table, _WIDTH, replicas))
+            for part in parts
         )
 
 

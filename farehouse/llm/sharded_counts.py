@@ -208,13 +208,16 @@ def join_counts(
     schema: str,
     table: DataFrame | None = None,
     width: int = 1,
+    replicas: int = 1,
 ) -> DataFrame:
     """The rows that `finish` makes of each block of texts and the counts of its `keys_of`.
 
-    The counts come from the `TABLE` packets in `table`, with up to `width` values each. Without a table, each key that
-    occurs more than once among all texts is answered with its number of occurrences.
+    The counts come from the `TABLE` packets in `table`, with up to `width` values each. Where the texts outweigh the
+    table, `replicas` of each shard share its questions. Without a table, each key that occurs more than once among
+    all texts is answered with its number of occurrences.
     """
     counting = table is None
+    tasks = space.shards * (1 if counting else replicas)
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for sender, block in enumerate(blocks(batches), TaskContext.get().partitionId() * _BLOCKS_PER_TASK):
@@ -222,8 +225,8 @@ def join_counts(
             starts = run_starts(keys)
             occurrences = np.diff(starts, append=len(keys))[:, None]
             asked = Counts(keys[starts], occurrences if counting else occurrences[:, :0])
-            yield pack(asked, space.shard_of(asked.keys), QUESTION, sender)
-            yield _parcel(block, sender % space.shards, sender)
+            yield pack(asked, (sender * space.shards) % tasks + space.shard_of(asked.keys), QUESTION, sender)
+            yield _parcel(block, sender % tasks, sender)
 
     def conclude(received: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         *answers, parcel = received
@@ -233,10 +236,11 @@ def join_counts(
     # Sorting makes a task that is run again cut the same blocks, so answers to its first run still fit.
     questions = texts.sortWithinPartitions(*texts.columns).mapInArrow(ask, PACKETS)
     if counting:
-        answered = deliver(questions, space.shards, _serve_sums)
+        answered = deliver(questions, tasks, _serve_sums)
     else:
-        answered = deliver(questions.unionByName(table), space.shards, _serve_table(width))
-    return deliver(answered, space.shards, conclude, schema)
+        copies = table.withColumn("address", F.explode(F.sequence("address", F.lit(tasks - 1), F.lit(space.shards))))
+        answered = deliver(questions.unionByName(copies), tasks, _serve_table(width))
+    return deliver(answered, tasks, conclude, schema)
 
 
 def _parcel(block: pa.RecordBatch, address: int, sender: int) -> pa.RecordBatch:

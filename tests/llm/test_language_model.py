@@ -66,6 +66,7 @@ def test_the_plain_model_is_a_distribution_with_estimated_discounts():
 def test_sharded_perplexities_equal_the_plain_model(spark, monkeypatch, order):
     monkeypatch.setattr(kneser_ney, "SHARD_TEXT_BYTES", 60_000)
     monkeypatch.setattr(kneser_ney, "WAVE_TEXT_BYTES", 150_000)
+    monkeypatch.setattr(kneser_ney, "SCORED_BYTES_PER_TASK", 300_000)
     texts, plain = [*ODD_TEXTS, *TRAINING[::5], prose("new", 300, 200)], PlainModel(TRAINING, order)
     scores = LanguageModel.train(documents(spark, TRAINING), order).perplexities(documents(spark, texts))
     expected = [pytest.approx(plain.perplexity(text), rel=1e-9) if words(text) else None for text in texts]
