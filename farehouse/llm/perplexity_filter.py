@@ -11,34 +11,39 @@ from farehouse.operators.running import exact_percentiles
 
 MIN_YARDSTICK_DOCS = 10
 
+# In a text of this many words, the luck of the words varies the perplexity as much as texts differ anyway.
+SHORT_TEXT_WORDS = 20
+
 
 def judge_quality(
     documents: DataFrame, trusted_ids: DataFrame, order: int = 3, training_percent: int = 50, tolerance: float = 4.0
 ) -> DataFrame:
-    """For each row: `doc_id`, `lang`, `n_words`, `perplexity`, its language's `threshold`, and whether it is `kept`.
+    """For each row: `doc_id`, `lang`, `n_words`, `perplexity`, its `threshold`, and whether it is `kept`.
 
     A model flatters what it was trained on, so the documents named by `trusted_ids.doc_id` are split by a hash of
     their text, which keeps copies together. `training_percent` of them train the model and the others are the
     yardstick, each text once. In log perplexity, a language's threshold lies above their 80th percentile by
     `tolerance` times its distance from their median. Unlike a fixed quantile of the corpus, that rejects next to
-    nothing from a clean one. A language with fewer than `MIN_YARDSTICK_DOCS` of them is measured by all its documents
-    that the model has not seen.
+    nothing from a clean one. The margin widens for a short text as the standard error of a mean does. A language with
+    fewer than `MIN_YARDSTICK_DOCS` of them is measured by all its documents that the model has not seen.
 
     A text without words has no perplexity and is rejected. Others are kept if there is no threshold, as when nothing
     is trusted, and at a tie with it. A null language is a language. Repeated rows are each counted and judged, and a
     row without an id is judged but never trusted.
     """
     trusted = stored(trusted_ids.select(F.col("doc_id").cast("long"), F.lit(True).alias("trusted")).distinct())
-    marked = lookup_join(texts_of(documents, F.col("lang").cast("string")), trusted, ["doc_id"]).fillna(False)
-    trains = F.col("trusted") & (F.pmod(F.xxhash64("text"), F.lit(100)) < training_percent)
-    texts = marked.withColumn("trains", trains)
+    texts = texts_of(documents, F.col("lang").cast("string"))
+    drawn = F.pmod(F.xxhash64("text"), F.lit(100)) < training_percent
     with workspace(documents.sparkSession) as store:
-        model = LanguageModel.train(texts.where("trains"), order, store)
-        scores = model.perplexities(texts, "lang", "trusted", "trains")
+        model = LanguageModel.train(filter_ids(texts.where(drawn), trusted), order, store)
+        scores = model.perplexities(texts, "lang", drawn.alias("drawn"))
 
     # Arrays compare equal even where they hold a null.
     keyed = scores.withColumn("language", F.array("lang"))
-    limited = lookup_join(keyed, stored(_thresholds(keyed, tolerance)), ["language"])
+    unseen = lookup_join(keyed, trusted, ["doc_id"]).fillna(False).where("NOT (trusted AND drawn)")
+    limited = lookup_join(keyed, stored(_norms(unseen, tolerance)), ["language"])
+    widening = F.sqrt(1 + SHORT_TEXT_WORDS / F.greatest("n_words", F.lit(1)))
+    limited = limited.withColumn("threshold", F.exp(F.col("median") + F.col("margin") * widening))
     kept = (F.col("n_words") > 0) & F.coalesce(F.col("perplexity") <= F.col("threshold"), F.lit(True))
     return limited.select("doc_id", "lang", "n_words", "perplexity", "threshold", kept.alias("kept"))
 
@@ -52,15 +57,17 @@ def drop_poor_quality(documents: DataFrame, trusted_ids: DataFrame) -> DataFrame
     return filter_ids(identified, stored(judge_quality(identified, trusted_ids).where("NOT kept")), keep=False)
 
 
-def _thresholds(scores: DataFrame, tolerance: float) -> DataFrame:
-    unseen = scores.where(~F.col("trains") & F.col("perplexity").isNotNull())
-    yardsticks = unseen.dropDuplicates(["language", "trusted", "n_words", "perplexity"]).select(
+def _norms(unseen: DataFrame, tolerance: float) -> DataFrame:
+    """Each language's `median` log perplexity, and the `margin` allowed above it."""
+    different = unseen.select("language", "trusted", "n_words", "perplexity").dropna().distinct()
+    yardsticks = different.select(
         "language",
         F.explode(F.array_distinct(F.array(F.lit(False), "trusted"))).alias("only_trusted"),
         # Steps of a thousandth let each task sum its documents into a short histogram.
         (F.floor(F.log("perplexity") * 1000) + 1).alias("step"),
     )
     quantiles = exact_percentiles(yardsticks, ["language", "only_trusted"], "step", {"median": 50, "upper": 80}, 50)
-    fence = F.exp((F.col("upper") + tolerance * (F.col("upper") - F.col("median"))) / 1000)
+    steps = {"median": F.col("median"), "margin": (1 + tolerance) * (F.col("upper") - F.col("median"))}
     enough = quantiles.where(F.col("row_count") >= MIN_YARDSTICK_DOCS)
-    return enough.groupBy("language").agg(F.max_by(fence, "only_trusted").alias("threshold"))
+    preferring_trusted = (F.max_by(value / 1000, "only_trusted").alias(name) for name, value in steps.items())
+    return enough.groupBy("language").agg(*preferring_trusted)
