@@ -49,7 +49,7 @@ class Policy:
 TOO_SHORT = Rule(0, "too_short", "n_words < 50")
 REPEATED_PHRASES = Rule(1, "repeated_phrases", "100 * n_repeat_words > 50 * n_words")
 SYMBOLS = Rule(2, "symbols", "100 * n_symbols > 10 * n_words")
-REPEATED_LINES = Rule(3, "repeated_lines", "100 * n_dup_lines > 30 * n_lines")
+REPEATED_LINES = Rule(3, "repeated_lines", "n_dup_lines > 2 AND 100 * n_dup_lines > 30 * n_lines")
 ODD_WORD_LENGTH = Rule(4, "odd_word_length", "word_chars NOT BETWEEN 3 * n_words AND 12 * n_words")
 SHOUTING = Rule(5, "shouting", "100 * n_capitals > 50 * word_chars")
 RULES = (TOO_SHORT, REPEATED_PHRASES, SYMBOLS, REPEATED_LINES, ODD_WORD_LENGTH, SHOUTING)
