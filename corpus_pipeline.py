@@ -4,6 +4,8 @@ Each stage is a function of `(spark, docs, sf_dir)`, where `sf_dir` holds the ta
 describes. All but the last return rows of `docs` with their columns unchanged.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from farehouse.llm.decontamination import drop_leaks
@@ -13,6 +15,7 @@ from farehouse.llm.mixing import mixed_documents
 from farehouse.llm.perplexity_filter import drop_poor_quality
 from farehouse.llm.queries import RECIPE, read_table, trusted_ids, word_encoding
 from farehouse.llm.token_files import token_checksums, write_token_files
+from farehouse.session import build_session
 from farehouse.sources.paths import scratch_folder
 
 
@@ -63,3 +66,17 @@ def run(spark: SparkSession, sf_dir: str, token_folder: str | None = None) -> Da
         for _, select in selections:
             docs = store(select(spark, docs, sf_dir))
         return stored(encode(spark, docs, sf_dir, token_folder) if token_folder else encode(spark, docs, sf_dir))
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Turn a folder of documents into token files for training.")
+    parser.add_argument("data_dir", help="holds documents.parquet, labels.parquet and benchmark.parquet")
+    parser.add_argument("token_folder", help="a new folder on storage that all executors share")
+    args = parser.parse_args()
+    index = run(build_session("corpus pipeline"), args.data_dir, args.token_folder)
+    documents, tokens = index.selectExpr("count(*)", "zeroifnull(sum(n_tokens))").first()
+    print(f"Wrote {tokens} tokens of {documents} documents to {args.token_folder}")
+
+
+if __name__ == "__main__":
+    main()

@@ -6,9 +6,10 @@ from itertools import accumulate
 
 import numpy as np
 import pytest
+from pyspark import TaskContext
 from tokenizers import Tokenizer, models, pre_tokenizers
 
-from farehouse.llm import queries
+from farehouse.llm import queries, token_files
 from farehouse.llm.token_counts import WORD_MARK, PieceCounter, UnigramVocabulary, count_tokens
 from farehouse.llm.token_files import Encoding, read_token_files, token_checksums, write_token_files
 from tests.comparing import rows
@@ -66,9 +67,8 @@ def test_files_hold_exactly_the_ids_in_the_order_of_documents(spark, tmp_path, n
             assert tokens[offsets[row] : offsets[row + 1]].tolist() == expected[doc_id]
 
 
-def test_repeated_rows_null_ids_leftovers_and_no_rows(spark, tmp_path):
+def test_repeated_rows_null_ids_and_no_rows(spark, tmp_path):
     odd = documents(spark, more=[(5, "a", None, None)] * 2 + [(None, None, None, None), (-1, "a a", None, None)])
-    (tmp_path / "shard-000000-lost.tokens").write_bytes(b"what a failed task left")
     write_token_files(odd, str(tmp_path), queries.word_encoding())
     places = rows(token_checksums(spark, str(tmp_path)), "doc_id", "start", "n_tokens")
     assert places == [(None, 0, 1), (-1, 1, 3), (5, 4, 2), (5, 6, 2)]
@@ -79,6 +79,21 @@ def test_repeated_rows_null_ids_leftovers_and_no_rows(spark, tmp_path):
     assert read_token_files(spark, str(tmp_path / "none")).isEmpty()
 
 
+def test_a_task_that_dies_after_writing_leaves_nothing_that_is_read(spark, tmp_path, monkeypatch):
+    write_shard = token_files._write_shard
+
+    def die_once(*arguments):
+        written = write_shard(*arguments)
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("A failure made up for this test")
+        return written
+
+    monkeypatch.setattr(token_files, "_write_shard", die_once)
+    write_token_files(documents(spark, ["a", "a a"]), str(tmp_path), queries.word_encoding())
+    assert len(list(tmp_path.glob("*.tokens"))) == 4
+    assert rows(token_checksums(spark, str(tmp_path)), "doc_id", "start", "n_tokens") == [(0, 0, 2), (1, 2, 3)]
+
+
 def test_a_tokenizer_that_encodes_spaces_is_not_applied_by_word():
     with pytest.raises(ValueError, match="word by word"):
         Encoding(queries.tokenizer_file("byte_bpe_50k.json"), 1, by_word=True).load()
