@@ -1,6 +1,6 @@
 """Audits of staged rows. Each reads them once, however many rules or columns it covers."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from farehouse.functions.arithmetic import MEASURE, exact_sum, ratio
 from farehouse.functions.clock import calendar_date, wall_clock
-from farehouse.operators.frames import fan_out, materialize, union_all
+from farehouse.operators.frames import distinct_values, fan_out, materialize, union_all
 from farehouse.operators.running import running_total
 from farehouse.plans.rules import Rule, failed_rule_names, fails_any
 from farehouse.schema import DELIVERED_NAMES, MEASURES, STAGED_PICKUP
@@ -84,9 +84,9 @@ def rule_overlap(staged: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     )
 
 
-def measure_histogram(staged: DataFrame) -> DataFrame:
+def measure_histogram(staged: DataFrame, names: Iterable[str] = DELIVERED_MEASURES) -> DataFrame:
     """The `occurrences` of each `value`, null included, under each measure's delivered `column_name`."""
-    measures = staged.select(*(F.col(name).alias(delivered) for delivered, name in DELIVERED_MEASURES.items()))
+    measures = staged.select(*(F.col(DELIVERED_MEASURES[name]).alias(name) for name in names))
     cells = measures.unpivot([], None, "column_name", "value")
     return cells.groupBy("column_name", "value").agg(F.count("*").alias("occurrences"))
 
@@ -133,7 +133,8 @@ def range_check_report(staged: DataFrame, checks: DataFrame) -> DataFrame:
     usable = F.col("column_name").isin(*DELIVERED_MEASURES)
     measure = F.when(usable, F.col("column_name")).otherwise("total_amount").alias("column_name")
     markers = checks.select("rule_id", "check_name", "null_fails", usable.alias("usable"), measure, fan_out(marks))
-    lined_up = union_all([measure_histogram(staged), markers]).fillna({"side": 0, "occurrences": 0})
+    named = sorted(distinct_values(checks, measure)) or ["total_amount"]
+    lined_up = union_all([measure_histogram(staged, named), markers]).fillna({"side": 0, "occurrences": 0})
     counted = running_total(lined_up, ["column_name"], ["value", "side"], F.floor(value / _VALUE_BAND), "occurrences")
 
     def count_at(mark: str) -> Column:
