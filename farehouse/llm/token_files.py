@@ -16,7 +16,8 @@ import re
 import zlib
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from itertools import chain
+from itertools import chain, compress
+from string import ascii_letters
 from uuid import uuid4
 
 import numpy as np
@@ -39,6 +40,7 @@ WORDS_PER_CALL = 500
 TEXTS_PER_CALL = 64
 MISSING_ID = -(2**63)
 
+_PLAIN_WORD = re.compile("[A-Za-z]+[.,]?")
 _SHARDS = "shard int, name string, id_bytes int, n_docs long, n_tokens long"
 
 
@@ -46,8 +48,9 @@ _SHARDS = "shard int, name string, id_bytes int, n_docs long, n_tokens long"
 class Encoding:
     """A file of the `tokenizers` library, and the id that ends each document.
 
-    `by_word` suits tokenizers that drop white space and never look across it. Each different word is then encoded
-    once in a task, which gives the same ids several times faster.
+    `by_word` suits tokenizers that drop white space, never look across it, and pass a run of ASCII letters
+    to their model as one piece, apart from a comma or full stop after it. Each different word is then encoded once in
+    a task, which gives the same ids several times faster. `load` tries this on a sample.
     """
 
     tokenizer_path: str
@@ -58,14 +61,25 @@ class Encoding:
         tokenizer = Tokenizer.from_file(self.tokenizer_path)
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        sample = pa.array([" Two  words,\n\tand 3 more's "])
+        added = (token.content for token in tokenizer.get_added_tokens_decoder().values())
+        sample = pa.array([f" Two  words,\n\t3 more's {ascii_letters}. ", *(f"x{text.lower()}x" for text in added)])
         if self.by_word and not np.array_equal(*(_encoder(tokenizer, way)(sample).values for way in (True, False))):
-            raise ValueError(f"{self.tokenizer_path} encodes white space, so it cannot be applied word by word")
+            raise ValueError(f"{self.tokenizer_path} gives other ids when it is applied word by word")
         return tokenizer
 
 
 def _encoder(tokenizer: Tokenizer, by_word: bool) -> Callable[[pa.Array], Ragged]:
     def encode_words(words: list[str]) -> pa.Array:
+        plain = np.array([_PLAIN_WORD.fullmatch(word) is not None for word in words], bool)
+        joined, tokenize = " ".join(compress(words, plain)), tokenizer.model.tokenize
+        normalised = (joined if tokenizer.normalizer is None else tokenizer.normalizer.normalize_str(joined)).split()
+        split = ((word,) if word.isalpha() else (word[:-1], word[-1]) for word in normalised)
+        direct = [[token.id for part in parts for token in tokenize(part)] for parts in split]
+        others = encode_joined(list(compress(words, ~plain)))
+        places = np.where(plain, np.cumsum(plain), len(direct) + np.cumsum(~plain)) - 1
+        return pa.concat_arrays([pa.array(direct, others.type), others]).take(places)
+
+    def encode_joined(words: list[str]) -> pa.Array:
         ids, owners = [np.zeros(0, np.uint32)], [np.zeros(0, np.int64)]
         for start in range(0, len(words), WORDS_PER_CALL):
             some = words[start : start + WORDS_PER_CALL]

@@ -135,7 +135,10 @@ class WordMemo:
         if self._words.nbytes + self._results.nbytes > MEMO_BYTES:
             self._words, self._results = self._words[:0], self._results[:0]
         vocabulary = vocabulary.cast(pa.large_string())
-        places = pc.index_in(vocabulary, self._words).fill_null(-1).to_numpy().copy()
+        # The hash table is built from the block's few words, and the many known ones only probe it.
+        wanted = pc.index_in(self._words, vocabulary).fill_null(-1).to_numpy()
+        places = np.full(len(vocabulary), -1)
+        places[wanted[wanted >= 0]] = np.flatnonzero(wanted >= 0)
         new_words = vocabulary.filter(places < 0)
         places[places < 0] = len(self._words) + np.arange(len(new_words))
         self._words = pa.concat_arrays([self._words, new_words])
