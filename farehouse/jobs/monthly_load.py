@@ -3,6 +3,7 @@
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 from hashlib import sha256
 from typing import NamedTuple
 
@@ -10,7 +11,7 @@ from pyspark.sql import DataFrame
 
 from farehouse.jobs.staging import DEFAULT_POLICY, StagingPolicy, stage_delivery
 from farehouse.jobs.star import rebuild_star
-from farehouse.jobs.validation import published_report, validate_warehouse
+from farehouse.jobs.validation import Monitor, published_report, validate_warehouse
 from farehouse.jobs.warehouse import CORE_TABLES, LOAD_PROGRESS
 from farehouse.period import Period
 from farehouse.schema import FACT, STAGING
@@ -57,7 +58,7 @@ class MonthlyLoad:
     period: Period
     policy: StagingPolicy = DEFAULT_POLICY
 
-    def run(self, store: Store, resume: bool = False) -> list[TaskOutcome]:
+    def run(self, store: Store, resume: bool = False, monitor: Monitor | None = None) -> list[TaskOutcome]:
         """Run the three tasks in order, and raise `LoadFailed` at the first that fails.
 
         Each task notes the state of its tables in the release that publishes them. With `resume`, a task is skipped
@@ -66,7 +67,7 @@ class MonthlyLoad:
         tasks = {
             "load_staging": _Task(self._stage, [STAGING], lambda store: store.read(STAGING)),
             "load_dwh": _Task(self._build, CORE_TABLES, lambda store: store.read(FACT)),
-            "validate_results": _Task(self._validate, CORE_TABLES, published_report),
+            "validate_results": _Task(partial(self._validate, monitor), CORE_TABLES, published_report),
         }
         noted = store.current().notes.get(LOAD_PROGRESS, {}).get(repr(self), {})
         if noted and not resume:
@@ -98,5 +99,6 @@ class MonthlyLoad:
     def _build(self, draft: Draft) -> None:
         rebuild_star(draft, self.zone_path, self.period)
 
-    def _validate(self, draft: Draft) -> int:
-        return {check.check_name: check.observed for check in validate_warehouse(draft.store, self.period)}["mart_rows"]
+    def _validate(self, monitor: Monitor | None, draft: Draft) -> int:
+        checks = validate_warehouse(draft.store, self.period, monitor)
+        return {check.check_name: check.observed for check in checks}["mart_rows"]

@@ -44,14 +44,16 @@ def rebuild_star(draft: Draft, zone_path: str, period: Period, extra_rules: Sequ
     spark, load_time = draft.store.spark, now()
     staged = draft.read(STAGING, position=POSITION)
     census = Census(staged, period, extra_rules)
-    run_concurrently(
-        spark,
-        [
-            lambda: replace_fact(draft, valid_trips(staged, period), load_time, POSITION, census.day_sizes()),
-            lambda: draft.replace_all(census.tables(read_zone_lookup(spark, zone_path), load_time)),
-        ],
-    )
-    enforce_constraints(draft.read_all([AUDIT, *STAR]))
+
+    def write_fact() -> None:
+        replace_fact(draft, valid_trips(staged, period), load_time, POSITION, census.day_sizes())
+
+    def write_and_check_the_rest() -> None:
+        draft.replace_all(census.tables(read_zone_lookup(spark, zone_path), load_time))
+        enforce_constraints(draft.read_all([AUDIT, *DIMENSIONS]))
+
+    run_concurrently(spark, [write_fact, write_and_check_the_rest])
+    enforce_constraints(draft.read_all(STAR), only=[FACT])
 
 
 def replace_fact(

@@ -1,6 +1,7 @@
 """Check a finished load. Nothing is changed."""
 
 import logging
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, Row
 
@@ -13,6 +14,9 @@ from farehouse.sources.store import Store
 
 log = logging.getLogger(__name__)
 
+# Is handed the `warehouse_metrics` before they are judged, whether they pass or not.
+Monitor = Callable[[DataFrame], object]
+
 
 class ValidationFailed(ValueError):
     """A published warehouse did not pass the gate."""
@@ -34,9 +38,12 @@ def warehouse_metrics(store: Store, period: Period) -> DataFrame:
     return validation_metrics(staged, fact, audit, check_published_report(store, period))
 
 
-def validate_warehouse(store: Store, period: Period) -> list[Row]:
+def validate_warehouse(store: Store, period: Period, monitor: Monitor | None = None) -> list[Row]:
     """Return the five checks. Raise `ValidationFailed` for the first that fails, or if the report is out of date."""
-    checks = sorted(validation_checks(warehouse_metrics(store, period), "differing_days").collect())
+    metrics = store.spark.createDataFrame(warehouse_metrics(store, period).toArrow())
+    if monitor:
+        monitor(metrics)
+    checks = sorted(validation_checks(metrics, "differing_days").collect())
     log.info("Validation of %s: %s", store.root, {check.check_name: check.observed for check in checks})
     for check in checks:
         if not check.passed:

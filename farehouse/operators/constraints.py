@@ -75,19 +75,22 @@ def key_targets(table: Table, contents: Mapping[Table, DataFrame]) -> dict[str,
     return {name: contents[target].select(*target.key) for name, target in table.foreign_keys.items()}
 
 
-def constraint_report(contents: Mapping[Table, DataFrame]) -> DataFrame:
-    """One row per declared key, foreign key, required column and length limit, with its `violating_rows`."""
+def constraint_report(contents: Mapping[Table, DataFrame], only: Sequence[Table] = ()) -> DataFrame:
+    """One row per declared key, foreign key, required column and length limit, with its `violating_rows`.
+
+    If `only` some tables are to be checked, the others just serve as the targets of their foreign keys.
+    """
     return union_all(
         finding.select(F.lit(table.name).alias("table_name"), "rule", "column_name", "violating_rows")
-        for table in contents
+        for table in only or contents
         for finding in _findings(table, contents)
     )
 
 
-def enforce_constraints(contents: Mapping[Table, DataFrame]) -> None:
+def enforce_constraints(contents: Mapping[Table, DataFrame], only: Sequence[Table] = ()) -> None:
     """Raise `ConstraintViolation`, naming every constraint that the tables break. Over-long texts are only logged."""
     broken = []
-    for table, rule, column, rows in constraint_report(contents).where(F.col("violating_rows") > 0).collect():
+    for table, rule, column, rows in constraint_report(contents, only).where(F.col("violating_rows") > 0).collect():
         finding = f"{rows} rows break {rule} of {table}.{column}"
         if rule == "max_length":
             log.warning(finding)

@@ -34,10 +34,10 @@ def _load(store: Store, inputs: Inputs) -> None:
     star.load_warehouse(store, inputs.path("zone_lookup"), PERIOD)
 
 
-def _outcomes(store: Store, inputs: Inputs, resume: bool = False) -> list[TaskOutcome]:
+def _outcomes(store: Store, inputs: Inputs, **options: object) -> list[TaskOutcome]:
     """Run the monthly load. A failed gate or a drill is an outcome to report; any other failure is raised."""
     try:
-        return MonthlyLoad(inputs.path("raw_trips"), inputs.path("zone_lookup"), PERIOD).run(store, resume)
+        return MonthlyLoad(inputs.path("raw_trips"), inputs.path("zone_lookup"), PERIOD).run(store, **options)
     except LoadFailed as failure:
         if not isinstance(failure.__cause__, (validation.ValidationFailed, RehearsedOutage)):
             raise
@@ -46,9 +46,10 @@ def _outcomes(store: Store, inputs: Inputs, resume: bool = False) -> list[TaskOu
 
 def run_monthly_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage, build and validate the month. One row of counts and revenue from the stored tables, and the verdict."""
+    metrics = []
     with scratch_warehouse(spark) as warehouse:
-        _outcomes(warehouse, Inputs(spark, data_dir))
-        return materialize(validation.warehouse_metrics(warehouse, PERIOD).drop("differing_days"))
+        _outcomes(warehouse, Inputs(spark, data_dir), monitor=metrics.append)
+    return metrics[0].drop("differing_days")
 
 
 LOAD_METRICS_SQL = f"""
