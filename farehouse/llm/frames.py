@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farehouse.operators.joins import lookup_join
-from farehouse.session import overriding
+from farehouse.session import overriding, preferring
 from farehouse.sources.paths import StoragePath, scratch_folder
 
 HOT_KEYS = 1000
@@ -18,6 +18,9 @@ MAX_SALTS = 1000
 # Once a result is stored nothing is recomputed from its shuffle files, so Spark may free them at once.
 _FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
+# Tasks work on a few megabytes of text at a time, so larger batches would only lie in memory, twice.
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "15m"}
+
 Store = Callable[[DataFrame], DataFrame]
 
 
@@ -28,7 +31,7 @@ def stored(rows: DataFrame, folder: StoragePath | None = None) -> DataFrame:
     """
     spark = rows.sparkSession
     path = str((folder or scratch_folder(spark)).new_folder("table-"))
-    with overriding(spark, _FREE_SHUFFLES):
+    with overriding(spark, _FREE_SHUFFLES), preferring(spark, _SMALL_BATCHES):
         rows.write.parquet(path, compression="zstd")
     return spark.read.schema(rows.schema).parquet(path)
 
