@@ -1,6 +1,6 @@
 """Connected components of a graph that fits no single task.
 
-Rounds alternate as in Kiveris et al., "Connected Components in MapReduce and Beyond" (2014): the parents of a node are
+Steps alternate as in Kiveris et al., "Connected Components in MapReduce and Beyond" (2014): the parents of a node are
 joined, then its children are handed to its root. Each task does that for all its nodes at once. As in Park et al.,
 "Partition Aware Connected Component Computation" (2016), only one node of each task points at a root in another task,
 so not even a component that holds most of the graph is ever gathered.

@@ -140,7 +140,7 @@ def mix_sources(sizes: DataFrame, recipe: Recipe) -> DataFrame:
     lined_up = running_total(drawn, ["sources"], ["draw", "size"], F.shiftright("draw", 64 - band_bits), "size")
 
     def passes(words: str) -> Column:
-        """How often a walk of so many words round the pattern's documents passes the middle of this one."""
+        """How often a walk of so many words around the pattern's documents passes the middle of this one."""
         return F.expr(f"({words} + group_total - 1 - (running_total - size + size div 2)) div group_total")
 
     copies = F.when(F.col("size") > 0, passes("last") - passes("first")).otherwise(0)
@@ -162,7 +162,7 @@ def mixed_documents(documents: DataFrame, recipe: Recipe) -> DataFrame:
 
 
 def _routes(supplies: Mapping[Pattern, int], recipe: Recipe) -> list[tuple]:
-    """A pattern's sources take turns on one walk round its documents; each gets the words from `first` to `last`."""
+    """A pattern's sources take turns on one walk around its documents; each gets the words from `first` to `last`."""
     sizes = Counter()
     for pattern, size in supplies.items():
         sizes.update(dict.fromkeys(pattern, size))
