@@ -70,8 +70,10 @@ def test_audits_scan_the_rows_once_for_all_rules(spark, awkward):
     inputs = Inputs(spark, awkward)
     fixed = quality.quality_report(inputs.staged(), trip_rules(JANUARY), now())
     configured = quality.range_check_report(inputs.staged(), inputs.table("quality_rules"))
-    for audit in (fixed, configured):
-        assert len(re.findall(r"FileScan parquet \[\S*passenger_count", final_plan_of(audit))) == 1
+    with preferring(spark, {"spark.sql.maxMetadataStringLength": "10000"}):
+        scans = [re.findall(r"FileScan parquet .*raw_trips", final_plan_of(audit)) for audit in (fixed, configured)]
+    # No configured check names the passenger count, so that audit does not read it.
+    assert [["passenger_count" in scan for scan in found] for found in scans] == [[True], [False]]
 
 
 def test_the_rules_reach_the_staging_files(spark, store, awkward):

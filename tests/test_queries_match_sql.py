@@ -110,16 +110,18 @@ UNSTATED = {
 }
 
 
-@pytest.fixture
-def on_all_deliveries(spark, typical, awkward, empty):
-    """Run a query on the three sets of deliveries at once, which also shows that its runs keep apart."""
+@pytest.fixture(scope="module")
+def on_all_deliveries(request, spark, typical, awkward, empty):
+    """A query's results on the three sets of deliveries. Runs overlap, which also shows that they keep apart."""
 
-    def run(query):
-        with ThreadPoolExecutor() as pool:
-            results = pool.map(lambda data_dir: query(spark, data_dir).toArrow(), [typical, awkward, empty])
-        return dict(zip([typical, awkward, empty], results))
+    def run(query, data_dir):
+        return query(spark, data_dir).toArrow()
 
-    return run
+    selected = [item.callspec.params["query"] for item in request.session.items if item.module is request.module]
+    pool, folders = ThreadPoolExecutor(max_workers=6), (typical, awkward, empty)
+    runs = {query: {folder: pool.submit(run, query, folder) for folder in folders} for query in selected}
+    yield lambda query: {folder: running.result() for folder, running in runs.pop(query).items()}
+    pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("query", SQL_OF)
