@@ -11,7 +11,10 @@ changed, and every message can be read back exactly.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from farehouse.llm.frames import stored
 from farehouse.llm.words import text_or_empty
+from farehouse.operators.joins import Lookup
+from farehouse.operators.running import running_total
 
 OPEN, BODY, MORE, CLOSE = "<turn>", "<text>", "<more>", "</turn>\n"
 _CONTROL_TAIL = r"(\\*(?:/?turn|text|more)>)"
@@ -30,38 +33,59 @@ def unescape(text: Column) -> Column:
 def format_conversations(
     messages: DataFrame, loss_role: str = "assistant", turns_per_part: int = TURNS_PER_PART
 ) -> DataFrame:
-    """Render rows of `conv_id`, `turn`, `role` and `text` as `conv_id`, `part`, `text` and `loss_spans`.
+    """Render rows of `conv_id`, `turn`, `role` and `text` as `conv_id`, `part`, `n_parts`, `text` and `loss_spans`.
 
-    A part holds `turns_per_part` turn numbers, so that an endless conversation is not gathered in one task. Most
-    conversations are one part; the parts of a longer one, in order, are the whole of it. `loss_spans` are the `start`
-    and exclusive `end`, in code points, of every message of `loss_role` in the part's text.
+    A conversation of up to `turns_per_part` messages is one part, however its turns are numbered. A longer one is cut
+    into parts of that many, numbered from 0, so that it is never gathered in one task. Each part is a well-formed text
+    of its own. `loss_spans` are the `start` and exclusive `end`, in code points, of every message of `loss_role` in it.
 
-    Messages are ordered by turn, role and text. Those without a turn come last, in a null part. A null role or text
-    is empty, repeated rows are repeated messages, and the rows without a `conv_id` form one conversation.
+    Messages are ordered by turn, role and text, and those without a turn come last. A null role or text is empty,
+    repeated rows are repeated messages, and the rows without a `conv_id` form one conversation.
     """
     message = F.struct(
+        F.col("turn").isNull().alias("unnumbered"),
         F.col("turn"),
-        escape(F.coalesce(F.col("role").cast("string"), F.lit(""))).alias("role"),
-        escape(text_or_empty()).alias("text"),
+        F.coalesce(F.col("role").cast("string"), F.lit("")).alias("role"),
+        text_or_empty().alias("text"),
     )
-    numbered = messages.select("conv_id", F.floor(F.col("turn") / turns_per_part).alias("part"), message.alias("said"))
-    gathered = numbered.groupBy("conv_id", "part").agg(F.sort_array(F.collect_list("said")).alias("messages"))
+    parts = _in_parts(messages.select("conv_id", message.alias("said")), turns_per_part)
+    gathered = parts.groupBy("conv_id", "part", "n_parts").agg(F.sort_array(F.collect_list("said")).alias("messages"))
     turns = F.col("turns")
     return gathered.withColumn("turns", _merge_same_role(F.col("messages"))).select(
         "conv_id",
         "part",
+        "n_parts",
         F.concat_ws("", F.transform(turns, _render)).alias("text"),
         _loss_spans(turns, escape(F.lit(loss_role))).alias("loss_spans"),
     )
 
 
+def _in_parts(messages: DataFrame, size: int) -> DataFrame:
+    """Add `part` and `n_parts`. Only the messages of conversations that are longer than `size` have to be ranked."""
+    whole = ["conv_id", "said", "0L AS part", "1L AS n_parts"]
+    # Arrays compare equal even where they hold a null.
+    keyed = messages.withColumn("key", F.array("conv_id"))
+    long_keys = stored(keyed.groupBy("key").count().where(F.col("count") > size).select("key"))
+    if long_keys.isEmpty():
+        return messages.selectExpr(*whole)
+
+    long = Lookup.measured(long_keys)
+    # The input partition also separates identical messages. The ranges are sampled, so they are stored to fix them.
+    ranged = long.join(keyed.withColumn("origin", F.spark_partition_id()), ["key"], "left_semi")
+    ranged = ranged.repartitionByRange("conv_id", "said", "origin")
+    banded = stored(ranged.selectExpr("conv_id", "said", "spark_partition_id() AS band", "1L AS one"))
+    ranked = running_total(banded, ["conv_id"], ["said"], F.col("band"), "one")
+    cut = ranked.selectExpr("conv_id", "said", f"(running_total - 1) div {size}", f"(group_total - 1) div {size} + 1")
+    return long.join(keyed, ["key"], "left_anti").selectExpr(*whole).union(cut)
+
+
 def _merge_same_role(messages: Column) -> Column:
     def add(turns: Column, message: Column) -> Column:
-        last, said = F.try_element_at(turns, F.lit(-1)), F.array(message["text"])
-        continues = last["role"] == message["role"]
+        last, role, said = F.try_element_at(turns, F.lit(-1)), escape(message["role"]), F.array(escape(message["text"]))
+        continues = last["role"] == role
         earlier = F.when(continues, F.slice(turns, 1, F.size(turns) - 1)).otherwise(turns)
         texts = F.when(continues, F.concat(last["texts"], said)).otherwise(said)
-        return F.concat(earlier, F.array(F.struct(message["role"].alias("role"), texts.alias("texts"))))
+        return F.concat(earlier, F.array(F.struct(role.alias("role"), texts.alias("texts"))))
 
     return F.aggregate(messages, F.array().cast("array<struct<role: string, texts: array<string>>>"), add)
 

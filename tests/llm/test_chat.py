@@ -3,10 +3,13 @@
 import random
 from collections import defaultdict
 
+import pytest
 from pyspark.sql import functions as F
 
 from farehouse.llm.chat import format_conversations, masked_texts, read_messages
 from farehouse.operators.frames import local_frame
+from farehouse.session import overriding
+from tests.comparing import rows
 from tests.llm.corpus import ODD_TEXTS, runs_python
 
 PIECES = ["<turn>", "</turn>\n", "<more>", "<text>", "<\\more>", "<\\\\/turn>", "turn>", "$1", *"<\\\U0001f600a"]
@@ -14,7 +17,7 @@ PIECES = ["<turn>", "</turn>\n", "<more>", "<text>", "<\\more>", "<\\\\/turn>",
 
 def messages(spark, turns):
     frame = local_frame(spark, turns, "conv_id long, turn long, role string, text string")
-    return frame.withColumns({name: F.lit(0) for name in ("part", "said", "turns", "messages")})
+    return frame.withColumns({name: F.lit(0) for name in ("part", "n_parts", "key", "said", "turns", "messages")})
 
 
 def read_back(formatted):
@@ -56,5 +59,20 @@ def test_ties_repeats_and_missing_turn_numbers_have_a_fixed_order(spark):
     assert said[1] == [("tool", "z"), ("user", "a"), ("user", "a"), ("user", "b"), ("user", "last")]
 
 
+def test_a_short_conversation_is_one_text_however_its_turns_are_numbered(spark):
+    turns = [(1, turn, "user", text) for turn, text in [(-1, "a"), (0, "<a"), (0, "<text>"), (10**15, "c"), (None, "d")]]
+    (row,) = format_conversations(messages(spark, turns)).collect()
+    assert row[1:4] == (0, 1, "<turn>user<text>a<more><a<more><\\text><more>c<more>d</turn>\n")
+
+
+@pytest.mark.parametrize(("conv_id", "turn"), [(1, 0), (None, None)])
+def test_one_endlessly_repeated_message_is_cut_into_full_parts(spark, conv_id, turn):
+    turns = [*[(conv_id, turn, "assistant", "again")] * 1_005, (2, 0, "assistant", "once")]
+    with overriding(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        formatted = format_conversations(messages(spark, turns), turns_per_part=10)
+    found = rows(formatted.select("conv_id", "part", "n_parts", F.size("loss_spans")))
+    assert found == [*((conv_id, part, 101, 10) for part in range(100)), (conv_id, 100, 101, 5), (2, 0, 1, 1)]
+
+
 def test_no_messages_give_no_rows(spark):
     assert format_conversations(messages(spark, [])).isEmpty()
