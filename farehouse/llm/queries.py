@@ -16,7 +16,7 @@ from farehouse.llm.jaccard import near_duplicate_groups
 from farehouse.llm.mixing import Recipe, mix_sources, source_sizes
 from farehouse.llm.perplexity_filter import judge_quality
 from farehouse.llm.quality_rules import BASE_POLICY, apply_policy, rule_ledger
-from farehouse.llm.secret_scan import BASE_RULES, RULES, find_secrets
+from farehouse.llm.secret_scan import BASE_RULES, RULES, secret_spans
 from farehouse.llm.token_counts import UnigramVocabulary, count_tokens
 from farehouse.llm.token_files import Encoding, token_checksums, write_token_files
 from farehouse.llm.toxicity import ToxicityModel
@@ -70,28 +70,20 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's secrets: a count for each base kind, a digest of the base spans, and all `spans` as text."""
-    documents = read_table(spark, data_dir, "documents")
-    rank = F.array_position(F.lit([rule.kind for rule in RULES]), F.col("kind"))
-    span = F.struct("start", rank.alias("rank"), "kind", "end")
-    by_document = find_secrets(documents).groupBy("doc_id").agg(F.sort_array(F.collect_list(span)).alias("found"))
+    """Each row's secrets: a count for each base kind, a digest of the base spans, and all `spans` as text."""
 
     def of_kinds(*kinds: str) -> Column:
-        return F.filter(F.coalesce("found", F.array()), lambda span: span["kind"].isin(*kinds))
+        return F.filter("spans", lambda span: span["kind"].isin(*kinds))
 
     def listed(rules) -> Column:
         spans = of_kinds(*(rule.kind for rule in rules))
         return F.concat_ws(",", F.transform(spans, lambda at: F.concat_ws(":", at["kind"], at["start"], at["end"])))
 
-    return (
-        documents.select("doc_id")
-        .join(by_document, "doc_id", "left")
-        .select(
-            "doc_id",
-            *(F.size(of_kinds(rule.kind)).cast("long").alias(f"n_{rule.kind}") for rule in BASE_RULES),
-            F.sha2(listed(BASE_RULES), 256).alias("base_sha256"),
-            listed(RULES).alias("spans"),
-        )
+    return secret_spans(read_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        *(F.size(of_kinds(rule.kind)).cast("long").alias(f"n_{rule.kind}") for rule in BASE_RULES),
+        F.sha2(listed(BASE_RULES), 256).alias("base_sha256"),
+        listed(RULES).alias("spans"),
     )
 
 

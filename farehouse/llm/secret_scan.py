@@ -7,7 +7,7 @@ trigrams, such as a bare run of hexadecimal digits, runs on all of them.
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farehouse.llm.frames import stored
@@ -49,27 +49,30 @@ RULES = (
 )
 
 
-def find_secrets(
+def secret_spans(
     documents: DataFrame, rules: Sequence[SecretRule] = RULES, index: DataFrame | None = None
 ) -> DataFrame:
-    """A row of `doc_id`, `kind`, `start` and `end` for each secret.
+    """For each row its `doc_id` and `spans`: the `kind`, `start` and `end` of each secret, by start and then by rule.
 
     A span covers the whole match, in code points from 0 with an exclusive end. Each rule's matches are the leftmost
-    that do not overlap, and a match that is too short still uses up its text. Null and empty texts hold none. Repeated
-    rows give their spans once, and rows without an id are scanned by every rule. `index` is a stored `build_index`
-    of the same documents; without one, the postings that the rules need are built here.
+    that do not overlap, and a match that is too short still uses up its text. Null and empty texts hold none. Rows that
+    share an id each get their own spans, and rows without one are scanned by every rule. `index` is a stored
+    `build_index` of the same documents; without one, the postings that the rules need are built here.
     """
-    text = F.col("text")
     candidates, may_match = _narrow(texts_of(documents), rules, index)
-    matches = (F.when(may_match[rule], _matches(text, rule)) for rule in rules)
-    found = candidates.select(
-        "doc_id", F.xxhash64(text).alias("version"), F.flatten(F.array_compact(F.array(*matches))).alias("matches")
-    )
+    matches = (F.when(may_match[rule], _matches(F.col("text"), rule, rank)) for rank, rule in enumerate(rules))
+    ordered = F.sort_array(F.flatten(F.array_compact(F.array(*matches))))
+    spans = F.transform(ordered, lambda span: F.struct(*(span[name].alias(name) for name in ("kind", "start", "end"))))
+    return candidates.select("doc_id", spans.alias("spans"))
+
+
+def find_secrets(
+    documents: DataFrame, rules: Sequence[SecretRule] = RULES, index: DataFrame | None = None
+) -> DataFrame:
+    """A row of `doc_id`, `kind`, `start` and `end` for each of the `secret_spans`. Repeated rows give theirs once."""
     # An outer generator keeps Spark from running the patterns a second time in a filter below it.
-    rows = found.select("doc_id", "version", F.inline_outer("matches")).where(F.col("kind").isNotNull())
-    end = F.sum(F.col("gap") + F.col("length")).over(Window.partitionBy("doc_id", "version", "kind").orderBy("number"))
-    placed = rows.distinct().withColumn("end", end)
-    return placed.where("counts").select("doc_id", "kind", (F.col("end") - F.col("length")).alias("start"), "end")
+    rows = secret_spans(documents, rules, index).select("doc_id", F.inline_outer("spans"))
+    return rows.where(F.col("kind").isNotNull()).distinct()
 
 
 def _narrow(
@@ -89,18 +92,35 @@ def _narrow(
     return texts, {rule: named_by_index(name) if name in queries else F.lit(True) for rule, name in names.items()}
 
 
-def _matches(text: Column, rule: SecretRule) -> Column:
-    """Each match's length and the gap before it, whose running sum is its place; null if there is no match."""
+def _matches(text: Column, rule: SecretRule, rank: int) -> Column:
+    """The `start`, `rank`, `kind` and `end` of each match that is long enough; null if the pattern matches nowhere."""
+
+    def measure(parts: Column) -> Column:
+        gap, length, secret_length = (F.length(parts[name]) for name in "012")
+        counts = secret_length >= rule.min_length
+        return F.struct((gap + length).alias("end"), length.alias("length"), counts.alias("counts"))
 
-    def describe(parts: Column, number: Column) -> Column:
-        return F.struct(
-            F.lit(rule.kind).alias("kind"),
-            number.alias("number"),
-            F.length(parts["0"]).alias("gap"),
-            F.length(parts["1"]).alias("length"),
-            (F.length(parts["2"]) >= rule.min_length).alias("counts"),
-        )
+    def describe(match: Column) -> Column:
+        end = match["end"].cast("long")
+        fields = {"start": end - match["length"], "rank": F.lit(rank), "kind": F.lit(rule.kind), "end": end}
+        return F.struct(*(value.alias(name) for name, value in fields.items()))
 
     whole, secret = (F.regexp_extract_all(text, F.lit(rule.pattern), group) for group in (0, rule.group))
     parts = F.filter(F.arrays_zip(F.split(text, rule.pattern), whole, secret), lambda part: part["1"].isNotNull())
-    return F.when(text.rlike(rule.pattern), F.transform(parts, describe))
+    placed = _sum_ends(F.transform(parts, measure))
+    return F.when(text.rlike(rule.pattern), F.transform(F.filter(placed, lambda match: match["counts"]), describe))
+
+
+def _sum_ends(matches: Column) -> Column:
+    """Turn each `end` from a distance to the match before into a place in the text.
+
+    This is the prefix sum of Hillis and Steele (1986), so n matches take n log n steps and never leave their row.
+    """
+
+    def add_earlier(found: Column, step: Column) -> Column:
+        def add(match: Column, at: Column) -> Column:
+            return match.withField("end", match["end"] + F.coalesce(F.get(found, at - step)["end"], F.lit(0)))
+
+        return F.when(step < F.size(found), F.transform(found, add)).otherwise(found)
+
+    return F.aggregate(F.lit([2**level for level in range(31)]), matches, add_earlier)

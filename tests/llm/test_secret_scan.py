@@ -8,7 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from farehouse.llm import queries
-from farehouse.llm.secret_scan import RULES, SecretRule, find_secrets
+from farehouse.llm.secret_scan import RULES, SecretRule, find_secrets, secret_spans
 from farehouse.llm.trigram_index import build_index, search_index, trigram_query
 from tests.comparing import rows
 from tests.llm.corpus import ODD_TEXTS, documents, run_sql, runs_python
@@ -49,6 +49,25 @@ def test_repeated_rows_odd_ids_and_no_rows(spark):
     assert rows(find_secrets(documents(spark, ["pin 1234"]), [SecretRule("pin", r"\d{4}")])) == [(0, "pin", 4, 8)]
 
 
+def test_the_report_gives_rows_with_a_shared_or_missing_id_their_own_spans(spark, tmp_path):
+    secret = "token=ZZZZZZZZZZZZ"
+    odd = [(None, secret), (None, None), (5, secret), (5, secret), (5, f"a {secret}"), (5, "clean")]
+    documents(spark, more=[(*row, None, None) for row in odd]).write.parquet(str(tmp_path / "documents.parquet"))
+    assert rows(queries.secret_report(spark, str(tmp_path)), "doc_id", "n_assign", "spans") == [
+        (None, 0, ""),
+        (None, 1, "assign:0:18"),
+        (5, 0, ""),
+        *[(5, 1, "assign:0:18")] * 2,
+        (5, 1, "assign:2:20"),
+    ]
+
+
+def test_a_text_full_of_secrets_is_placed_without_a_shuffle(spark):
+    found = secret_spans(documents(spark, ["é 0123456789abcdef" * 100_000]))
+    assert "Exchange hashpartitioning" not in found._jdf.queryExecution().executedPlan().toString()
+    assert found.first().spans == [("hex", 18 * n + 2, 18 * n + 18) for n in range(100_000)]
+
+
 def test_the_index_names_only_documents_with_the_mandatory_trigrams(spark):
     index = build_index(documents(spark, ["colour", "COLOR me", "col lor", "grey"]))
     assert rows(search_index(index, {"spelled": trigram_query("colou?r|gr[ae]y")})) == [(0, 0b1011)]
