@@ -1,11 +1,12 @@
 """Score texts for toxicity with a factorization machine over hashed terms.
 
-A text's features are the hashes of its different terms and of their stems. Presence counts, not frequency, so one
-slur is not diluted by a long text. Beside a weight, each feature has factors whose products score pairs, such as an
-insult together with the name of a group, where neither alone is toxic.
+A text's features are the hashes of its different terms and of their stems of several lengths, which carry what was
+learnt over to unseen forms of a word. A stem that begins several different terms of the text is one more feature.
+Presence counts, not frequency, so one slur is not diluted by a long text. Beside a weight, each feature has factors
+whose products score pairs, such as an insult together with the name of a group, where neither alone is toxic.
 
 Nearly all terms say nothing about the label and would only be memorised. So Spark first counts every feature over all
-labelled rows, and the model gets those that pass a significance test, and the most common ones as possible partners.
+labelled rows, and the model gets those that pass a significance test, and the most common terms as possible partners.
 """
 
 from __future__ import annotations
@@ -21,17 +22,20 @@ from pyspark.sql import functions as F
 
 from farehouse.llm.factorization import FactorizationMachine
 from farehouse.llm.frames import workspace
-from farehouse.llm.ragged import Ragged
+from farehouse.llm.ragged import Ragged, prefix_sums
 from farehouse.llm.words import hash_strings, map_blocks, split_terms, texts_of
 from farehouse.operators.joins import lookup_join
 
 HASH_BITS = 32
-STEM_LETTERS = 5
+STEM_LETTERS = (3, 4, 5, 6, 7)
+
+# A feature is a hash followed by these two bits. Neither is set for a whole term.
+_STEM, _SEVERAL = 0b10, 0b01
 
 
 @dataclass(frozen=True)
 class Training:
-    """The model has at most `max_features` telling and `common_features` common ones, with `rank` factors each.
+    """The model has at most `max_features` telling features and `common_features` common terms, each of `rank`.
 
     It is fitted on a seeded sample of about `max_rows` labelled rows at most, or fewer if their features together
     would exceed `max_entries`. That sample and the model are all that leaves the executors.
@@ -48,19 +52,39 @@ class Training:
 DEFAULT_TRAINING = Training()
 
 
-def _features(texts: pa.Array) -> tuple[Ragged, pa.Array]:
-    """Each text's features, possibly repeated, as positions in an array of the different hashes."""
+def _hashes(strings: pa.Array) -> np.ndarray:
+    encoded = strings.dictionary_encode()
+    hashes = hash_strings(encoded.dictionary) >> np.uint64(64 - HASH_BITS)
+    return hashes.view(np.int64)[encoded.indices.to_numpy()] << 2
+
+
+def _term_features(vocabulary: pa.Array) -> Ragged:
+    """For each term, its own feature and those of the stems that it is long enough to have."""
+    stems = (_hashes(pc.utf8_slice_codeunits(vocabulary, 0, letters)) | _STEM for letters in STEM_LETTERS)
+    has = pc.utf8_length(vocabulary).to_numpy()[:, None] >= [0, *STEM_LETTERS]
+    return Ragged(np.column_stack([_hashes(vocabulary), *stems])[has], prefix_sums(has.sum(axis=1)))
+
+
+def _features(texts: pa.Array, known: np.ndarray | None = None) -> tuple[Ragged, pa.Array]:
+    """Each text's different features as positions in an array of features. What cannot be `known` is skipped early."""
     terms, vocabulary = split_terms(texts)
-    stems = pc.binary_join_element_wise(pc.utf8_slice_codeunits(vocabulary.cast(pa.string()), 0, STEM_LETTERS), "", "-")
-    hashes = np.column_stack([hash_strings(vocabulary), hash_strings(stems)]) >> np.uint64(64 - HASH_BITS)
-    encoded = pa.array(hashes.ravel().view(np.int64)).dictionary_encode()
-    by_term = Ragged(encoded.indices.to_numpy(), 2 * np.arange(len(vocabulary) + 1))
-    return terms.distinct().expand(by_term), encoded.dictionary
+    by_term = _term_features(vocabulary)
+    if known is not None:
+        wanted = pc.is_in(pa.array(by_term.values), pa.array(known & ~_SEVERAL))
+        by_term = by_term.where(wanted.to_numpy(zero_copy_only=False))
+    encoded = pa.array(by_term.values).dictionary_encode()
+    features = (encoded.dictionary.to_numpy()[:, None] | [0, _SEVERAL]).ravel()
+
+    found = terms.distinct().expand(by_term.holding(2 * encoded.indices.to_numpy()))
+    cells, counts = np.unique(found.owners() * len(features) + found.values, return_counts=True)
+    cells = np.sort(np.append(cells, cells[counts > 1] + 1))
+    offsets = np.searchsorted(cells, len(features) * np.arange(len(found) + 1))
+    return Ragged(cells % max(1, len(features)), offsets), pa.array(features)
 
 
 def _known_features(texts: pa.Array, known: np.ndarray) -> Ragged:
-    """Each text's different features as positions in `known`."""
-    features, hashes = _features(texts)
+    """Each text's different features as ascending positions in `known`."""
+    features, hashes = _features(texts, known)
     numbers = pc.index_in(hashes, pa.array(known)).fill_null(-1).to_numpy()[features.values]
     return features.holding(numbers).where(numbers >= 0).distinct()
 
@@ -115,7 +139,6 @@ def _feature_counts(examples: DataFrame) -> DataFrame:
 
     def count(block: pa.RecordBatch) -> dict:
         features, hashes = _features(block["text"])
-        features = features.distinct()
         toxic = np.repeat(block["toxic"].to_numpy() == 1, features.lengths)
         rows = np.bincount(features.values, minlength=len(hashes))
         toxic_rows = np.bincount(features.values[toxic], minlength=len(hashes))
@@ -126,7 +149,7 @@ def _feature_counts(examples: DataFrame) -> DataFrame:
 
 
 def _choose_features(counts: DataFrame, rows: int, toxic_rows: int, training: Training) -> pa.Table:
-    """The features with a G-test that few of so many would reach by chance, and the most common ones."""
+    """The features with a G-test that few of so many would reach by chance, and the most common terms."""
 
     def log_likelihood(toxic: Column, total: Column) -> Column:
         return sum(F.zeroifnull(part * F.log(F.try_divide(part, total))) for part in (toxic, total - toxic))
@@ -136,5 +159,6 @@ def _choose_features(counts: DataFrame, rows: int, toxic_rows: int, training: Tr
     tested = counts.withColumn("g", 2 * (apart - log_likelihood(F.lit(toxic_rows), F.lit(rows))))
     significant = tested.where(F.col("g") > math.log(1 + counts.count()))
     telling = significant.orderBy(F.desc("g"), "feature").limit(training.max_features)
-    common = tested.orderBy(F.desc("rows"), "feature").limit(training.common_features)
+    terms = tested.where(F.col("feature").bitwiseAND(_STEM) == 0)
+    common = terms.orderBy(F.desc("rows"), "feature").limit(training.common_features)
     return telling.union(common).select("feature", "rows").distinct().toArrow().sort_by("feature")

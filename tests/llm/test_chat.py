@@ -60,7 +60,8 @@ def test_ties_repeats_and_missing_turn_numbers_have_a_fixed_order(spark):
 
 
 def test_a_short_conversation_is_one_text_however_its_turns_are_numbered(spark):
-    turns = [(1, turn, "user", text) for turn, text in [(-1, "a"), (0, "<a"), (0, "<text>"), (10**15, "c"), (None, "d")]]
+    said = [(-1, "a"), (0, "<a"), (0, "<text>"), (10**15, "c"), (None, "d")]
+    turns = [(1, turn, "user", text) for turn, text in said]
     (row,) = format_conversations(messages(spark, turns)).collect()
     assert row[1:4] == (0, 1, "<turn>user<text>a<more><a<more><\\text><more>c<more>d</turn>\n")
 

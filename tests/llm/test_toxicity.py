@@ -33,6 +33,14 @@ def test_factors_learn_pairs_that_weights_alone_cannot(spark):
     assert held_out_accuracy(Training(rank=0)) < 0.9
 
 
+def test_several_unseen_forms_of_a_stem_are_toxic_where_one_is_harmless(spark):
+    forms = [n % 4 for n in range(600)]
+    texts = [" ".join([prose(n, 20), *(f"zib{n}q{k}" for k in range(count))]) for n, count in enumerate(forms)]
+    corpus, toxic = documents(spark, texts), [int(count > 1) for count in forms]
+    scores = rows(ToxicityModel.train(corpus, labelled(spark, enumerate(toxic[:400]))).score(corpus))
+    assert [int(score >= 0.5) for _, score in scores[400:]] == toxic[400:]
+
+
 def test_the_query_is_right_about_documents_whose_labels_it_has_not_seen(spark, data):
     folder = str(data / "sf0.1")
     scores = queries.toxicity_scores(spark, folder).join(queries.read_table(spark, folder, "labels"), "doc_id")
