@@ -35,39 +35,42 @@ class FactorizationMachine(NamedTuple):
 
     def probabilities(self, rows: Ragged) -> np.ndarray:
         """For rows of different feature numbers."""
-        own = self.weights - 0.5 * (self.factors**2).sum(axis=1)
-        logits = self.bias + rows.holding(own[rows.values]).sums()
-        for factor in self.factors.T:
-            logits += 0.5 * rows.holding(factor[rows.values]).sums() ** 2
-        return sigmoid(logits)
+        return sigmoid(self._forward(rows.holding(rows.values.astype(np.intp)))[0])
+
+    def _forward(self, rows: Ragged) -> tuple[np.ndarray, list[np.ndarray]]:
+        """Each row's logit, and for each factor its sum over the row's features."""
+        own = self.weights - 0.5 * np.einsum("ij,ij->i", self.factors, self.factors)
+        linear, *sums = (rows.holding(column.take(rows.values)).sums() for column in (own, *self.factors.T))
+        return self.bias + linear + 0.5 * sum(total**2 for total in sums), sums
 
     @classmethod
     def fit(cls, rows: Ragged, labels: np.ndarray, features: int, rank: int, seed: int = 0) -> FactorizationMachine:
         """Minimise the penalised logistic loss with AdaGrad. The same rows in the same order give the same model."""
         random = np.random.default_rng(seed)
-        # The first column holds the weights; the last row is a feature of every row, and holds the bias.
-        parameters = np.pad(random.normal(0, 0.01, (features, rank)), [(0, 1), (1, 0)])
-        parameters[-1, 0] = np.log((labels.sum() + 1) / (len(labels) - labels.sum() + 2))
-        squares = np.full_like(parameters, 1.0)
-        steps = np.array([WEIGHT_STEP] + [FACTOR_STEP] * rank)
-        penalties = np.array([WEIGHT_PENALTY] + [FACTOR_PENALTY] * rank)
-        holders = np.bincount(rows.values, minlength=features)
+        # The first row holds the weights, and each further one a factor.
+        parameters = np.zeros((1 + rank, features))
+        parameters[1:] = random.normal(0, 0.01, (features, rank)).T
+        bias = np.log((labels.sum() + 1) / (len(labels) - labels.sum() + 2))
+        squares, bias_square = np.ones_like(parameters), 1.0
+        rates = [(WEIGHT_STEP, WEIGHT_PENALTY)] + [(FACTOR_STEP, FACTOR_PENALTY)] * rank
+        holders = np.maximum(np.bincount(rows.values, minlength=features), 1)
 
         for _ in range(max(MIN_STEPS, EPOCHS * len(rows) // BATCH_ROWS) if len(rows.values) else 0):
             chosen = random.integers(len(rows), size=BATCH_ROWS)
             batch = rows.take(chosen)
-            used, columns = np.unique(batch.values, return_inverse=True)
-            present = np.zeros((BATCH_ROWS, len(used)))
-            present[batch.owners(), columns] = 1
-            weights, factors = parameters[used, 0], parameters[used, 1:]
-            sums = present @ factors
-            logits = present @ (weights - 0.5 * (factors**2).sum(axis=1)) + 0.5 * (sums**2).sum(axis=1)
-            errors = sigmoid(parameters[-1, 0] + logits) - labels[chosen]
-
-            gradient = present.T @ np.column_stack([errors, errors[:, None] * sums])
-            gradient[:, 1:] -= factors * gradient[:, :1]
-            gradient += penalties * parameters[used] * (present.sum(axis=0) / holders[used])[:, None]
-            gradient, used = np.vstack([gradient, [errors.sum()] + [0] * rank]), np.append(used, features)
-            squares[used] += gradient**2
-            parameters[used] -= steps * gradient / np.sqrt(squares[used])
-        return cls(float(parameters[-1, 0]), parameters[:-1, 0], parameters[:-1, 1:])
+            batch = batch.holding(batch.values.astype(np.intp))
+            logits, sums = cls(bias, parameters[0], parameters[1:].T)._forward(batch)
+            errors = sigmoid(logits) - labels[chosen]
+
+            linear, *paired = (
+                np.bincount(batch.values, np.repeat(errors * total, batch.lengths), features) for total in (1, *sums)
+            )
+            gradients = [linear, *(pull - factor * linear for pull, factor in zip(paired, parameters[1:]))]
+            shares = np.bincount(batch.values, minlength=features) / holders
+            for values, square, gradient, (step, penalty) in zip(parameters, squares, gradients, rates):
+                gradient = gradient + penalty * shares * values
+                square += gradient**2
+                values -= step * gradient / np.sqrt(square)
+            bias_square += errors.sum() ** 2
+            bias -= WEIGHT_STEP * errors.sum() / np.sqrt(bias_square)
+        return cls(float(bias), parameters[0], parameters[1:].T)

@@ -80,14 +80,20 @@ class Ragged:
         pieces = table.take(self.values)
         return Ragged(pieces.values, pieces.offsets[self.offsets])
 
-    def distinct(self) -> Ragged:
-        """Each row's different values in ascending order."""
+    def ascending(self) -> tuple[Ragged, np.ndarray]:
+        """Each row's values in ascending order, and whether each is the first of its kind in the row."""
         values = self.values.copy()
         for start, end in zip(self.offsets.tolist(), self.offsets[1:].tolist()):
             values[start:end].sort()
-        first = np.zeros(len(values) + 1, bool)
-        first[run_starts(values)] = first[self.offsets] = True
-        return self.holding(values).where(first[:-1])
+        first = np.ones(len(values) + 1, bool)
+        first[1:-1] = values[1:] != values[:-1]
+        first[self.offsets] = True
+        return self.holding(values), first[:-1]
+
+    def distinct(self) -> Ragged:
+        """Each row's different values in ascending order."""
+        ordered, first = self.ascending()
+        return ordered.where(first)
 
     def sums(self) -> np.ndarray:
         """Each row's sum, which is zero for an empty row. The values may be vectors."""

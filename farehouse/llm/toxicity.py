@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from farehouse.llm.factorization import FactorizationMachine
 from farehouse.llm.frames import workspace
 from farehouse.llm.ragged import Ragged, prefix_sums
-from farehouse.llm.words import hash_strings, map_blocks, split_terms, texts_of
+from farehouse.llm.words import hash_words, map_blocks, split_terms, texts_of
 from farehouse.operators.joins import lookup_join
 
 HASH_BITS = 32
@@ -52,10 +52,8 @@ class Training:
 DEFAULT_TRAINING = Training()
 
 
-def _hashes(strings: pa.Array) -> np.ndarray:
-    encoded = strings.dictionary_encode()
-    hashes = hash_strings(encoded.dictionary) >> np.uint64(64 - HASH_BITS)
-    return hashes.view(np.int64)[encoded.indices.to_numpy()] << 2
+def _hashes(terms: pa.Array) -> np.ndarray:
+    return (hash_words(terms).sums() >> np.uint64(64 - HASH_BITS)).view(np.int64) << 2
 
 
 def _term_features(vocabulary: pa.Array) -> Ragged:
@@ -69,24 +67,19 @@ def _features(texts: pa.Array, known: np.ndarray | None = None) -> tuple[Ragged,
     """Each text's different features as positions in an array of features. What cannot be `known` is skipped early."""
     terms, vocabulary = split_terms(texts)
     by_term = _term_features(vocabulary)
-    if known is not None:
-        wanted = pc.is_in(pa.array(by_term.values), pa.array(known & ~_SEVERAL))
-        by_term = by_term.where(wanted.to_numpy(zero_copy_only=False))
-    encoded = pa.array(by_term.values).dictionary_encode()
-    features = (encoded.dictionary.to_numpy()[:, None] | [0, _SEVERAL]).ravel()
-
-    found = terms.distinct().expand(by_term.holding(2 * encoded.indices.to_numpy()))
-    cells, counts = np.unique(found.owners() * len(features) + found.values, return_counts=True)
-    cells = np.sort(np.append(cells, cells[counts > 1] + 1))
-    offsets = np.searchsorted(cells, len(features) * np.arange(len(found) + 1))
-    return Ragged(cells % max(1, len(features)), offsets), pa.array(features)
+    wanted = pc.unique(by_term.values if known is None else known & ~_SEVERAL)
+    places = pc.index_in(by_term.values, wanted).fill_null(-1).to_numpy()
+    # Each wanted feature is followed by its twin for several terms, which takes the place of its second occurrence.
+    found, first = terms.distinct().expand(by_term.holding(2 * places).where(places >= 0)).ascending()
+    features = found.holding(found.values + ~first).where(first | np.roll(first, 1))
+    return features, pa.array((wanted.to_numpy()[:, None] | [0, _SEVERAL]).ravel())
 
 
 def _known_features(texts: pa.Array, known: np.ndarray) -> Ragged:
-    """Each text's different features as ascending positions in `known`."""
+    """Each text's different features as positions in `known`."""
     features, hashes = _features(texts, known)
     numbers = pc.index_in(hashes, pa.array(known)).fill_null(-1).to_numpy()[features.values]
-    return features.holding(numbers).where(numbers >= 0).distinct()
+    return features.holding(numbers).where(numbers >= 0)
 
 
 @dataclass(frozen=True)

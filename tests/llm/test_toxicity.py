@@ -2,10 +2,14 @@
 
 import random
 from collections import Counter
+from itertools import combinations
 
+import numpy as np
 import pytest
 
 from farehouse.llm import queries
+from farehouse.llm.factorization import FactorizationMachine, sigmoid
+from farehouse.llm.ragged import Ragged
 from farehouse.llm.toxicity import ToxicityModel, Training
 from farehouse.operators.frames import local_frame
 from tests.comparing import rows, values
@@ -16,6 +20,15 @@ def labelled(spark, labels):
     return local_frame(spark, labels, "doc_id long, toxic int")
 
 
+def test_the_machine_equals_its_sum_over_all_pairs():
+    draw = np.random.default_rng(0)
+    bias, weights, factors = machine = FactorizationMachine(-1.0, draw.normal(size=6), draw.normal(size=(6, 3)))
+    texts = Ragged(np.array([4, 0, 2, 5, 1, 3]), np.array([0, 0, 1, 4, 6]))
+    pairs = [sum(factors[i] @ factors[j] for i, j in combinations(texts[row], 2)) for row in range(4)]
+    logits = np.array([bias + weights[texts[row]].sum() + pairs[row] for row in range(4)])
+    assert machine.probabilities(texts) == pytest.approx(sigmoid(logits))
+
+
 def test_factors_learn_pairs_that_weights_alone_cannot(spark):
     # Each word insults one group and is harmless about the other.
     cases = {"grok zibs": 1, "snarf quons": 1, "grok quons": 0, "snarf zibs": 0}
