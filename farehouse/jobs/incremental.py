@@ -15,7 +15,7 @@ from farehouse.jobs.retention import refuse_retired
 from farehouse.jobs.staging import unless_fatal
 from farehouse.jobs.star import append_fact, append_numbered, extend_dimensions, next_trip_id
 from farehouse.operators.frames import distinct_values, materialize, union_all
-from farehouse.operators.joins import lookup_join
+from farehouse.operators.joins import IdSet, lookup_join
 from farehouse.operators.merge import first_per_key, latest_per_key
 from farehouse.period import Period
 from farehouse.plans.dimensions import revise_locations
@@ -67,14 +67,11 @@ def merge_corrections(store: Store, records: DataFrame, zones: DataFrame, period
     offered = materialize(latest_per_key(marked, TRIP_IDENTITY, RECEIPT_ORDER))
     with store.publishing() as draft:
         latest = _not_yet_applied(draft, offered)
-        stored = _stored_days(draft, latest).select(*TRIP_IDENTITY)
-        mentioned = lookup_join(stored, latest.select(*TRIP_IDENTITY), TRIP_IDENTITY, "left_semi")
-        superseded = materialize(mentioned.distinct())
-        days = _pickup_days(superseded)
-        kept = lookup_join(draft.read(FACT, days), superseded, TRIP_IDENTITY, "left_anti")
-        draft.replace(FACT, arranged(kept), days)
-
-        updates = superseded.withColumn("change", F.lit("updated"))
+        stored = _stored_days(draft, latest).select("trip_id", *TRIP_IDENTITY)
+        superseded = materialize(lookup_join(stored, latest.select(*TRIP_IDENTITY), TRIP_IDENTITY, "left_semi"))
+        _remove_trips(draft, superseded)
+
+        updates = superseded.select(*TRIP_IDENTITY).distinct().withColumn("change", F.lit("updated"))
         incoming = latest.where("valid").join(updates, list(TRIP_IDENTITY), "left").fillna({"change": "inserted"})
         extend_dimensions(draft, records, zones, period)
         withdrawals = with_date_keys(latest.where("NOT valid")).withColumn("change", F.lit("withdrawn"))
@@ -82,6 +79,14 @@ def merge_corrections(store: Store, records: DataFrame, zones: DataFrame, period
         draft.append(TRIP_ORIGINS, TRIP_ORIGINS.project(origins).hint("rebalance", "pickup_date_id"))
 
 
+def _remove_trips(draft: Draft, trips: DataFrame) -> None:
+    """Rewrite the days of some stored trips without them. While their ids fit a broadcast, no fact row is shuffled."""
+    days, trip_id = _pickup_days(trips), F.col("trip_id")
+    removed = IdSet.of(trips, trip_id)
+    kept = removed.filter(draft.read(FACT, days), trip_id, inside=False)
+    draft.replace(FACT, arranged(kept, gather=not removed.blocks.small), days)
+
+
 def _not_yet_applied(release: Release, offered: DataFrame) -> DataFrame:
     if not release.folders(TRIP_ORIGINS):
         return offered

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StringType
 
 from farehouse.functions.clock import calendar_date
-from farehouse.operators.frames import collect_bounded
+from farehouse.operators.frames import collect_bounded, materialize
 from farehouse.operators.merge import latest_per_key
 from farehouse.operators.summaries import frequent_values
 from farehouse.period import Period
@@ -19,6 +19,10 @@ BROADCAST_BYTES = 64 * 2**20
 HOT_KEY_SHARE = 0.001
 SALTS = 256
 
+# About one row in eight without a match passes a sieve. The largest sieve is a broadcast of 42 MB.
+SIEVE_SLOTS_PER_KEY = 8
+MAX_SIEVE_SLOTS = 2**28
+
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Measure a frame of flat columns against `BROADCAST_BYTES`. This runs its plan."""
@@ -33,7 +37,7 @@ class Lookup:
     """The other side of a join in which one key may hold a large share of the rows.
 
     A `small` one is broadcast and the rows do not move. Otherwise the join shuffles, and each hot key's rows are
-    spread over up to `SALTS` tasks.
+    spread over up to `SALTS` tasks. A semi join drops most rows without a match before that shuffle.
     """
 
     table: DataFrame
@@ -53,6 +57,8 @@ class Lookup:
         if self.small:
             table = F.broadcast(self.table)
         else:
+            if how == "left_semi":
+                rows = _sieved(rows, self.table, on)
             # The input partition is a salt that also separates identical rows, and stays the same on a retry.
             salts = F.when(_is_hot(rows, on), SALTS).otherwise(1)
             rows = rows.withColumn("_salt", F.spark_partition_id() % salts)
@@ -70,9 +76,55 @@ def lookup_join(
     return Lookup.measured(table).join(rows, on, how, also)
 
 
+@dataclass(frozen=True)
+class IdSet:
+    """An exact set of integers, as a lookup with one row per block of 64 words of 64 bits.
+
+    Ids that lie close together take little more than a bit each, so any choice among 400 million serial ids is
+    still broadcast. Null is in no set.
+    """
+
+    blocks: Lookup
+
+    @classmethod
+    def of(cls, rows: DataFrame, value: Column) -> IdSet:
+        """The values that occur in `rows`, which are read once."""
+        block, word, bit = _bit_address(value)
+        by_word = rows.where(value.isNotNull()).groupBy(block.alias("_id_block"), word.alias("word"))
+        by_block = by_word.agg(F.bit_or(bit).alias("bits")).groupBy("_id_block")
+        words = F.map_from_entries(F.collect_list(F.struct("word", "bits")))
+        blocks = materialize(by_block.agg(words.alias("_id_words")))
+        size = blocks.agg(F.sum(64 + 9 * F.size("_id_words"))).first()[0] or 0
+        return cls(Lookup(blocks, size <= BROADCAST_BYTES))
+
+    def filter(self, rows: DataFrame, value: Column, inside: bool = True) -> DataFrame:
+        """The rows whose `value` is in the set, or with `inside=False` all the others."""
+        block, word, bit = _bit_address(value)
+        held = F.zeroifnull(F.try_element_at("_id_words", word).bitwiseAND(bit)) != 0
+        marked = self.blocks.join(rows.withColumn("_id_block", block), ["_id_block"])
+        return marked.where(held if inside else ~held).drop("_id_block", "_id_words")
+
+
+def _bit_address(value: Column) -> tuple[Column, Column, Column]:
+    """An integer's block, its word in that block, and the mask of its bit in that word."""
+    value = value.cast("bigint")
+    mask = F.call_function("shiftleft", F.lit(1).cast("bigint"), value.bitwiseAND(63).cast("int"))
+    return F.shiftright(value, 12), F.shiftright(value, 6).bitwiseAND(63).cast("tinyint"), mask
+
+
+def _sieved(rows: DataFrame, table: DataFrame, on: Sequence[str]) -> DataFrame:
+    """All rows that match a key of `table` and some that do not, told by a set of the keys' hashes."""
+    keys = table.count()
+    # Equal values of different types hash differently, and too many keys would leave few slots empty.
+    if rows.select(*on).dtypes != table.select(*on).dtypes or not 0 < keys <= MAX_SIEVE_SLOTS:
+        return rows
+    slot = F.pmod(F.xxhash64(*on), F.lit(min(SIEVE_SLOTS_PER_KEY * keys, MAX_SIEVE_SLOTS)))
+    return IdSet.of(table, slot).filter(rows, slot)
+
+
 def _is_hot(rows: DataFrame, on: Sequence[str]) -> Column:
-    """Whether a key holds `HOT_KEY_SHARE` of the rows."""
-    key_hash = F.xxhash64(*on)
+    """Whether a key holds `HOT_KEY_SHARE` of the rows. It is hashed in their types, so both sides of a join agree."""
+    key_hash = F.xxhash64(*(F.col(field.name).try_cast(field.dataType) for field in rows.select(*on).schema))
     hot = collect_bounded(frequent_values(rows, key_hash, HOT_KEY_SHARE), int(2 / HOT_KEY_SHARE))
     return key_hash.isin([key.value for key in hot])
 

@@ -77,9 +77,13 @@ def fact_trips(
     return numbered.withColumns(derived).select(*FACT.columns, *keep)
 
 
-def arranged(fact: DataFrame) -> DataFrame:
-    """Lay existing fact rows out for writing again. Rebalancing splits a large day over many tasks."""
-    return fact.hint("rebalance", "pickup_date_id").sortWithinPartitions("pickup_date_id", *access_order())
+def arranged(fact: DataFrame, gather: bool = True) -> DataFrame:
+    """Lay existing fact rows out for writing again. Rebalancing splits a large day over many tasks.
+
+    There is no need to `gather` rows that still lie as they were read, since each file holds a single day.
+    """
+    by_day = fact.hint("rebalance", "pickup_date_id") if gather else fact
+    return by_day.sortWithinPartitions("pickup_date_id", *access_order())
 
 
 def point_lookups(fact: DataFrame, filters: Mapping[str, int]) -> DataFrame:

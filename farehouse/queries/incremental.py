@@ -61,8 +61,12 @@ GROUP BY dimension, member_id
 """
 
 
-def _origins(store: Store) -> DataFrame:
-    return store.read(TRIP_ORIGINS).select("trip_id", "record_id", "change")
+def _fact_with_origins(release: Release) -> DataFrame:
+    """The fact with each row's `record_id` and `change`, or nulls. Rows before the first logged id skip the join."""
+    fact, origins = release.read(FACT), release.read(TRIP_ORIGINS).select("trip_id", "record_id", "change")
+    first_logged = origins.agg(F.min("trip_id")).first()[0] or star.next_trip_id(release)
+    older = F.col("trip_id") < first_logged
+    return union_all([fact.where(~older).join(origins, "trip_id", "left"), fact.where(older)])
 
 
 def _fact_with_feed_appended(inputs: Inputs) -> Store:
@@ -74,7 +78,7 @@ def _fact_with_feed_appended(inputs: Inputs) -> Store:
 def append_new_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the feed's trips whose fingerprint the month's fact lacks. The appended trips with their new ids."""
     store = _fact_with_feed_appended(Inputs(spark, data_dir))
-    appended = store.read(FACT).join(_origins(store), "trip_id")
+    appended = _fact_with_origins(store.current()).where(F.col("change").isNotNull())
     return appended.select("record_id", "trip_id", *_SHOWN)
 
 
@@ -149,7 +153,7 @@ def upsert_trip_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     store = inputs.stored(*STAR)
     incremental.merge_corrections(store, inputs.feed_records(), inputs.zones(), PERIOD)
-    merged = store.read(FACT).join(_origins(store), "trip_id", "left")
+    merged = _fact_with_origins(store.current())
     return merged.select(*_SHOWN, "record_id", "change").fillna({"change": "kept"})
 
 

@@ -63,3 +63,16 @@ def rows(frame: DataFrame, *columns: str) -> list[tuple]:
 
 def values(frame: DataFrame, column: str) -> list:
     return [value for (value,) in rows(frame, column)]
+
+
+def rows_shuffled(frame: DataFrame) -> int:
+    """Run a frame, with adaptive execution off, and count the rows that its shuffles write."""
+    frame.collect()
+    pending, total = [frame._jdf.queryExecution().executedPlan()], 0
+    assert pending[0].nodeName() != "AdaptiveSparkPlan"
+    while pending:
+        node = pending.pop()
+        if node.nodeName() == "Exchange":
+            total += node.metrics().apply("shuffleRecordsWritten").value()
+        pending += [node.children().apply(number) for number in range(node.children().size())]
+    return total

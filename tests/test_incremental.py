@@ -10,14 +10,17 @@ from farehouse.jobs.backfill import MONTHLY_AUDIT, backfill_months, monthly_verd
 from farehouse.jobs.compaction import compact
 from farehouse.jobs.drills import RehearsedOutage, with_outage
 from farehouse.jobs.star import append_numbered, incoming_orphans, refuse_orphans, stored_report
+from farehouse.operators import joins
 from farehouse.operators.constraints import ConstraintViolation, enforce_constraints
 from farehouse.period import Period
-from farehouse.queries.incremental import append_new_trips
+from farehouse.queries.incremental import append_new_trips, upsert_trip_corrections
 from farehouse.queries.inputs import Inputs
 from farehouse.queries.star import fact_trips
 from farehouse.schema import DIM_DATE, DIM_LOCATION, FACT, STAR, TRIP_ORIGINS
+from farehouse.session import overriding
+from farehouse.sources.store import Draft
 from tests import samples
-from tests.comparing import assert_same_frames, rows, values
+from tests.comparing import assert_same_frames, rows, rows_shuffled, values
 from tests.samples import FEBRUARY, JANUARY, at, record, trip, write_table, write_tables, zone
 
 STORED = [trip("01-01 08:00"), trip("01-01 08:00"), trip("01-02 08:00"), trip("01-03 08:00")]
@@ -93,6 +96,37 @@ def test_merging_updates_inserts_and_withdraws_whole_or_not_at_all(spark, inputs
     enforce_constraints(star.current().read_all(STAR))
 
 
+def test_a_merge_of_too_many_trips_to_broadcast_shuffles_no_kept_row(spark, tmp_path, monkeypatch):
+    stored = [trip(pulocationid=start, dolocationid=end) for start in range(40) for end in range(50)]
+    feed = [record(number, "01-09 09:00", row | {"total_amount": 99.0}) for number, row in enumerate(stored[::20])]
+    data_dir = write_tables(tmp_path / "in", raw_trips=stored, trip_feed=feed)
+    rewrites, replace = [], Draft.replace
+
+    def measured_replace(draft, table, contents, partitions=None):
+        if table is FACT:
+            rewrites.append(rows_shuffled(contents))
+        replace(draft, table, contents, partitions)
+
+    monkeypatch.setattr(Draft, "replace", measured_replace)
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 2_000)
+    with overriding(spark, {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        merged = upsert_trip_corrections(spark, data_dir)
+        assert rewrites == [0]
+        assert rows_shuffled(merged) <= 2 * len(feed)
+    changes = rows(merged.groupBy("change", "total_amount").count())
+    assert changes == [("kept", Decimal("15.5"), 1_900), ("updated", 99, 100)]
+
+
+def test_a_merge_whose_ids_fit_no_broadcast_removes_the_same_trips(spark, inputs, star, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
+    neighbour = samples.records(spark, [record(1, "01-01 10:00", trip("01-01 09:00"))])
+    incremental.append_new_trips(star, neighbour, inputs.zones(), JANUARY)
+    correction = samples.records(spark, [record(2, "01-01 11:00", trip("01-01 08:00", total_amount=17.0))])
+    incremental.merge_corrections(star, correction, inputs.zones(), JANUARY)
+    assert values(star.read(FACT), "trip_id") == [3, 4, 5, 6]
+    assert rows(star.read(TRIP_ORIGINS), "trip_id", "change") == [(5, "inserted"), (6, "updated")]
+
+
 def test_reloading_replaces_only_its_days_even_those_without_trips(inputs, star, tmp_path):
     days = Period(date(2024, 1, 1), date(2024, 1, 3))
     path = write_table(tmp_path, "raw_trips", [trip("01-02 23:55", total_amount=30.0), trip("01-03 10:00")])

@@ -24,7 +24,7 @@ from farehouse.operators.running import exact_percentiles, running_total
 from farehouse.operators.timelines import daily_peaks, gaps, spell_fragments, stitch_spells
 from farehouse.session import overriding, preferring
 from farehouse.sources.tables import Table
-from tests.comparing import assert_same_frames, rows, values
+from tests.comparing import assert_same_frames, rows, rows_shuffled, values
 from tests.samples import JANUARY, at
 
 
@@ -119,6 +119,29 @@ def test_a_large_lookup_spreads_a_hot_key_of_identical_rows_over_tasks(spark):
     assert sum(per_task) == 8_000 and max(per_task) < 4_500
 
 
+def test_an_id_set_is_exact_at_the_edges_of_its_words_and_blocks(spark, either_join):
+    held = [-(2**63), -4_097, -1, 0, 63, 64, 4_095, 4_096, 2**63 - 1]
+    others = [-4_096, -64, 1, 31, 62, 65, 127, 4_097, 8_192, 2**63 - 2]
+    ids = joins.IdSet.of(local_frame(spark, zip([*held, 63, None]), "id bigint"), F.col("id"))
+    offered = local_frame(spark, zip([*held, *others, None]), "id bigint")
+    assert values(ids.filter(offered, F.col("id")), "id") == held
+    outside = local_frame(spark, zip([*others, None]), "id bigint")
+    assert_same_frames(ids.filter(offered, F.col("id"), inside=False), outside)
+
+
+def test_a_large_semi_join_shuffles_few_of_the_rows_without_a_match(spark):
+    lookup = joins.Lookup(spark.range(0, 20_000, 40).toDF("key"), small=False)
+    with overriding(spark, {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        matched = lookup.join(spark.range(20_000).toDF("key"), ["key"], "left_semi")
+        assert rows_shuffled(matched) < 5_000
+        assert values(matched, "key") == list(range(0, 20_000, 40))
+
+
+def test_a_large_semi_join_matches_keys_of_different_widths(spark):
+    lookup = joins.Lookup(spark.range(50).selectExpr("int(id) AS key"), small=False)
+    assert values(lookup.join(spark.range(100).toDF("key"), ["key"], "left_semi"), "key") == list(range(50))
+
+
 def test_a_lookup_is_measured_by_its_texts(spark, monkeypatch):
     monkeypatch.setattr(joins, "BROADCAST_BYTES", 10_000)
     assert joins.fits_broadcast(spark.range(10).select(F.lit("x")))
